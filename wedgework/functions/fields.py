@@ -35,3 +35,9 @@ def integer_fields(line: Column, count: int) -> list[Column]:
     """
     pattern = _starts_with(_INTEGER_FIELD, count)
     return [F.regexp_extract(line, pattern, group + 1).try_cast("long") for group in range(count)]
+
+
+def comma_separated(numbers: Column | str) -> Column:
+    """An array of integers as plain decimal text, joined by commas without spaces."""
+    array = F.col(numbers) if isinstance(numbers, str) else numbers
+    return F.concat_ws(",", array.cast("array<string>"))

@@ -17,7 +17,7 @@ def degrees(neighbors: DataFrame) -> DataFrame:
 
 def with_degree(edges: DataFrame, vertex_degrees: DataFrame, end: str) -> DataFrame:
     """Add ``<end>_degree`` from an ``(id, degree)`` table, which also tells which hubs to split."""
-    sizes = KeySizes.of(vertex_degrees.select("id", "degree"))
+    sizes = KeySizes.of_stored(vertex_degrees.select("id", "degree"))
     joined = sizes.lookup(edges, sizes.frame.toDF(end, f"{end}_degree"), [end])
     return joined.select(*edges.columns, f"{end}_degree")
 

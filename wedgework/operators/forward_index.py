@@ -58,6 +58,10 @@ class ForwardIndex:
     def frame(self) -> DataFrame:
         return self.lists.frame
 
+    @property
+    def edge_count(self) -> int:
+        return self.lists.metrics["edges"]
+
     @property
     def wedge_count(self) -> int:
         """The pairs of higher neighbours: an upper bound on the number of triangles."""
@@ -74,7 +78,7 @@ class ForwardIndex:
     def tails(self) -> DataFrame:
         """``(*scope, a, b, tail)``: each edge with the neighbours of a that rank above b, if any."""
         lists = self.frame
-        if self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.lists.metrics["edges"]:
+        if self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count:
             work = self.wedge_count // _DENSE_WEDGES_PER_EDGE
             partitions = settings.partitions_for(lists.sparkSession, work)
             lists = lists.repartition(partitions, *self.scope, "id")

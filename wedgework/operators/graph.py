@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +78,11 @@ class Graph:
         """Every edge as seen from each of its ends."""
         return adjacency(self.edges)
 
+    def numbered(self) -> Graph:
+        """The same graph with a unique ``edge_no`` on each edge, for work that is keyed by edge."""
+        edges = self.edges.withColumn("edge_no", F.monotonically_increasing_id())
+        return replace(self, edges=save(edges).frame)
+
     def attach(
         self, rows: DataFrame, values: DataFrame, *ends: str, how: str = "inner"
     ) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
@@ -23,25 +24,28 @@ from wedgework.sources.scratch import Saved, save
 MAX_HOT_KEYS = 100_000
 MAX_SHARDS = 20_000
 
+HotLists = Sequence[DataFrame | None] | Literal["count"]
+
 
 @dataclass(frozen=True)
 class Side:
     """One input of :func:`balanced_join`, with what is known about it.
 
     ``bytes`` is an upper bound on its size, or None if there is none. ``hot`` holds results of
-    :meth:`KeySizes.hot`; the rows of a join key are split if every one of these lists names it.
+    :meth:`KeySizes.hot`: the rows of a join key are split if every one of these lists names it.
+    It is empty for a side without repeated keys, and ``"count"`` has the join find out.
     """
 
     frame: DataFrame
     bytes: int | None = None
-    hot: Sequence[DataFrame | None] = ()
+    hot: HotLists = ()
 
     @classmethod
-    def of(cls, saved: Saved, hot: Sequence[DataFrame | None] = ()) -> Side:
+    def of(cls, saved: Saved, hot: HotLists = ()) -> Side:
         return cls(saved.frame, saved.bytes, hot)
 
     @classmethod
-    def at_most(cls, frame: DataFrame, rows: int, hot: Sequence[DataFrame | None] = ()) -> Side:
+    def at_most(cls, frame: DataFrame, rows: int, hot: HotLists = ()) -> Side:
         """A side of at most ``rows`` rows, which bounds its size if all columns are fixed-width."""
         width = fixed_width(frame.schema)
         return cls(frame, None if width is None else rows * width, hot)
@@ -51,9 +55,10 @@ class Side:
         limit = settings.broadcast_bytes(self.frame.sparkSession)
         return self.bytes is not None and self.bytes < limit * pieces
 
-    @property
-    def is_skewed(self) -> bool:
-        return bool(self.hot) and all(keys is not None for keys in self.hot)
+    def hot_lists(self, on: Sequence[str]) -> list[DataFrame]:
+        """The lists to salt by; empty if no key can be hot."""
+        lists = [KeySizes.count(self.frame, on).hot(on)] if self.hot == "count" else self.hot
+        return [] if any(keys is None for keys in lists) else list(lists)
 
 
 def balanced_join(left: Side, right: Side, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,18 +68,18 @@ def balanced_join(left: Side, right: Side, on: Sequence[str], how: str = "inner"
     the left side or split the hot keys of the right.
     """
     keys = list(on)
+    if how == "inner" and left.fits() and (right.bytes is None or left.bytes < right.bytes):
+        return F.broadcast(left.frame).join(right.frame, keys)
     if right.fits():
         return left.frame.join(F.broadcast(right.frame), keys, how)
-    if how == "inner" and left.fits():
-        return F.broadcast(left.frame).join(right.frame, keys)
 
     left_rows, right_rows, salts = left.frame, right.frame, []
-    if left.is_skewed:
+    if hot := left.hot_lists(keys):
         salts.append("_left_salt")
-        left_rows, right_rows = _salt(left_rows, right_rows, left.hot, salts[-1])
-    if how == "inner" and right.is_skewed:
+        left_rows, right_rows = _salt(left_rows, right_rows, hot, salts[-1])
+    if how == "inner" and (hot := right.hot_lists(keys)):
         salts.append("_right_salt")
-        right_rows, left_rows = _salt(right_rows, left_rows, right.hot, salts[-1])
+        right_rows, left_rows = _salt(right_rows, left_rows, hot, salts[-1])
     # Either hint also stops Spark from broadcasting a side whose size it has merely guessed.
     partitions = int(right_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if right.fits(partitions) else "merge"
@@ -162,8 +167,14 @@ class KeySizes:
 
 def lookup(rows: DataFrame, values: Side, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Many-to-one join for rows of unknown skew. Counts their keys unless ``values`` is small."""
-    hot = [] if values.fits() else [KeySizes.count(rows, on).hot(on)]
-    return balanced_join(Side(rows, hot=hot), values, on, how)
+    return balanced_join(Side(rows, hot="count"), values, on, how)
+
+
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering any group."""
+    stored = save(rows).frame
+    groups = save(stored.groupBy(key).agg(*(value.alias(name) for name, value in totals.items())))
+    return lookup(stored, Side.of(groups), [key])
 
 
 def matching(table: DataFrame, keys: Side) -> DataFrame:

@@ -24,7 +24,7 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
             path = Path(tables_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:

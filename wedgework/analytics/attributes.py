@@ -21,7 +21,7 @@ def triangles_by_label(graph: Graph, labels: DataFrame, default: str = "unknown"
     ``labels`` is ``(id, label)`` with one row per id. A null or missing label reads as ``default``.
     """
     vertices = graph.vertices.join(labels, "id", "left").fillna({"label": default})
-    triangles = ForwardIndex.of(graph, ["src_label", "dst_label"], vertices).triangles()
+    triangles = ForwardIndex.in_degree_order(graph, ["src_label", "dst_label"], vertices).triangles()
     in_order = F.sort_array(F.array("ab.src_label", "ab.dst_label", "bc.dst_label"))
     return (
         triangles.groupBy(*(in_order[i].alias(f"label_{name}") for i, name in enumerate("abc")))
@@ -37,7 +37,7 @@ def ego_networks(graph: Graph, egos: DataFrame) -> DataFrame:
     """
     marks = egos.select("id", F.lit(True).alias("is_ego")).distinct()
     vertices = graph.vertices.join(marks, "id", "left")
-    index = ForwardIndex.of(graph, ["src_is_ego", "dst_is_ego"], vertices)
+    index = ForwardIndex.in_degree_order(graph, ["src_is_ego", "dst_is_ego"], vertices)
     columns = ["is_ego", "ego", "src", "dst"]
     spokes = index.edges().select(
         unfold(columns, [("src_is_ego", "src", "src", "dst"), ("dst_is_ego", "dst", "src", "dst")])

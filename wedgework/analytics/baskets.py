@@ -23,22 +23,24 @@ def basket_graph_size(lines: DataFrame) -> DataFrame:
     tile. If the largest is out of all proportion, such as a default key that has gathered a large
     share of the table, its links are never listed and its triangles are calculated instead.
     """
+    lines = lines.select("basket", "line", "item").dropna()
+    sizes = KeySizes.count(lines, ["basket"])
+    if sizes.largest**2 <= settings.task_rows(lines.sparkSession):
+        return graph_size(Graph.from_arcs(_links(lines, sizes)))
+
     # An item on several lines of a basket is linked to all its other items; null stands for that.
     only_line = F.when(F.min("line") == F.max("line"), F.min("line")).alias("line")
-    items = save(lines.dropna().groupBy("basket", "item").agg(only_line)).frame
+    items = save(lines.groupBy("basket", "item").agg(only_line)).frame
     sizes = KeySizes.count(items, ["basket"])
-    if sizes.largest**2 <= settings.task_rows(lines.sparkSession):
-        return graph_size(Graph.from_edges(_links(items, sizes)))
-
     in_giant = F.col("basket") == sizes.frame.agg(F.max_by("basket", "count")).first()[0]
     links = _links(items.where(~in_giant), KeySizes.of_stored(sizes.frame.where(~in_giant)))
-    return _size_with_giant_basket(save(links).frame, items.where(in_giant))
+    return _size_with_giant_basket(save(links.distinct()).frame, items.where(in_giant))
 
 
 def _links(items: DataFrame, sizes: KeySizes) -> DataFrame:
     same_line = F.coalesce(F.col("src_line") == F.col("dst_line"), F.lit(False))
     pairs = tiled_self_join(items, "basket", sizes).where(F.col("src_item") < F.col("dst_item"))
-    return pairs.where(~same_line).select("src_item", "dst_item").toDF("src", "dst").distinct()
+    return pairs.where(~same_line).select("src_item", "dst_item").toDF("src", "dst")
 
 
 def _size_with_giant_basket(links: DataFrame, giant: DataFrame) -> DataFrame:

@@ -20,10 +20,12 @@ def local_clustering(graph: Graph) -> DataFrame:
 
 def graph_size(graph: Graph) -> DataFrame:
     """One row ``(vertices, edges, triangles)``."""
-    return ForwardIndex.of(graph).count().select(
-        F.lit(graph.vertex_count).cast("long").alias("vertices"),
-        F.lit(graph.edge_count).cast("long").alias("edges"),
-        "triangles",
+    index = ForwardIndex.of(graph)
+    vertices = index.frame.select(F.explode(F.array_append("neighbors", F.col("id"))).alias("id"))
+    return vertices.distinct().unionByName(index.count(), allowMissingColumns=True).agg(
+        F.count("id").alias("vertices"),
+        F.lit(index.edge_count).cast("long").alias("edges"),
+        F.sum("triangles").alias("triangles"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peeling_levels
-from wedgework.operators.skew import KeySizes, Side, balanced_join
+from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
 from wedgework.sources.scratch import save
 
 _SIDES = ("ab", "ac", "bc")
@@ -36,33 +36,35 @@ def truss_numbers(graph: Graph) -> DataFrame:
 def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     """``(src, dst, support)``: the largest set of edges in which each lies in k - 2 triangles.
 
-    The triangles are listed once. Each pass then drops those on a weak edge and subtracts them
-    from the supports, so once the weak edges are few, a pass shuffles nothing large.
+    The triangles are listed once, and each pass drops those on a weak edge. Only an edge of a
+    triangle that was just dropped can have become weak, so once those are few, a pass scans the
+    triangles but shuffles nothing large.
     """
     if k < 3:
         raise ValueError("k must be at least 3; the 2-truss is the whole graph")
     graph = graph.numbered()
     triangles = _triangles_as_edges(graph)
     initial = _occurrences(triangles)
-    is_weak = F.col("support") < k - 2
-    supports = initial.frame.toDF("id", "support")
-    weak_count = supports.where(is_weak).count()
-    while weak_count:
+    supports, suspect_count = initial.frame, initial.table.rows
+    while suspect_count:
+        weak = supports.where(F.col("count") < k - 2)
         for side in _SIDES:
-            weak = Side.at_most(supports.where(is_weak).toDF(side, f"{side}_weak"), weak_count)
-            triangles = balanced_join(Side(triangles, hot=[initial.hot([side])]), weak, [side], "left")
+            triangles = balanced_join(
+                Side(triangles, hot=[initial.hot([side])]),
+                Side.at_most(weak.toDF(side, f"{side}_weak"), suspect_count),
+                [side],
+                "left",
+            )
         is_lost = F.coalesce(*(f"{side}_weak" for side in _SIDES)).isNotNull().alias("is_lost")
         marked = save(triangles.select(*_SIDES, is_lost), lost=F.count_if("is_lost"))
         triangles = marked.frame.where(~F.col("is_lost")).select(*_SIDES)
 
-        losses = _members(marked.frame.where("is_lost").select(*_SIDES)).groupBy("id").count()
-        reduced = balanced_join(
-            Side(supports), Side.at_most(losses, 3 * marked.metrics["lost"]), ["id"], "left"
-        ).select("id", (F.col("support") - F.coalesce("count", F.lit(0))).alias("support"))
-        updated = save(reduced.where(F.col("support") > 0), weak=F.count_if(is_weak))
-        supports, weak_count = updated.frame, updated.metrics["weak"]
-    truss = graph.edges.join(supports.withColumnRenamed("id", "edge_no"), "edge_no")
-    return truss.select("src", "dst", "support")
+        suspect_count = 3 * marked.metrics["lost"]
+        suspects = Side.at_most(_members(marked.frame.where("is_lost").select(*_SIDES)), suspect_count)
+        recount = matching(_members(triangles), suspects) if suspects.fits() else _members(triangles)
+        supports = recount.groupBy("id").count()
+    inside = _members(triangles).groupBy("id").count().toDF("edge_no", "support")
+    return graph.edges.join(inside, "edge_no").select("src", "dst", "support")
 
 
 def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:

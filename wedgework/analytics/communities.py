@@ -93,7 +93,7 @@ def structural_clusters(
     """
     sizes = (F.col("src_degree") + 1.0) * (F.col("dst_degree") + 1.0)
     is_similar = (F.col("support") + 2) ** 2 >= min_similarity**2 * sizes
-    similar = save(edge_triangles(graph).where(is_similar).select("src", "dst")).frame
+    similar = save(edge_triangles(graph, with_degrees=True).where(is_similar).select("src", "dst")).frame
     counts = similar.select(each_end()).groupBy("id").count()
     cores = save(counts.where(F.col("count") >= min_similar).select("id")).frame
 

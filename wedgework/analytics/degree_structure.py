@@ -57,7 +57,7 @@ def rich_club(graph: Graph) -> DataFrame:
     An edge or a triangle is inside a club exactly when its corner of lowest degree is, and the
     index files both under that corner. So all clubs come out of one triangle search.
     """
-    index = ForwardIndex.of(graph)
+    index = ForwardIndex.in_degree_order(graph)
     owned = (
         index.fans()
         .select(F.col("a").alias("id"), F.size("tops").alias("triangles"))

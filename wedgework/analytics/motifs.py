@@ -13,7 +13,7 @@ from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import KeySizes, Side, lookup
-from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.triangles import DEGREES, edge_triangles_of
 from wedgework.sources.scratch import save
 
 # For each shape, the denser shapes on the same four vertices and how many copies of it each holds.
@@ -35,11 +35,11 @@ def four_vertex_motifs(graph: Graph) -> DataFrame:
     degree order. Copies inside denser shapes are subtracted at the end. See Pinar, Seshadhri and
     Vishal, "ESCAPE: Efficiently Counting All 5-Vertex Subgraphs" (2017).
     """
-    index = ForwardIndex.of(graph, ["src_degree", "dst_degree"])
+    index = ForwardIndex.in_degree_order(graph, DEGREES)
     support = F.col("support").cast(WIDE_INTEGER)
     src_degree, dst_degree = F.col("src_degree"), F.col("dst_degree")
     # A triangle's tail leaves a corner that two of its edges meet in, so each is counted twice.
-    on_edges = edge_triangles(graph, index).select(
+    on_edges = edge_triangles_of(index).select(
         ((src_degree - 1).cast(WIDE_INTEGER) * (dst_degree - 1) - support).alias("path"),
         (support * (src_degree + dst_degree - 4) / 2).alias("tailed_triangle"),
         choose_two("support", WIDE_INTEGER).alias("diamond"),

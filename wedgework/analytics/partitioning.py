@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.propagation import spread_labels
@@ -14,6 +14,7 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.ranking import with_position, with_sliced_position
 from wedgework.operators.skew import KeySizes
 from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
 
@@ -29,10 +30,11 @@ def triangle_cut_partition(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ties = save(edge_triangles(graph).where(F.col("support") > 0)).frame
+    ties = save(edge_triangles(graph, with_degrees=True).where(F.col("support") > 0)).frame
     # Scaling by the larger degree keeps a hub from drawing the whole graph into its circle.
     closeness = quotient(F.col("support") * 1_000_000, F.greatest("src_degree", "dst_degree"))
-    circles = spread_labels(graph, ties.select("src", "dst", closeness.alias("weight")), grouping_steps)
+    arcs = WeightedArcs(graph, symmetrize(ties.withColumn("weight", closeness)))
+    circles = spread_labels(arcs, grouping_steps)
     lined_up = save(graph.vertices.join(circles, "id", "left").select("id", "label")).frame
     placed = with_sliced_position(lined_up, graph.vertex_count, [F.coalesce("label", "id"), "id"])
     shard = quotient(F.col("position") * shards, max(graph.vertex_count, 1)).cast("int")
@@ -47,7 +49,7 @@ def triangle_cut_partition(
 def triangles_cut(graph: Graph, assignment: DataFrame) -> DataFrame:
     """``(id, shard, triangles, cut_triangles)``: what any ``(id, shard)`` does to each vertex."""
     vertices = graph.vertices.join(assignment, "id")
-    triangles = ForwardIndex.of(graph, ["src_shard", "dst_shard"], vertices).triangles()
+    triangles = ForwardIndex.in_degree_order(graph, ["src_shard", "dst_shard"], vertices).triangles()
     is_cut = F.expr("ab.src_shard != ab.dst_shard OR bc.src_shard != bc.dst_shard")
     return (
         triangles.select(unfold(["id", "is_cut"], [(corner, is_cut) for corner in "abc"]))

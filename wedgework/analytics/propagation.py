@@ -2,71 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.operators.edges import symmetrize
-from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import with_group_totals
 from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
-# Steps in one plan share a single shuffle of the edges; longer plans take too long to optimise.
-_STEPS_PER_PLAN = 5
-
 
 def triangle_pagerank(graph: Graph, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(id, score)``: PageRank with each edge weighted by its triangles. Scores add up to 1.
 
     An edge in no triangle carries no influence, and a vertex in none takes no part.
     """
-    backed = edge_triangles(graph, ForwardIndex.of(graph)).where(F.col("support") > 0)
-    arcs = symmetrize(save(backed).frame)
-    strength = F.sum("support").alias("strength")
-    members = save(arcs.groupBy(F.col("src").alias("id")).agg(strength))
-    even_share = 1 / max(members.rows, 1)
+    backed = edge_triangles(graph).where(F.col("support") > 0)
+    arcs = WeightedArcs(graph, symmetrize(backed.withColumnRenamed("support", "weight")))
 
-    def step(scores: DataFrame) -> DataFrame:
-        rates = scores.select("id", (F.col("score") / F.col("strength")).alias("rate"))
-        received = F.sum(F.col("support") * F.col("dst_rate"))
-        score = ((1 - damping) * even_share + damping * received).alias("score")
-        return graph.attach(arcs, rates, "dst").groupBy(F.col("src").alias("id")).agg(strength, score)
+    def ranks(rows: DataFrame, rank: Column) -> DataFrame:
+        """A rank is a score times the number of vertices; ``rate`` is what one weight passes on."""
+        return rows.groupBy("src").agg(rank.alias("rank"), (rank / F.sum("weight")).alias("rate"))
 
-    start = members.frame.withColumn("score", F.lit(even_share))
-    return _iterate(step, start, iterations).select("id", "score")
+    next_rank = 1 - damping + damping * F.sum(F.col("weight") * F.col("rate"))
+    start = ranks(arcs.frame, F.lit(1.0))
+    final = save(arcs.iterate(start, lambda rows: ranks(rows, next_rank), iterations))
+    score = F.col("rank") / max(final.rows, 1)
+    return final.frame.select(F.col("src").alias("id"), score.alias("score"))
 
 
 def triangle_label_propagation(graph: Graph, *, iterations: int = 10) -> DataFrame:
     """``(id, community, community_size)``: labels spread with edge weight 1 + triangles."""
-    supports = edge_triangles(graph, ForwardIndex.of(graph))
-    weighted = save(supports.select("src", "dst", (F.col("support") + 1).alias("weight"))).frame
-    labels = spread_labels(graph, weighted, iterations).toDF("id", "community")
-    sized = with_group_totals(labels, "community", community_size=F.count("*"))
-    return sized.select("id", "community", "community_size")
+    weighted = edge_triangles(graph).withColumn("weight", F.col("support") + 1)
+    labels = spread_labels(WeightedArcs(graph, symmetrize(weighted)), iterations)
+    sized = with_group_totals(labels, "label", community_size=F.count("*"))
+    return sized.select("id", F.col("label").alias("community"), "community_size")
 
 
-def spread_labels(graph: Graph, weighted: DataFrame, iterations: int) -> DataFrame:
-    """``(id, label)`` for the ends of ``weighted``, edges ``(src, dst, weight)`` of the graph.
+def spread_labels(arcs: WeightedArcs, iterations: int) -> DataFrame:
+    """``(id, label)`` for each end of an arc.
 
     Each vertex starts with its own id. In every step, all at once, it takes the label with the
     most weight among its neighbours, the smallest on a tie.
     """
-    arcs = symmetrize(weighted)
-
-    def step(labels: DataFrame) -> DataFrame:
-        votes = graph.attach(arcs, labels, "dst").groupBy("src", "dst_label").agg(F.sum("weight").alias("votes"))
-        winner = F.min(F.struct(-F.col("votes"), "dst_label"))["dst_label"]
-        return votes.groupBy(F.col("src").alias("id")).agg(winner.alias("label"))
-
-    return _iterate(step, graph.vertices.select("id", F.col("id").alias("label")), iterations)
 
+    def vote(rows: DataFrame) -> DataFrame:
+        votes = rows.groupBy("src", "label").agg(F.sum("weight").alias("votes"))
+        winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
+        return votes.groupBy("src").agg(winner.alias("label"))
 
-def _iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
-    for done in range(times):
-        if done and done % _STEPS_PER_PLAN == 0:
-            state = save(state).frame
-        state = step(state)
-    return state
+    start = arcs.frame.select("src", F.col("src").alias("label")).distinct()
+    return arcs.iterate(start, vote, iterations).toDF("id", "label")

@@ -33,7 +33,7 @@ def contact_suggestions(graph: Graph, *, min_score: int = 200_000, per_vertex: i
         "anti",
     )
     scores = (
-        graph.attach(common_neighbors(graph, unlinked), weights, "via")
+        graph.attach(common_neighbors(graph, Side.of(save(unlinked))), weights, "via")
         .groupBy("src", "dst")
         .agg(F.sum("via_weight").alias("score"), F.count("*").alias("common_neighbors"))
         .where(F.col("score") >= min_score)

@@ -11,7 +11,7 @@ from wedgework.operators.edges import canonicalize, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.ranking import with_position
-from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.triangles import DEGREES, edge_triangles
 
 
 def edge_support(graph: Graph) -> DataFrame:
@@ -22,7 +22,7 @@ def edge_support(graph: Graph) -> DataFrame:
     """
     either = F.col("src_degree") + F.col("dst_degree") - 2 - F.col("support")
     overlap = ratio("support", either).alias("overlap")
-    return edge_triangles(graph).select("src", "dst", "support", overlap)
+    return edge_triangles(graph, with_degrees=True).select("src", "dst", "support", overlap)
 
 
 def structural_holes(graph: Graph) -> DataFrame:
@@ -31,7 +31,7 @@ def structural_holes(graph: Graph) -> DataFrame:
     A broker's neighbours are not linked to each other: its effective size is close to its degree
     and its constraint is low. See Burt, "Structural Holes" (1992).
     """
-    index = ForwardIndex.of(graph, ["src_degree", "dst_degree"])
+    index = ForwardIndex.in_degree_order(graph, DEGREES)
     opposite = [
         ("a", "b", "bc.dst_degree"),
         ("a", "c", "ab.dst_degree"),
@@ -66,7 +66,7 @@ def triangle_backbone(graph: Graph) -> DataFrame:
     neighbour id, so every vertex keeps an edge. ``picked_by`` counts the ends that picked one.
     See Satuluri, Parthasarathy and Ruan, "Local Graph Sparsification" (2011).
     """
-    choices = symmetrize(edge_triangles(graph)).drop("dst_degree")
+    choices = symmetrize(edge_triangles(graph, with_degrees=True)).drop("dst_degree")
     placed = with_position(choices, ["src"], [F.desc("support"), "dst"], hot=graph.hubs("src"))
     picked = placed.where(F.col("position") < F.sqrt("src_degree"))
     return canonicalize(picked).groupBy("src", "dst", "support").agg(F.count("*").alias("picked_by"))

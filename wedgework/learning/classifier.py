@@ -21,7 +21,7 @@ QUALITY = "quality.json"
 
 
 def is_held_out(key: str) -> Column:
-    """A fifth of the keys, those divisible by 5, are kept out of training to judge the model by."""
+    """A fifth of the keys, those divisible by 5, are kept out of training to test the model on."""
     return (F.pmod(key, F.lit(5)) == 0).alias("held_out")
 
 
@@ -35,9 +35,8 @@ def train_and_score(examples: DataFrame, features: Sequence[str], output_path: s
     stored = save(examples).frame
     labelled = F.col("label").isNotNull()
     with Location(examples.sparkSession, output_path).published() as draft:
-        model = _fit(stored.where(labelled & ~F.col("held_out")), features)
-        model.write().save(str(draft / MODEL))
-        scored = _with_score(model, stored)
+        _fit(stored.where(labelled & ~F.col("held_out")), features).save(str(draft / MODEL))
+        scored = score(stored, str(draft))
         quality = _quality(scored.where(labelled & F.col("held_out")))
         (draft / QUALITY).write_text(json.dumps(quality, indent=1))
     return scored
@@ -45,7 +44,9 @@ def train_and_score(examples: DataFrame, features: Sequence[str], output_path: s
 
 def score(examples: DataFrame, trained_path: str) -> DataFrame:
     """Add ``score`` with a model that :func:`train_and_score` saved. No labels are needed."""
-    return _with_score(PipelineModel.load(f"{trained_path}/{MODEL}"), examples)
+    predicted = PipelineModel.load(f"{trained_path}/{MODEL}").transform(examples)
+    probability = vector_to_array(F.col("probability"))[1]
+    return predicted.select(*examples.columns, probability.alias("score"))
 
 
 def read_quality(spark: SparkSession, trained_path: str) -> dict:
@@ -62,11 +63,6 @@ def _fit(training: DataFrame, features: Sequence[str]) -> PipelineModel:
     return Pipeline(stages=[assembler, regression]).fit(rows.union(blanks))
 
 
-def _with_score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.columns, probability.alias("score"))
-
-
 def _quality(held_out: DataFrame) -> dict:
     positives, negatives = held_out.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     area = None

@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.numbers import uniform_hash
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, balanced_join
 from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
+# A vertex's own vector weighs this much against those of all its neighbours together.
+_INERTIA = 0.4
+
 
 def triangle_embeddings(
     graph: Graph, *, dimensions: int = 32, steps: int = 3, seed: int = 0
 ) -> DataFrame:
     """``(id, embedding)``: a vector of length 1 for each vertex that lies in a triangle.
 
-    Vectors start at random. In each step a vertex moves halfway towards the weighted mean of those
-    it shares triangles with, which brings out the leading eigenvectors of that graph without ever
+    Vectors start at random. In each step a vertex moves towards the weighted mean of those it
+    shares triangles with, which brings out the leading eigenvectors of that graph without ever
     holding a matrix. A tie weighs its triangles, damped by the neighbour's degree so that the hubs
     do not pull everything to one point. See Chen, Sultan, Tian, Chen and Skiena, "Fast and
     Accurate Network Embeddings via Very Sparse Random Projection" (2019).
     """
-    backed = save(edge_triangles(graph).where(F.col("support") > 0)).frame
+    if steps < 1:
+        raise ValueError("there must be at least one step")
+    backed = save(edge_triangles(graph, with_degrees=True).where(F.col("support") > 0)).frame
     weight = (F.col("support") / F.sqrt("dst_degree")).alias("weight")
-    ties = symmetrize(backed).select(F.col("src").alias("id"), "dst", weight)
-
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    noise = F.transform(axes, lambda axis: uniform_hash(seed, "id", axis) - 0.5)
-    vectors = _normalized(ties.select("id").distinct().withColumn("embedding", noise))
-    for _ in range(steps):
-        current = save(vectors)
-        offered = Side(current.frame.withColumnRenamed("id", "dst"), current.bytes)
-        pulls = balanced_join(Side(ties, hot=[graph.hubs("dst")]), offered, ["dst"])
-        sums = (F.expr(f"sum(weight * embedding[{axis}])") for axis in range(dimensions))
-        means = _normalized(pulls.groupBy("id").agg(F.array(*sums).alias("embedding")))
-        halfway = F.zip_with("embedding", "mean", lambda own, mean: own + mean).alias("embedding")
-        vectors = _normalized(current.frame.join(means.toDF("id", "mean"), "id").select("id", halfway))
-    return vectors
-
-
-def _normalized(vectors: DataFrame) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: so_far + value * value)
-    # As a generator, the length is computed once per vector and not again for each component.
-    measured = vectors.select("*", F.explode(F.array(F.sqrt(squares))).alias("length"))
-    unit = F.transform("embedding", lambda value: value / F.col("length"))
-    return measured.select("id", unit.alias("embedding"))
+    ties = symmetrize(backed).select("src", "dst", weight)
+    to_itself = ties.groupBy("src", F.col("src").alias("dst")).agg(F.sum("weight") * _INERTIA)
+    arcs = WeightedArcs(graph, ties.union(to_itself))
+
+    # One column per axis keeps the sums in generated code; arrays would be added up interpreted.
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    # The random vectors follow from the ids, so the first step needs no join.
+    noise = (f"xxhash64(dst, {int(seed)}, '{axis}') / {2.0**63} AS {axis}" for axis in axes)
+    start = _mean_direction(arcs.frame.selectExpr("*", *noise), axes)
+    vectors = arcs.iterate(start, lambda rows: _mean_direction(rows, axes), steps - 1)
+    return vectors.select(F.col("src").alias("id"), F.array(*axes).alias("embedding"))
+
+
+def _mean_direction(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """For each ``src``, the weighted sum of the vectors on its rows, scaled to length 1."""
+    sums = rows.groupBy("src").agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = sums.selectExpr("*", f"sqrt({squares}) AS length")
+    return measured.selectExpr("src", *(f"{axis} / length AS {axis}" for axis in axes))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from wedgework.analytics.directed import DIRECTIONS
 from wedgework.functions.numbers import choose_two, ratio
 from wedgework.learning.classifier import is_held_out, train_and_score
-from wedgework.operators.edges import canonicalize, dedup_edges, drop_loops, drop_null_ends, symmetrize
-from wedgework.operators.forward_index import ForwardIndex
+from wedgework.operators.edges import dedup_edges, drop_null_ends, simple_edges, symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.skew import Side, lookup
@@ -43,7 +42,7 @@ def pair_features(graph: Graph, pairs: DataFrame) -> DataFrame:
     A pair may repeat, be a loop or an edge already, or have ends that are not in the graph.
     """
     asked = save(pairs.select("pair_id", "src", "dst"))
-    unordered = dedup_edges(canonicalize(drop_loops(asked.frame)))
+    unordered = Side.at_most(simple_edges(asked.frame), asked.rows)
     shared = (
         graph.attach(common_neighbors(graph, unordered), graph.vertices, "via")
         .groupBy("src", "dst")
@@ -124,5 +123,4 @@ def unfollow_prediction(graph: Graph, events: DataFrame, output_path: str) -> Da
 
 def _ties(graph: Graph) -> DataFrame:
     """Each edge as seen from either end, with its support, its directions and both degrees."""
-    index = ForwardIndex.of(graph, ["src_degree", "dst_degree", *DIRECTIONS])
-    return symmetrize(edge_triangles(graph, index))
+    return symmetrize(edge_triangles(graph, DIRECTIONS, with_degrees=True))

@@ -124,9 +124,9 @@ def triangle_changes(
     untouched = balanced_join(Side(stored_degrees), Side.of(degrees), vertex_key, "anti")
     touched = degrees.frame.select(*vertex_key, F.col("old_degree") + F.col("gained"))
     sizes = KeySizes.of_stored(untouched.union(touched))
-    either_graph = Graph(edges, sizes.total // 2, sizes, tuple(scope))
+    either_graph = Graph.from_tables(edges, sizes, scope=scope)
 
-    found = common_neighbors(either_graph, drop_loops(changes.frame))
+    found = common_neighbors(either_graph, Side(drop_loops(changes.frame), changes.bytes))
     for end, facing in (("src", "dst"), ("dst", "src")):
         other = F.col(f"{end}_link.change")
         yields = (other == F.col("change")) & (F.col(facing) < F.col("via"))

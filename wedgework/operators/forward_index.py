@@ -38,21 +38,32 @@ class ForwardIndex:
 
     lists: Saved
     scope: tuple[str, ...] = ()
-    degrees: KeySizes | None = None
 
     @classmethod
-    def of(
+    def of(cls, graph: Graph, carry: Sequence[str] = ()) -> ForwardIndex:
+        """Index a graph the cheapest way, in rough degree order. ``carry`` names edge columns."""
+        return cls.of_oriented(graph.roughly_oriented(), carry, graph.scope)
+
+    @classmethod
+    def in_degree_order(
         cls, graph: Graph, carry: Sequence[str] = (), vertices: DataFrame | None = None
     ) -> ForwardIndex:
-        """Index a graph. ``carry`` names columns of ``graph.oriented(vertices)``."""
-        partitions = settings.partitions_for(graph.spark, graph.edge_count)
-        oriented = graph.oriented(vertices).repartition(partitions, *graph.scope, "src")
-        return cls(_save_lists(oriented, graph.scope, carry), graph.scope, graph.degrees)
+        """Index a graph in exact order. ``carry`` names columns of ``graph.oriented(vertices)``."""
+        return cls.of_oriented(graph.oriented(vertices), carry, graph.scope)
 
     @classmethod
-    def of_oriented(cls, oriented: DataFrame) -> ForwardIndex:
-        """Index ``(src, dst, dst_degree)`` rows that are distinct and in degree order already."""
-        return cls(_save_lists(oriented.repartition("src"), (), ()))
+    def of_oriented(
+        cls, oriented: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = ()
+    ) -> ForwardIndex:
+        """Index rows ``(src, dst, dst_degree, ...)`` that lead up in rank. Repeats count once."""
+        link = [F.struct(*carry).alias("link")] if carry else []
+        entries = F.sort_array(F.collect_set(F.struct("dst_degree", "dst", *link)))
+        columns = [*scope, F.col("src").alias("id"), F.col("entries.dst").alias("neighbors")]
+        if carry:
+            columns.append(F.col("entries.link").alias("links"))
+        lists = oriented.groupBy(*scope, "src").agg(entries.alias("entries")).select(*columns)
+        length = F.size("neighbors")
+        return cls(save(lists, edges=total(length), wedges=total(choose_two(length))), tuple(scope))
 
     @property
     def frame(self) -> DataFrame:
@@ -92,6 +103,10 @@ class ForwardIndex:
             columns += [F.get("links", "place").alias("ab"), after_b("links").alias("tail_links")]
         return lists.select("*", F.posexplode(all_but_last).alias("place", "b")).select(*columns)
 
+    def wedges(self) -> DataFrame:
+        """``(*scope, a, b, c)``: each pair of a's higher neighbours, whether linked or not."""
+        return self.tails().select(*self.scope, "a", "b", F.explode("tail").alias("c"))
+
     def with_list_of(self, rows: DataFrame, end: str) -> DataFrame:
         """Add the ``neighbors`` (and ``links``) of the vertex in ``end``, if it has any."""
         on = [*self.scope, end]
@@ -137,18 +152,5 @@ class ForwardIndex:
 
     @cached_property
     def _popularity(self) -> KeySizes:
-        """A bound on how many lists name each vertex."""
-        if self.degrees is not None:
-            return self.degrees
+        """How many lists name each vertex."""
         return KeySizes.count(self.edges(), [*self.scope, "dst"])
-
-
-def _save_lists(oriented: DataFrame, scope: Sequence[str], carry: Sequence[str]) -> Saved:
-    link = [F.struct(*carry).alias("link")] if carry else []
-    entries = F.sort_array(F.collect_list(F.struct("dst_degree", "dst", *link))).alias("entries")
-    columns = [*scope, F.col("src").alias("id"), F.col("entries.dst").alias("neighbors")]
-    if carry:
-        columns.append(F.col("entries.link").alias("links"))
-    lists = oriented.groupBy(*scope, "src").agg(entries).select(*columns)
-    length = F.size("neighbors")
-    return save(lists, edges=total(length), wedges=total(choose_two(length)))

@@ -1,23 +1,28 @@
-"""An undirected graph prepared for analysis: stored edges, stored degrees and known hubs."""
+"""An undirected graph, and the intermediate results that its analyses share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.numbers import uniform_hash
 from wedgework.operators.edges import (
     adjacency,
     canonicalize,
     dedup_edges,
+    drop_loops,
     orient_by_degree,
-    simple_edges,
     symmetrize,
 )
-from wedgework.operators.skew import KeySizes
-from wedgework.sources.scratch import save
+from wedgework.operators.skew import KeySizes, Side
+from wedgework.sources.scratch import Saved, save
+
+# Rough degrees come from one in this many edges, and are kept for vertices seen often enough.
+_SAMPLE_ONE_IN = 32
+_MIN_SIGHTINGS = 4
 
 
 def each_end() -> Column:
@@ -26,40 +31,65 @@ def each_end() -> Column:
     return F.explode(ends).alias("id")
 
 
-@dataclass(frozen=True)
 class Graph:
-    """Distinct undirected edges, together with the degree of every vertex.
+    """An undirected graph. Make one with :meth:`from_arcs` or :meth:`from_edges`.
+
+    Nothing is computed up front. The distinct edges and the degrees are each stored the first time
+    that an analysis needs them, and later analyses of the same graph use them again.
 
-    Preparing a graph reads the raw arcs once; any number of analyses can then share it. Ids may be
-    of any ordered type. The ``scope`` columns, if any, tell several graphs in one table apart: the
-    same id in two scopes is two vertices.
+    Ids may be of any ordered type. The ``scope`` columns, if any, tell several graphs in one table
+    apart: the same id in two scopes is two vertices.
     """
 
-    edges: DataFrame
-    """``(*scope, src, dst, ...)`` with ``src <= dst``; further columns describe the edge."""
-    edge_count: int
-    degrees: KeySizes
-    scope: tuple[str, ...] = ()
+    def __init__(self, pairs: DataFrame, scope: Sequence[str], has_repeats: bool):
+        self._pairs = pairs
+        self._has_repeats = has_repeats
+        self.scope = tuple(scope)
 
     @classmethod
     def from_arcs(
         cls, arcs: DataFrame, *, scope: Sequence[str] = (), keep_loops: bool = False
     ) -> Graph:
         """Read raw ``(src, dst)`` rows as undirected edges. A kept loop adds 1 to its degree."""
-        edges = dedup_edges(canonicalize(arcs), scope) if keep_loops else simple_edges(arcs, scope)
-        return cls.from_edges(edges, scope=scope)
+        pairs = arcs.select(*scope, "src", "dst")
+        return cls(canonicalize(pairs if keep_loops else drop_loops(pairs)), scope, True)
 
     @classmethod
     def from_edges(cls, edges: DataFrame, *, scope: Sequence[str] = ()) -> Graph:
-        """Prepare edges that are already distinct, with ``src <= dst``."""
-        saved = save(edges)
-        ends = saved.frame.select(*scope, each_end())
-        degrees = ends.groupBy(*scope, "id").agg(F.count("*").alias("degree"))
-        return cls(saved.frame, saved.rows, KeySizes.of(degrees), tuple(scope))
+        """Take distinct edges with ``src <= dst``. Further columns describe the edge."""
+        return cls(edges, scope, False)
+
+    @classmethod
+    def from_tables(cls, edges: DataFrame, degrees: KeySizes, *, scope: Sequence[str] = ()) -> Graph:
+        """Take distinct edges and their degrees that are in storage already, without copying."""
+        graph = cls(edges, scope, False)
+        graph.edges, graph.degrees, graph.edge_count = edges, degrees, degrees.total // 2
+        return graph
 
     @property
     def spark(self) -> SparkSession:
-        return self.edges.sparkSession
+        return self._pairs.sparkSession
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """``(*scope, src, dst, ...)``: the distinct edges, with ``src <= dst``."""
+        return self._stored_edges.frame
+
+    @cached_property
+    def edge_count(self) -> int:
+        return self._stored_edges.rows
+
+    @cached_property
+    def degrees(self) -> KeySizes:
+        return KeySizes.of(self._count_ends(self.edges))
+
+    @cached_property
+    def rough_degrees(self) -> KeySizes:
+        """Degrees judged from a sample, for only the vertices with a hundred or so edges or more."""
+        pairs = self._pairs if self._has_repeats else self.edges
+        sample = pairs.where(uniform_hash(_SAMPLE_ONE_IN, "src", "dst") < 1 / _SAMPLE_ONE_IN)
+        seen = self._count_ends(sample).where(F.col("degree") >= _MIN_SIGHTINGS)
+        return KeySizes.of(seen.withColumn("degree", F.col("degree") * _SAMPLE_ONE_IN))
 
     @property
     def vertices(self) -> DataFrame:
@@ -80,8 +110,8 @@ class Graph:
 
     def numbered(self) -> Graph:
         """The same graph with a unique ``edge_no`` on each edge, for work that is keyed by edge."""
-        edges = self.edges.withColumn("edge_no", F.monotonically_increasing_id())
-        return replace(self, edges=save(edges).frame)
+        edges = self._distinct_pairs().withColumn("edge_no", F.monotonically_increasing_id())
+        return Graph.from_edges(edges, scope=self.scope)
 
     def attach(
         self, rows: DataFrame, values: DataFrame, *ends: str, how: str = "inner"
@@ -91,19 +121,48 @@ class Graph:
         ``values`` is ``(*scope, id, ...)`` with at most one row per vertex of this graph. Its
         column ``x`` arrives as ``<end>_x``.
         """
-        names = [name for name in values.columns if name not in (*self.scope, "id")]
-        for end in ends:
-            renamed = values.withColumnsRenamed({"id": end} | {n: f"{end}_{n}" for n in names})
-            rows = self.degrees.lookup(rows, renamed, [*self.scope, end], how)
-        return rows
+        return self._attach(self.degrees, rows, values, ends, how)
 
     def annotated(self, vertices: DataFrame | None = None) -> DataFrame:
         """The edges with ``src_degree`` and ``dst_degree``.
 
         ``vertices`` may be :attr:`vertices` with more columns, to attach in the same two joins.
         """
-        return self.attach(self.edges, self.vertices if vertices is None else vertices, "src", "dst")
+        values = self.vertices if vertices is None else vertices
+        return self.attach(self.edges, values, "src", "dst")
 
     def oriented(self, vertices: DataFrame | None = None) -> DataFrame:
         """The annotated edges without loops, each leading up in ``(degree, id)`` order."""
         return orient_by_degree(symmetrize(self.annotated(vertices)))
+
+    def roughly_oriented(self) -> DataFrame:
+        """Like :meth:`oriented`, but by :attr:`rough_degrees`, and with any repeats left in.
+
+        To find triangles any order will do, so long as the large vertices come last. The small
+        ones can all count as degree 0. What is left of the degree table can usually be broadcast,
+        and then no edge is shuffled here.
+        """
+        sizes = self.rough_degrees
+        pairs = self._pairs if self._has_repeats and Side.of(sizes.table).fits() else self.edges
+        annotated = self._attach(sizes, pairs, sizes.frame, ("src", "dst"), "left")
+        return orient_by_degree(symmetrize(annotated.fillna(0, ["src_degree", "dst_degree"])))
+
+    @cached_property
+    def _stored_edges(self) -> Saved:
+        return save(self._distinct_pairs())
+
+    def _distinct_pairs(self) -> DataFrame:
+        return dedup_edges(self._pairs, self.scope) if self._has_repeats else self._pairs
+
+    def _count_ends(self, pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(*self.scope, each_end())
+        return ends.groupBy(*self.scope, "id").agg(F.count("*").alias("degree"))
+
+    def _attach(
+        self, sizes: KeySizes, rows: DataFrame, values: DataFrame, ends: Sequence[str], how: str
+    ) -> DataFrame:
+        names = [name for name in values.columns if name not in (*self.scope, "id")]
+        for end in ends:
+            renamed = values.withColumnsRenamed({"id": end} | {n: f"{end}_{n}" for n in names})
+            rows = sizes.lookup(rows, renamed, [*self.scope, end], how)
+        return rows

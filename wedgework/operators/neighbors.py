@@ -9,7 +9,7 @@ from wedgework.functions.numbers import quotient, total
 from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.ranking import with_position
-from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
+from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
 from wedgework.sources.scratch import save
 
 
@@ -24,7 +24,7 @@ def neighbor_sets(graph: Graph, page_size: int = 1000) -> DataFrame:
     return pages.withColumnRenamed("src", "id")
 
 
-def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
+def common_neighbors(graph: Graph, pairs: Side) -> DataFrame:
     """One row per pair and vertex ``via`` that is linked to both its ends.
 
     ``pairs`` holds distinct rows ``(*scope, src, dst, ...)`` with ``src < dst``, which need not be
@@ -36,12 +36,15 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     graph.
     """
     scope = list(graph.scope)
-    ends = KeySizes.count(pairs.select(*scope, each_end()), [*scope, "id"])
-    known = matching(graph.vertices, Side(ends.frame.drop("count"), ends.table.bytes))
+    degrees = Side.of(graph.degrees.table)
+    if pairs.fits() and not degrees.fits():
+        ends = Side(pairs.frame.select(*scope, each_end()), 2 * pairs.bytes)
+        degrees = Side.of(save(matching(degrees.frame, ends)))
+    annotated = pairs.frame
     for end in ("src", "dst"):
-        degrees = known.select(*scope, F.col("id").alias(end), F.col("degree").alias(f"{end}_degree"))
-        pairs = ends.lookup(pairs, degrees, [*scope, end])
-    ranked = save(orient_by_degree(symmetrize(pairs)), steps=total("src_degree"))
+        of_end = Side(degrees.frame.toDF(*scope, end, f"{end}_degree"), degrees.bytes)
+        annotated = lookup(annotated, of_end, [*scope, end])
+    ranked = save(orient_by_degree(symmetrize(annotated)), steps=total("src_degree"))
 
     def edges_from(end: str) -> DataFrame:
         details = [name for name in graph.edges.columns if name not in (*scope, "src", "dst")]
@@ -53,11 +56,14 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     near, far = [*scope, "src"], [*scope, "dst"]
     steps = balanced_join(
         Side(edges_from("src"), hot=[graph.hubs("src")]),
-        Side(ranked.frame.drop("src_degree", "dst_degree"), ranked.bytes, [ends.hot(near)]),
+        Side(ranked.frame.drop("src_degree", "dst_degree"), ranked.bytes, hot="count"),
         near,
     )
+    # The same edge is tested many times only if it joins a hub to the far end of many pairs.
+    hubs = graph.hubs("via")
+    hot = [] if hubs is None else [hubs, KeySizes.count(ranked.frame, far).hot(far)]
     return balanced_join(
-        Side.at_most(steps, ranked.metrics["steps"], [ends.hot(far), graph.hubs("via")]),
+        Side.at_most(steps, ranked.metrics["steps"], hot),
         Side.at_most(edges_from("dst"), 2 * graph.edge_count),
         [*far, "via"],
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.numbers import total
-from wedgework.functions.rows import fixed_width, row_bytes
-from wedgework.sources.scratch import Saved, save
+from wedgework.functions.rows import fixed_width
+from wedgework.sources.scratch import Saved, measure, save
 
 # A key is hot only above 1/MAX_HOT_KEYS of all rows, so no list of hot keys is longer than this.
 MAX_HOT_KEYS = 100_000
@@ -76,37 +76,37 @@ def balanced_join(left: Side, right: Side, on: Sequence[str], how: str = "inner"
     left_rows, right_rows, salts = left.frame, right.frame, []
     if hot := left.hot_lists(keys):
         salts.append("_left_salt")
-        left_rows, right_rows = _salt(left_rows, right_rows, hot, salts[-1])
+        left_rows = _deal_out(left_rows, hot, salts[-1])
+        right_rows = _copy_out(right_rows, hot, salts[-1])
     if how == "inner" and (hot := right.hot_lists(keys)):
         salts.append("_right_salt")
-        right_rows, left_rows = _salt(right_rows, left_rows, hot, salts[-1])
+        left_rows = _copy_out(left_rows, hot, salts[-1])
+        right_rows = _deal_out(right_rows, hot, salts[-1])
     # Either hint also stops Spark from broadcasting a side whose size it has merely guessed.
     partitions = int(right_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if right.fits(partitions) else "merge"
     return left_rows.join(right_rows.hint(strategy), keys + salts, how).drop(*salts)
 
 
-def _salt(
-    split: DataFrame, copied: DataFrame, hot: Sequence[DataFrame], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key out to shards on one side, and copy them to all on the other.
+def _deal_out(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:
+    """Give each row one shard of its key. It follows from the row, so a retry gives the same."""
+    marked, shards = _with_shard_count(rows, hot)
+    shard = F.when(shards > 1, F.pmod(F.xxhash64(*rows.columns), shards)).otherwise(0)
+    return marked.select(*rows.columns, shard.alias(salt))
 
-    The shard follows from a row's own values, so a retried task sends it to the same place.
-    """
-    names = [f"_shards_{number}" for number in range(len(hot))]
-    shards = F.least(F.lit(MAX_SHARDS), *(F.coalesce(name, F.lit(1)) for name in names))
-
-    def with_shards(rows: DataFrame) -> DataFrame:
-        for name, keys in zip(names, hot):
-            rows = rows.join(keys.withColumnRenamed("shards", name), keys.columns[:-1], "left")
-        return rows
 
-    own_shard = F.when(shards > 1, F.pmod(F.xxhash64(*split.columns), shards)).otherwise(0)
+def _copy_out(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:
+    """Copy each row to every shard of its key. A key that is not hot has just one."""
+    marked, shards = _with_shard_count(rows, hot)
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))
-    return (
-        with_shards(split).select(*split.columns, own_shard.alias(salt)),
-        with_shards(copied).select(*copied.columns, every_shard.alias(salt)),
-    )
+    return marked.select(*rows.columns, every_shard.alias(salt))
+
+
+def _with_shard_count(rows: DataFrame, hot: Sequence[DataFrame]) -> tuple[DataFrame, Column]:
+    names = [f"_shards_{number}" for number in range(len(hot))]
+    for name, keys in zip(names, hot):
+        rows = rows.join(keys.withColumnRenamed("shards", name), keys.columns[:-1], "left")
+    return rows, F.least(F.lit(MAX_SHARDS), *(F.coalesce(name, F.lit(1)) for name in names))
 
 
 @dataclass(frozen=True)
@@ -118,17 +118,12 @@ class KeySizes:
     @classmethod
     def of(cls, sizes: DataFrame) -> KeySizes:
         """Compute and store ``sizes``."""
-        size = sizes.columns[-1]
-        return cls(save(sizes, total=total(size), largest=F.max(size)))
+        return cls(save(sizes, **_spread_of(sizes.columns[-1])))
 
     @classmethod
     def of_stored(cls, sizes: DataFrame) -> KeySizes:
         """Measure ``sizes`` where it lies, for a table that is cheap to read again."""
-        size = sizes.columns[-1]
-        rows, size_in_bytes, sum_of_sizes, largest = sizes.agg(
-            F.count("*"), total(row_bytes(sizes.schema)), total(size), F.max(size)
-        ).first()
-        return cls(Saved(sizes, rows, size_in_bytes, {"total": sum_of_sizes, "largest": largest}))
+        return cls(measure(sizes, **_spread_of(sizes.columns[-1])))
 
     @classmethod
     def count(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
@@ -156,6 +151,13 @@ class KeySizes:
         sizes = self.frame.toDF(*on, "_size").where(F.col("_size") > threshold)
         return F.broadcast(sizes.select(*on, F.ceil(F.col("_size") / shard_rows).alias("shards")))
 
+    def cluster(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Bring the rows of each key together in one partition, or a hot key's in several."""
+        hot = self.hot(on)
+        if hot is None:
+            return rows.repartition(*on)
+        return _deal_out(rows, [hot], "_salt").repartition(*on, "_salt").drop("_salt")
+
     def lookup(
         self, rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -165,6 +167,10 @@ class KeySizes:
         return balanced_join(Side(rows, hot=[self.hot(on)]), Side(values, bound), on, how)
 
 
+def _spread_of(size: str) -> dict[str, Column]:
+    return {"total": total(size), "largest": F.max(size), "squares": total(F.pow(size, 2))}
+
+
 def lookup(rows: DataFrame, values: Side, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Many-to-one join for rows of unknown skew. Counts their keys unless ``values`` is small."""
     return balanced_join(Side(rows, hot="count"), values, on, how)
@@ -191,10 +197,17 @@ def tiled_self_join(
     order does. What remains is cut into square tiles that each fit one task.
     """
     values = [name for name in rows.columns if name != key]
+    pair_count = math.ceil(sizes.table.metrics["squares"])
     tile_side = math.isqrt(settings.task_rows(rows.sparkSession))
     tiles = ["_row_tile", "_column_tile"] if sizes.largest > tile_side else []
     if tiles:
-        rows = sizes.lookup(rows, sizes.frame.toDF(key, "_size"), [key])
+        large = sizes.frame.toDF(key, "_size").where(F.col("_size") > tile_side)
+        rows = balanced_join(
+            Side(rows, hot=[sizes.hot([key])]),
+            Side.at_most(large, min(sizes.total // tile_side, pair_count // tile_side**2)),
+            [key],
+            "left",
+        ).fillna({"_size": 1})
 
     def copy(prefix: str, tile_names: list[str]) -> DataFrame:
         count = F.ceil(F.col("_size") / tile_side)
@@ -204,8 +217,7 @@ def tiled_self_join(
         return rows.select(key, *(F.col(name).alias(prefix + name) for name in values), *placed)
 
     # An explicit partition count keeps adaptive execution from merging partitions by input size.
-    pair_count = sizes.frame.agg(total(F.pow(sizes.frame.columns[-1], 2))).first()[0]
-    partitions = settings.partitions_for(rows.sparkSession, int(pair_count))
+    partitions = settings.partitions_for(rows.sparkSession, pair_count)
     left = copy(prefixes[0], tiles).repartition(partitions, key, *tiles)
     right = copy(prefixes[1], tiles[::-1]).repartition(partitions, key, *tiles)
     return left.join(right.hint("merge"), [key, *tiles]).drop(*tiles)

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
-from wedgework.operators.edges import (
-    canonicalize,
-    merge_directions,
-    orient_by_degree,
-)
+from wedgework.operators.edges import canonicalize, merge_directions, orient_by_degree
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, balanced_join
 from wedgework.operators.wedges import close_wedges
 
+DEGREES = ("src_degree", "dst_degree")
+
 
 def triangle_count(arcs: DataFrame, order: Literal["degree", "id"] = "degree") -> DataFrame:
     """One row ``(triangles)``: the sets of three different vertices that are pairwise linked.
@@ -32,8 +31,7 @@ def triangle_count(arcs: DataFrame, order: Literal["degree", "id"] = "degree") -
     if order != "degree":
         raise ValueError(f"order must be 'degree' or 'id', not {order!r}")
     if {"src_degree", "dst_degree"} <= set(arcs.columns):
-        oriented = orient_by_degree(arcs).select("src", "dst", "dst_degree").distinct()
-        return ForwardIndex.of_oriented(oriented).count()
+        return ForwardIndex.of_oriented(orient_by_degree(arcs)).count()
     return ForwardIndex.of(Graph.from_arcs(arcs)).count()
 
 
@@ -73,30 +71,42 @@ def count_by_stated_degrees(annotated: DataFrame) -> DataFrame:
 
 def list_triangles(graph: Graph) -> DataFrame:
     """``(apex, src, dst)``: each triangle at its lowest corner in degree order; ``src < dst``."""
-    return canonicalize(ForwardIndex.of(graph).triangles().toDF(*graph.scope, "apex", "src", "dst"))
+    triangles = ForwardIndex.in_degree_order(graph).triangles()
+    return canonicalize(triangles.toDF(*graph.scope, "apex", "src", "dst"))
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
-    """``(id, degree, triangles)`` for every vertex, zeros included."""
-    corners = ForwardIndex.of(graph).fans().select(
-        F.size("tops").alias("width"),
-        F.posexplode(F.concat(F.array("a", "b"), "tops")).alias("place", "id"),
-    )
-    share = F.when(F.col("place") < 2, F.col("width")).otherwise(1)
+    """``(id, degree, triangles)`` for every vertex, zeros included. Loops play no part."""
+    index = ForwardIndex.of(graph)
+
+    def shares(rows: DataFrame, stems: list[str], tips: str, name: str) -> DataFrame:
+        """Each stem of a row gets as many as the row has tips, and each tip gets one."""
+        members = F.posexplode(F.concat(F.array(*stems), tips)).alias("place", "id")
+        share = F.when(F.col("place") < len(stems), F.col("tips")).otherwise(1)
+        return rows.select(F.size(tips).alias("tips"), members).select("id", share.alias(name))
+
     return (
-        corners.select("id", share.alias("triangles"))
-        .unionByName(graph.vertices, allowMissingColumns=True)
+        shares(index.frame, ["id"], "neighbors", "degree")
+        .unionByName(shares(index.fans(), ["a", "b"], "tops", "triangles"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.max("degree").alias("degree"), total("triangles").alias("triangles"))
+        .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
     )
 
 
-def edge_triangles(graph: Graph, index: ForwardIndex | None = None) -> DataFrame:
-    """``(src, dst, support, ...)`` with ``src < dst``: the triangles on every edge, zeros included.
+def edge_triangles(
+    graph: Graph, carry: Sequence[str] = (), *, with_degrees: bool = False
+) -> DataFrame:
+    """``(src, dst, support, *carry)`` with ``src < dst``: the triangles on every edge, even 0.
 
-    The further columns are those that ``index`` carries, by default the degrees of both ends.
+    ``with_degrees`` adds ``src_degree`` and ``dst_degree``.
     """
-    index = index or ForwardIndex.of(graph, carry=["src_degree", "dst_degree"])
+    if with_degrees:
+        return edge_triangles_of(ForwardIndex.in_degree_order(graph, [*DEGREES, *carry]))
+    return edge_triangles_of(ForwardIndex.of(graph, carry))
+
+
+def edge_triangles_of(index: ForwardIndex) -> DataFrame:
+    """:func:`edge_triangles` from an index that is there already, with the columns it carries."""
     sides = index.triangles().selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)", "1 AS support")
     edges = index.edges()
     carried = [F.max(name).alias(name) for name in edges.columns if name not in ("src", "dst")]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
-from wedgework.operators.edges import drop_loops
+from wedgework.operators.edges import canonicalize, drop_loops
+from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import KeySizes, Side, balanced_join, tiled_self_join
 from wedgework.sources.scratch import save
@@ -25,6 +26,11 @@ def wedges(oriented: DataFrame) -> DataFrame:
     return pairs.select("apex", "src_id", "dst_id").toDF("apex", "src", "dst").where("src < dst")
 
 
+def degree_ordered_wedges(graph: Graph) -> DataFrame:
+    """The wedges of ``graph.oriented()``. Its lists are known to be short, so it needs no join."""
+    return canonicalize(ForwardIndex.in_degree_order(graph).wedges().toDF("apex", "src", "dst"))
+
+
 def close_wedges(candidates: DataFrame, graph: Graph) -> DataFrame:
     """Keep the wedges whose ends are an edge of the graph.
 

@@ -43,7 +43,7 @@ TRIANGLE_COUNT_FROM_WEDGES_SQL = _TOTAL
 
 def candidate_wedges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a vertex's higher-ranked neighbours, linked or not."""
-    return wedges.wedges(follow_graph(spark, data_dir, keep_loops=True).oriented())
+    return wedges.degree_ordered_wedges(follow_graph(spark, data_dir, keep_loops=True))
 
 
 CANDIDATE_WEDGES_SQL = f"{_WITH_WEDGES} SELECT * FROM wedges"

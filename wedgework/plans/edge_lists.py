@@ -115,7 +115,8 @@ GROUP BY 1, 2
 
 def higher_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vertex that has any, its neighbours of higher degree rank as sorted text."""
-    return ForwardIndex.of(follow_graph(spark, data_dir, keep_loops=True)).frame.select(
+    index = ForwardIndex.in_degree_order(follow_graph(spark, data_dir, keep_loops=True))
+    return index.frame.select(
         "id",
         F.size("neighbors").cast("long").alias("out_degree"),
         comma_separated(F.sort_array("neighbors")).alias("neighbors"),

@@ -36,17 +36,24 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.count("*").alias("rows"),
-        total(row_bytes(frame.schema)).alias("bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
+    observed = frame.observe(observation, *_aggregates(frame, metrics))
     # Vertex ids rarely repeat within a page, so building dictionaries would be wasted work.
     observed.write.option("parquet.enable.dictionary", "false").parquet(path)
-    measured = dict(observation.get)
-    table = spark.read.schema(frame.schema).parquet(path)
-    return Saved(table, measured.pop("rows"), measured.pop("bytes"), measured)
+    return _saved(spark.read.schema(frame.schema).parquet(path), dict(observation.get))
+
+
+def measure(frame: DataFrame, **metrics: Column) -> Saved:
+    """Take the figures that :func:`save` would, of a table that is in storage already."""
+    return _saved(frame, frame.agg(*_aggregates(frame, metrics)).first().asDict())
+
+
+def _aggregates(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:
+    size = {"rows": F.count("*"), "bytes": total(row_bytes(frame.schema))}
+    return [value.alias(name) for name, value in (size | metrics).items()]
+
+
+def _saved(frame: DataFrame, measured: dict[str, Any]) -> Saved:
+    return Saved(frame, measured.pop("rows"), measured.pop("bytes"), measured)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

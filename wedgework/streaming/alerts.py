@@ -37,7 +37,7 @@ def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStrea
         arrived = save(batch.distinct(), first=F.min("event.event_id"), last=F.max("event.event_id"))
         if not arrived.rows:
             return
-        unlinked = new_edges(graph.edges, dedup_edges(arrived.frame)).frame.drop("change")
+        unlinked = new_edges(graph.edges, dedup_edges(arrived.frame))
         counts = canonicalize(common_neighbors(graph, unlinked)).groupBy("src", "dst").count()
         flagged = lookup(arrived.frame, Side.at_most(counts, arrived.rows), ["src", "dst"])
         id_range = F.col("event_id").between(arrived.metrics["first"], arrived.metrics["last"])
@@ -85,9 +85,13 @@ def flag_returned_follows(
     follows from the smaller id of a pair are dealt out to ``shards`` tasks and those back are
     copied to all of them, so that one very busy pair does not hold up the stream.
     """
-    unique = timely_follows(events).dropDuplicates(["event_id", "event_time"])
-    rising = unique.where("src < dst").withColumn("shard", F.pmod(F.hash("event_id"), F.lit(shards)))
-    falling = unique.where("src > dst").select(
+
+    def unique_follows(direction: str) -> DataFrame:
+        return timely_follows(events.where(direction)).dropDuplicates(["event_id", "event_time"])
+
+    own_shard = F.pmod(F.hash("event_id"), F.lit(shards))
+    rising = unique_follows("src < dst").withColumn("shard", own_shard)
+    falling = unique_follows("src > dst").select(
         F.col("dst").alias("src"),
         F.col("src").alias("dst"),
         F.col("event_id").alias("back_id"),

@@ -11,9 +11,12 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from tests import brute_force
+from tests.conftest import session_with
 from tests.samples import START, clique, frame, graph, messy_arcs, rows, vertex_ids
+from wedgework import Graph, settings
 from wedgework.analytics import baskets, cliques, cohesion, motifs, partitioning, suggestions
 from wedgework.analytics.degree_structure import degree_assortativity
+from wedgework.analytics.mentions import heaviest_triangles
 from wedgework.analytics.temporal_cycles import temporal_cycles
 from wedgework.functions.numbers import WIDE_INTEGER, choose_three, choose_two
 from wedgework.operators.components import component_labels
@@ -96,6 +99,27 @@ def test_core_numbers_settle_along_a_long_chain(spark):
     assert cores == dict.fromkeys(range(2999), 1) | dict.fromkeys(range(2999, 3005), 5)
 
 
+def test_core_numbers_follow_single_falls_in_levels_too_large_for_a_task(spark):
+    session = session_with(spark, {settings.TASK_ROWS: 300, settings.HOT_KEY_ROWS: 20})
+    ring = [(vertex, (vertex + 1) % 400) for vertex in range(400)]
+    tail = pairwise([0, *range(500, 508)])
+    arcs = [*ring, *tail, *((503, leaf) for leaf in range(600, 630)), *clique(range(5))]
+    cores = {vertex: core for vertex, _, core in rows(cohesion.core_numbers(graph(session, arcs)))}
+    assert cores == brute_force.peeling_levels(brute_force.edges(arcs))
+
+
+@pytest.mark.parametrize("limit", [5, 2000])
+def test_heaviest_triangles_are_found_among_the_heaviest_edges(spark, limit):
+    session, rng = session_with(spark, {settings.TASK_ROWS: 100}), random.Random(7)
+    weights = {edge: rng.randrange(1, 9) for edge in clique(range(25))}
+    triples = [(trio, [weights[edge] for edge in clique(trio)]) for trio in combinations(range(25), 3)]
+    ranked = sorted((-min(sides), -sum(sides), trio) for trio, sides in triples)[:limit]
+    edges = frame(session, [(*e, w) for e, w in weights.items()], "src long, dst long, weight long")
+    assert rows(heaviest_triangles(Graph.from_edges(edges), limit)) == [
+        (place, *trio, -lightest, -overall) for place, (lightest, overall, trio) in enumerate(ranked, 1)
+    ]
+
+
 def test_trusses_match_peeling(spark):
     arcs = random_graph(seed=1, size=22, density=0.5)
     levels = brute_force.peeling_levels(tuple(clique(t)) for t in brute_force.triangles(arcs))
@@ -125,7 +149,12 @@ def test_suggestions_find_a_pair_that_shares_only_hubs(either):
     hubs = range(100, 104)
     arcs = [(fan, hub) for hub in hubs for fan in (1, 2, *range(hub * 100, hub * 100 + 18))]
     suggested = suggestions.contact_suggestions(graph(either, arcs))
-    assert rows(suggested) == [(1, 1, 2, 200_000, 4), (2, 1, 1, 200_000, 4)]
+    between_hubs = [
+        (hub, place, other, 500_000, 2)
+        for hub in hubs
+        for place, other in enumerate(sorted(set(hubs) - {hub}), 1)
+    ]
+    assert rows(suggested) == [(1, 1, 2, 200_000, 4), (2, 1, 1, 200_000, 4), *between_hubs]
 
 
 @pytest.mark.parametrize("distinct_lines", [1, 3, 1000])

@@ -23,7 +23,7 @@ from wedgework.jobs.stored_graph import (
     batches_by_arrival,
 )
 from wedgework.sources import store as store_module
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import save, scratch_scope
 from wedgework.sources.store import Store, Table
 from wedgework.sources.tables import SCHEMAS
 
@@ -42,6 +42,25 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(folder.split(":")[-1] in path for path in saved.frame.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = save(spark.range(3))
+    with scratch_scope(spark):
+        first = save(spark.range(3))
+        second = first.replace(first.frame.union(outside.frame))
+        assert (first.folder.exists(), second.frame.count()) == (False, 6)
+    assert (second.folder.exists(), outside.frame.count()) == (False, 3)
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store = Store(spark, str(tmp_path))
+    store.commit({KEYED: spark.range(100).selectExpr("id", "0 AS value")})
+    for change in [(1, None, True), (2, 5, False), (3, 6, False)]:
+        store.commit({KEYED: changes(spark, change)})
+    assert rows(store.read(KEYED))[:4] == [(0, 0), (2, 5), (3, 6), (4, 0)]
+    assert [int(path.split("/")[-1][:10]) for path in store.unused_folders()] == [1, 2]
+
+
 def test_commits_replace_delete_and_append(either, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     rng, store, expected, logged = random.Random(1), Store(either, str(tmp_path)), {}, []

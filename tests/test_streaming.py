@@ -48,9 +48,10 @@ def replay(spark, tmp_path: Path, monkeypatch):
     inbox, root, commit = tmp_path / "inbox", str(tmp_path / "root"), Store.commit
     inbox.mkdir()
 
-    def commit_and_die(*arguments, **options):
-        commit(*arguments, **options)
-        raise RuntimeError("crashed")
+    def commit_and_die(store, changes, batch_id=None):
+        commit(store, changes, batch_id=batch_id)
+        if batch_id is not None:
+            raise RuntimeError("crashed")
 
     def start(job):
         query = job(read_event_stream(session, str(inbox)), root).trigger(availableNow=True).start()

@@ -9,7 +9,7 @@ from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peeling_levels
 from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import Saved, save
 
 _SIDES = ("ab", "ac", "bc")
 
@@ -26,7 +26,7 @@ def core_numbers(graph: Graph) -> DataFrame:
 def truss_numbers(graph: Graph) -> DataFrame:
     """``(src, dst, truss_number)``: the largest k whose :func:`k_truss` holds each edge."""
     graph = graph.numbered()
-    triangles = _triangles_as_edges(graph)
+    triangles = _triangles_as_edges(graph).frame
     levels = peeling_levels(triangles, _occurrences(triangles))
     number = (F.coalesce("level", F.lit(0)) + 2).alias("truss_number")
     joined = graph.edges.join(levels.withColumnRenamed("id", "edge_no"), "edge_no", "left")
@@ -43,7 +43,8 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     if k < 3:
         raise ValueError("k must be at least 3; the 2-truss is the whole graph")
     graph = graph.numbered()
-    triangles = _triangles_as_edges(graph)
+    stored = _triangles_as_edges(graph)
+    triangles = stored.frame
     initial = _occurrences(triangles)
     supports, suspect_count = initial.frame, initial.table.rows
     while suspect_count:
@@ -56,12 +57,14 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
                 "left",
             )
         is_lost = F.coalesce(*(f"{side}_weak" for side in _SIDES)).isNotNull().alias("is_lost")
-        marked = save(triangles.select(*_SIDES, is_lost), lost=F.count_if("is_lost"))
-        triangles = marked.frame.where(~F.col("is_lost")).select(*_SIDES)
-
-        suspect_count = 3 * marked.metrics["lost"]
-        suspects = Side.at_most(_members(marked.frame.where("is_lost").select(*_SIDES)), suspect_count)
-        recount = matching(_members(triangles), suspects) if suspects.fits() else _members(triangles)
+        stored = stored.replace(triangles.select(*_SIDES, is_lost), lost=F.count_if("is_lost"))
+        triangles = stored.frame.where("NOT is_lost").select(*_SIDES)
+
+        lost = stored.frame.where("is_lost").select(*_SIDES)
+        suspect_count = 3 * stored.metrics["lost"]
+        suspects, recount = Side.at_most(_members(lost), suspect_count), _members(triangles)
+        if suspects.fits():
+            recount = matching(recount, suspects)
         supports = recount.groupBy("id").count()
     inside = _members(triangles).groupBy("id").count().toDF("edge_no", "support")
     return graph.edges.join(inside, "edge_no").select("src", "dst", "support")
@@ -85,15 +88,15 @@ def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
         survivors, inside = members.frame.where(F.col("count") > bar).select("id"), triangles.frame
         for corner in "abc":
             inside = members.lookup(inside, survivors.toDF(corner), [corner], "semi")
-        triangles = save(inside)
+        triangles = triangles.replace(inside)
         members = _occurrences(triangles.frame)
     return best.frame.toDF("id", "triangles_inside")
 
 
-def _triangles_as_edges(numbered: Graph) -> DataFrame:
+def _triangles_as_edges(numbered: Graph) -> Saved:
     """``(ab, ac, bc)``: each triangle as the numbers of its edges."""
     triangles = ForwardIndex.of(numbered, ["edge_no"]).triangles()
-    return save(triangles.select(*(F.col(f"{side}.edge_no").alias(side) for side in _SIDES))).frame
+    return save(triangles.select(*(F.col(f"{side}.edge_no").alias(side) for side in _SIDES)))
 
 
 def _members(groups: DataFrame) -> DataFrame:

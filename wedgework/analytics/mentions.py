@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.numbers import ratio, total
 from wedgework.functions.rows import unfold
 from wedgework.operators.edges import canonicalize, drop_loops
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph, each_end
+from wedgework.sources.scratch import save
+
+# How many times more edges each further search for the heaviest triangles takes in.
+_WIDENING = 30
 
 
 def clean_handle(handle: Column | str) -> Column:
@@ -38,7 +43,20 @@ def heaviest_triangles(graph: Graph, limit: int = 100) -> DataFrame:
     """``(place, id_a, id_b, id_c, min_weight, total_weight)`` for the heaviest triangles.
 
     They are ranked by their lightest edge, then by all three edges, then by their sorted corners.
+    If the edges above some weight form enough triangles, no lighter edge can be among the winners.
+    So a large graph is searched from its heaviest edges down, only as far as it takes.
     """
+    budget = settings.task_rows(graph.spark)
+    while budget < graph.edge_count:
+        [lightest] = graph.edges.approxQuantile("weight", [1 - budget / graph.edge_count], 1e-5)
+        heavy = Graph.from_edges(graph.edges.where(F.col("weight") >= lightest))
+        if (winners := save(_rank_triangles(heavy, limit))).rows == limit:
+            return winners.frame
+        budget *= _WIDENING
+    return _rank_triangles(graph, limit)
+
+
+def _rank_triangles(graph: Graph, limit: int) -> DataFrame:
     corners = F.sort_array(F.array("a", "b", "c"))
     weights = [F.col(f"{side}.weight") for side in ("ab", "ac", "bc")]
     triangles = ForwardIndex.of(graph, ["weight"]).triangles().select(

@@ -15,7 +15,8 @@ _WORD = 8
 def unfold(names: Sequence[str], rows: Iterable[Sequence[Column | str]]) -> Column:
     """A generator that turns each input row into the given rows, in one scan of the input."""
     rows = list(rows)
-    return F.stack(F.lit(len(rows)), *(value for row in rows for value in row)).alias(*names)
+    values = (value for row in rows for value in row)
+    return F.stack(F.lit(len(rows)), *values).alias(*names)
 
 
 def fixed_width(data_type: DataType) -> int | None:

@@ -17,6 +17,7 @@ from wedgework.sources.edge_text import (
     write_count,
 )
 from wedgework.sources.files import Location
+from wedgework.sources.scratch import save
 
 # Lies in a finished folder of annotated edges, and names the input that they were made from.
 SOURCE_MARKER = "_SOURCE"
@@ -55,7 +56,9 @@ def count_in_two_stages(
 def count_directly(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the bare total for the lines with exactly two fields, with no files in between."""
     Location(spark, output_path).require_absent()
-    write_count(triangle_count(read_edges(spark, input_path, exact=True)), output_path, label=None)
+    # The count reads its input twice, and text is slow to parse and, if gzipped, cannot be split.
+    arcs = save(read_edges(spark, input_path, exact=True)).frame
+    write_count(triangle_count(arcs), output_path, label=None)
 
 
 def _require_resumable(handover: Location, source: Location) -> None:

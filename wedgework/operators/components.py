@@ -43,7 +43,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         if not placed.metrics["links"]:
             break
         between_groups = placed.frame.where(is_between_groups).select("group", "label").distinct()
-        remaining = save(between_groups.toDF("src", "dst"))
+        remaining = remaining.replace(between_groups.toDF("src", "dst"))
 
     labels, label_count = passes.pop()
     while passes:

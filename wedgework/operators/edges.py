@@ -29,12 +29,12 @@ def _mirrored(columns: Sequence[str]) -> list[str]:
 
 def drop_null_ends(edges: DataFrame) -> DataFrame:
     """Drop the rows that lack an end, which ``least`` and ``greatest`` would turn into loops."""
-    return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return edges.where("src IS NOT NULL AND dst IS NOT NULL")
 
 
 def drop_loops(edges: DataFrame) -> DataFrame:
     """Drop loops, and with them the rows that lack an end."""
-    return edges.where(F.col("src") != F.col("dst"))
+    return edges.where("src != dst")
 
 
 def symmetrize(edges: DataFrame) -> DataFrame:
@@ -46,15 +46,14 @@ def symmetrize(edges: DataFrame) -> DataFrame:
 def adjacency(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges as seen from each end: two rows per edge and one per loop."""
     columns = edges.columns
-    rows = [[*columns, F.lit(True)], [*_mirrored(columns), F.col("src") != F.col("dst")]]
+    rows = [[*columns, F.lit(True)], [*_mirrored(columns), F.expr("src != dst")]]
     return edges.select(unfold([*columns, "_wanted"], rows)).where("_wanted").drop("_wanted")
 
 
 def canonicalize(edges: DataFrame) -> DataFrame:
     """Turn every row so that ``src`` is its smaller end. Repeats and loops stay."""
-    in_order = F.col("src") <= F.col("dst")
     turned = {
-        name: F.when(in_order, F.col(name)).otherwise(F.col(twin))
+        name: F.expr(f"if(src <= dst, `{name}`, `{twin}`)")
         for name, twin in zip(edges.columns, _mirrored(edges.columns))
         if name != twin
     }
@@ -103,6 +102,4 @@ def orient_by_degree(annotated: DataFrame) -> DataFrame:
     Rows are filtered and never turned, so the input must hold each edge in both directions.
     Loops are dropped. With true degrees no vertex keeps more than ``sqrt(2 * edges)`` rows.
     """
-    src_degree, dst_degree = F.col("src_degree"), F.col("dst_degree")
-    tie_break = (src_degree == dst_degree) & (F.col("src") < F.col("dst"))
-    return annotated.where((src_degree < dst_degree) | tie_break)
+    return annotated.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
@@ -37,25 +37,33 @@ class ForwardIndex:
     """
 
     lists: Saved
-    scope: tuple[str, ...] = ()
+    scope: tuple[str, ...]
+    degrees: KeySizes | None
 
     @classmethod
     def of(cls, graph: Graph, carry: Sequence[str] = ()) -> ForwardIndex:
         """Index a graph the cheapest way, in rough degree order. ``carry`` names edge columns."""
-        return cls.of_oriented(graph.roughly_oriented(), carry, graph.scope)
+        return cls.of_oriented(graph.roughly_oriented(), carry, graph.scope, graph.rough_degrees)
 
     @classmethod
     def in_degree_order(
         cls, graph: Graph, carry: Sequence[str] = (), vertices: DataFrame | None = None
     ) -> ForwardIndex:
         """Index a graph in exact order. ``carry`` names columns of ``graph.oriented(vertices)``."""
-        return cls.of_oriented(graph.oriented(vertices), carry, graph.scope)
+        return cls.of_oriented(graph.oriented(vertices), carry, graph.scope, graph.degrees)
 
     @classmethod
     def of_oriented(
-        cls, oriented: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = ()
+        cls,
+        oriented: DataFrame,
+        carry: Sequence[str] = (),
+        scope: Sequence[str] = (),
+        degrees: KeySizes | None = None,
     ) -> ForwardIndex:
-        """Index rows ``(src, dst, dst_degree, ...)`` that lead up in rank. Repeats count once."""
+        """Index rows ``(src, dst, dst_degree, ...)`` that lead up in rank. Repeats count once.
+
+        ``degrees`` tells the hubs. Without it they are counted when a join needs them.
+        """
         link = [F.struct(*carry).alias("link")] if carry else []
         entries = F.sort_array(F.collect_set(F.struct("dst_degree", "dst", *link)))
         columns = [*scope, F.col("src").alias("id"), F.col("entries.dst").alias("neighbors")]
@@ -63,7 +71,8 @@ class ForwardIndex:
             columns.append(F.col("entries.link").alias("links"))
         lists = oriented.groupBy(*scope, "src").agg(entries.alias("entries")).select(*columns)
         length = F.size("neighbors")
-        return cls(save(lists, edges=total(length), wedges=total(choose_two(length))), tuple(scope))
+        saved = save(lists, edges=total(length), wedges=total(choose_two(length)))
+        return cls(saved, tuple(scope), degrees)
 
     @property
     def frame(self) -> DataFrame:
@@ -93,15 +102,13 @@ class ForwardIndex:
             work = self.wedge_count // _DENSE_WEDGES_PER_EDGE
             partitions = settings.partitions_for(lists.sparkSession, work)
             lists = lists.repartition(partitions, *self.scope, "id")
-
-        def after_b(array: str) -> Column:
-            return F.slice(array, F.col("place") + 2, F.size(array))
-
-        all_but_last = F.slice("neighbors", 1, F.size("neighbors") - 1)
-        columns = [*self.scope, F.col("id").alias("a"), "b", after_b("neighbors").alias("tail")]
+        entries = lists.selectExpr(
+            "*", "posexplode(slice(neighbors, 1, size(neighbors) - 1)) AS (place, b)"
+        )
+        columns = ["id AS a", "b", "slice(neighbors, place + 2, size(neighbors)) AS tail"]
         if self._has_links:
-            columns += [F.get("links", "place").alias("ab"), after_b("links").alias("tail_links")]
-        return lists.select("*", F.posexplode(all_but_last).alias("place", "b")).select(*columns)
+            columns += ["links[place] AS ab", "slice(links, place + 2, size(links)) AS tail_links"]
+        return entries.select(*self.scope, *map(F.expr, columns))
 
     def wedges(self) -> DataFrame:
         """``(*scope, a, b, c)``: each pair of a's higher neighbours, whether linked or not."""
@@ -121,26 +128,24 @@ class ForwardIndex:
         """
         joined = self.with_list_of(self.tails() if tails is None else tails, "b")
         # Going through a generator keeps the filter from computing each intersection again.
-        tops = F.explode(F.array(F.array_intersect("tail", "neighbors"))).alias("tops")
-        fans = joined.select("*", tops).where(F.size("tops") > 0)
-        return fans.drop("tail", "tail_links", "neighbors", "links")
+        fans = joined.selectExpr("*", "explode(array(array_intersect(tail, neighbors))) AS tops")
+        return fans.where("size(tops) > 0").drop("tail", "tail_links", "neighbors", "links")
 
     def triangles(self) -> DataFrame:
         """``(*scope, a, b, c[, ab, ac, bc])``: each triangle once, its corners in rank order.
 
         The structs of carried columns describe each edge as leading from its lower corner.
         """
-        third = F.explode(F.array_intersect("tail", "neighbors")).alias("c")
-        found = self.with_list_of(self.tails(), "b").select("*", third)
-        columns = [*self.scope, "a", "b", "c"]
-        if not self._has_links:
-            return found.select(*columns)
-
-        def link_to_c(links: str, neighbors: str) -> Column:
-            return F.get(links, F.array_position(neighbors, F.col("c")).cast("int") - 1)
-
-        ac, bc = link_to_c("tail_links", "tail"), link_to_c("links", "neighbors")
-        return found.select(*columns, "ab", ac.alias("ac"), bc.alias("bc"))
+        joined = self.with_list_of(self.tails(), "b")
+        found = joined.selectExpr("*", "explode(array_intersect(tail, neighbors)) AS c")
+        columns = ["a", "b", "c"]
+        if self._has_links:
+            columns += [
+                "ab",
+                "tail_links[array_position(tail, c) - 1] AS ac",
+                "links[array_position(neighbors, c) - 1] AS bc",
+            ]
+        return found.select(*self.scope, *map(F.expr, columns))
 
     def count(self) -> DataFrame:
         """``(*scope, triangles)``. Without a scope that is always exactly one row."""
@@ -152,5 +157,5 @@ class ForwardIndex:
 
     @cached_property
     def _popularity(self) -> KeySizes:
-        """How many lists name each vertex."""
-        return KeySizes.count(self.edges(), [*self.scope, "dst"])
+        """At most how many lists name each vertex."""
+        return self.degrees or KeySizes.count(self.edges(), [*self.scope, "dst"])

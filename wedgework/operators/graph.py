@@ -27,8 +27,7 @@ _MIN_SIGHTINGS = 4
 
 def each_end() -> Column:
     """A generator of the two ends of an edge, or the one end of a loop, named ``id``."""
-    ends = F.when(F.col("src") == F.col("dst"), F.array("src")).otherwise(F.array("src", "dst"))
-    return F.explode(ends).alias("id")
+    return F.expr("explode(if(src = dst, array(src), array(src, dst))) AS id")
 
 
 class Graph:

@@ -14,6 +14,7 @@ Spark job per step.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.rows import unfold
 from wedgework.functions.tasks import runs_in_tasks
-from wedgework.operators.skew import KeySizes
+from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
 from wedgework.sources.scratch import save
 
+# Below this share of all elements, the falls of a pass are worth following one by one.
+_FEW_FALLS = 0.02
+
 
 def peeling_levels(groups: DataFrame, sizes: KeySizes) -> DataFrame:
     """``(id, size, level)`` for every element.
@@ -33,50 +37,111 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes) -> DataFrame:
     Each column of ``groups`` holds the 64-bit id of one member, and the table should be cheap to
     read again. ``sizes`` counts the groups of each element.
     """
-    blocks = settings.partitions_for(groups.sparkSession, sizes.total)
     state = sizes.frame.toDF("id", "size").withColumn("level", F.col("size"))
-    in_doubt = F.col("level") > 1
+    work, stored = _Work(groups, sizes, state, F.col("level") > 1), None
+    fell = F.col("level") < F.col("previous")
     while True:
-        members = _memberships(groups, sizes, _with_blocks(state, in_doubt, blocks))
-        lowered = members.repartitionById(blocks, "block").mapInArrow(
-            _lower_until_stable, "id long, size long, level long, previous long"
-        )
-        fell = F.col("level") < F.col("previous")
-        updated = save(
-            lowered.unionByName(state.where(~in_doubt), allowMissingColumns=True),
+        settled = work.state.where(~work.in_doubt).select(*state.columns)
+        stored = (stored.replace if stored else save)(
+            _lower(work).unionByName(settled, allowMissingColumns=True),
+            falls=F.count_if(fell),
             landed=F.min(F.when(fell, F.col("level"))),
             left=F.max(F.when(fell, F.col("previous"))),
         )
-        state = updated.frame.drop("previous")
-        if updated.metrics["landed"] is None:
+        state = stored.frame.drop("previous")
+        if not stored.metrics["falls"]:
             return state
+
         # A fall takes support only from the levels that it passes.
-        in_doubt = F.col("level").between(updated.metrics["landed"] + 1, updated.metrics["left"])
+        in_doubt = F.col("level").between(stored.metrics["landed"] + 1, stored.metrics["left"])
+        work = _Work(groups, sizes, state, in_doubt)
+        fallen = Side.at_most(stored.frame.where(fell).select("id"), stored.metrics["falls"])
+        if stored.metrics["falls"] < stored.rows * _FEW_FALLS and _has_split_level(work):
+            work = _near(fallen, work)
+
+
+class _Work(NamedTuple):
+    """One pass: all elements, which of them to revise, and at least all the groups of those."""
+
+    groups: DataFrame
+    sizes: KeySizes
+    state: DataFrame
+    in_doubt: Column
+    is_narrowed: bool = False
+
+
+def _has_split_level(work: _Work) -> bool:
+    limit = settings.task_rows(work.state.sparkSession)
+    return work.sizes.total > limit and not _levels(work).where(F.col("length") > limit).isEmpty()
+
+
+def _near(fallen: Side, work: _Work) -> _Work:
+    """Narrow a pass down to the elements that share a group with one that just fell.
+
+    A level that is split over many tasks gains little from being revised whole, and this way the
+    long tail of passes with few falls costs scans of the graph instead of shuffles.
+    """
+    names = work.groups.columns
+    by_member = work.groups.select(F.explode(F.array(*names)).alias("id"), *names)
+
+    def groups_with(members: Side) -> DataFrame:
+        skewed = Side(by_member, hot=[work.sizes.hot(["id"])])
+        return balanced_join(skewed, members, ["id"], "semi").select(*names)
+
+    def members_of(groups: DataFrame) -> KeySizes:
+        return KeySizes.count(groups.select(F.explode(F.array(*names)).alias("id")), ["id"])
+
+    fellows = Side.of(members_of(groups_with(fallen)).table)
+    state = balanced_join(Side(work.state), fellows, ["id"], "left")
+    in_doubt = work.in_doubt & F.col("count").isNotNull()
+    revised = Side(state.where(in_doubt).select("id"), fellows.bytes)
+    groups = save(groups_with(revised).distinct()).frame
+    return _Work(groups, members_of(groups), state, in_doubt, is_narrowed=True)
+
+
+def _levels(work: _Work) -> DataFrame:
+    """``(level, length)``: the memberships to revise at each level.
+
+    Distinct levels add up to at most all memberships, so there are under ``sqrt(2 * those)``.
+    """
+    return work.state.where(work.in_doubt).groupBy("level").agg(F.sum("size").alias("length"))
+
+
+def _lower(work: _Work) -> DataFrame:
+    """``(id, size, level, previous)`` for the elements in doubt."""
+    blocks = settings.partitions_for(work.state.sparkSession, work.sizes.total)
+    placed = _with_blocks(work, blocks)
+    if work.is_narrowed:
+        placed = matching(placed, Side(work.sizes.frame.select("id"), work.sizes.table.bytes))
+    return (
+        _memberships(work.groups, work.sizes, placed)
+        .repartitionById(blocks, "block")
+        .mapInArrow(_lower_until_stable, "id long, size long, level long, previous long")
+    )
 
 
-def _with_blocks(state: DataFrame, in_doubt: Column, blocks: int) -> DataFrame:
+def _with_blocks(work: _Work, blocks: int) -> DataFrame:
     """``(id, level, is_hub, block)``, where only the elements in doubt have a block.
 
     The levels are laid end to end, each as long as its memberships, and the line is cut evenly.
     A level stays in one piece unless it is too large for a task.
     """
-    spark = state.sparkSession
-    # Distinct levels add up to at most all memberships, so they number under sqrt(2 * those).
-    levels = state.where(in_doubt).groupBy("level").agg(F.sum("size").alias("length"))
+    spark = work.state.sparkSession
     upwards = Window.orderBy("level")
     overall = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = levels.select(
+    layout = _levels(work).select(
         "*",
         (F.sum("length").over(upwards) - F.col("length")).alias("start"),
         F.sum("length").over(overall).alias("line"),
     )
     pieces = F.ceil(F.col("length") / settings.task_rows(spark))
     spot = F.col("start") + F.col("length") * (F.pmod(F.xxhash64("id"), pieces) + 0.5) / pieces
-    return state.join(F.broadcast(layout), "level", "left").select(
+    block = F.floor(spot / F.col("line") * blocks).cast("int")
+    return work.state.join(F.broadcast(layout), "level", "left").select(
         "id",
         "level",
         (F.col("size") > settings.hot_key_rows(spark)).alias("is_hub"),
-        F.floor(spot / F.col("line") * blocks).cast("int").alias("block"),
+        F.when(work.in_doubt, block).alias("block"),
     )
 
 

@@ -50,10 +50,10 @@ class Side:
         width = fixed_width(frame.schema)
         return cls(frame, None if width is None else rows * width, hot)
 
-    def fits(self, pieces: int = 1) -> bool:
-        """Whether the side, cut into that many pieces, is known to fit into a hash table."""
+    def fits(self) -> bool:
+        """Whether the side is known to be small enough to broadcast."""
         limit = settings.broadcast_bytes(self.frame.sparkSession)
-        return self.bytes is not None and self.bytes < limit * pieces
+        return self.bytes is not None and self.bytes < limit
 
     def hot_lists(self, on: Sequence[str]) -> list[DataFrame]:
         """The lists to salt by; empty if no key can be hot."""
@@ -82,10 +82,8 @@ def balanced_join(left: Side, right: Side, on: Sequence[str], how: str = "inner"
         salts.append("_right_salt")
         left_rows = _copy_out(left_rows, hot, salts[-1])
         right_rows = _deal_out(right_rows, hot, salts[-1])
-    # Either hint also stops Spark from broadcasting a side whose size it has merely guessed.
-    partitions = int(right_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if right.fits(partitions) else "merge"
-    return left_rows.join(right_rows.hint(strategy), keys + salts, how).drop(*salts)
+    # A merge join can spill, and the hint stops Spark from broadcasting on a mere guess of a size.
+    return left_rows.join(right_rows.hint("merge"), keys + salts, how).drop(*salts)
 
 
 def _deal_out(rows: DataFrame, hot: Sequence[DataFrame], salt: str) -> DataFrame:

@@ -25,22 +25,20 @@ class WeightedArcs:
         self.frame = save(self._sizes.cluster(arcs.select("src", "dst", "weight"), ["src"])).frame
 
     def iterate(
-        self,
-        start: DataFrame,
-        step: Callable[[DataFrame], DataFrame],
-        times: int,
+        self, start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     ) -> DataFrame:
         """Apply ``step`` that many times to fixed-width per-vertex values ``(src, ...)``.
 
         ``start`` has a row for every end of an arc. ``step`` is given the arcs, each with the
         current values of its ``dst``, and returns the next values by ``src``.
         """
-        first = save(start)
-        values = first.frame
+        arcs = Side(self.frame, hot=[self._sizes.hot(["dst"])])
+        stored = save(start)
+        values = stored.frame
         for done in range(times):
             if done and done % _STEPS_PER_PLAN == 0:
-                values = save(values).frame
-            arcs = Side(self.frame, hot=[self._sizes.hot(["dst"])])
-            offered = Side.at_most(values.withColumnRenamed("src", "dst"), first.rows)
+                stored = stored.replace(values)
+                values = stored.frame
+            offered = Side.at_most(values.withColumnRenamed("src", "dst"), stored.rows)
             values = step(balanced_join(arcs, offered, ["dst"]))
         return values

@@ -10,15 +10,20 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration.
+
+    There is no way to remove or overwrite one; only an :class:`OwnLocation` can be removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._system.makeQualified(self._path).toString()
+        return self._text
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
@@ -52,13 +57,6 @@ class Location:
         finally:
             stream.close()
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder in this one, to be removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     @contextmanager
     def published(self) -> Iterator[Location]:
         """Yield a hidden sibling to write to, and rename it to this path once the block ends.
@@ -67,12 +65,26 @@ class Location:
         was stopped can simply be started again. An existing path is refused, never replaced.
         """
         self.require_absent()
-        parent = self._system.makeQualified(self._path).getParent().toString()
-        draft = Location(self._spark, parent) / f"_draft-{uuid.uuid4().hex}"
+        draft = OwnLocation(Location(self._spark, self._path.getParent().toString()), "_draft")
         try:
             yield draft
             self.require_absent()
             if not self._system.rename(draft._path, self._path):
                 raise OSError(f"could not rename {draft} to {self}")
         finally:
-            self._system.delete(draft._path, True)
+            draft.remove()
+
+
+class OwnLocation(Location):
+    """A fresh, uniquely named path inside a folder. Whatever lies there, this run has made."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+    def make_until_exit(self) -> None:
+        """Make a folder here, which goes when the application ends."""
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

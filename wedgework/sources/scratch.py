@@ -1,13 +1,17 @@
 """Intermediate results, written as Parquet under the session's ``spark.checkpoint.dir``.
 
 A written table cuts the lineage and outlives any executor. It also comes with its exact size,
-which is what every broadcast in this library is checked against.
+which is what every broadcast in this library is checked against. Scratch tables are removed when
+the application ends, or earlier through :func:`scratch_scope` and :meth:`Saved.replace`.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,35 +20,64 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
 from wedgework.functions.rows import row_bytes
-from wedgework.sources.files import Location
+from wedgework.sources.files import Location, OwnLocation
 
-_run_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], OwnLocation] = {}
+_scope_folder: ContextVar[OwnLocation | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
 class Saved:
-    """A written intermediate table, with the figures that were measured while writing it."""
+    """A table in storage, with its rows, its bytes in memory, and any further figures."""
 
     frame: DataFrame
     rows: int
     bytes: int
     metrics: dict[str, Any]
+    folder: OwnLocation | None = None
+
+    def replace(self, successor: DataFrame, **metrics: Column) -> Saved:
+        """Save the next state of a loop and free the files of this one, which is then unreadable."""
+        saved = save(successor, **metrics)
+        if self.folder is not None:
+            self.folder.remove()
+        return saved
 
 
 def save(frame: DataFrame, **metrics: Column) -> Saved:
     """Compute ``frame`` once and keep it. Extra aggregates in ``metrics`` cost no further pass."""
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
+    folder = OwnLocation(_current_folder(spark), "table")
     observation = Observation()
     observed = frame.observe(observation, *_aggregates(frame, metrics))
     # Vertex ids rarely repeat within a page, so building dictionaries would be wasted work.
-    observed.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return _saved(spark.read.schema(frame.schema).parquet(path), dict(observation.get))
+    observed.write.option("parquet.enable.dictionary", "false").parquet(str(folder))
+    figures = dict(observation.get)
+    table = spark.read.schema(frame.schema).parquet(str(folder))
+    return Saved(table, figures.pop("rows"), figures.pop("bytes"), figures, folder)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Saved:
     """Take the figures that :func:`save` would, of a table that is in storage already."""
-    return _saved(frame, frame.agg(*_aggregates(frame, metrics)).first().asDict())
+    figures = frame.agg(*_aggregates(frame, metrics)).first().asDict()
+    return Saved(frame, figures.pop("rows"), figures.pop("bytes"), figures)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in scratch space that does not exist yet."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block, once the block ends."""
+    folder = OwnLocation(_current_folder(spark), "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def _aggregates(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:
@@ -52,17 +85,16 @@ def _aggregates(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in (size | metrics).items()]
 
 
-def _saved(frame: DataFrame, measured: dict[str, Any]) -> Saved:
-    return Saved(frame, measured.pop("rows"), measured.pop("bytes"), measured)
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that does not exist yet. It lasts until the application ends."""
+def _current_folder(spark: SparkSession) -> OwnLocation:
+    if (scoped := _scope_folder.get()) is not None:
+        return scoped
     shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        _run_folders[run] = str(Location(spark, shared).new_temporary_folder("wedgework"))
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    application = (spark.sparkContext.applicationId, shared)
+    if application not in _application_folders:
+        folder = OwnLocation(Location(spark, shared), "wedgework")
+        folder.make_until_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -71,6 +103,6 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
     return context.getCheckpointDir()

@@ -1,9 +1,9 @@
 """Parquet tables in one folder that change together, one numbered version at a time.
 
-The jobs that keep results current need three things from their storage: a batch must cost about
+The jobs that keep results current need three things from their output: a batch must write only
 what it changes, several tables must move on together, and a stopped run must leave the last
-version readable. So a commit writes only its changed rows, to new folders, and then publishes a
-small manifest that lists the folders of every table::
+version readable. So a commit writes its changed rows to new folders, and then publishes a small
+manifest that lists the folders of every table::
 
     <root>/_versions/0000000007.json
     <root>/degrees/0000000000-<unique>/    all rows, as of version 0
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,8 +32,10 @@ from wedgework.sources.files import Location
 
 DELETED = "deleted"
 
-# Once a table has this many folders, its next commit rewrites it as one.
+# Once a table has this many folders, its next commit merges them first.
 MAX_FOLDERS = 32
+# The first folder is left out of that while it is this many times as large as all the others.
+_LARGE_BASE = 10
 
 
 @dataclass(frozen=True)
@@ -49,94 +53,114 @@ class Table:
     unique: bool = True
 
 
+class _Folder(NamedTuple):
+    name: str
+    rows: int
+
+
 class Store:
     """The tables under ``root``, as of the version that was latest on opening or last committed."""
 
+    version: int
+    """The number of that version, from 0; -1 before the first commit."""
+    batch_id: int
+    """The last micro-batch that a stream has committed; -1 if there is none."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._versions = self.root / "_versions"
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        self._manifest = {"version": -1, "batch_id": -1, "tables": {}}
-        if published:
-            self._manifest = json.loads((self._versions / published[-1]).read_text())
-
-    @property
-    def version(self) -> int:
-        """The number of the current version, from 0; -1 before the first commit."""
-        return self._manifest["version"]
-
-    @property
-    def batch_id(self) -> int:
-        """The last micro-batch that a stream has committed; -1 if there is none."""
-        return self._manifest["batch_id"]
+        self.version, self.batch_id = self._latest_version(), -1
+        self._tables: dict[str, list[_Folder]] = {}
+        if self.version >= 0:
+            manifest = json.loads(self._manifest(self.version).read_text())
+            self.batch_id = manifest["batch_id"]
+            for name, folders in manifest["tables"].items():
+                self._tables[name] = [_Folder(*folder) for folder in folders]
 
     def has(self, table: Table) -> bool:
-        return table.name in self._manifest["tables"]
-
-    def row_bound(self, table: Table) -> int:
-        """An upper bound on the rows of the table, without reading it."""
-        return sum(folder["rows"] for folder in self._folders(table))
+        """Whether the table has ever been part of a commit."""
+        return table.name in self._tables
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of the table; none if it was never written."""
-        schema = StructType.fromDDL(table.schema)
-        folders = self._folders(table)
+        rows = self._newest_rows(table, self._tables.get(table.name, []))
+        return rows.where(~F.col(DELETED)).drop(DELETED)
+
+    def commit(self, changes: Mapping[Table, DataFrame], *, batch_id: int | None = None) -> None:
+        """Apply the changes to all their tables, or to none of them if the run stops on the way."""
+
+        @inheritable_thread_target(self.spark)
+        def write(table: Table) -> tuple[str, list[_Folder]]:
+            written = self._write(table, changes[table], self.version + 1)
+            return table.name, [folder for folder in (*self._merged(table), written) if folder.rows]
+
+        with ThreadPoolExecutor() as pool:
+            tables = self._tables | dict(pool.map(write, changes))
+        batch_id = self.batch_id if batch_id is None else batch_id
+        with self._manifest(self.version + 1).published() as draft:
+            draft.write_text(json.dumps({"batch_id": batch_id, "tables": tables}))
+        self.version, self.batch_id, self._tables = self.version + 1, batch_id, tables
+
+    def unused_folders(self) -> list[str]:
+        """What only older versions or stopped runs refer to. Safe to clear while no job runs."""
+        return [
+            f"{self.root}/{table}/{name}"
+            for table, folders in self._tables.items()
+            for name in (self.root / table).names()
+            if name not in {folder.name for folder in folders}
+        ]
+
+    def _manifest(self, version: int) -> Location:
+        return self.root / f"_versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing them all."""
+        bound = 1
+        while self._manifest(bound).exists():
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda n: not self._manifest(n).exists()) - 1
+
+    def _newest_rows(self, table: Table, folders: list[_Folder]) -> DataFrame:
+        """The rows that no later one of these folders replaces, deletions included."""
         rows = self._scan(table, folders)
+        columns = rows.columns[:-1]
         if table.key and len(folders) > 1:
+            changed = self._scan(table, folders[1:]).groupBy(*table.key)
+            newest = changed.agg(F.max("_version").alias("_newest"))
             # While the changes are few this is a broadcast, and the full table is only scanned.
-            newest = self._scan(table, folders[1:]).groupBy(*table.key).agg(F.max("_version").alias("_newest"))
             rows = balanced_join(
                 Side(rows, hot=() if table.unique else "count"),
-                Side.at_most(newest, sum(folder["rows"] for folder in folders[1:])),
+                Side.at_most(newest, sum(folder.rows for folder in folders[1:])),
                 table.key,
                 "left",
-            ).where(F.col("_version") >= F.coalesce("_newest", F.lit(0)))
-        return rows.where(~F.col(DELETED)).select(*schema.names)
-
-    def commit(self, changes: Mapping[Table, DataFrame], *, batch_id: int | None = None) -> None:
-        """Apply the changes to all their tables, or to none of them if the run stops on the way."""
-        version = self.version + 1
+            ).where("_version >= coalesce(_newest, 0)")
+        return rows.select(*columns)
 
-        @inheritable_thread_target(self.spark)
-        def write(table: Table) -> tuple[str, list[dict]]:
-            return table.name, self._write(table, changes[table], version)
-
-        with ThreadPoolExecutor() as pool:
-            tables = self._manifest["tables"] | dict(pool.map(write, changes))
-        manifest = {
-            "version": version,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": tables,
-        }
-        with (self._versions / f"{version:010d}.json").published() as draft:
-            draft.write_text(json.dumps(manifest, indent=1))
-        self._manifest = manifest
-
-    def _folders(self, table: Table) -> list[dict]:
-        return self._manifest["tables"].get(table.name, [])
-
-    def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         schema = f"{table.schema}, {DELETED} boolean, _version long"
         if not folders:
             return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
-        paths = [f"{self.root}/{table.name}/{folder['name']}" for folder in folders]
+        paths = [f"{self.root}/{table.name}/{folder.name}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, version: int) -> list[dict]:
-        """Write one table's changes, and return the folders that it then consists of."""
-        folders = self._folders(table)
-        if len(folders) >= MAX_FOLDERS:
-            folders = [self._write_folder(table, self.read(table), self.version)]
-        written = self._write_folder(table, rows, version)
-        return [*folders, written] if written["rows"] else folders
-
-    def _write_folder(self, table: Table, rows: DataFrame, version: int) -> dict:
+    def _merged(self, table: Table) -> list[_Folder]:
+        """The folders of the table, rewritten as fewer if they have piled up."""
+        folders = self._tables.get(table.name, [])
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        base, *changes = folders
+        if base.rows < _LARGE_BASE * sum(folder.rows for folder in changes):
+            return [self._write(table, self.read(table), self.version)]
+        return [base, self._write(table, self._newest_rows(table, changes), self.version)]
+
+    def _write(self, table: Table, rows: DataFrame, version: int) -> _Folder:
         name = f"{version:010d}-{uuid.uuid4().hex}"
-        fields = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        stamped = rows.select(*fields, deleted, F.lit(version).cast("long").alias("_version"))
+        stamped = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)),
+            DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED),
+            F.lit(version).cast("long").alias("_version"),
+        )
         observation = Observation()
         counted = stamped.observe(observation, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.root}/{table.name}/{name}")
-        return {"name": name, "rows": observation.get["rows"]}
+        return _Folder(name, observation.get["rows"])

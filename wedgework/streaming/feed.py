@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wedgework.functions.times import micros, micros_between
 from wedgework.operators.edges import drop_loops
+from wedgework.sources.scratch import scratch_scope
 from wedgework.sources.store import Store
 from wedgework.sources.tables import SCHEMAS
 
@@ -65,7 +66,8 @@ def into_store(
     """Have ``apply(store, batch, batch_id)`` commit each micro-batch to the store under ``root``.
 
     Spark repeats a batch if it stopped before noting it in its checkpoint. The store records the
-    batch id in the same commit as the data, so the repeat is recognised and changes nothing.
+    batch id in the same commit as the data, so the repeat is recognised and changes nothing. The
+    scratch tables of a batch are removed after it.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -76,6 +78,8 @@ def into_store(
             # Stateful operators upstream save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(store, batch, batch_id)
+            with scratch_scope(batch.sparkSession):
+                apply(store, batch, batch_id)
 
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(apply_once)
+    return writer.option("checkpointLocation", f"{root}/_checkpoint")

@@ -27,7 +27,7 @@ def edges(arcs: Arcs) -> set[tuple[int, int]]:
 
 def triangles(arcs: Arcs) -> set[tuple[int, int, int]]:
     linked = neighbors(arcs)
-    return {(a, b, c) for a in linked for b in linked[a] for c in linked[a] & linked[b] if a < b < c}
+    return {(a, b, c) for a, b in edges(arcs) for c in linked[a] & linked[b] if b < c}
 
 
 def vertex_triangles(arcs: Arcs) -> Counter:

@@ -23,7 +23,8 @@ START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 HUB = 1
 
 # Two islands with 14 vertices, 19 edges and 7 triangles: the mutual pairs, then the one-way arcs.
-MUTUAL = [(0, 2), (0, 3), (1, 3), (2, 5), (4, 6), (7, 8), (7, 10), (8, 10), (9, 12), (9, 13), (11, 12)]
+MUTUAL = [(0, 2), (0, 3), (1, 3), (2, 5), (4, 6)]
+MUTUAL += [(7, 8), (7, 10), (8, 10), (9, 12), (9, 13), (11, 12)]
 ONE_WAY = [(0, 1), (1, 2), (2, 6), (4, 5), (5, 6), (9, 7), (12, 13), (13, 11)]
 ISLANDS = MUTUAL + [(dst, src) for src, dst in MUTUAL] + ONE_WAY
 
@@ -39,10 +40,13 @@ class Event(NamedTuple):
 
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in records], arrow_schema)
+    named = [dict(zip(arrow_schema.names, row)) for row in records]
+    return pa.Table.from_pylist(named, arrow_schema)
 
 
-def frame(spark: SparkSession, records: Iterable[tuple], schema: str = "src long, dst long") -> DataFrame:
+def frame(
+    spark: SparkSession, records: Iterable[tuple], schema: str = "src long, dst long"
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(records, schema))
 
 
@@ -96,7 +100,8 @@ def messy_events(seed: int = 0, count: int = 300, size: int = 14) -> list[Event]
         delay = timedelta(hours=rng.choice([0, 0, 0, 1, 5, 24, 24.01, 70]))
         op = rng.choice(["add"] * 7 + ["remove"] * 3 + ["mute", "ADD", None])
         time = happened if rng.random() < 0.95 else None
-        events.append(Event(event_id, rng.choice(ends), rng.choice(ends), op, time, happened + delay))
+        src, dst = rng.choice(ends), rng.choice(ends)
+        events.append(Event(event_id, src, dst, op, time, happened + delay))
     return sorted(events + rng.sample(events, count // 10), key=lambda event: event.arrived_at)
 
 
@@ -116,17 +121,19 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     mentions = [(n, pick(handles), pick(handles), pick(minutes)) for n in range(400)]
     # Deliberately damaged lines, made up for the tests.
     junk = [None, "", " \t", "7", "1,2", "# a b", "1.5 2", "+-4 4", f"{2**63} 1", "1 2 3", "١ 2"]
-    uploads = [(n % 3, f" {src}\t+0{abs(dst) % 9} x") for n, (src, dst) in enumerate(arcs) if src and dst]
+    lines = [f" {src}\t+0{abs(dst) % 9} x" for src, dst in arcs if src and dst]
+    uploads = [(n % 3, line) for n, line in enumerate(lines)]
     uploads += [(2, line) for line in junk] + [(3, None), (3, "5"), (4, "8 8")]
     stated = [f"{src}\t{dst} {rng.choice([3, 3, 3, 4])} 3" for src, dst in arcs] + junk
+    hour, languages = timedelta(hours=1), ["en", "EN", "é", "unknown", ""]
     return {
-        "follow_arcs": [(*arc, maybe(START - timedelta(hours=rng.randrange(4000)))) for arc in arcs],
+        "follow_arcs": [(*arc, maybe(START - hour * rng.randrange(4000))) for arc in arcs],
         "edge_lines": [],
         "degree_lines": [(n, "part", line) for n, line in enumerate(stated)],
         "upload_lines": [(n, *line) for n, line in enumerate(uploads)],
         "edge_events": messy_events(seed),
         "mentions": mentions + rng.sample(mentions, 30),
-        "accounts": [(v, maybe(f"user{v}"), pick(["en", "EN", "é", "unknown", ""])) for v in ids[3:]],
+        "accounts": [(v, maybe(f"user{v}"), pick(languages)) for v in ids[3:]],
         "spam_labels": [(rng.choice(ids), pick([True, False])) for _ in range(40)] + [(HUB, True)],
         "pair_labels": [(n, pick(ids), pick(ids), pick([True, False])) for n in range(-20, 100)],
         "lineitem": [

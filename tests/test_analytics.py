@@ -112,11 +112,11 @@ def test_core_numbers_follow_single_falls_in_levels_too_large_for_a_task(spark):
 def test_heaviest_triangles_are_found_among_the_heaviest_edges(spark, limit):
     session, rng = session_with(spark, {settings.TASK_ROWS: 100}), random.Random(7)
     weights = {edge: rng.randrange(1, 9) for edge in clique(range(25))}
-    triples = [(trio, [weights[edge] for edge in clique(trio)]) for trio in combinations(range(25), 3)]
-    ranked = sorted((-min(sides), -sum(sides), trio) for trio, sides in triples)[:limit]
+    sides = {trio: [weights[edge] for edge in clique(trio)] for trio in combinations(range(25), 3)}
+    ranked = sorted(sides, key=lambda trio: (-min(sides[trio]), -sum(sides[trio]), trio))[:limit]
     edges = frame(session, [(*e, w) for e, w in weights.items()], "src long, dst long, weight long")
     assert rows(heaviest_triangles(Graph.from_edges(edges), limit)) == [
-        (place, *trio, -lightest, -overall) for place, (lightest, overall, trio) in enumerate(ranked, 1)
+        (place, *trio, min(sides[trio]), sum(sides[trio])) for place, trio in enumerate(ranked, 1)
     ]
 
 
@@ -128,7 +128,8 @@ def test_trusses_match_peeling(spark):
 
     inside = brute_force.triangles([edge for edge, number in numbers.items() if number >= 5])
     supports = Counter(edge for triangle in inside for edge in clique(triangle))
-    assert {(a, b): n for a, b, n in rows(cohesion.k_truss(graph(spark, arcs), 5))} == supports != {}
+    truss = rows(cohesion.k_truss(graph(spark, arcs), 5))
+    assert {(a, b): n for a, b, n in truss} == supports != {}
 
 
 def test_the_densest_group_is_within_its_guarantee(either):
@@ -175,7 +176,8 @@ def test_temporal_cycles_with_one_very_busy_leg(either):
     expected = Counter(
         (x[0], y[0], z[0])
         for x, y, z in combinations(sorted(events, key=lambda event: event[2]), 3)
-        if (x[1], y[1], z[1]) == (y[0], z[0], x[0]) and x[2] < y[2] < z[2] <= x[2] + timedelta(hours=1)
+        if (x[1], y[1], z[1]) == (y[0], z[0], x[0])
+        and x[2] < y[2] < z[2] <= x[2] + timedelta(hours=1)
     )
     arcs = frame(either, [*events, (1, 2, None)], "src long, dst long, sent timestamp")
     assert rows(temporal_cycles(arcs, "sent")) == sorted((*trio, n) for trio, n in expected.items())

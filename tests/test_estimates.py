@@ -45,7 +45,7 @@ def test_no_triangles_are_estimated_where_there_are_none(spark):
 
 def test_local_clustering_is_close_and_exact_for_small_degrees(crawl):
     estimates = rows(sampling.approx_local_clustering(crawl))
-    assert {(v, d) for v, d, _ in estimates} == {(v, len(n)) for v, n in LINKED.items() if len(n) > 1}
+    assert {v: d for v, d, _ in estimates} == {v: len(n) for v, n in LINKED.items() if len(n) > 1}
     errors = np.array([abs(e - CORNERS[v] / math.comb(d, 2)) for v, d, e in estimates])
     sampled = np.array([degree > 17 for _, degree, _ in estimates])
     assert errors[~sampled].max() < 1e-12
@@ -92,11 +92,10 @@ def test_sketches_of_overlapping_crawls_merge(spark):
 
 
 def test_heavy_hubs_stand_out_from_more_ids_than_the_summary_holds(spark):
-    arcs = spark.range(200_000).selectExpr(
-        "id + 10 AS src",
-        "CASE WHEN id < 60000 THEN 1 WHEN id < 60400 THEN 2 WHEN id < 60599 THEN 3 ELSE -id END AS dst",
-    )
-    assert dict(rows(sketches.approx_heavy_hubs(arcs))) == pytest.approx({1: 60_000, 2: 400}, abs=200)
+    dst = "CASE WHEN id < 60000 THEN 1 WHEN id < 60400 THEN 2 WHEN id < 60599 THEN 3 ELSE -id END"
+    arcs = spark.range(200_000).selectExpr("id + 10 AS src", f"{dst} AS dst")
+    hubs = dict(rows(sketches.approx_heavy_hubs(arcs)))
+    assert hubs == pytest.approx({1: 60_000, 2: 400}, abs=200)
 
 
 def test_two_hop_reach_counts_paths_through_hubs(crawl):

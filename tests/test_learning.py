@@ -42,7 +42,8 @@ def test_spam_scores_generalise_and_ignore_held_out_labels(spark, crawl, tmp_pat
     area = area_under_roc((score, v in SPAMMERS) for v, held_out, score in scored if held_out)
     reported = classifier.read_quality(spark, str(tmp_path / "model"))
     assert area > 0.95
-    assert (reported["positives"], reported["area_under_roc"]) == (12, pytest.approx(area, abs=0.01))
+    assert reported["positives"] == 12
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.01)
 
     scores = pytest.approx([score for *_, score in scored], abs=1e-9)
     flipped = [(v, not is_spam if v % 5 == 0 else is_spam) for v, is_spam in verdicts]

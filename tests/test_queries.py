@@ -34,7 +34,8 @@ def results(table_sets, request):
     def run(name, table_set):
         return QUERIES[name](*table_sets[table_set]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["table_set"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

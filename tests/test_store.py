@@ -72,7 +72,8 @@ def test_commits_replace_delete_and_append(either, tmp_path, monkeypatch):
         expected |= {key: None if deleted else value for key, value, deleted in batch}
         reopened = Store(either, str(tmp_path))
         assert reopened.version == version
-        assert dict(rows(reopened.read(KEYED))) == {k: v for k, v in expected.items() if v is not None}
+        alive = sorted((key, value) for key, value in expected.items() if value is not None)
+        assert rows(reopened.read(KEYED)) == alive
     assert rows(reopened.read(LOG)) == logged
 
 
@@ -137,10 +138,10 @@ def test_a_table_cannot_be_taken_up_halfway(spark, tmp_path):
 
 
 def test_batches_by_arrival_hold_every_event_once(spark):
-    events = messy_events()
-    batches = [rows(b.select("arrived_at")) for b in batches_by_arrival(event_frame(spark, events), 3)]
+    events = event_frame(spark, messy_events()).select("arrived_at", "event_id")
+    batches = [rows(batch) for batch in batches_by_arrival(events, 3)]
     assert len(batches) == 3
-    assert sum(batches, []) == rows(event_frame(spark, events).select("arrived_at"))
+    assert sum(batches, []) == rows(events)
 
 
 def test_loading_an_upload_again_replaces_its_rows(either, tmp_path):

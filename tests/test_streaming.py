@@ -15,7 +15,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.conftest import session_with
-from tests.samples import START, Event, arrow_table, clique, frame, graph, messy_arcs, messy_events, rows
+from tests.samples import (
+    START,
+    Event,
+    arrow_table,
+    clique,
+    frame,
+    graph,
+    messy_arcs,
+    messy_events,
+    rows,
+)
 from wedgework import cli
 from wedgework.jobs.stored_graph import DEGREES, TOTALS, VERTEX_TRIANGLES
 from wedgework.sources.store import Store
@@ -102,8 +112,9 @@ def test_the_estimate_stores_half_the_edges_however_often_they_come(spark, repla
     assert abs(stored - len(arcs) / 2) < 2 * math.sqrt(len(arcs))
     assert estimate == pytest.approx(math.comb(60, 3), rel=0.25)
     assert {row[1:3] for row in rows(store.read(live_graph.ESTIMATES))} == {(stored, estimate)}
+    events = read_event_stream(spark, str(tmp_path))
     with pytest.raises(ValueError, match="was drawn with"):
-        live_graph.estimate_triangles(read_event_stream(spark, str(tmp_path)), str(store.root), seed=1)
+        live_graph.estimate_triangles(events, str(store.root), seed=1)
 
 
 def test_daily_triangles_set_late_events_aside(replay):
@@ -115,7 +126,8 @@ def test_daily_triangles_set_late_events_aside(replay):
     expected, late_ids = [], []
     for day, events in sorted(days.items()):
         arcs, late = ends(timely(events)), events - timely(events)
-        expected.append((day, len(brute_force.edges(arcs)), len(brute_force.triangles(arcs)), len(late)))
+        figures = brute_force.edges(arcs), brute_force.triangles(arcs), late
+        expected.append((day, *map(len, figures)))
         late_ids += [(event.event_id,) for event in late]
     assert rows(store.read(daily_triangles.DAYS)) == expected
     assert rows(store.read(daily_triangles.LATE_EVENTS).select("event_id")) == sorted(late_ids)
@@ -145,7 +157,8 @@ def test_bursts_count_distinct_followers_per_window(replay):
         for quarters in range(4):
             followers[event.dst, event.event_time - timedelta(minutes=15 * quarters)].add(event.src)
     expected = [(*key, len(ids)) for key, ids in followers.items() if len(ids) >= 2]
-    found = [(v, start.astimezone(timezone.utc), n) for v, start, n in rows(store.read(alerts.BURSTS))]
+    bursts = rows(store.read(alerts.BURSTS))
+    found = [(vertex, start.astimezone(timezone.utc), n) for vertex, start, n in bursts]
     assert found == sorted(expected) != []
     assert all(operator.numRowsRemoved for operator in replay.progress.stateOperators)
 
@@ -173,6 +186,8 @@ def test_edge_files_are_picked_up_as_they_arrive(spark, tmp_path):
         (inbox / name).write_text("\n".join([damaged, "7", *(f"{a}\t{b} x" for a, b in arcs)]))
         assert cli.main(["stream", "edge-files", str(inbox), root]) == 0
     store = Store(spark, root)
-    assert rows(store.read(edge_files.EDGE_COUNTS)) == sorted((*pair, n) for pair, n in counts.items())
-    quarantined = [(Path(path).name, why) for path, _, why in rows(store.read(edge_files.QUARANTINE))]
+    assert {(a, b): n for a, b, n in rows(store.read(edge_files.EDGE_COUNTS))} == counts
+    assert store.read(edge_files.EDGE_COUNTS).count() == len(counts)
+    bad_lines = rows(store.read(edge_files.QUARANTINE))
+    quarantined = [(Path(path).name, reason) for path, _, reason in bad_lines]
     assert quarantined == [("monday", "malformed"), ("tuesday", "overflow")]

@@ -21,12 +21,10 @@ def triangles_by_label(graph: Graph, labels: DataFrame, default: str = "unknown"
     ``labels`` is ``(id, label)`` with one row per id. A null or missing label reads as ``default``.
     """
     vertices = graph.vertices.join(labels, "id", "left").fillna({"label": default})
-    triangles = ForwardIndex.in_degree_order(graph, ["src_label", "dst_label"], vertices).triangles()
+    index = ForwardIndex.in_degree_order(graph, ["src_label", "dst_label"], vertices)
     in_order = F.sort_array(F.array("ab.src_label", "ab.dst_label", "bc.dst_label"))
-    return (
-        triangles.groupBy(*(in_order[i].alias(f"label_{name}") for i, name in enumerate("abc")))
-        .agg(F.count("*").alias("triangles"))
-    )
+    triple = (in_order[place].alias(f"label_{name}") for place, name in enumerate("abc"))
+    return index.triangles().groupBy(*triple).agg(F.count("*").alias("triangles"))
 
 
 def ego_networks(graph: Graph, egos: DataFrame) -> DataFrame:

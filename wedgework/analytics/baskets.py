@@ -58,7 +58,8 @@ def _size_with_giant_basket(links: DataFrame, giant: DataFrame) -> DataFrame:
         cubes=total(F.col("size").cast(WIDE_INTEGER) * F.col("size")),
     )
     # Pairs and triples of items from different blocks, by Newton's identities.
-    count, squares, cubes = members.rows, int(members.metrics["squares"]), int(members.metrics["cubes"])
+    count = members.rows
+    squares, cubes = int(members.metrics["squares"]), int(members.metrics["cubes"])
     implied_edges = (count**2 - squares) // 2
     three_implied = (count**3 - 3 * count * squares + 2 * cubes) // 6
 
@@ -80,7 +81,8 @@ def _size_with_giant_basket(links: DataFrame, giant: DataFrame) -> DataFrame:
     )
     linked_members = members.frame.where(F.col("size") < count).select("item")
     vertices = listed.vertices.select("id").union(linked_members).distinct().count()
-    return ForwardIndex.of(listed).count().union(one_implied).union(two_implied).agg(
+    counts = ForwardIndex.of(listed).count().union(one_implied).union(two_implied)
+    return counts.agg(
         F.lit(vertices).cast("long").alias("vertices"),
         F.lit(listed.edge_count + implied_edges).cast("long").alias("edges"),
         (F.sum("triangles") + three_implied).alias("triangles"),

@@ -88,11 +88,12 @@ def _cliques_among(
         if not candidates | done:
             yield [vertices[number] for number in _set_bits(clique)]
             continue
-        pivot = max(_set_bits(candidates | done), key=lambda v: (linked[v] & candidates).bit_count())
-        for number in _set_bits(candidates & ~linked[pivot]):
-            pending.append((clique | 1 << number, candidates & linked[number], done & linked[number]))
-            candidates ^= 1 << number
-            done |= 1 << number
+        reaches = (linked[number] & candidates for number in _set_bits(candidates | done))
+        for number in _set_bits(candidates & ~max(reaches, key=int.bit_count)):
+            bit, its_links = 1 << number, linked[number]
+            pending.append((clique | bit, candidates & its_links, done & its_links))
+            candidates ^= bit
+            done |= bit
 
 
 def _set_bits(bits: int) -> Iterator[int]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import choose_two, quotient, ratio, total
+from wedgework.functions.rows import pooled
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import vertex_triangles
@@ -22,7 +23,7 @@ def graph_size(graph: Graph) -> DataFrame:
     """One row ``(vertices, edges, triangles)``."""
     index = ForwardIndex.of(graph)
     vertices = index.frame.select(F.explode(F.array_append("neighbors", F.col("id"))).alias("id"))
-    return vertices.distinct().unionByName(index.count(), allowMissingColumns=True).agg(
+    return pooled(vertices.distinct(), index.count()).agg(
         F.count("id").alias("vertices"),
         F.lit(index.edge_count).cast("long").alias("edges"),
         F.sum("triangles").alias("triangles"),

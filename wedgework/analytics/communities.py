@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import quotient, total
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.components import component_labels
 from wedgework.operators.edges import adjacency
 from wedgework.operators.forward_index import ForwardIndex
@@ -38,7 +38,8 @@ def triangle_communities(graph: Graph) -> DataFrame:
     """
     graph = graph.numbered()
     within = [("ab.edge_no", "ac.edge_no"), ("ab.edge_no", "bc.edge_no")]
-    links = ForwardIndex.of(graph, ["edge_no"]).triangles().select("a", unfold(["src", "dst"], within))
+    triangles = ForwardIndex.of(graph, ["edge_no"]).triangles()
+    links = triangles.select("a", unfold(["src", "dst"], within))
     labels = component_labels(links).withColumnRenamed("id", "edge_no")
     named = with_group_totals(
         graph.edges.join(labels, "edge_no").select("src", "dst", "label"),
@@ -64,7 +65,8 @@ def ego_circles(graph: Graph) -> DataFrame:
         return edge_no * 2 + (F.col(ego) > F.col(neighbor)).cast("long")
 
     corners = [(ego, half(ego, x), half(ego, y)) for ego, x, y in ("abc", "bca", "cab")]
-    links = ForwardIndex.of(graph, ["edge_no"]).triangles().select(unfold(["ego", "src", "dst"], corners))
+    triangles = ForwardIndex.of(graph, ["edge_no"]).triangles()
+    links = triangles.select(unfold(["ego", "src", "dst"], corners))
     circles = component_labels(links).groupBy("label").agg(F.count("*").alias("size"))
     owners = graph.edges.select(
         unfold(["label", "id"], [(F.col("edge_no") * 2, "src"), (F.col("edge_no") * 2 + 1, "dst")])
@@ -93,7 +95,8 @@ def structural_clusters(
     """
     sizes = (F.col("src_degree") + 1.0) * (F.col("dst_degree") + 1.0)
     is_similar = (F.col("support") + 2) ** 2 >= min_similarity**2 * sizes
-    similar = save(edge_triangles(graph, with_degrees=True).where(is_similar).select("src", "dst")).frame
+    supports = edge_triangles(graph, with_degrees=True)
+    similar = save(supports.where(is_similar).select("src", "dst")).frame
     counts = similar.select(each_end()).groupBy("id").count()
     cores = save(counts.where(F.col("count") >= min_similar).select("id")).frame
 
@@ -116,8 +119,7 @@ def structural_clusters(
         .otherwise("outlier")
     )
     return (
-        nearby.select(F.col("src").alias("id"), "dst_cluster_id")
-        .unionByName(members, allowMissingColumns=True)
+        pooled(nearby.select(F.col("src").alias("id"), "dst_cluster_id"), members)
         .groupBy("id")
         .agg(kind.alias("kind"), F.min("cluster_id").alias("cluster_id"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import choose_two, powers_of_two_up_to, total
+from wedgework.functions.rows import pooled
 from wedgework.operators.edges import adjacency
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
@@ -52,17 +53,16 @@ def degree_assortativity(graph: Graph) -> DataFrame:
 
 
 def rich_club(graph: Graph) -> DataFrame:
-    """``(degree_above, vertices, edges, triangles, density)`` of the vertices above each power of 2.
+    """``(degree_above, vertices, edges, triangles, density)`` for the degrees above 1, 2, 4, ...
 
     An edge or a triangle is inside a club exactly when its corner of lowest degree is, and the
     index files both under that corner. So all clubs come out of one triangle search.
     """
     index = ForwardIndex.in_degree_order(graph)
-    owned = (
-        index.fans()
-        .select(F.col("a").alias("id"), F.size("tops").alias("triangles"))
-        .unionByName(index.frame.select("id", F.size("neighbors").alias("edges")), True)
-        .unionByName(graph.vertices, allowMissingColumns=True)
+    owned = pooled(
+        graph.vertices,
+        index.frame.selectExpr("id", "size(neighbors) AS edges"),
+        index.fans().selectExpr("a AS id", "size(tops) AS triangles"),
     )
     sums = [total("edges").alias("edges"), total("triangles").alias("triangles")]
     by_degree = (
@@ -98,8 +98,9 @@ def hub_removal_impact(graph: Graph, steps: Sequence[int] = (0, 1, 10, 100, 1000
         place = F.least(never, *(f"{corner}_place" for corner in corners))
         return rows.groupBy(place.alias("place")).agg(F.count("*").alias(kind))
 
-    dated = first_to_go(graph.edges.select("src", "dst"), "edges").unionByName(
-        first_to_go(ForwardIndex.of(graph).triangles(), "triangles"), allowMissingColumns=True
+    dated = pooled(
+        first_to_go(graph.edges.select("src", "dst"), "edges"),
+        first_to_go(ForwardIndex.of(graph).triangles(), "triangles"),
     )
     remainders = [
         F.struct(

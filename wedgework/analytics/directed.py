@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import choose_two, total
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import drop_loops, merge_directions
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
@@ -68,7 +68,7 @@ def triad_census(graph: Graph) -> DataFrame:
         .select(_closed_class().alias("code"))
         .agg(*(F.count_if(F.col("code") == name).alias(name) for name in _OPEN_AT_CORNERS))
     )
-    both = pairs.unionByName(closed, allowMissingColumns=True)
+    both = pooled(pairs, closed)
     triads = {name: F.col(name) for name in both.columns}
     for closed_class, corners in _OPEN_AT_CORNERS.items():
         for open_class in corners:
@@ -100,7 +100,7 @@ def directed_vertex_triangles(graph: Graph) -> DataFrame:
 
     corners = [(v, *(matches(v, pattern) for pattern in roles.values())) for v in "abc"]
     played = _triangle_arcs(graph).select(unfold(["id", *roles], corners))
-    both = directed_degrees(graph).unionByName(played, allowMissingColumns=True)
+    both = pooled(directed_degrees(graph), played)
     return both.groupBy("id").agg(*(total(name).alias(name) for name in both.columns[1:]))
 
 

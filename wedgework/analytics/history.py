@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import quotient, total
+from wedgework.functions.rows import pooled
 from wedgework.functions.times import micros, micros_between, utc_date
 from wedgework.operators.edges import canonicalize, drop_loops
 from wedgework.operators.forward_index import ForwardIndex
@@ -32,11 +33,11 @@ def triangle_growth(graph: Graph) -> DataFrame:
 
     completed = _edge_times(graph).select(F.array_max("times").alias("since"))
     months = (
-        per_month(graph.edges, "new_edges")
-        .unionByName(per_month(completed, "new_triangles"), allowMissingColumns=True)
+        pooled(per_month(graph.edges, "new_edges"), per_month(completed, "new_triangles"))
         .groupBy("month_start")
         .agg(total("new_edges").alias("new_edges"), total("new_triangles").alias("new_triangles"))
     )
+    # One row per month is left, so this window needs no partitions.
     so_far = Window.orderBy("month_start")
     return months.select(
         "*",
@@ -52,7 +53,9 @@ def closure_delays(graph: Graph) -> DataFrame:
     """
     times = F.sort_array("times")
     delay = quotient(micros_between(times[1], times[2]), micros(timedelta(days=1)))
-    days = _edge_times(graph).groupBy(delay.alias("delay_days")).agg(F.count("*").alias("triangles"))
+    delays = _edge_times(graph).select(delay.alias("delay_days"))
+    days = delays.groupBy("delay_days").agg(F.count("*").alias("triangles"))
+    # One row per day is left, so these windows need no partitions.
     so_far = Window.orderBy("delay_days")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("triangles").over(so_far) / F.sum("triangles").over(overall)

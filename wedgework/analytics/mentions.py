@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.numbers import ratio, total
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import canonicalize, drop_loops
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph, each_end
@@ -26,7 +26,8 @@ def clean_mentions(mentions: DataFrame) -> DataFrame:
     """``(src, dst, sent_at)``: each mention between two different handles, once."""
     handles = F.struct(clean_handle("src_handle"), clean_handle("dst_handle"))
     # The generator keeps the filter below from cleaning every handle a second time.
-    cleaned = mentions.select("mention_id", F.inline(F.array(handles)).alias("src", "dst"), "sent_at")
+    ends = F.inline(F.array(handles)).alias("src", "dst")
+    cleaned = mentions.select("mention_id", ends, "sent_at")
     return drop_loops(cleaned).distinct().drop("mention_id")
 
 
@@ -83,8 +84,7 @@ def weighted_clustering(graph: Graph) -> DataFrame:
     degree, strength = F.count("weight"), F.sum("weight")
     coefficient = ratio(total("corner_weight"), strength.cast("double") * (degree - 1))
     return (
-        graph.edges.select(each_end(), "weight")
-        .unionByName(corners, allowMissingColumns=True)
+        pooled(graph.edges.select(each_end(), "weight"), corners)
         .groupBy("id")
         .agg(
             degree.alias("degree"),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import WIDE_INTEGER, choose_three, choose_two, total
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
@@ -53,7 +51,7 @@ def four_vertex_motifs(graph: Graph) -> DataFrame:
         extended.select(F.size(F.array_intersect("tops", "neighbors")).alias("clique")),
     ]
     sums = [part.agg(*(F.sum(name).alias(name) for name in part.columns)) for part in parts]
-    copies = reduce(lambda left, right: left.unionByName(right, True), sums).agg(
+    copies = pooled(*sums).agg(
         *(total(name).cast(WIDE_INTEGER).alias(name) for name in _COPIES_INSIDE)
     )
     sets = {}
@@ -77,7 +75,8 @@ def butterflies(links: DataFrame) -> DataFrame:
     for end, own_number in (("src", number), ("dst", -1 - number)):
         sizes = KeySizes.count(edges, [end])
         vertices[end] = save(sizes.frame.toDF("id", "degree").withColumn("no", own_number)).frame
-        annotated = sizes.lookup(annotated, vertices[end].toDF(end, f"{end}_degree", f"{end}_no"), [end])
+        details = vertices[end].toDF(end, f"{end}_degree", f"{end}_no")
+        annotated = sizes.lookup(annotated, details, [end])
     renumbered = annotated.selectExpr("src_no AS src", "dst_no AS dst", "src_degree", "dst_degree")
     paths = _rising_paths(ForwardIndex.of_oriented(orient_by_degree(symmetrize(renumbered))))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wedgework.analytics.propagation import spread_labels
 from wedgework.functions.numbers import quotient, total, uniform_hash
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
@@ -49,11 +49,11 @@ def triangle_cut_partition(
 def triangles_cut(graph: Graph, assignment: DataFrame) -> DataFrame:
     """``(id, shard, triangles, cut_triangles)``: what any ``(id, shard)`` does to each vertex."""
     vertices = graph.vertices.join(assignment, "id")
-    triangles = ForwardIndex.in_degree_order(graph, ["src_shard", "dst_shard"], vertices).triangles()
+    index = ForwardIndex.in_degree_order(graph, ["src_shard", "dst_shard"], vertices)
     is_cut = F.expr("ab.src_shard != ab.dst_shard OR bc.src_shard != bc.dst_shard")
+    corners = index.triangles().select(unfold(["id", "is_cut"], [(v, is_cut) for v in "abc"]))
     return (
-        triangles.select(unfold(["id", "is_cut"], [(corner, is_cut) for corner in "abc"]))
-        .unionByName(assignment, allowMissingColumns=True)
+        pooled(corners, assignment)
         .groupBy("id")
         .agg(
             F.max("shard").alias("shard"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import choose_two, total
@@ -66,7 +66,7 @@ def orientation_cost(graph: Graph) -> DataFrame:
         .agg(*(F.count_if(F.col("ordering") == name).alias(f"by_{name}") for name in lower_end))
     )
 
-    def cost(ordering: str):
+    def cost(ordering: str) -> Column:
         out_degree = F.col(f"by_{ordering}")
         busiest = F.min(F.when(out_degree > 0, F.struct(-out_degree, "id")))["id"]
         return F.struct(
@@ -86,7 +86,7 @@ def audit_stated_degrees(annotated: DataFrame) -> DataFrame:
     ``(id, min_stated, max_stated, one_way_edges)`` lists each vertex that is stated with several
     degrees or is an end of an edge that lacks one direction.
     """
-    stated = annotated.select("*", F.lit(True).alias("src_listed"), F.lit(False).alias("dst_listed"))
+    stated = annotated.selectExpr("*", "true AS src_listed", "false AS dst_listed")
     both_ways = F.bool_or("src_listed") & F.bool_or("dst_listed")
     pairs = (
         canonicalize(stated)
@@ -109,6 +109,6 @@ def audit_stated_degrees(annotated: DataFrame) -> DataFrame:
     )
 
 
-def _on_loop(column: str):
+def _on_loop(column: str) -> Column:
     """A loop states both its degrees for the same vertex."""
     return F.when(F.col("src") == F.col("dst"), F.col(column))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.numbers import quotient
-from wedgework.operators.edges import adjacency, symmetrize
+from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.ranking import running_sum
@@ -17,7 +16,9 @@ from wedgework.sources.scratch import save
 WEIGHT_SCALE = 1_000_000
 
 
-def contact_suggestions(graph: Graph, *, min_score: int = 200_000, per_vertex: int = 5) -> DataFrame:
+def contact_suggestions(
+    graph: Graph, *, min_score: int = 200_000, per_vertex: int = 5
+) -> DataFrame:
     """``(id, place, candidate, score, common_neighbors)``: the best unlinked pairs of each vertex.
 
     The score is the resource-allocation index over all common neighbours, hubs included. Every
@@ -25,7 +26,7 @@ def contact_suggestions(graph: Graph, *, min_score: int = 200_000, per_vertex: i
     """
     if min_score <= 0:
         raise ValueError("min_score must be positive")
-    weights = graph.vertices.select("id", quotient(F.lit(WEIGHT_SCALE), F.col("degree")).alias("weight"))
+    weights = graph.vertices.selectExpr("id", f"{WEIGHT_SCALE} div degree AS weight")
     unlinked = balanced_join(
         Side(_candidate_pairs(graph, weights, min_score)),
         Side.at_most(graph.edges, graph.edge_count),
@@ -58,10 +59,11 @@ def _candidate_pairs(graph: Graph, weights: DataFrame, min_score: int) -> DataFr
     if it has in the order of d neighbours itself, which few can: whatever the hub, the vertices
     paired through it number in the order of ``sqrt(edges)``.
     """
-    arms = graph.attach(adjacency(graph.edges), weights, "dst")
+    arms = graph.attach(graph.adjacency(), weights, "dst")
+    arms = arms.selectExpr("src AS id", "dst AS via", "dst_weight AS weight")
     summed = running_sum(
-        arms, ["src"], ["dst_weight", "dst"], F.col("dst_weight"), name="reach", hot=graph.hubs("src")
+        arms, ["id"], ["weight", "via"], F.col("weight"), name="so_far", hot=graph.hubs("id")
     )
-    kept = save(summed.where(F.col("reach") >= min_score).select("dst", "src").toDF("via", "id")).frame
+    kept = save(summed.where(F.col("so_far") >= min_score).select("via", "id")).frame
     pairs = tiled_self_join(kept, "via", KeySizes.count(kept, ["via"]))
     return pairs.select("src_id", "dst_id").toDF("src", "dst").where("src < dst").distinct()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import WIDE_INTEGER
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.functions.times import micros
 from wedgework.operators.edges import canonicalize
 from wedgework.operators.forward_index import ForwardIndex
@@ -51,7 +51,7 @@ def temporal_cycles(arcs: DataFrame, time: str, span: timedelta = timedelta(hour
         .select(*anchor, F.inline("readings"))
         .select(*anchor, "src", "dst", "role", (F.col("anchor_at") + F.col("offset")).alias("at"))
     )
-    timeline = save(events.frame.unionByName(readings, allowMissingColumns=True)).frame
+    timeline = save(pooled(events.frame, readings)).frame
     counted = running_sum(
         timeline,
         ["src", "dst"],
@@ -78,10 +78,10 @@ def temporal_cycles(arcs: DataFrame, time: str, span: timedelta = timedelta(hour
 
 def _routes(events: DataFrame, window: int) -> DataFrame:
     """``(route, busiest)``: the ordered triples whose legs' first and last events allow a cycle."""
-    traffic = F.struct(F.count("*").alias("size"), F.min("at").alias("first"), F.max("at").alias("last"))
+    traffic = F.expr("struct(count(*) AS size, min(at) AS first, max(at) AS last)")
     legs = events.groupBy("src", "dst").agg(traffic.alias("src_sent"))
     edges = (
-        canonicalize(legs.withColumn("dst_sent", F.lit(None).cast(legs.schema["src_sent"].dataType)))
+        canonicalize(legs.withColumn("dst_sent", F.lit(None)))
         .groupBy("src", "dst")
         .agg(F.max("src_sent").alias("src_sent"), F.max("dst_sent").alias("dst_sent"))
     )
@@ -107,7 +107,8 @@ def _quiet_legs(routes: DataFrame, window: int) -> DataFrame:
         return [F.col("route")[leg].alias("src"), F.col("route")[(leg + 1) % 3].alias("dst")]
 
     def reading(role: str, leg: int, offset: int) -> Column:
-        return F.struct(*ends(leg), F.lit(role).alias("role"), F.lit(offset).cast("long").alias("offset"))
+        shift = F.lit(offset).cast("long").alias("offset")
+        return F.struct(*ends(leg), F.lit(role).alias("role"), shift)
 
     def term(busiest: int, own: int, sign: int, offset: int) -> Column:
         partner = 3 - busiest - own

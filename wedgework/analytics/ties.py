@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import ratio, total
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import canonicalize, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph, each_end
@@ -37,10 +37,9 @@ def structural_holes(graph: Graph) -> DataFrame:
         ("a", "c", "ab.dst_degree"),
         ("b", "c", "ab.src_degree"),
     ]
+    sides = index.triangles().select(unfold(["src", "dst", "via_degree"], opposite))
     ties = (
-        index.triangles()
-        .select(unfold(["src", "dst", "via_degree"], opposite))
-        .unionByName(index.edges().select("src", "dst"), allowMissingColumns=True)
+        pooled(sides, index.edges().select("src", "dst"))
         .groupBy("src", "dst")
         .agg(
             F.count("via_degree").alias("support"),
@@ -68,5 +67,5 @@ def triangle_backbone(graph: Graph) -> DataFrame:
     """
     choices = symmetrize(edge_triangles(graph, with_degrees=True)).drop("dst_degree")
     placed = with_position(choices, ["src"], [F.desc("support"), "dst"], hot=graph.hubs("src"))
-    picked = placed.where(F.col("position") < F.sqrt("src_degree"))
-    return canonicalize(picked).groupBy("src", "dst", "support").agg(F.count("*").alias("picked_by"))
+    picked = canonicalize(placed.where(F.col("position") < F.sqrt("src_degree")))
+    return picked.groupBy("src", "dst", "support").agg(F.count("*").alias("picked_by"))

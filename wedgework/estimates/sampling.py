@@ -13,13 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.numbers import choose_two, powers_of_two_up_to, quotient, total, uniform_hash
+from wedgework.functions.numbers import (
+    choose_two,
+    powers_of_two_up_to,
+    quotient,
+    total,
+    uniform_hash,
+)
 from wedgework.operators.edges import canonicalize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, balanced_join
+from wedgework.operators.skew import Side, balanced_join, lookup
 from wedgework.sources.scratch import save
 
+# A vertex draws from a random pool of its neighbours, of this size and so many more per draw.
+_MIN_POOL = 64
+_POOL_PER_DRAW = 2
+
 
 def approx_triangle_count(graph: Graph, *, effort: int = 50_000, seed: int = 0) -> DataFrame:
     """One row ``(edges, triangles_estimate)``: an unbiased estimate of the triangle count.
@@ -73,8 +83,7 @@ def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: in
     ``closed_share`` has a standard error of about ``0.5 / sqrt(samples)`` at worst.
     """
     band = F.array_max(powers_of_two_up_to(F.col("degree"))).alias("band")
-    degrees = graph.vertices.where(F.col("degree") >= 2).groupBy("degree").count().select("*", band)
-    degrees = save(degrees)
+    degrees = save(graph.vertices.where("degree >= 2").groupBy("degree").count().select("*", band))
     # At most 62 bands, one for each power of two.
     bands = F.broadcast(
         degrees.frame.groupBy("band").agg(
@@ -85,9 +94,8 @@ def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: in
     fair_share = choose_two("degree", "double") / F.col("neighbor_pairs") * samples
     shares = degrees.frame.join(bands, "band").select("degree", "band", fair_share.alias("share"))
     draws = F.floor(F.col("share") + uniform_hash(seed, "id")).alias("draws")
-    quotas = balanced_join(
-        Side(graph.vertices, hot="count"), Side.at_most(shares, degrees.rows), ["degree"]
-    ).select("id", "degree", draws, "band")
+    with_share = lookup(graph.vertices, Side.at_most(shares, degrees.rows), ["degree"])
+    quotas = with_share.select("id", "degree", draws, "band")
     return (
         _test_neighbor_pairs(graph, quotas.where(F.col("draws") > 0), seed)
         .groupBy("band")
@@ -97,11 +105,6 @@ def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: in
     )
 
 
-# A vertex draws from a random pool of this many neighbours per draw, not from all that a hub has.
-_POOL_PER_DRAW = 8
-_MIN_POOL = 64
-
-
 def _test_neighbor_pairs(graph: Graph, quotas: DataFrame, seed: int) -> DataFrame:
     """For each row ``(id, degree, draws, ...)``, that many uniform pairs of its neighbours.
 
@@ -120,9 +123,8 @@ def _test_neighbor_pairs(graph: Graph, quotas: DataFrame, seed: int) -> DataFram
     )
     drawn = pools.select("*", F.explode(F.sequence(F.lit(0), F.col("draws") - 1)).alias("draw"))
     first, second = _pair_number(F.col("draw"), F.size("pool"))
-    pairs = canonicalize(
-        drawn.select(*quotas.columns, F.get("pool", first).alias("src"), F.get("pool", second).alias("dst"))
-    )
+    ends = F.get("pool", first).alias("src"), F.get("pool", second).alias("dst")
+    pairs = canonicalize(drawn.select(*quotas.columns, *ends))
     edges = graph.edges.select("src", "dst", F.lit(True).alias("linked"))
     return balanced_join(
         Side(pairs, hot=[graph.hubs("src"), graph.hubs("dst")]),

@@ -1,10 +1,11 @@
-"""Expressions about whole rows: turning one row into several, and measuring rows."""
+"""Whole rows: turning one into several, pooling those of several tables, and measuring them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -19,6 +20,15 @@ def unfold(names: Sequence[str], rows: Iterable[Sequence[Column | str]]) -> Colu
     return F.stack(F.lit(len(rows)), *values).alias(*names)
 
 
+def pooled(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables, with null in the columns that a table lacks.
+
+    Grouping them by a shared key does the work of an outer join in a single shuffle, and that one
+    is aggregated before it is sent, so a hot key does no harm.
+    """
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def fixed_width(data_type: DataType) -> int | None:
     """The bytes that any value of the type takes in memory, or None if that varies."""
     if isinstance(data_type, (ArrayType, MapType, StringType, BinaryType)):

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
+from wedgework.functions.rows import pooled
 from wedgework.operators.changes import ArcChanges, degree_changes, new_edges, triangle_changes
-from wedgework.operators.edges import dedup_edges, drop_loops, drop_null_ends
+from wedgework.operators.edges import dedup_edges, drop_loops, drop_null_ends, merge_directions
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, matching
@@ -22,7 +23,9 @@ from wedgework.sources.scratch import save
 from wedgework.sources.store import DELETED, Store, Table
 
 ARCS = Table(
-    "arcs", "src long, dst long, present boolean, event_time timestamp, event_id long", ("src", "dst")
+    "arcs",
+    "src long, dst long, present boolean, event_time timestamp, event_id long",
+    ("src", "dst"),
 )
 EDGES = Table("edges", "src long, dst long", ("src", "dst"))
 DEGREES = Table("degrees", "id long, degree long", ("id",))
@@ -68,20 +71,13 @@ class StoredGraph:
         """Store raw arcs as the first version. Does nothing if there is a first version already."""
         if self.store.version >= 0:
             return
-        contents = {table: self.store.read(table) for table in self.tables}
-        contents[ARCS] = dedup_edges(drop_null_ends(arcs)).withColumns(
-            {"present": F.lit(True), "event_time": F.lit(None), "event_id": F.lit(None)}
-        )
-        if self.tables - {ARCS}:
-            graph = Graph.from_arcs(arcs, keep_loops=True)
-            contents |= {EDGES: graph.edges, DEGREES: graph.vertices}
-            if VERTEX_TRIANGLES in self.tables:
-                contents[VERTEX_TRIANGLES] = vertex_triangles(graph).where(F.col("triangles") > 0)
-            if TOTALS in self.tables:
-                index = ForwardIndex.of(graph)
-                figures = {"version": 0, "edges": index.edge_count, "created": 0, "destroyed": 0}
-                contents[TOTALS] = index.count().withColumns({k: F.lit(v) for k, v in figures.items()})
-        self.store.commit({table: contents[table] for table in self.tables | {ARCS}})
+        if self.tables <= {ARCS}:
+            distinct_arcs, derived = dedup_edges(drop_null_ends(arcs)), {}
+        else:
+            graph = Graph.from_edges(merge_directions(arcs).drop("arc_rows"))
+            distinct_arcs, derived = graph.adjacency().where("src_follows"), self._derive(graph)
+        undecided = ["true AS present", "NULL AS event_time", "NULL AS event_id"]
+        self.store.commit({ARCS: distinct_arcs.selectExpr("src", "dst", *undecided), **derived})
 
     def apply_events(self, events: DataFrame, *, batch_id: int | None = None) -> None:
         """Apply a batch of add and remove events, as one new version of all tables.
@@ -95,7 +91,7 @@ class StoredGraph:
             self.store.commit({ARCS: changes.arcs(), **updates}, batch_id=batch_id)
 
     def additions(self, edges: DataFrame) -> dict[Table, DataFrame]:
-        """What to commit in order to add distinct edges to a graph that only grows, without arcs."""
+        """What to commit to add distinct edges to a graph that only grows and keeps no arcs."""
         return self._consequences(new_edges(self.store.read(EDGES), edges))
 
     def arcs(self) -> DataFrame:
@@ -108,6 +104,21 @@ class StoredGraph:
         figures = ["edges", "triangles", "created", "destroyed"]
         return latest_figures(self.store.read(TOTALS), figures)
 
+    def _derive(self, graph: Graph) -> dict[Table, DataFrame]:
+        """The whole contents of each derived table, computed from scratch."""
+        contents = {
+            EDGES: graph.edges,
+            DEGREES: graph.vertices,
+            DEGREE_LOG: self.store.read(DEGREE_LOG),
+        }
+        if VERTEX_TRIANGLES in self.tables:
+            contents[VERTEX_TRIANGLES] = vertex_triangles(graph).where("triangles > 0")
+        if TOTALS in self.tables:
+            index = ForwardIndex.of(graph)
+            figures = {"version": 0, "edges": index.edge_count, "created": 0, "destroyed": 0}
+            contents[TOTALS] = index.count().withColumns({k: F.lit(n) for k, n in figures.items()})
+        return {table: rows for table, rows in contents.items() if table in self.tables}
+
     def _consequences(self, changes: Side) -> dict[Table, DataFrame]:
         """The rows to commit to each derived table, given the edge changes."""
         version = F.lit(self.store.version + 1).alias("version")
@@ -125,24 +136,23 @@ class StoredGraph:
         return {table: rows for table, rows in updates.items() if table in self.tables}
 
     def _vertex_triangle_updates(self, triangles: DataFrame) -> DataFrame:
-        corners = triangles.select(F.explode(F.array("src", "dst", "via")).alias("id"), "change")
-        net = save(corners.groupBy("id").agg(F.sum("change").alias("triangles")).where("triangles != 0"))
+        corners = triangles.selectExpr("explode(array(src, dst, via)) AS id", "change AS triangles")
+        count = F.sum("triangles").alias("triangles")
+        net = save(corners.groupBy("id").agg(count).where("triangles != 0"))
         old = matching(self.store.read(VERTEX_TRIANGLES), Side(net.frame.select("id"), net.bytes))
-        count = F.sum("triangles")
-        return net.frame.union(old).groupBy("id").agg(count.alias("triangles"), (count == 0).alias(DELETED))
+        counts = pooled(net.frame, old).groupBy("id").agg(count)
+        return counts.withColumn(DELETED, F.col("triangles") == 0)
 
     def _next_totals(self, changed_edges: DataFrame, triangles: DataFrame) -> DataFrame:
-        return (
-            self.totals()
-            .select("edges", "triangles")
-            .unionByName(drop_loops(changed_edges).select(F.col("change").alias("edges")), True)
-            .unionByName(triangles.select(F.col("change").alias("triangles"), "change"), True)
-            .agg(
-                total("edges").alias("edges"),
-                total("triangles").alias("triangles"),
-                F.count_if(F.col("change") > 0).alias("created"),
-                F.count_if(F.col("change") < 0).alias("destroyed"),
-            )
+        return pooled(
+            self.totals().select("edges", "triangles"),
+            drop_loops(changed_edges).selectExpr("change AS edges"),
+            triangles.selectExpr("change AS triangles", "change"),
+        ).agg(
+            total("edges").alias("edges"),
+            total("triangles").alias("triangles"),
+            F.count_if(F.col("change") > 0).alias("created"),
+            F.count_if(F.col("change") < 0).alias("destroyed"),
         )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
+from wedgework.functions.rows import pooled
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, lookup
@@ -44,15 +45,16 @@ def triangles_per_upload(lines: DataFrame) -> DataFrame:
     verdicts = save(checked.groupBy("upload_id").agg(F.count_if("is_bad").alias("bad_lines")))
     failed = Side(verdicts.frame.where(F.col("bad_lines") > 0), verdicts.bytes)
     graph = Graph.from_arcs(lookup(checked, failed, ["upload_id"], "anti"), scope=["upload_id"])
+    index = ForwardIndex.of(graph)
+    edge_counts = index.frame.selectExpr("upload_id", "size(neighbors) AS edges")
     is_ok = F.sum("bad_lines") == 0
     return (
-        verdicts.frame.unionByName(graph.edges.select("upload_id", "src"), allowMissingColumns=True)
-        .unionByName(ForwardIndex.of(graph).count(), allowMissingColumns=True)
+        pooled(verdicts.frame, edge_counts, index.count())
         .groupBy("upload_id")
         .agg(
             F.when(is_ok, "ok").otherwise("failed").alias("status"),
             F.sum("bad_lines").alias("bad_lines"),
-            F.when(is_ok, F.count("src")).alias("edges"),
+            F.when(is_ok, total("edges")).alias("edges"),
             F.when(is_ok, total("triangles")).alias("triangles"),
         )
     )
@@ -80,12 +82,12 @@ def load_uploads(lines: DataFrame, store: Store) -> DataFrame:
         skipped=F.count_if(F.col("status") == "skipped"),
     )
     if (received := lines.count()) != sum(checked.metrics.values()):
-        raise RuntimeError(f"{received} lines were received, but {checked.metrics} are accounted for")
+        raise RuntimeError(f"{received} lines came in, but {checked.metrics} went out")
 
     earlier_rows = checked.frame.select("upload_id", F.lit(True).alias(DELETED)).distinct()
 
     def replacing_uploads(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(DELETED, F.lit(False)).unionByName(earlier_rows, True)
+        return pooled(rows.withColumn(DELETED, F.lit(False)), earlier_rows)
 
     rejected = checked.frame.where(is_bad).withColumnRenamed("status", "reason")
     store.commit(

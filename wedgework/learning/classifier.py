@@ -57,7 +57,8 @@ def read_quality(spark: SparkSession, trained_path: str) -> dict:
 def _fit(training: DataFrame, features: Sequence[str]) -> PipelineModel:
     rows = training.select(F.col("label").cast("double"), *features)
     # One blank example of each class keeps the fit defined when a class has no real ones.
-    blanks = training.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0) for _ in features))
+    classes = training.sparkSession.range(0, 2, numPartitions=1)
+    blanks = classes.select("id", *(F.lit(0) for _ in features))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-5)
     return Pipeline(stages=[assembler, regression]).fit(rows.union(blanks))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.numbers import quotient
 from wedgework.operators.graph import Graph
+from wedgework.operators.skew import Side, balanced_join
 from wedgework.operators.triangles import vertex_triangles
 from wedgework.sources.scratch import save
 
@@ -55,7 +56,9 @@ def degree_power_law_fit(graph: Graph, min_tail: int = 50) -> DataFrame:
     size = F.col("at_least")
     alpha = 1 + size / (F.col("log_sum") - size * F.log(F.col("degree") - 0.5))
     # Each fit is compared with every degree in its tail, one tile of degrees per join key.
-    fits = tails.frame.where(size >= min_tail).repartition(settings.partitions_for(graph.spark, tails.rows**2)).select(
+    partitions = settings.partitions_for(graph.spark, tails.rows**2)
+    cutoffs = tails.frame.where(size >= min_tail).repartition(partitions, "degree")
+    fits = cutoffs.select(
         F.col("degree").alias("cutoff"),
         size.alias("tail_vertices"),
         alpha.alias("alpha"),
@@ -63,7 +66,7 @@ def degree_power_law_fit(graph: Graph, min_tail: int = 50) -> DataFrame:
     )
     fitted_share = F.pow((F.col("degree") - 0.5) / (F.col("cutoff") - 0.5), 1 - F.col("alpha"))
     return (
-        fits.join(tails.frame, "tile")
+        balanced_join(Side(fits), Side.of(tails), ["tile"])
         .where(F.col("degree") >= F.col("cutoff"))
         .groupBy("cutoff", "tail_vertices", "alpha")
         .agg(F.max(F.abs(size / F.col("tail_vertices") - fitted_share)).alias("ks_distance"))

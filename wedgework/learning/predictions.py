@@ -90,14 +90,17 @@ def spam_account_scores(graph: Graph, verdicts: DataFrame, output_path: str) ->
     An account with conflicting verdicts counts as spam.
     """
     features = vertex_features(graph)
-    labels = verdicts.groupBy(F.col("account_id").alias("id")).agg(F.bool_or("is_spam").alias("label"))
+    labels = verdicts.groupBy("account_id").agg(F.bool_or("is_spam")).toDF("id", "label")
     examples = features.join(labels, "id", "left").select("*", is_held_out("id"))
     scored = train_and_score(examples, features.drop("id").columns, output_path)
     return scored.select("id", "held_out", F.col("score").alias("spam_score"))
 
 
 def link_prediction(graph: Graph, suggestions: DataFrame, output_path: str) -> DataFrame:
-    """``(pair_id, held_out, accept_score)`` for each ``(pair_id, src, dst, accepted)`` with ends."""
+    """``(pair_id, held_out, accept_score)`` for each suggestion that has both ends.
+
+    ``suggestions`` is ``(pair_id, src, dst, accepted)``, with null for an unknown outcome.
+    """
     suggestions = drop_null_ends(suggestions)
     features = pair_features(graph, suggestions)
     labels = suggestions.select("pair_id", F.col("accepted").alias("label"), is_held_out("pair_id"))

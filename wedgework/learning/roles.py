@@ -34,8 +34,9 @@ def vertex_roles(graph: Graph, output_path: str, *, roles: int = 6, seed: int =
         **{f"mean_{name}": F.avg(value) for name, value in features.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in features.items()},
     )
+    measured = {name: F.lit(value or 0.0) for name, value in vertices.metrics.items()}
     scaled = [
-        ratio(value - (vertices.metrics[f"mean_{name}"] or 0.0), F.lit(vertices.metrics[f"spread_{name}"] or 0.0))
+        ratio(value - measured[f"mean_{name}"], measured[f"spread_{name}"])
         for name, value in features.items()
     ]
     points = vertices.frame.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize, drop_loops, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
@@ -22,9 +23,8 @@ from wedgework.sources.scratch import Saved, save
 
 def usable_events(events: DataFrame) -> DataFrame:
     """``(src, dst, present, event_time, event_id)`` for the complete adds and removes."""
-    changing = events.where(F.col("op").isin("add", "remove")).dropna(subset=["src", "dst", "event_time"])
-    present = (F.col("op") == "add").alias("present")
-    return changing.select("src", "dst", present, "event_time", "event_id")
+    complete = events.dropna(subset=["src", "dst", "event_time"]).where("op IN ('add', 'remove')")
+    return complete.selectExpr("src", "dst", "op = 'add' AS present", "event_time", "event_id")
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,15 @@ class ArcChanges:
         )
         # On a tie the stored claim wins, so an event that comes again changes nothing.
         claim = F.struct(*order, "stored", "present", "src", "dst").alias("claim")
-        rising = F.col("claim.src") <= F.col("claim.dst")
-        winners = F.array(F.max(F.when(rising, F.col("claim"))), F.max(F.when(~rising, F.col("claim"))))
-        linked_before = F.bool_or(F.col("claim.stored") & F.col("claim.present"))
+        winners = F.expr(
+            "array_compact(array(max(claim) FILTER (WHERE claim.src <= claim.dst),"
+            " max(claim) FILTER (WHERE claim.src > claim.dst)))"
+        )
+        linked_before = F.expr("bool_or(claim.stored AND claim.present)")
         pairs = (
             canonicalize(claims.select("src", "dst", claim))
             .groupBy("src", "dst")
-            .agg(F.array_compact(winners).alias("winners"), linked_before.alias("before"))
+            .agg(winners.alias("winners"), linked_before.alias("before"))
         )
         linked_after = F.array_contains("winners.present", True)
         decided = pairs.select(
@@ -95,7 +97,7 @@ def degree_changes(stored_degrees: DataFrame, changes: Side, scope: Sequence[str
     touched = Side(ends.select(*keys), 2 * changes.bytes)
     old_degree = F.coalesce(F.max("degree"), F.lit(0))
     return save(
-        ends.unionByName(matching(stored_degrees, touched), allowMissingColumns=True)
+        pooled(ends, matching(stored_degrees, touched))
         .groupBy(*keys)
         .agg(
             old_degree.alias("old_degree"),

@@ -39,7 +39,8 @@ def component_labels(links: DataFrame) -> DataFrame:
             (F.row_number().over(sightings) == 1).alias("is_first"),
         )
         placed = save(groups, nodes=F.count_if("is_first"), links=F.count_if(is_between_groups))
-        passes.append((placed.frame.where("is_first").select("id", "label"), placed.metrics["nodes"]))
+        labels = placed.frame.where("is_first").select("id", "label")
+        passes.append((labels, placed.metrics["nodes"]))
         if not placed.metrics["links"]:
             break
         between_groups = placed.frame.where(is_between_groups).select("group", "label").distinct()

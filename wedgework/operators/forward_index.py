@@ -96,7 +96,7 @@ class ForwardIndex:
         return entries.withColumn("link", F.get("links", "place")).select(*ends, "link.*")
 
     def tails(self) -> DataFrame:
-        """``(*scope, a, b, tail)``: each edge with the neighbours of a that rank above b, if any."""
+        """``(*scope, a, b, tail)``: each edge with a's neighbours that rank above b, if any."""
         lists = self.frame
         if self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count:
             work = self.wedge_count // _DENSE_WEDGES_PER_EDGE

@@ -59,7 +59,9 @@ class Graph:
         return cls(edges, scope, False)
 
     @classmethod
-    def from_tables(cls, edges: DataFrame, degrees: KeySizes, *, scope: Sequence[str] = ()) -> Graph:
+    def from_tables(
+        cls, edges: DataFrame, degrees: KeySizes, *, scope: Sequence[str] = ()
+    ) -> Graph:
         """Take distinct edges and their degrees that are in storage already, without copying."""
         graph = cls(edges, scope, False)
         graph.edges, graph.degrees, graph.edge_count = edges, degrees, degrees.total // 2
@@ -84,7 +86,7 @@ class Graph:
 
     @cached_property
     def rough_degrees(self) -> KeySizes:
-        """Degrees judged from a sample, for only the vertices with a hundred or so edges or more."""
+        """Degrees estimated from a sample, of only the vertices with a hundred or so and up."""
         pairs = self._pairs if self._has_repeats else self.edges
         sample = pairs.where(uniform_hash(_SAMPLE_ONE_IN, "src", "dst") < 1 / _SAMPLE_ONE_IN)
         seen = self._count_ends(sample).where(F.col("degree") >= _MIN_SIGHTINGS)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.functions.tasks import runs_in_tasks
 from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
 from wedgework.sources.scratch import save
@@ -43,7 +43,7 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes) -> DataFrame:
     while True:
         settled = work.state.where(~work.in_doubt).select(*state.columns)
         stored = (stored.replace if stored else save)(
-            _lower(work).unionByName(settled, allowMissingColumns=True),
+            pooled(_lower(work), settled),
             falls=F.count_if(fell),
             landed=F.min(F.when(fell, F.col("level"))),
             left=F.max(F.when(fell, F.col("previous"))),
@@ -168,7 +168,8 @@ def _memberships(groups: DataFrame, sizes: KeySizes, placed: DataFrame) -> DataF
         return [f"{own}_is_hub", f"{own}_block", own, f"{own}_level", cap, *partners]
 
     columns = ["block", "id", "level", "cap", *(f"partner_{n}" for n in range(1, len(names)))]
-    rows = groups.select(unfold(["is_hub", *columns], map(as_seen_by, names))).dropna(subset="block")
+    views = unfold(["is_hub", *columns], map(as_seen_by, names))
+    rows = groups.select(views).dropna(subset="block")
     ordinary = rows.where(~F.col("is_hub")).select(*columns, F.lit(1).cast("long").alias("copies"))
     if sizes.largest <= settings.hot_key_rows(groups.sparkSession):
         return ordinary

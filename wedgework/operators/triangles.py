@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
+from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize, merge_directions, orient_by_degree
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
@@ -85,9 +86,10 @@ def vertex_triangles(graph: Graph) -> DataFrame:
         share = F.when(F.col("place") < len(stems), F.col("tips")).otherwise(1)
         return rows.select(F.size(tips).alias("tips"), members).select("id", share.alias(name))
 
+    edge_ends = shares(index.frame, ["id"], "neighbors", "degree")
+    corners = shares(index.fans(), ["a", "b"], "tops", "triangles")
     return (
-        shares(index.frame, ["id"], "neighbors", "degree")
-        .unionByName(shares(index.fans(), ["a", "b"], "tops", "triangles"), allowMissingColumns=True)
+        pooled(edge_ends, corners)
         .groupBy("id")
         .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
     )
@@ -111,7 +113,7 @@ def edge_triangles_of(index: ForwardIndex) -> DataFrame:
     edges = index.edges()
     carried = [F.max(name).alias(name) for name in edges.columns if name not in ("src", "dst")]
     return canonicalize(
-        sides.unionByName(edges, allowMissingColumns=True)
+        pooled(sides, edges)
         .groupBy("src", "dst")
         .agg(total("support").alias("support"), *carried)
     )

@@ -13,6 +13,7 @@ from wedgework.plans import (
     degree_structure,
     edge_lists,
     estimates,
+    exports,
     groups,
     history,
     learning,
@@ -24,6 +25,7 @@ from wedgework.plans import (
 _MODULES = (
     edge_lists,
     counting,
+    exports,
     maintenance,
     clustering,
     degree_structure,

@@ -59,8 +59,9 @@ FROM vertex_counts LEFT JOIN accounts ON account_id = id WHERE triangles > 0 QUA
 
 def triangles_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles of each combination of three account languages."""
-    languages = read_table(spark, data_dir, "accounts").selectExpr("account_id AS id", "lang AS label")
-    counts = attributes.triangles_by_label(follow_graph(spark, data_dir), languages, "unknown")
+    languages = read_table(spark, data_dir, "accounts").select("account_id", "lang")
+    graph = follow_graph(spark, data_dir)
+    counts = attributes.triangles_by_label(graph, languages.toDF("id", "label"), "unknown")
     return counts.toDF("lang_a", "lang_b", "lang_c", "triangles")
 
 
@@ -78,7 +79,8 @@ FROM spoken GROUP BY ALL
 def flagged_ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood subgraph of every account that has been flagged as spam."""
     flagged = read_table(spark, data_dir, "spam_labels").where("is_spam")
-    return attributes.ego_networks(follow_graph(spark, data_dir), flagged.selectExpr("account_id AS id"))
+    egos = flagged.selectExpr("account_id AS id")
+    return attributes.ego_networks(follow_graph(spark, data_dir), egos)
 
 
 FLAGGED_EGO_NETWORKS_SQL = f"""{FOLLOW_GRAPH}

@@ -10,7 +10,13 @@ from wedgework.functions.fields import comma_separated
 from wedgework.jobs import renumbering
 from wedgework.operators import degrees, edges, neighbors
 from wedgework.operators.forward_index import ForwardIndex
-from wedgework.plans.inputs import FOLLOW_GRAPH, FOLLOW_GRAPH_WITH_LOOPS, fields_sql, follow_arcs, follow_graph
+from wedgework.plans.inputs import (
+    FOLLOW_GRAPH,
+    FOLLOW_GRAPH_WITH_LOOPS,
+    fields_sql,
+    follow_arcs,
+    follow_graph,
+)
 from wedgework.sources.edge_text import DEGREE_EDGE_FIELDS, parse_valid_lines
 from wedgework.sources.scratch import scratch_path
 from wedgework.sources.tables import read_table
@@ -72,7 +78,9 @@ def adjacency_with_src_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.with_degree(graph.adjacency(), graph.vertices, "src")
 
 
-ADJACENCY_WITH_SRC_DEGREE_SQL = f"{FOLLOW_GRAPH_WITH_LOOPS} SELECT src, dst, src_degree FROM annotated"
+ADJACENCY_WITH_SRC_DEGREE_SQL = f"""{FOLLOW_GRAPH_WITH_LOOPS}
+SELECT src, dst, src_degree FROM annotated
+"""
 
 
 def adjacency_with_dst_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +89,9 @@ def adjacency_with_dst_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.with_degree(graph.adjacency(), graph.vertices, "dst")
 
 
-ADJACENCY_WITH_DST_DEGREE_SQL = f"{FOLLOW_GRAPH_WITH_LOOPS} SELECT src, dst, dst_degree FROM annotated"
+ADJACENCY_WITH_DST_DEGREE_SQL = f"""{FOLLOW_GRAPH_WITH_LOOPS}
+SELECT src, dst, dst_degree FROM annotated
+"""
 
 
 def degree_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +139,9 @@ FROM oriented GROUP BY src
 """
 
 
-def dense_vertex_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dense_vertex_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a gapless numbering in degree order and the renumbered edges, and return the latter."""
     output_dir = output_dir or scratch_path(spark, "renumbered")
     renumbering.renumber_graph(follow_graph(spark, data_dir, keep_loops=True), output_dir)
@@ -185,7 +197,8 @@ GROUP BY ordering
 def supplied_degree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of the supplied annotated lines with conflicting degrees or one-way edges."""
     lines = read_table(spark, data_dir, "degree_lines")
-    return profiling.audit_stated_degrees(parse_valid_lines(lines, DEGREE_EDGE_FIELDS, text="line_text"))
+    annotated = parse_valid_lines(lines, DEGREE_EDGE_FIELDS, text="line_text")
+    return profiling.audit_stated_degrees(annotated)
 
 
 SUPPLIED_DEGREE_AUDIT_SQL = f"""

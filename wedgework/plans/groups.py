@@ -90,7 +90,7 @@ FROM reached
 
 
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of vertices with shared neighbourhoods, and the bridges and outliers between them."""
+    """Clusters of vertices with shared neighbourhoods, and the bridges and outliers."""
     graph = follow_graph(spark, data_dir)
     return communities.structural_clusters(graph, min_similarity=0.5, min_similar=3)
 
@@ -99,7 +99,8 @@ STRUCTURAL_CLUSTERS_SQL = f"""{FOLLOW_GRAPH},
 alike AS (
     SELECT src, dst FROM ties JOIN annotated USING (src, dst)
     WHERE 4 * (support + 2) * (support + 2) >= (src_degree + 1) * (dst_degree + 1)),
-{smallest_reachable_sql("cores", "SELECT src AS id FROM alike GROUP BY 1 HAVING count(*) >= 3", "FROM alike")},
+core_ids AS (SELECT src AS id FROM alike GROUP BY src HAVING count(*) >= 3),
+{smallest_reachable_sql("cores", "FROM core_ids", "FROM alike")},
 members AS (
     SELECT id, 'core' AS kind, label FROM cores
     UNION ALL
@@ -166,6 +167,6 @@ FROM spread WHERE step = 10
 
 
 def triangle_cut_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight equal shards that cut few triangles: each vertex's shard, triangles and cut triangles."""
+    """Each vertex's place in eight equal shards that cut few triangles, and its cut triangles."""
     graph = follow_graph(spark, data_dir)
     return partitioning.triangles_cut(graph, partitioning.triangle_cut_partition(graph, shards=8))

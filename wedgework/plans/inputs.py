@@ -19,7 +19,7 @@ def follow_graph(spark: SparkSession, data_dir: str, *, keep_loops: bool = False
 
 
 def graph_sql(arcs: str) -> str:
-    """A WITH clause that reads the rows ``(src, dst)`` of the given query as an undirected graph."""
+    """A WITH clause that reads the rows ``(src, dst)`` of a query as an undirected graph."""
     return f"""
 WITH RECURSIVE
 arcs AS (SELECT DISTINCT src, dst FROM ({arcs}) WHERE src IS NOT NULL AND dst IS NOT NULL),
@@ -32,7 +32,8 @@ annotated AS (
 oriented AS (SELECT * FROM annotated WHERE (src_degree, src) < (dst_degree, dst)),
 triangle_list AS (
     SELECT x.src AS a, y.src AS b, y.dst AS c
-    FROM edges x JOIN edges y ON y.src = x.dst SEMI JOIN edges z ON z.src = x.src AND z.dst = y.dst),
+    FROM edges x JOIN edges y ON y.src = x.dst
+         SEMI JOIN edges z ON z.src = x.src AND z.dst = y.dst),
 corners AS (
     SELECT a AS id, b AS src, c AS dst FROM triangle_list
     UNION ALL SELECT b, a, c FROM triangle_list

@@ -11,7 +11,9 @@ from wedgework.sources.scratch import scratch_path
 from wedgework.sources.tables import read_table
 
 
-def spam_account_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spam_account_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How likely each account is to be spam, judged by its degrees and triangles."""
     return predictions.spam_account_scores(
         directed_graph(follow_arcs(spark, data_dir)),
@@ -29,7 +31,9 @@ def link_prediction(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def unfollow_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unfollow_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How likely each existing follow is to be dropped, judged by the triangles that back it."""
     return predictions.unfollow_prediction(
         directed_graph(follow_arcs(spark, data_dir)),

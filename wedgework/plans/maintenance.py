@@ -16,7 +16,9 @@ from wedgework.sources.store import Store, Table
 from wedgework.sources.tables import read_table
 
 
-def edge_ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def edge_ingest_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the uploaded lines as typed edges, set the bad ones aside, and tell each line's fate."""
     store = Store(spark, output_dir or scratch_path(spark, "uploads"))
     return uploads.load_uploads(read_table(spark, data_dir, "upload_lines"), store)
@@ -34,7 +36,9 @@ FROM {fields_sql("upload_lines")}
 """
 
 
-def upload_triangle_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upload_triangle_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return the edges and triangles of every upload; only malformed uploads fail."""
     output_dir = output_dir or scratch_path(spark, "upload-counts")
     uploads.count_uploads(read_table(spark, data_dir, "upload_lines"), output_dir)
@@ -59,7 +63,9 @@ FROM verdicts
 """
 
 
-def edge_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def edge_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the crawl's arcs, merge the feed into them batch by batch, and return the result."""
     graph = _stored_crawl(spark, data_dir, output_dir, ARCS)
     for batch in batches_by_arrival(read_table(spark, data_dir, "edge_events"), count=3):
@@ -81,11 +87,14 @@ WHERE op IS DISTINCT FROM 'remove'
 _BEFORE, _AFTER = FOLLOW_GRAPH_WITH_LOOPS, graph_sql(EDGE_TABLE_MERGE_SQL)
 
 
-def degree_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the crawl's degrees, update them from the feed, and return the last update's changes."""
+def degree_table_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the crawl's degrees, update them from the feed, and return what that changed."""
     graph = _stored_crawl(spark, data_dir, output_dir, DEGREE_LOG)
     graph.apply_events(read_table(spark, data_dir, "edge_events"))
-    return graph.store.read(DEGREE_LOG).where(F.col("version") == graph.store.version).drop("version")
+    log = graph.store.read(DEGREE_LOG)
+    return log.where(F.col("version") == graph.store.version).drop("version")
 
 
 DEGREE_TABLE_REFRESH_SQL = f"""
@@ -97,7 +106,9 @@ WHERE old_degree <> new_degree
 """
 
 
-def triangle_count_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def triangle_count_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the crawl's edges and total, update both from the feed, and return that update."""
     graph = _stored_crawl(spark, data_dir, output_dir, TOTALS)
     graph.apply_events(read_table(spark, data_dir, "edge_events"))
@@ -117,7 +128,9 @@ FROM ({_BEFORE} FROM triangle_list) earlier
 """
 
 
-def _stored_crawl(spark: SparkSession, data_dir: str, output_dir: str | None, keep: Table) -> StoredGraph:
+def _stored_crawl(
+    spark: SparkSession, data_dir: str, output_dir: str | None, keep: Table
+) -> StoredGraph:
     graph = StoredGraph(Store(spark, output_dir or scratch_path(spark, "graph")), [keep])
     graph.load_crawl(follow_arcs(spark, data_dir))
     return graph

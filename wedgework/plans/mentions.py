@@ -61,7 +61,8 @@ QUALIFY place <= 100
 
 def weighted_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each account's talk runs along edges that lie in triangles."""
-    return mentions.weighted_clustering(_mention_graph(spark, data_dir)).withColumnRenamed("id", "handle")
+    clustering = mentions.weighted_clustering(_mention_graph(spark, data_dir))
+    return clustering.withColumnRenamed("id", "handle")
 
 
 WEIGHTED_CLUSTERING_SQL = f"""{_MENTION_GRAPH},

@@ -105,7 +105,8 @@ SELECT (SELECT count(*) FROM degrees) AS vertices, (SELECT count(*) FROM edges)
 def supplier_butterflies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplier, the pairs of its parts that another supplier has too."""
     supplies = read_table(spark, data_dir, "lineitem").select("l_suppkey", "l_partkey")
-    return motifs.butterflies(supplies.toDF("left", "right")).toDF("supplier_id", "parts", "butterflies")
+    counts = motifs.butterflies(supplies.toDF("left", "right"))
+    return counts.toDF("supplier_id", "parts", "butterflies")
 
 
 SUPPLIER_BUTTERFLIES_SQL = """

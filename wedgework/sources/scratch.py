@@ -37,7 +37,7 @@ class Saved:
     folder: OwnLocation | None = None
 
     def replace(self, successor: DataFrame, **metrics: Column) -> Saved:
-        """Save the next state of a loop and free the files of this one, which is then unreadable."""
+        """Save the next state of a loop, and remove the files of this one."""
         saved = save(successor, **metrics)
         if self.folder is not None:
             self.folder.remove()

@@ -20,7 +20,9 @@ from wedgework.sources.store import Store, Table
 from wedgework.streaming.feed import follows, into_store, timely_follows
 
 CLOSURES = Table("closures", "event_id long, src long, dst long, closed_wedges long")
-BURSTS = Table("bursts", "id long, window_start timestamp, new_followers long", ("id", "window_start"))
+BURSTS = Table(
+    "bursts", "id long, window_start timestamp, new_followers long", ("id", "window_start")
+)
 RETURNED_FOLLOWS = Table(
     "returned_follows",
     "first_event_id long, second_event_id long, src long, dst long, delay_seconds long",
@@ -36,7 +38,8 @@ def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStrea
     graph = Graph.from_tables(graph.edges, graph.degrees)
 
     def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
-        arrived = save(batch.distinct(), first=F.min("event.event_id"), last=F.max("event.event_id"))
+        event_id = F.col("event.event_id")
+        arrived = save(batch.distinct(), first=F.min(event_id), last=F.max(event_id))
         if not arrived.rows:
             return
         unlinked = new_edges(graph.edges, dedup_edges(arrived.frame))
@@ -100,7 +103,8 @@ def flag_returned_follows(
         F.col("event_time").alias("back_time"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
     )
-    close_in_time = F.col("back_time").between(F.col("event_time") - within, F.col("event_time") + within)
+    time = F.col("event_time")
+    close_in_time = F.col("back_time").between(time - within, time + within)
     both = F.array(
         F.struct("event_time", "event_id", "src", "dst"),
         F.expr("struct(back_time AS event_time, back_id AS event_id, dst AS src, src AS dst)"),

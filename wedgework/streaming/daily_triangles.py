@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wedgework.functions.numbers import total
+from wedgework.functions.rows import pooled
 from wedgework.functions.times import utc_date
 from wedgework.operators.changes import degree_changes, new_edges, triangle_changes
 from wedgework.operators.edges import simple_edges
@@ -15,7 +16,9 @@ from wedgework.sources.store import Store, Table
 from wedgework.sources.tables import SCHEMAS
 from wedgework.streaming.feed import follows, into_store, is_late
 
-DAYS = Table("days", "event_date date, edges long, triangles long, late_events long", ("event_date",))
+DAYS = Table(
+    "days", "event_date date, edges long, triangles long, late_events long", ("event_date",)
+)
 LATE_EVENTS = Table("late_events", f"{SCHEMAS['edge_events']}, event_date date")
 DAY_EDGES = Table("day_edges", "event_date date, src long, dst long")
 DAY_DEGREES = Table("day_degrees", "event_date date, id long, degree long", ("event_date", "id"))
@@ -31,8 +34,8 @@ def count_daily_triangles(events: DataFrame, root: str) -> DataStreamWriter:
     day's row is there from its first event on and grows with each batch, so the newest days need
     not wait for a watermark.
     """
-    dated = follows(events).dropna(subset="event_time").withColumn("event_date", utc_date("event_time"))
-    return into_store(dated, root, _add_to_days)
+    dated = follows(events).dropna(subset="event_time")
+    return into_store(dated.withColumn("event_date", utc_date("event_time")), root, _add_to_days)
 
 
 def _add_to_days(store: Store, events: DataFrame, batch_id: int) -> None:
@@ -51,9 +54,12 @@ def _add_to_days(store: Store, events: DataFrame, batch_id: int) -> None:
     triangles = triangle_changes(stored_edges, stored_degrees, edges, degrees, _DAY)
     late = batch.frame.where(is_late()).distinct().join(recent(LATE_EVENTS), "event_id", "anti")
 
-    days = recent(DAYS)
-    for figure, rows in zip(_FIGURES, (edges.frame, triangles, late)):
-        days = days.unionByName(rows.select(*_DAY, F.lit(1).alias(figure)), allowMissingColumns=True)
+    days = pooled(
+        recent(DAYS),
+        edges.frame.selectExpr(*_DAY, "1 AS edges"),
+        triangles.selectExpr(*_DAY, "1 AS triangles"),
+        late.selectExpr(*_DAY, "1 AS late_events"),
+    )
     updates = {
         DAYS: days.groupBy(*_DAY).agg(*(total(figure).alias(figure) for figure in _FIGURES)),
         LATE_EVENTS: late,

@@ -71,7 +71,7 @@ def count_triangles(events: DataFrame, root: str) -> DataStreamWriter:
 def estimate_triangles(
     events: DataFrame, root: str, *, probability: float = 0.5, seed: int = 0
 ) -> DataStreamWriter:
-    """Like :func:`count_triangles`, but store only a share of the edges and append to ``ESTIMATES``.
+    """Like :func:`count_triangles`, but store a share of the edges and append to ``ESTIMATES``.
 
     An edge is kept or forgotten by a hash of its ends, so repeats do not raise its chance. A
     triangle survives with the cube of ``probability``, and the count is scaled up by that. See
@@ -79,7 +79,8 @@ def estimate_triangles(
     """
     if not 0 < probability <= 1:
         raise ValueError("probability must be above 0 and at most 1")
-    started_with = Store(events.sparkSession, root).read(ESTIMATES).select("probability", "seed").first()
+    earlier = Store(events.sparkSession, root).read(ESTIMATES)
+    started_with = earlier.select("probability", "seed").first()
     if started_with not in (None, (probability, seed)):
         raise ValueError(f"the sample under {root} was drawn with {started_with.asDict()}")
 

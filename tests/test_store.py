@@ -89,6 +89,13 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     assert rows(resumed.read(KEYED)) == [(1, 3)]
 
 
+def test_a_commit_with_rows_missing_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="wrote 1 rows to log instead of 2"):
+        store.commit({LOG: changes(spark, (1, 1, False))}, expected_rows={LOG: 2})
+    assert Store(spark, str(tmp_path)).version == -1
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit({KEYED: changes(spark, (1, 1, False))})

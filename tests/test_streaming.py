@@ -175,6 +175,12 @@ def test_returned_follows_are_paired_once(replay):
     assert all(operator.numRowsRemoved for operator in replay.progress.stateOperators)
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):
+    Store(spark, str(tmp_path / "root")).commit({}, batch_id=0)
+    with pytest.raises(FileNotFoundError, match="cannot be resumed"):
+        live_graph.count_triangles(read_event_stream(spark, str(tmp_path)), str(tmp_path / "root"))
+
+
 def test_edge_files_are_picked_up_as_they_arrive(spark, tmp_path):
     inbox, root, rng = tmp_path / "inbox", str(tmp_path / "root"), random.Random(5)
     inbox.mkdir()

@@ -26,7 +26,7 @@ def basket_graph_size(lines: DataFrame) -> DataFrame:
     lines = lines.select("basket", "line", "item").dropna()
     sizes = KeySizes.count(lines, ["basket"])
     if sizes.largest**2 <= settings.task_rows(lines.sparkSession):
-        return graph_size(Graph.from_arcs(_links(lines, sizes)))
+        return graph_size(Graph.from_arcs(save(_links(lines, sizes)).frame))
 
     # An item on several lines of a basket is linked to all its other items; null stands for that.
     only_line = F.when(F.min("line") == F.max("line"), F.min("line")).alias("line")

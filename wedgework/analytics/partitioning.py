@@ -12,38 +12,44 @@ from wedgework.operators.edges import symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.ranking import with_position, with_sliced_position
-from wedgework.operators.skew import KeySizes
+from wedgework.operators.skew import KeySizes, with_group_totals
 from wedgework.operators.triangles import edge_triangles
 from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
 
 def triangle_cut_partition(
-    graph: Graph, shards: int = 8, *, grouping_steps: int = 5, refinements: int = 3, seed: int = 0
+    graph: Graph, shards: int = 8, *, grouping_steps: int = 7, refinements: int = 2, seed: int = 0
 ) -> DataFrame:
     """``(id, shard)``: shards whose sizes differ by at most one vertex, and that cut few triangles.
 
     A cut triangle has two or three cut edges, so it is enough to cut little edge support (Benson,
     Gleich and Leskovec, "Higher-order Organization of Complex Networks", 2016). Tight circles are
-    found first, laid end to end and cut into equal lengths. Then vertices that would rather be in
-    each other's shard swap places, which keeps the sizes exact.
+    found first. They are laid end to end, the densest first so that they join the hubs, and cut
+    into equal lengths. Then vertices that would rather be in each other's shard swap places, which
+    keeps the sizes exact.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ties = save(edge_triangles(graph, with_degrees=True).where(F.col("support") > 0)).frame
-    # Scaling by the larger degree keeps a hub from drawing the whole graph into its circle.
-    closeness = quotient(F.col("support") * 1_000_000, F.greatest("src_degree", "dst_degree"))
-    arcs = WeightedArcs(graph, symmetrize(ties.withColumn("weight", closeness)))
-    circles = spread_labels(arcs, grouping_steps)
-    lined_up = save(graph.vertices.join(circles, "id", "left").select("id", "label")).frame
-    placed = with_sliced_position(lined_up, graph.vertex_count, [F.coalesce("label", "id"), "id"])
+    supports = symmetrize(save(edge_triangles(graph, with_degrees=True)).frame)
+    ties = supports.where(F.col("support") > 0)
+    # Damping by degree keeps a hub from drawing the whole graph into its circle.
+    closeness = F.ceil(F.col("support") * 1e6 / F.sqrt("dst_degree"))
+    arcs = WeightedArcs(graph, ties.withColumn("weight", closeness))
+    members = (
+        pooled(supports.selectExpr("src AS id", "support"), spread_labels(arcs, grouping_steps))
+        .groupBy("id")
+        .agg(F.coalesce(F.max("label"), "id").alias("circle"), F.sum("support").alias("support"))
+    )
+    lined_up = with_group_totals(members, "circle", density=F.sum("support") / F.count("*"))
+    placed = with_sliced_position(lined_up, graph.vertex_count, [F.desc("density"), "circle", "id"])
     shard = quotient(F.col("position") * shards, max(graph.vertex_count, 1)).cast("int")
-    assignment = save(placed.select("id", shard.alias("shard"))).frame
+    assignment = save(placed.select("id", shard.alias("shard")))
 
-    pulls = symmetrize(ties.select("src", "dst", "support"))
+    pulls = ties.select("src", "dst", "support")
     for step in range(refinements):
-        assignment = save(_swap(graph, pulls, assignment, seed + step)).frame
-    return assignment
+        assignment = assignment.replace(_swap(graph, pulls, assignment.frame, seed + step))
+    return assignment.frame
 
 
 def triangles_cut(graph: Graph, assignment: DataFrame) -> DataFrame:

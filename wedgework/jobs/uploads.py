@@ -70,8 +70,8 @@ def load_uploads(lines: DataFrame, store: Store) -> DataFrame:
     """Load the good lines into the edge table and the bad ones into the quarantine.
 
     An upload that was loaded before loses all its earlier rows in both tables. Nothing is
-    committed unless every input line is accounted for. Returns what became of each line, as
-    ``(line_id, upload_id, status, src, dst)``.
+    committed unless the lines written to the two and those skipped add up to the input. Returns
+    what became of each line, as ``(line_id, upload_id, status, src, dst)``.
     """
     is_edge, is_bad = F.col("status") == "edge", F.col("status").isin(*_BAD_STATUSES)
     classified = classify_lines(lines, text="line_text")
@@ -82,18 +82,18 @@ def load_uploads(lines: DataFrame, store: Store) -> DataFrame:
         skipped=F.count_if(F.col("status") == "skipped"),
     )
     if (received := lines.count()) != sum(checked.metrics.values()):
-        raise RuntimeError(f"{received} lines came in, but {checked.metrics} went out")
+        raise ValueError(f"{received} lines came in, but {checked.metrics} went out")
 
-    earlier_rows = checked.frame.select("upload_id", F.lit(True).alias(DELETED)).distinct()
-
-    def replacing_uploads(rows: DataFrame) -> DataFrame:
-        return pooled(rows.withColumn(DELETED, F.lit(False)), earlier_rows)
-
-    rejected = checked.frame.where(is_bad).withColumnRenamed("status", "reason")
+    clearings = save(checked.frame.select("upload_id", F.lit(True).alias(DELETED)).distinct())
+    fresh = checked.frame.withColumns({"reason": F.col("status"), DELETED: F.lit(False)})
     store.commit(
         {
-            LOADED_EDGES: replacing_uploads(checked.frame.where(is_edge)),
-            QUARANTINE: replacing_uploads(rejected),
-        }
+            LOADED_EDGES: pooled(clearings.frame, fresh.where(is_edge)),
+            QUARANTINE: pooled(clearings.frame, fresh.where(is_bad)),
+        },
+        expected_rows={
+            LOADED_EDGES: clearings.rows + checked.metrics["loaded"],
+            QUARANTINE: clearings.rows + checked.metrics["quarantined"],
+        },
     )
     return checked.frame.select("line_id", "upload_id", "status", "src", "dst")

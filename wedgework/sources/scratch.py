@@ -70,7 +70,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes inside the block, once the block ends."""
+    """Remove the scratch tables that this thread makes inside the block, once the block ends.
+
+    Results made inside must be written out inside. That includes what a ``Graph`` first stores.
+    """
     folder = OwnLocation(_current_folder(spark), "scope")
     token = _scope_folder.set(folder)
     try:

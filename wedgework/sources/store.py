@@ -86,12 +86,23 @@ class Store:
         rows = self._newest_rows(table, self._tables.get(table.name, []))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
-    def commit(self, changes: Mapping[Table, DataFrame], *, batch_id: int | None = None) -> None:
-        """Apply the changes to all their tables, or to none of them if the run stops on the way."""
+    def commit(
+        self,
+        changes: Mapping[Table, DataFrame],
+        *,
+        batch_id: int | None = None,
+        expected_rows: Mapping[Table, int] | None = None,
+    ) -> None:
+        """Apply the changes to all their tables, or to none of them if the run stops on the way.
+
+        It also stops if a table in ``expected_rows`` was written another number of rows.
+        """
 
         @inheritable_thread_target(self.spark)
         def write(table: Table) -> tuple[str, list[_Folder]]:
             written = self._write(table, changes[table], self.version + 1)
+            if (expected := (expected_rows or {}).get(table, written.rows)) != written.rows:
+                raise ValueError(f"wrote {written.rows} rows to {table.name} instead of {expected}")
             return table.name, [folder for folder in (*self._merged(table), written) if folder.rows]
 
         with ThreadPoolExecutor() as pool:

@@ -69,17 +69,18 @@ def into_store(
     batch id in the same commit as the data, so the repeat is recognised and changes nothing. The
     scratch tables of a batch are removed after it.
     """
+    opened = Store(stream.sparkSession, root)
+    checkpoint = opened.root / "_checkpoint"
+    if opened.batch_id >= 0 and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so the tables beside it cannot be resumed")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_id < store.batch_id:
-            raise RuntimeError(f"the checkpoint under {root} is older than the tables beside it")
-        if batch_id == store.batch_id:
+        if batch_id <= store.batch_id:
             # Stateful operators upstream save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope(batch.sparkSession):
                 apply(store, batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply_once)
-    return writer.option("checkpointLocation", f"{root}/_checkpoint")
+    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", str(checkpoint))

@@ -64,6 +64,9 @@ class ForwardIndex:
 
         ``degrees`` tells the hubs. Without it they are counted when a join needs them.
         """
+        # Collecting before the shuffle pays only if one pair can make up a large share of the rows.
+        if degrees is not None and not degrees.has_hot_keys:
+            oriented = oriented.repartition(*scope, "src")
         link = [F.struct(*carry).alias("link")] if carry else []
         entries = F.sort_array(F.collect_set(F.struct("dst_degree", "dst", *link)))
         columns = [*scope, F.col("src").alias("id"), F.col("entries.dst").alias("neighbors")]

@@ -37,12 +37,12 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes) -> DataFrame:
     Each column of ``groups`` holds the 64-bit id of one member, and the table should be cheap to
     read again. ``sizes`` counts the groups of each element.
     """
-    state = sizes.frame.toDF("id", "size").withColumn("level", F.col("size"))
-    work, stored = _Work(groups, sizes, state, F.col("level") > 1), None
+    stored = save(sizes.frame.toDF("id", "size").withColumn("level", F.col("size")))
+    work = _Work(groups, sizes, stored.frame, F.col("level") > 1)
     fell = F.col("level") < F.col("previous")
     while True:
-        settled = work.state.where(~work.in_doubt).select(*state.columns)
-        stored = (stored.replace if stored else save)(
+        settled = work.state.where(~work.in_doubt).select("id", "size", "level")
+        stored = stored.replace(
             pooled(_lower(work), settled),
             falls=F.count_if(fell),
             landed=F.min(F.when(fell, F.col("level"))),
@@ -192,9 +192,11 @@ def _lower_until_stable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     level, active = previous.copy(), np.arange(len(ids))
     while active.size:
+        # The rows of the active elements, one element after the other.
         owner = np.repeat(np.arange(active.size), lengths[active])
         first = np.cumsum(lengths[active]) - lengths[active]
         rows = np.arange(owner.size) + (starts[active] - first)[owner]
+        # A group is as strong as its weakest member. Find the most groups that are that strong.
         strength = np.minimum(cap[rows], level[partners[:, rows]].min(axis=0))
         strongest_first = np.argsort(owner * (strength.max() + 1) - strength, kind="stable")
         counts = copies[rows[strongest_first]]

@@ -140,14 +140,21 @@ class KeySizes:
     def largest(self) -> int:
         return self.table.metrics["largest"] or 0
 
-    def hot(self, on: Sequence[str], shard_rows: int | None = None) -> DataFrame | None:
+    @property
+    def has_hot_keys(self) -> bool:
+        return self.largest > self._threshold
+
+    @property
+    def _threshold(self) -> int:
+        return max(settings.hot_key_rows(self.frame.sparkSession), self.total // MAX_HOT_KEYS)
+
+    def hot(self, on: Sequence[str]) -> DataFrame | None:
         """The hot keys as a broadcast list ``(*on, shards)``, or None if there are none."""
-        shard_rows = shard_rows or settings.hot_key_rows(self.frame.sparkSession)
-        threshold = max(shard_rows, self.total // MAX_HOT_KEYS)
-        if self.largest <= threshold:
+        if not self.has_hot_keys:
             return None
-        sizes = self.frame.toDF(*on, "_size").where(F.col("_size") > threshold)
-        return F.broadcast(sizes.select(*on, F.ceil(F.col("_size") / shard_rows).alias("shards")))
+        sizes = self.frame.toDF(*on, "_size").where(F.col("_size") > self._threshold)
+        shards = F.ceil(F.col("_size") / settings.hot_key_rows(self.frame.sparkSession))
+        return F.broadcast(sizes.select(*on, shards.alias("shards")))
 
     def cluster(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Bring the rows of each key together in one partition, or a hot key's in several."""

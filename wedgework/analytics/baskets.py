@@ -63,11 +63,12 @@ def _size_with_giant_basket(links: DataFrame, giant: DataFrame) -> DataFrame:
     implied_edges = (count**2 - squares) // 2
     three_implied = (count**3 - 3 * count * squares + 2 * cubes) // 6
 
+    placed = links
     for end in ("src", "dst"):
         blocks = Side(members.frame.toDF(end, f"{end}_block", f"{end}_size"), members.bytes)
-        links = lookup(links, blocks, [end], "left")
+        placed = lookup(placed, blocks, [end], "left", keys_like=links)
     same_block = F.col("src_block") == F.col("dst_block")
-    listed = Graph.from_edges(links.where(F.coalesce(same_block, F.lit(True))))
+    listed = Graph.from_edges(placed.where(F.coalesce(same_block, F.lit(True))))
 
     two_implied = listed.edges.where(same_block).select(count - F.col("src_size"))
     one_implied = (

@@ -10,7 +10,7 @@ from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import KeySizes, Side, lookup
+from wedgework.operators.skew import KeySizes
 from wedgework.operators.triangles import DEGREES, edge_triangles_of
 from wedgework.sources.scratch import save
 
@@ -83,7 +83,8 @@ def butterflies(links: DataFrame) -> DataFrame:
     between_left = _shared_ends(paths.where(F.col("low") >= 0))
     as_end = between_left.select(F.explode(F.array("low", "top")), choose_two("paths"))
     through_left = paths.where(F.col("low") < 0)
-    as_middle = lookup(through_left, Side.of(save(_shared_ends(through_left))), ["low", "top"])
+    between_right = KeySizes.of(_shared_ends(through_left))
+    as_middle = between_right.lookup(through_left, between_right.frame, ["low", "top"])
     counts = (
         as_end.union(as_middle.select("middle", F.col("paths") - 1))
         .toDF("no", "butterflies")

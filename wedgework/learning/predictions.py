@@ -55,7 +55,7 @@ def pair_features(graph: Graph, pairs: DataFrame) -> DataFrame:
         (Side.at_most(graph.vertices.toDF("src", "src_degree"), graph.vertex_count), ["src"]),
         (Side.at_most(graph.vertices.toDF("dst", "dst_degree"), graph.vertex_count), ["dst"]),
     ):
-        rows = lookup(rows, values, on, "left")
+        rows = lookup(rows, values, on, "left", keys_like=asked.frame)
     either = F.col("src_degree") + F.col("dst_degree") - F.col("shared")
     return rows.fillna(0).fillna(False).select(
         "pair_id",

@@ -48,8 +48,9 @@ class ArcChanges:
             .select("src", "dst", "last.*")
         )
         touched = Side.at_most(symmetrize(latest.frame.select("src", "dst")), 2 * latest.rows)
-        claims = matching(stored_arcs, touched).withColumn("stored", F.lit(True)).unionByName(
-            latest.frame.withColumn("stored", F.lit(False))
+        claims = pooled(
+            matching(stored_arcs, touched).withColumn("stored", F.lit(True)),
+            latest.frame.withColumn("stored", F.lit(False)),
         )
         # On a tie the stored claim wins, so an event that comes again changes nothing.
         claim = F.struct(*order, "stored", "present", "src", "dst").alias("claim")
@@ -131,6 +132,6 @@ def triangle_changes(
     found = common_neighbors(either_graph, Side(drop_loops(changes.frame), changes.bytes))
     for end, facing in (("src", "dst"), ("dst", "src")):
         other = F.col(f"{end}_link.change")
-        yields = (other == F.col("change")) & (F.col(facing) < F.col("via"))
-        found = found.where((other == 0) | yields)
+        ranks_lower = (other == F.col("change")) & (F.col(facing) < F.col("via"))
+        found = found.where((other == 0) | ranks_lower)
     return found.select(*edge_key, "via", "change")

@@ -43,7 +43,7 @@ def common_neighbors(graph: Graph, pairs: Side) -> DataFrame:
     annotated = pairs.frame
     for end in ("src", "dst"):
         of_end = Side(degrees.frame.toDF(*scope, end, f"{end}_degree"), degrees.bytes)
-        annotated = lookup(annotated, of_end, [*scope, end])
+        annotated = lookup(annotated, of_end, [*scope, end], keys_like=pairs.frame)
     ranked = save(orient_by_degree(symmetrize(annotated)), steps=total("src_degree"))
 
     def edges_from(end: str) -> DataFrame:

@@ -166,7 +166,7 @@ class KeySizes:
     def lookup(
         self, rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows``, spread as these sizes say, to ``values`` with at most one row per key."""
+        """Join ``rows``, which have these sizes, to at most one row of ``values`` per key here."""
         width = fixed_width(values.drop(*on).schema)
         bound = None if width is None else self.table.bytes + self.table.rows * width
         return balanced_join(Side(rows, hot=[self.hot(on)]), Side(values, bound), on, how)
@@ -176,27 +176,38 @@ def _spread_of(size: str) -> dict[str, Column]:
     return {"total": total(size), "largest": F.max(size), "squares": total(F.pow(size, 2))}
 
 
-def lookup(rows: DataFrame, values: Side, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Many-to-one join for rows of unknown skew. Counts their keys unless ``values`` is small."""
-    return balanced_join(Side(rows, hot="count"), values, on, how)
+def lookup(
+    rows: DataFrame,
+    values: Side,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Many-to-one join for rows of unknown skew. Counts their keys unless ``values`` is small.
+
+    If the rows are costly to compute twice, ``keys_like`` is a cheap table with the same keys.
+    """
+    counted = rows if keys_like is None else keys_like
+    hot = [] if values.fits() else [KeySizes.count(counted, on).hot(on)]
+    return balanced_join(Side(rows, hot=hot), values, on, how)
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, without gathering any group."""
+    """Add aggregates by a non-null key, as a window would, but without gathering any group."""
     stored = save(rows).frame
     groups = save(stored.groupBy(key).agg(*(value.alias(name) for name, value in totals.items())))
     return lookup(stored, Side.of(groups), [key])
 
 
 def matching(table: DataFrame, keys: Side) -> DataFrame:
-    """The rows of a large table with one of the given keys; one scan if the keys are few."""
-    return balanced_join(Side(table), keys, keys.frame.columns, "semi")
+    """The rows with the given keys in a table of one row per key; one scan if the keys are few."""
+    wanted = keys if keys.fits() else Side(keys.frame.distinct())
+    return balanced_join(Side(table), wanted, keys.frame.columns, "semi")
 
 
-def tiled_self_join(
-    rows: DataFrame, key: str, sizes: KeySizes, prefixes: tuple[str, str] = ("src_", "dst_")
-) -> DataFrame:
-    """Join distinct rows to each other on ``key``; the two copies' other columns get ``prefixes``.
+def tiled_self_join(rows: DataFrame, key: str, sizes: KeySizes) -> DataFrame:
+    """Join rows to each other on ``key``. A column ``x`` comes out as ``src_x`` and ``dst_x``.
 
     The output is quadratic in the size of a group, so callers first bound their groups, as degree
     order does. What remains is cut into square tiles that each fit one task.
@@ -223,6 +234,6 @@ def tiled_self_join(
 
     # An explicit partition count keeps adaptive execution from merging partitions by input size.
     partitions = settings.partitions_for(rows.sparkSession, pair_count)
-    left = copy(prefixes[0], tiles).repartition(partitions, key, *tiles)
-    right = copy(prefixes[1], tiles[::-1]).repartition(partitions, key, *tiles)
+    left = copy("src_", tiles).repartition(partitions, key, *tiles)
+    right = copy("dst_", tiles[::-1]).repartition(partitions, key, *tiles)
     return left.join(right.hint("merge"), [key, *tiles]).drop(*tiles)

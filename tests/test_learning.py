@@ -107,14 +107,21 @@ def test_vertices_that_are_all_alike_fit_without_error(spark, tmp_path):
     assert [row[4] for row in rows(power_laws.triangle_outliers(alike))] == pytest.approx([1.0] * 7)
 
 
-def test_embeddings_put_triangle_partners_closer_than_strangers(crawl):
-    vectors = {vertex: np.array(v) for vertex, v in rows(embeddings.triangle_embeddings(crawl))}
-    partners = brute_force.neighbors(e for t in brute_force.triangles(ARCS) for e in clique(t))
+# Every triangle of the windmill, and every edge of the book, has a hub in it.
+WINDMILL = [(blade, other) for blade in range(300) for other in (-1, blade ^ 1)]
+BOOK = [(-1, -2), *((page, hub) for page in range(300) for hub in (-1, -2))]
+
+
+@pytest.mark.parametrize("arcs", [ARCS, WINDMILL, BOOK], ids=["circles", "windmill", "book"])
+def test_embeddings_put_triangle_partners_closer_than_strangers(spark, arcs):
+    learnt = rows(embeddings.triangle_embeddings(graph(spark, arcs)))
+    vectors = {vertex: np.array(vector) for vertex, vector in learnt}
+    partners = brute_force.neighbors(e for t in brute_force.triangles(arcs) for e in clique(t))
     assert vectors.keys() == partners.keys()
     assert all(v.shape == (32,) and v @ v == pytest.approx(1) for v in vectors.values())
     rng, closer = random.Random(4), []
     for vertex, others in partners.items():
         strangers = sorted(vectors.keys() - others - {vertex})
-        for other in others:
+        for other in others if strangers else ():
             closer.append(vectors[vertex] @ (vectors[other] - vectors[rng.choice(strangers)]) > 0)
     assert np.mean(closer) > 0.85

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -160,7 +161,12 @@ def test_a_malformed_number_ends_the_process_with_a_failure_status(tmp_path):
     (tmp_path / "edges.txt").write_text("source target\n1 2\n")
     command = [sys.executable, "-m", "wedgework", "count", tmp_path / "edges.txt", tmp_path / "out"]
     finished = subprocess.run(
-        command, cwd=Path(ww.__file__).parent.parent, capture_output=True, text=True, timeout=300
+        command,
+        cwd=Path(ww.__file__).parent.parent,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        capture_output=True,
+        text=True,
+        timeout=300,
     )
     assert finished.returncode == 1
     assert "source target" in finished.stderr

@@ -13,6 +13,7 @@ from wedgework import settings
 from wedgework.functions.tasks import runs_in_tasks
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
+from wedgework.operators.skew import Side
 
 _OUTPUT_BATCH = 10_000
 
@@ -29,7 +30,7 @@ def maximal_cliques(graph: Graph, min_size: int = 5) -> DataFrame:
         raise ValueError("min_size must be at least 3")
     index = ForwardIndex.of(graph)
     # A longer tail means an earlier place in the list, so sorting by it restores rank order.
-    fans = index.fans(index.tails().withColumn("place", -F.size("tail")))
+    fans = index.fans(Side(index.tails().withColumn("place", -F.size("tail"))))
     neighborhoods = (
         fans.repartition(settings.partitions_for(graph.spark, index.wedge_count), "a")
         .groupBy("a")

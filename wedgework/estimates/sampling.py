@@ -43,8 +43,8 @@ def approx_triangle_count(graph: Graph, *, effort: int = 50_000, seed: int = 0)
     chance = F.least(F.size("tail") * (effort / max(index.edge_count, 1)), F.lit(1.0))
     # One in a whole number keeps the sum in integers, and so independent of the order of adding.
     tails = index.tails().withColumn("one_in", F.floor(1 / chance))
-    found = index.fans(tails.where(uniform_hash(seed, "a", "b") * F.col("one_in") < 1))
-    return found.agg(
+    sample = save(tails.where(uniform_hash(seed, "a", "b") * F.col("one_in") < 1))
+    return index.fans(Side.of(sample)).agg(
         F.lit(index.edge_count).cast("long").alias("edges"),
         total(F.size("tops") * F.col("one_in")).cast("double").alias("triangles_estimate"),
     )

@@ -22,17 +22,15 @@ def triangle_embeddings(
 ) -> DataFrame:
     """``(id, embedding)``: a vector of length 1 for each vertex that lies in a triangle.
 
-    Vectors start at random. In each step a vertex moves towards the weighted mean of those it
-    shares triangles with, which brings out the leading eigenvectors of that graph without ever
-    holding a matrix. A tie weighs its triangles, damped by the neighbour's degree so that the hubs
-    do not pull everything to one point. See Chen, Sultan, Tian, Chen and Skiena, "Fast and
-    Accurate Network Embeddings via Very Sparse Random Projection" (2019).
+    Vectors start at random. In each step a vertex moves towards the mean of its neighbours,
+    weighted by the triangles that it shares with each. This power iteration brings out the leading
+    eigenvectors of the weighted graph without ever holding a matrix. See Chen, Sultan, Tian, Chen
+    and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
     """
     if steps < 1:
         raise ValueError("there must be at least one step")
-    backed = save(edge_triangles(graph, with_degrees=True).where(F.col("support") > 0)).frame
-    weight = (F.col("support") / F.sqrt("dst_degree")).alias("weight")
-    ties = symmetrize(backed).select("src", "dst", weight)
+    backed = save(edge_triangles(graph).where(F.col("support") > 0)).frame
+    ties = symmetrize(backed.withColumnRenamed("support", "weight"))
     to_itself = ties.groupBy("src", F.col("src").alias("dst")).agg(F.sum("weight") * _INERTIA)
     arcs = WeightedArcs(graph, ties.union(to_itself))
 

@@ -117,19 +117,23 @@ class ForwardIndex:
         """``(*scope, a, b, c)``: each pair of a's higher neighbours, whether linked or not."""
         return self.tails().select(*self.scope, "a", "b", F.explode("tail").alias("c"))
 
-    def with_list_of(self, rows: DataFrame, end: str) -> DataFrame:
-        """Add the ``neighbors`` (and ``links``) of the vertex in ``end``, if it has any."""
+    def with_list_of(self, rows: DataFrame, end: str, row_bytes: int | None = None) -> DataFrame:
+        """Add the ``neighbors`` (and ``links``) of the vertex in ``end``, if it has any.
+
+        If ``row_bytes`` shows that the rows are few, the index is scanned but not shuffled.
+        """
         on = [*self.scope, end]
         lists = Side(self.frame.withColumnRenamed("id", end), self.lists.bytes)
         hot = [] if lists.fits() else [self._popularity.hot(on)]
-        return balanced_join(Side(rows, hot=hot), lists, on)
+        return balanced_join(Side(rows, row_bytes, hot), lists, on)
 
-    def fans(self, tails: DataFrame | None = None) -> DataFrame:
+    def fans(self, tails: Side | None = None) -> DataFrame:
         """``(*scope, a, b, tops[, ab])``: the triangles, grouped by their two lowest corners.
 
         ``tails`` restricts the search to some rows of :meth:`tails`; their columns are kept.
         """
-        joined = self.with_list_of(self.tails() if tails is None else tails, "b")
+        tails = tails or Side(self.tails())
+        joined = self.with_list_of(tails.frame, "b", tails.bytes)
         # Going through a generator keeps the filter from computing each intersection again.
         fans = joined.selectExpr("*", "explode(array(array_intersect(tail, neighbors))) AS tops")
         return fans.where("size(tops) > 0").drop("tail", "tail_links", "neighbors", "links")

@@ -6,9 +6,6 @@ from pyspark.sql import SparkSession
 from wedgework import settings
 from wedgework.session import session_builder
 
-# On tiny inputs the optimising compiler costs more time than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 # Limits so low that a graph of a few dozen vertices takes the plans meant for a huge one.
 CLUSTER_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -24,7 +21,6 @@ def spark() -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -17,7 +17,7 @@ from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize, drop_loops, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
-from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
+from wedgework.operators.skew import Side, balanced_join, matching
 from wedgework.sources.scratch import Saved, save
 
 
@@ -126,10 +126,10 @@ def triangle_changes(
     edges = drop_loops(old_edges.unionByName(changes.frame.where(F.col("change") > 0)))
     untouched = balanced_join(Side(stored_degrees), Side.of(degrees), vertex_key, "anti")
     touched = degrees.frame.select(*vertex_key, F.col("old_degree") + F.col("gained"))
-    sizes = KeySizes.of_stored(untouched.union(touched))
-    either_graph = Graph.from_tables(edges, sizes, scope=scope)
+    either_graph = Graph.from_tables(edges, untouched.union(touched), scope=scope)
 
-    found = common_neighbors(either_graph, Side(drop_loops(changes.frame), changes.bytes))
+    changed_pairs = Side(drop_loops(changes.frame), changes.bytes)
+    found = common_neighbors(either_graph, changed_pairs, Side(touched, degrees.bytes))
     for end, facing in (("src", "dst"), ("dst", "src")):
         other = F.col(f"{end}_link.change")
         ranks_lower = (other == F.col("change")) & (F.col(facing) < F.col("via"))

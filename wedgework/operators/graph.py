@@ -50,33 +50,31 @@ class Graph:
         cls, arcs: DataFrame, *, scope: Sequence[str] = (), keep_loops: bool = False
     ) -> Graph:
         """Read raw ``(src, dst)`` rows as undirected edges. A kept loop adds 1 to its degree."""
-        pairs = arcs.select(*scope, "src", "dst")
-        return cls(canonicalize(pairs if keep_loops else drop_loops(pairs)), scope, True)
+        pairs = (arcs if keep_loops else drop_loops(arcs)).select(*scope, "src", "dst")
+        return cls(canonicalize(pairs), scope, has_repeats=True)
 
     @classmethod
     def from_edges(cls, edges: DataFrame, *, scope: Sequence[str] = ()) -> Graph:
         """Take distinct edges with ``src <= dst``. Further columns describe the edge."""
-        return cls(edges, scope, False)
+        return cls(edges, scope, has_repeats=False)
 
     @classmethod
     def from_tables(
-        cls, edges: DataFrame, degrees: KeySizes, *, scope: Sequence[str] = ()
+        cls, edges: DataFrame, degrees: DataFrame, *, scope: Sequence[str] = ()
     ) -> Graph:
         """Take distinct edges and their degrees that are in storage already, without copying."""
-        graph = cls(edges, scope, False)
-        graph.edges, graph.degrees, graph.edge_count = edges, degrees, degrees.total // 2
-        return graph
+        return _TableGraph(edges, degrees, scope)
 
     @property
     def spark(self) -> SparkSession:
         return self._pairs.sparkSession
 
-    @cached_property
+    @property
     def edges(self) -> DataFrame:
         """``(*scope, src, dst, ...)``: the distinct edges, with ``src <= dst``."""
         return self._stored_edges.frame
 
-    @cached_property
+    @property
     def edge_count(self) -> int:
         return self._stored_edges.rows
 
@@ -167,3 +165,23 @@ class Graph:
             renamed = values.withColumnsRenamed({"id": end} | {n: f"{end}_{n}" for n in names})
             rows = sizes.lookup(rows, renamed, [*self.scope, end], how)
         return rows
+
+
+class _TableGraph(Graph):
+    """A graph over existing tables. They are scanned for their sizes only if a plan needs those."""
+
+    def __init__(self, edges: DataFrame, degrees: DataFrame, scope: Sequence[str]):
+        super().__init__(edges, scope, has_repeats=False)
+        self._degree_table = degrees
+
+    @property
+    def edges(self) -> DataFrame:
+        return self._pairs
+
+    @cached_property
+    def edge_count(self) -> int:
+        return self._pairs.count()
+
+    @cached_property
+    def degrees(self) -> KeySizes:
+        return KeySizes.of_stored(self._degree_table)

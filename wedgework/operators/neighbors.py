@@ -10,7 +10,7 @@ from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.ranking import with_position
 from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import Saved, save
 
 
 def neighbor_sets(graph: Graph, page_size: int = 1000) -> DataFrame:
@@ -24,27 +24,21 @@ def neighbor_sets(graph: Graph, page_size: int = 1000) -> DataFrame:
     return pages.withColumnRenamed("src", "id")
 
 
-def common_neighbors(graph: Graph, pairs: Side) -> DataFrame:
+def common_neighbors(graph: Graph, pairs: Side, degrees: Side | None = None) -> DataFrame:
     """One row per pair and vertex ``via`` that is linked to both its ends.
 
     ``pairs`` holds distinct rows ``(*scope, src, dst, ...)`` with ``src < dst``, which need not be
     edges. If the graph's edges have further columns, those of the two edges to ``via`` are added
-    as the structs ``src_link`` and ``dst_link``. The ends may come back in either order.
+    as the structs ``src_link`` and ``dst_link``. The ends may come back in either order. A caller
+    that has the ``degrees`` of the pairs' ends at hand saves looking them up.
 
     Each pair walks the edges of its end with the lower degree and tests them against the other
     end, so a pair with one hub is as cheap as any. A few pairs cost scans but no shuffle of the
     graph.
     """
     scope = list(graph.scope)
-    degrees = Side.of(graph.degrees.table)
-    if pairs.fits() and not degrees.fits():
-        ends = Side(pairs.frame.select(*scope, each_end()), 2 * pairs.bytes)
-        degrees = Side.of(save(matching(degrees.frame, ends)))
-    annotated = pairs.frame
-    for end in ("src", "dst"):
-        of_end = Side(degrees.frame.toDF(*scope, end, f"{end}_degree"), degrees.bytes)
-        annotated = lookup(annotated, of_end, [*scope, end], keys_like=pairs.frame)
-    ranked = save(orient_by_degree(symmetrize(annotated)), steps=total("src_degree"))
+    near, far, tested_edge = [*scope, "src"], [*scope, "dst"], [*scope, "dst", "via"]
+    ranked = _smaller_end_first(pairs, degrees or _degrees_of_ends(graph, pairs), scope)
 
     def edges_from(end: str) -> DataFrame:
         details = [name for name in graph.edges.columns if name not in (*scope, "src", "dst")]
@@ -53,17 +47,33 @@ def common_neighbors(graph: Graph, pairs: Side) -> DataFrame:
             *scope, F.col("src").alias(end), F.col("dst").alias("via"), *link
         )
 
-    near, far = [*scope, "src"], [*scope, "dst"]
-    steps = balanced_join(
-        Side(edges_from("src"), hot=[graph.hubs("src")]),
-        Side(ranked.frame.drop("src_degree", "dst_degree"), ranked.bytes, hot="count"),
-        near,
-    )
+    walkers = Side.of(ranked, hot="count")
+    hot = [] if walkers.fits() else [graph.hubs("src")]
+    walked = balanced_join(Side(edges_from("src"), hot=hot), walkers, near)
+    steps = Side.at_most(walked.drop("src_degree"), ranked.metrics["steps"])
+    if steps.fits():
+        return balanced_join(steps, Side(edges_from("dst")), tested_edge)
+
     # The same edge is tested many times only if it joins a hub to the far end of many pairs.
     hubs = graph.hubs("via")
     hot = [] if hubs is None else [hubs, KeySizes.count(ranked.frame, far).hot(far)]
-    return balanced_join(
-        Side.at_most(steps, ranked.metrics["steps"], hot),
-        Side.at_most(edges_from("dst"), 2 * graph.edge_count),
-        [*far, "via"],
-    )
+    edges = Side.at_most(edges_from("dst"), graph.degrees.total)
+    return balanced_join(Side(steps.frame, hot=hot), edges, tested_edge)
+
+
+def _degrees_of_ends(graph: Graph, pairs: Side) -> Side:
+    degrees = Side.of(graph.degrees.table)
+    if degrees.fits() or not pairs.fits():
+        return degrees
+    ends = Side(pairs.frame.select(*graph.scope, each_end()), 2 * pairs.bytes)
+    return Side.of(save(matching(degrees.frame, ends)))
+
+
+def _smaller_end_first(pairs: Side, degrees: Side, scope: list[str]) -> Saved:
+    """The pairs with ``src_degree``, turned so that it is the lower; ``steps`` is its total."""
+    annotated = pairs.frame
+    for end in ("src", "dst"):
+        of_end = Side(degrees.frame.toDF(*scope, end, f"{end}_degree"), degrees.bytes)
+        annotated = lookup(annotated, of_end, [*scope, end], keys_like=pairs.frame)
+    turned = orient_by_degree(symmetrize(annotated)).drop("dst_degree")
+    return save(turned, steps=total("src_degree"))

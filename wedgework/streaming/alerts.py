@@ -35,7 +35,7 @@ def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStrea
     The graph is fixed: the events do not change it. An event that comes again is not flagged again.
     """
     # Stored now, since the scratch tables made during a batch do not outlast it.
-    graph = Graph.from_tables(graph.edges, graph.degrees)
+    graph = Graph.from_tables(graph.edges, graph.vertices)
 
     def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
         event_id = F.col("event.event_id")

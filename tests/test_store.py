@@ -17,6 +17,7 @@ from wedgework.jobs.stored_graph import (
     ARCS,
     DEGREE_LOG,
     DEGREES,
+    EDGES,
     TOTALS,
     VERTEX_TRIANGLES,
     StoredGraph,
@@ -144,6 +145,17 @@ def test_a_table_cannot_be_taken_up_halfway(spark, tmp_path):
         StoredGraph(Store(spark, str(tmp_path)), [DEGREES])
 
 
+def test_events_and_bare_edges_cannot_be_mixed(spark, tmp_path):
+    with_arcs = StoredGraph(Store(spark, str(tmp_path / "arcs")), [ARCS])
+    with_arcs.load_crawl(frame(spark, [(1, 2)]))
+    with pytest.raises(ValueError, match="needs events"):
+        with_arcs.additions(frame(spark, [(2, 3)]))
+    growing = StoredGraph(Store(spark, str(tmp_path / "edges")), [EDGES])
+    growing.store.commit(growing.additions(frame(spark, [(1, 2)])))
+    with pytest.raises(ValueError, match="keeps no arcs"):
+        growing.apply_events(event_frame(spark, messy_events()))
+
+
 def test_batches_by_arrival_hold_every_event_once(spark):
     events = event_frame(spark, messy_events()).select("arrived_at", "event_id")
     batches = [rows(batch) for batch in batches_by_arrival(events, 3)]

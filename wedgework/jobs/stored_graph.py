@@ -85,6 +85,8 @@ class StoredGraph:
         The outcome does not depend on how the feed is cut into batches or on their order. A batch
         with nothing new, such as one that was applied before, makes no new version.
         """
+        if self.store.version >= 0 and not self.store.has(ARCS):
+            raise ValueError(f"the graph in {self.store.root} keeps no arcs to apply events to")
         changes = ArcChanges.of(self.store.read(ARCS), events)
         if changes.pairs.rows:
             updates = self._consequences(changes.edges())
@@ -92,6 +94,8 @@ class StoredGraph:
 
     def additions(self, edges: DataFrame) -> dict[Table, DataFrame]:
         """What to commit to add distinct edges to a graph that only grows and keeps no arcs."""
+        if self.store.has(ARCS):
+            raise ValueError(f"the graph in {self.store.root} keeps arcs, so it needs events")
         return self._consequences(new_edges(self.store.read(EDGES), edges))
 
     def arcs(self) -> DataFrame:

@@ -37,11 +37,10 @@ def triangles_per_upload(lines: DataFrame) -> DataFrame:
 
     An upload with a bad line has the status ``failed`` and no counts; any other is ``ok``.
     """
-    checked = save(
-        classify_lines(lines, text="line_text").select(
-            "upload_id", "src", "dst", F.col("status").isin(*_BAD_STATUSES).alias("is_bad")
-        )
-    ).frame
+    is_bad = F.col("status").isin(*_BAD_STATUSES).alias("is_bad")
+    classified = classify_lines(lines, text="line_text")
+    # The line id tells repeated lines apart, so that a salted join can spread those too.
+    checked = save(classified.select("line_id", "upload_id", "src", "dst", is_bad)).frame
     verdicts = save(checked.groupBy("upload_id").agg(F.count_if("is_bad").alias("bad_lines")))
     failed = Side(verdicts.frame.where(F.col("bad_lines") > 0), verdicts.bytes)
     graph = Graph.from_arcs(lookup(checked, failed, ["upload_id"], "anti"), scope=["upload_id"])

@@ -65,7 +65,8 @@ def balanced_join(left: Side, right: Side, on: Sequence[str], how: str = "inner"
     """Equi-join that broadcasts a side proven to be small, and otherwise salts the hot keys.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Only an inner join can also broadcast
-    the left side or split the hot keys of the right.
+    the left side or split the hot keys of the right. Rows that are equal in all columns stay
+    together, so a side with many copies of one row should be aggregated first.
     """
     keys = list(on)
     if how == "inner" and left.fits() and (right.bytes is None or left.bytes < right.bytes):

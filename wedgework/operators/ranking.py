@@ -56,6 +56,12 @@ def with_sliced_position(
     return counted.withColumn("position", F.col("position") - 1)
 
 
+def with_offset(rows: DataFrame, row_count: int, order: Order, size: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all earlier rows of the whole table."""
+    summed = _sum_across_slices(rows, row_count, (), order, F.col(size), name)
+    return summed.withColumn(name, F.col(name) - F.col(size))
+
+
 def _window_sum(weight: Column, keys: Sequence[str], order: Order, last: int = 0) -> Column:
     window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     return F.sum(weight).over(window)

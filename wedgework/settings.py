@@ -30,6 +30,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return _setting(spark, BROADCAST_BYTES)
 
 
+def required_broadcast_bytes(spark: SparkSession) -> int:
+    """The same limit for a method that cannot do without a broadcast, and sends it in parts."""
+    return max(1, _setting(spark, BROADCAST_BYTES))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is split over several tasks."""
     return _setting(spark, HOT_KEY_ROWS)

@@ -22,6 +22,8 @@ from wedgework.functions.numbers import total
 from wedgework.functions.rows import row_bytes
 from wedgework.sources.files import Location, OwnLocation
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], OwnLocation] = {}
 _scope_folder: ContextVar[OwnLocation | None] = ContextVar("scope_folder", default=None)
 
@@ -83,6 +85,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each job in the block as soon as that job ends.
+
+    They otherwise stay until the driver collects its garbage, so a chain of large saved steps
+    would hold the disk of all of them at once. The session's own setting is put back afterwards.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _aggregates(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:
     size = {"rows": F.count("*"), "bytes": total(row_bytes(frame.schema))}
     return [value.alias(name) for name, value in (size | metrics).items()]
@@ -105,7 +122,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wedgework-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

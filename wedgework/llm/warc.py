@@ -229,9 +229,10 @@ def _parse_files(segmented: bool, batches: Batches) -> Batches:
 def _file_records(file: str) -> Iterator[dict]:
     names = {column: field.lower() for column, field in _FIELDS.items()}
     with task_files.opened(file) as raw:
-        stream = gzip.GzipFile(fileobj=raw, mode="rb") if file.endswith(".gz") else raw
+        buffered = io.BufferedReader(raw, 1 << 20)
+        stream = gzip.GzipFile(fileobj=buffered, mode="rb") if file.endswith(".gz") else buffered
         try:
-            for fields, block in warc_format.read_records(io.BufferedReader(stream, 1 << 20)):
+            for fields, block in warc_format.read_records(stream):
                 yield {column: fields.get(name) for column, name in names.items()} | {"block": block}
         except warc_format.DAMAGE as error:
             yield {"url": file, "problem": f"damaged file: {error}"}

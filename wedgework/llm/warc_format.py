@@ -81,7 +81,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if name and line[0] in " \t":
-            fields[name] += " " + line.strip(" \t")
+            fields[name] = " ".join([fields[name], line.strip(" \t")]).strip(" ")
         else:
             name, _, value = line.partition(":")
             name = name.lower()

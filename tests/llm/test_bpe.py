@@ -20,6 +20,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     texts.append("".join(map(chr, range(0x600))))
     library = Tokenizer.from_file(path)
     rows = by_id(bpe.decode(bpe.encode(documents(spark, texts), path), path))
+    assert rows == by_id(bpe.round_trip(documents(spark, texts), path))
     for row, text in zip(rows, texts, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row["token_ids"] == ids

@@ -27,9 +27,10 @@ from wedgework.llm.batches import (
     spread,
     text_slices,
 )
+from wedgework.llm.rows import packed, unpacked
 from wedgework.llm.tokenizing import TextEncoder, read_definition
 
-_DECODED_AT_ONCE = 1 << 20
+_DECODED_AT_ONCE = 1 << 18
 _UNSUPPORTED = ("unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -39,11 +40,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added, but those spelled out in a text are recognised. A null or empty
     text has no ids. Every row is encoded by itself, so null or repeated ids are of no concern.
     """
-    definition = read_definition(tokenizer_path)
-    model = json.loads(definition)["model"]
-    if used := [option for option in _UNSUPPORTED if model.get(option)]:
-        raise ValueError(f"{tokenizer_path} uses unsupported options: {', '.join(used)}")
-    encoder = PerWorker(docs.sparkSession, _encoder, definition)
+    encoder = _encoder(docs, tokenizer_path)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,8 +68,33 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded_text", decoded_text("token_ids"))
 
 
-def _encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition, MergeTable(json.loads(definition)["model"]).merge)
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    encoder = _encoder(docs, tokenizer_path)
+    decoder = PerWorker(docs.sparkSession, _Decoder, read_definition(tokenizer_path))
+
+    @F.arrow_udf("token_ids array<int>, decoded_text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts):
+                ids = encoder.get().encode(texts[rows])
+                for part in slices(list_sizes(ids), _DECODED_AT_ONCE):
+                    columns = [ids[part], decoder.get().decode(ids[part])]
+                    yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded_text"])
+
+    coded = packed(docs, both=both(F.col("text").cast("string")))
+    return unpacked(coded, token_ids=coded.both.token_ids, decoded_text=coded.both.decoded_text)
+
+
+def _encoder(docs: DataFrame, tokenizer_path: str) -> PerWorker:
+    def build(definition: str) -> TextEncoder:
+        return TextEncoder(definition, MergeTable(json.loads(definition)["model"]).merge)
+
+    definition = read_definition(tokenizer_path)
+    model = json.loads(definition)["model"]
+    if used := [option for option in _UNSUPPORTED if model.get(option)]:
+        raise ValueError(f"{tokenizer_path} uses unsupported options: {', '.join(used)}")
+    return PerWorker(docs.sparkSession, build, definition)
 
 
 class MergeTable:

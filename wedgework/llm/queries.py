@@ -114,10 +114,9 @@ FROM totals
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document, decode it again, and report the digests of both."""
-    tokenizer = tokenizer_file(TOKENIZER)
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     spelled_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer_file(TOKENIZER)).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),

@@ -51,10 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and what they decode to."""
-    tokenizer = tokenizer_file(TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).drop("text")
-    counted = encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
-    return bpe.decode(counted, tokenizer)
+    encoded = bpe.round_trip(docs, tokenizer_file(TOKENIZER)).drop("text")
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -1,7 +1,10 @@
-"""Spark options that suit this library. Its functions work in any session and change none."""
+"""Options that suit this library. Its functions work in any session and leave it as it is."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_OPTIONS = {
@@ -18,3 +21,17 @@ RECOMMENDED_OPTIONS = {
 def session_builder(name: str = "wedgework") -> SparkSession.Builder:
     """A builder with the recommended options. Master and resources are left to the caller."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_OPTIONS)
+
+
+@contextmanager
+def with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option for the jobs that run inside the block, and then put the session's own back."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
 from wedgework.functions.rows import row_bytes
+from wedgework.session import with_option
 from wedgework.sources.files import Location, OwnLocation
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _application_folders: dict[tuple[str, str], OwnLocation] = {}
 _scope_folder: ContextVar[OwnLocation | None] = ContextVar("scope_folder", default=None)
 
@@ -85,19 +84,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each job in the block as soon as that job ends.
 
-    They otherwise stay until the driver collects its garbage, so a chain of large saved steps
-    would hold the disk of all of them at once. The session's own setting is put back afterwards.
+    They otherwise stay until the next garbage collection, so a chain of large saved steps would
+    hold the disk of all of them at once.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return with_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _aggregates(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer over the same Parquet tables."""
+"""Compare a Spark result with DuckDB's answer over the same tables, and look at what it cost."""
 
 from __future__ import annotations
 
@@ -46,3 +46,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
             assert ours.to_pylist() == theirs.to_pylist(), name
+
+
+def plan_metrics(result: DataFrame, metric: str) -> list[int]:
+    """Run a query, and give a metric of each step that has it, such as ``shuffleRecordsWritten``."""
+    result.collect()
+    values, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += [step.children().apply(n) for n in range(step.children().size())]
+            if step.metrics().contains(metric):
+                values.append(step.metrics().apply(metric).value())
+    return values

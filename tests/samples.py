@@ -1,4 +1,7 @@
-"""Small inputs, all made up for the tests, and ways to get them into and out of Spark."""
+"""Small inputs, and ways to get them into and out of Spark.
+
+``ISLANDS`` is the sample graph of FIXTURES.md. Everything else is made up for the tests.
+"""
 
 from __future__ import annotations
 

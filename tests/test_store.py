@@ -10,21 +10,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.comparison import plan_metrics
 from tests.conftest import session_with
 from tests.samples import START, Event, clique, event_frame, frame, messy_arcs, messy_events, rows
+from wedgework import settings
 from wedgework.jobs import uploads
 from wedgework.jobs.stored_graph import (
+    ADJACENCY,
     ARCS,
     DEGREE_LOG,
     DEGREES,
-    EDGES,
     TOTALS,
     VERTEX_TRIANGLES,
     StoredGraph,
     batches_by_arrival,
 )
+from wedgework.operators.skew import Side
 from wedgework.sources import store as store_module
-from wedgework.sources.scratch import save, scratch_scope
+from wedgework.sources.scratch import freeing_shuffles, save, scratch_scope
 from wedgework.sources.store import Store, Table
 from wedgework.sources.tables import SCHEMAS
 
@@ -36,11 +39,19 @@ def changes(spark, *records):
     return frame(spark, records, "id long, value long, deleted boolean")
 
 
-def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
-    saved = save(spark.range(10), largest=F.max("id"))
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark, tmp_path):
+    options = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
+    session = session_with(spark, options | {"spark.checkpoint.dir": tmp_path})
+    saved = save(session.range(10), largest=F.max("id"))
     assert (saved.rows, saved.metrics) == (10, {"largest": 9})
-    assert all(folder.split(":")[-1] in path for path in saved.frame.inputFiles())
+    assert all(str(tmp_path) in path for path in saved.frame.inputFiles())
+
+
+def test_scratch_tables_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll, spark.sparkContext.getCheckpointDir()
+    with freeing_shuffles(spark):
+        save(spark.range(3).distinct())
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == before
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
@@ -62,6 +73,23 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert [int(path.split("/")[-1][:10]) for path in store.unused_folders()] == [1, 2]
 
 
+def test_a_small_batch_reads_only_its_buckets_however_much_changed_before(spark, tmp_path):
+    session = session_with(spark, {settings.BROADCAST_BYTES: 10_000, settings.TASK_ROWS: 2000})
+    table, store = Table("t", KEYED.schema, KEYED.key, vertex="id"), Store(session, str(tmp_path))
+    store.commit({table: session.range(16_000).selectExpr("id", "0 AS value")})
+    store.commit({table: session.range(4000).selectExpr("id", "1 AS value", "id = 8 AS deleted")})
+    store.commit({table: changes(session, (9, 2, False))})
+    assert max(plan_metrics(store.read(table), "shuffleRecordsWritten")) > 16_000
+
+    keys = frame(session, [(7,), (8,), (9,), (12_345,), (-1,)], "id long")
+    found = store.view(table).matching(Side.at_most(keys, 5))
+    assert rows(found) == [(7, 1), (9, 2), (12_345, 0)]
+    assert plan_metrics(found, "shuffleRecordsWritten") == [8]
+    assert len(list(tmp_path.glob("t/*/bucket=*"))) == 32 + 8
+    assert sum(plan_metrics(found, "numFiles")) < len(store.read(table).inputFiles()) / 3
+    assert store.unused_folders() == []
+
+
 def test_commits_replace_delete_and_append(either, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     rng, store, expected, logged = random.Random(1), Store(either, str(tmp_path)), {}, []
@@ -105,8 +133,8 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
 
 
 def test_all_tables_follow_batches_in_any_order(spark, tmp_path):
-    # The batches may be broadcast here but the stored graph may not, as on a real cluster.
-    session = session_with(spark, {"spark.wedgework.broadcastBytes": 12_000})
+    # The batches may be broadcast here, and the stored graph lies in buckets, as on a real cluster.
+    session = session_with(spark, {settings.BROADCAST_BYTES: 12_000, settings.TASK_ROWS: 600})
     crawl, events = messy_arcs(size=600), messy_events(count=120)
     random.Random(3).shuffle(events)
     graph = StoredGraph(Store(session, str(tmp_path)), [TOTALS, VERTEX_TRIANGLES, DEGREE_LOG])
@@ -150,7 +178,7 @@ def test_events_and_bare_edges_cannot_be_mixed(spark, tmp_path):
     with_arcs.load_crawl(frame(spark, [(1, 2)]))
     with pytest.raises(ValueError, match="needs events"):
         with_arcs.additions(frame(spark, [(2, 3)]))
-    growing = StoredGraph(Store(spark, str(tmp_path / "edges")), [EDGES])
+    growing = StoredGraph(Store(spark, str(tmp_path / "edges")), [ADJACENCY])
     growing.store.commit(growing.additions(frame(spark, [(1, 2)])))
     with pytest.raises(ValueError, match="keeps no arcs"):
         growing.apply_events(event_frame(spark, messy_events()))

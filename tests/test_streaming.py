@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import time
 from collections import Counter, defaultdict
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +22,7 @@ from tests.samples import (
     Event,
     arrow_table,
     clique,
+    event_frame,
     frame,
     graph,
     messy_arcs,
@@ -27,11 +30,12 @@ from tests.samples import (
     rows,
 )
 from wedgework import cli
+from wedgework.functions.tasks import thinned
 from wedgework.jobs.stored_graph import DEGREES, TOTALS, VERTEX_TRIANGLES
 from wedgework.sources.store import Store
 from wedgework.sources.tables import SCHEMAS
 from wedgework.streaming import alerts, daily_triangles, edge_files, live_graph
-from wedgework.streaming.feed import read_event_stream
+from wedgework.streaming.feed import OUT_OF_ORDER, read_event_stream
 
 DAY = timedelta(hours=24)
 EVENTS = messy_events()
@@ -51,10 +55,19 @@ def ends(events) -> list[tuple]:
     return [(event.src, event.dst) for event in events]
 
 
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * DAY.total_seconds(),) * 2)
+
+
 @pytest.fixture
 def replay(spark, tmp_path: Path, monkeypatch):
-    """Run a job once per delivery. The first run dies between its commit and Spark's checkpoint."""
-    session = session_with(spark, {"spark.sql.shuffle.partitions": 2})
+    """Run a job once per delivery. The first run dies between its commit and Spark's checkpoint.
+
+    Each file is a month older than the one before, as in a backfill, and the session's time zone
+    has daylight saving.
+    """
+    options = {"spark.sql.shuffle.partitions": 2, "spark.sql.session.timeZone": "America/New_York"}
+    session = session_with(spark, options)
     inbox, root, commit = tmp_path / "inbox", str(tmp_path / "root"), Store.commit
     inbox.mkdir()
 
@@ -71,6 +84,7 @@ def replay(spark, tmp_path: Path, monkeypatch):
     def run(job, deliveries=DELIVERIES):
         for number, events in enumerate(deliveries):
             pq.write_table(arrow_table(events, SCHEMAS["edge_events"]), inbox / f"{number}.parquet")
+            backdate(inbox / f"{number}.parquet", days=30 * number)
             if number == 0:
                 with monkeypatch.context() as patch:
                     patch.setattr(Store, "commit", commit_and_die)
@@ -160,11 +174,40 @@ def test_bursts_count_distinct_followers_per_window(replay):
     bursts = rows(store.read(alerts.BURSTS))
     found = [(vertex, start.astimezone(timezone.utc), n) for vertex, start, n in bursts]
     assert found == sorted(expected) != []
+    delivered_again = {event.event_id for event in EVENTS[90:100] + EVENTS[150:200]}
+    assert {row[0] for row in rows(store.read(OUT_OF_ORDER))} <= delivered_again
     assert all(operator.numRowsRemoved for operator in replay.progress.stateOperators)
 
 
-def test_returned_follows_are_paired_once(replay):
-    store = replay(alerts.flag_returned_follows, IN_THREE)
+def test_a_timely_follow_behind_the_watermark_is_reported(replay, caplog):
+    first, last = (Event(n, n, 9, "add", START + n * DAY, START + n * DAY) for n in (0, 5))
+    store = replay(partial(alerts.flag_follower_bursts, min_followers=1), [[last], [last], [first]])
+    assert {count for _, _, count in rows(store.read(alerts.BURSTS))} == {1}
+    assert rows(store.read(OUT_OF_ORDER).drop("event_time")) == [first[:3]]
+    assert "1 follows came out of order" in caplog.text
+
+
+def test_copies_of_an_event_are_merged_where_they_are_read(spark):
+    copies = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    assert thinned(copies).count() == 20_000 + 4
+
+
+def test_a_day_is_24_hours_when_the_clocks_change(replay):
+    def returned(number: int, day: datetime, hours: float) -> list[Event]:
+        back = day + timedelta(hours=hours)
+        return [Event(number, 1, 2, "add", day, day), Event(number + 1, 2, 1, "add", back, back)]
+
+    spring = returned(10, datetime(2024, 3, 9, 12, tzinfo=timezone.utc), 23.5)
+    autumn = returned(20, datetime(2024, 11, 2, 12, tzinfo=timezone.utc), 24.5)
+    store = replay(alerts.flag_returned_follows, [spring, autumn])
+    assert rows(store.read(alerts.RETURNED_FOLLOWS)) == [(10, 11, 1, 2, 84_600)]
+
+
+@pytest.mark.parametrize("has_busy_arcs", [False, True])
+def test_returned_follows_are_paired_once(cluster, replay, has_busy_arcs):
+    history = event_frame(cluster, EVENTS * 8) if has_busy_arcs else None
+    store = replay(partial(alerts.flag_returned_follows, history=history), IN_THREE)
+    assert store.has(alerts.BUSY_ARCS) == has_busy_arcs
     in_order = sorted(timely(EVENTS), key=lambda event: (event.event_time, event.event_id))
     expected = [
         (x.event_id, y.event_id, x.src, x.dst, (y.event_time - x.event_time).total_seconds())
@@ -190,6 +233,7 @@ def test_edge_files_are_picked_up_as_they_arrive(spark, tmp_path):
         arcs = [(rng.randrange(9), rng.randrange(9)) for _ in range(40)]
         counts.update(tuple(sorted(arc)) for arc in arcs)
         (inbox / name).write_text("\n".join([damaged, "7", *(f"{a}\t{b} x" for a, b in arcs)]))
+        backdate(inbox / name, days=30 * (name == "tuesday"))
         assert cli.main(["stream", "edge-files", str(inbox), root]) == 0
     store = Store(spark, root)
     assert {(a, b): n for a, b, n in rows(store.read(edge_files.EDGE_COUNTS))} == counts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from itertools import combinations
 
 import pytest
@@ -11,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import wedgework as ww
-from tests import brute_force
+from tests import brute_force, samples
+from tests.comparison import plan_metrics
 from tests.samples import HIGHEST, ISLANDS, LOWEST, WIDE, clique, frame, graph, messy_arcs, rows
+from wedgework.operators import forward_index
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.skew import Side
 
@@ -115,6 +118,45 @@ def test_any_multigraph_matches_brute_force(spark, arcs):
         assert rows(counted) == [(len(brute_force.triangles(arcs)),)]
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers())
+def test_hundreds_of_multigraphs_at_once_match_brute_force(spark, seed):
+    rng, ends = random.Random(seed), [*samples.vertex_ids(10), None]
+    graphs = [[rng.choices(ends, k=2) for _ in range(size % 70)] for size in range(280)]
+    scoped = [(number, *arc) for number, arcs in enumerate(graphs) for arc in arcs]
+    arcs = frame(spark, scoped, "number int, src long, dst long")
+    counts = dict(rows(ww.ForwardIndex.of(ww.Graph.from_arcs(arcs, scope=["number"])).count()))
+    expected = [len(brute_force.triangles(arcs)) for arcs in graphs]
+    assert [counts.get(number, 0) for number in range(len(graphs))] == expected
+
+
+@pytest.fixture
+def built_lists(monkeypatch) -> list:
+    """The query behind each forward index that the test builds."""
+    queries, save = [], forward_index.save
+
+    def recording(lists, **metrics):
+        queries.append(lists)
+        return save(lists, **metrics)
+
+    monkeypatch.setattr(forward_index, "save", recording)
+    return queries
+
+
+@pytest.mark.parametrize("order", ["degree", "id"])
+def test_one_pair_on_a_third_of_the_rows_is_merged_before_the_shuffle(spark, built_lists, order):
+    ends = "if(id % 3 = 0, 1, id) AS src", "if(id % 3 = 0, 3, id + 1) AS dst"
+    arcs = spark.range(0, 90_000, numPartitions=6).selectExpr(*ends)
+    assert rows(ww.triangle_count(arcs, order)) == [(1,)]
+    assert plan_metrics(built_lists[0], "shuffleRecordsWritten") == [60_000 + 5]
+
+
+def test_id_order_does_not_pair_up_the_neighbours_of_a_hub(spark, built_lists):
+    wheel = spark.range(1, 20_001).selectExpr("id AS src", "explode(array(0, id + 1)) AS dst")
+    assert rows(ww.triangle_count(wheel, "id")) == [(19_999,)]
+    assert built_lists[0].agg(F.max(F.size("neighbors"))).first()[0] == 2
+
+
 def test_a_low_numbered_hub_with_a_third_of_all_rows_makes_few_wedges(spark):
     size = 30_000
     ring = spark.range(1, size + 1).selectExpr(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 Function = TypeVar("Function", bound=Callable)
 
@@ -15,3 +17,18 @@ def runs_in_tasks(function: Function) -> Function:
     """Send the function's code along with its tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows within each batch of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such partial step, so every copy of a much-repeated row
+    would otherwise travel to the one task that holds its state.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

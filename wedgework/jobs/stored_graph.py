@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from wedgework.functions.numbers import total
 from wedgework.functions.rows import pooled
 from wedgework.operators.changes import ArcChanges, degree_changes, new_edges, triangle_changes
-from wedgework.operators.edges import dedup_edges, drop_loops, drop_null_ends, merge_directions
+from wedgework.operators.edges import (
+    adjacency,
+    dedup_edges,
+    drop_loops,
+    drop_null_ends,
+    merge_directions,
+)
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, matching
+from wedgework.operators.skew import Side
 from wedgework.operators.triangles import vertex_triangles
 from wedgework.sources.scratch import save
 from wedgework.sources.store import DELETED, Store, Table
@@ -26,10 +32,11 @@ ARCS = Table(
     "arcs",
     "src long, dst long, present boolean, event_time timestamp, event_id long",
     ("src", "dst"),
+    vertex="src",
 )
-EDGES = Table("edges", "src long, dst long", ("src", "dst"))
-DEGREES = Table("degrees", "id long, degree long", ("id",))
-VERTEX_TRIANGLES = Table("vertex_triangles", "id long, triangles long", ("id",))
+ADJACENCY = Table("adjacency", "src long, dst long", ("src", "dst"), vertex="src")
+DEGREES = Table("degrees", "id long, degree long", ("id",), vertex="id")
+VERTEX_TRIANGLES = Table("vertex_triangles", "id long, triangles long", ("id",), vertex="id")
 DEGREE_LOG = Table(
     "degree_log", "version long, id long, old_degree long, new_degree long, change_kind string"
 )
@@ -38,11 +45,11 @@ TOTALS = Table("totals", "version long, edges long, triangles long, created long
 # The tables that each table needs in order to be updated.
 _NEEDS = {
     ARCS: (),
-    EDGES: (),
+    ADJACENCY: (),
     DEGREES: (),
     DEGREE_LOG: (DEGREES,),
-    TOTALS: (EDGES, DEGREES),
-    VERTEX_TRIANGLES: (EDGES, DEGREES),
+    TOTALS: (ADJACENCY, DEGREES),
+    VERTEX_TRIANGLES: (ADJACENCY, DEGREES),
 }
 
 
@@ -51,8 +58,8 @@ class StoredGraph:
 
     ``ARCS``
         Each directed arc with the event that decided it; removed arcs stay as not ``present``.
-    ``EDGES``, ``DEGREES``
-        The undirected edges and the degrees, both with loops.
+    ``ADJACENCY``, ``DEGREES``
+        The undirected edges as seen from each end, and the degrees, both with loops.
     ``VERTEX_TRIANGLES``
         The triangles of each vertex that has any.
     ``DEGREE_LOG``, ``TOTALS``
@@ -87,7 +94,7 @@ class StoredGraph:
         """
         if self.store.version >= 0 and not self.store.has(ARCS):
             raise ValueError(f"the graph in {self.store.root} keeps no arcs to apply events to")
-        changes = ArcChanges.of(self.store.read(ARCS), events)
+        changes = ArcChanges.of(self.store.view(ARCS), events)
         if changes.pairs.rows:
             updates = self._consequences(changes.edges())
             self.store.commit({ARCS: changes.arcs(), **updates}, batch_id=batch_id)
@@ -96,7 +103,7 @@ class StoredGraph:
         """What to commit to add distinct edges to a graph that only grows and keeps no arcs."""
         if self.store.has(ARCS):
             raise ValueError(f"the graph in {self.store.root} keeps arcs, so it needs events")
-        return self._consequences(new_edges(self.store.read(EDGES), edges))
+        return self._consequences(new_edges(self.store.view(ADJACENCY), edges))
 
     def arcs(self) -> DataFrame:
         """``(src, dst, last_event_id)`` for the arcs that exist; no event id if only crawled."""
@@ -111,7 +118,7 @@ class StoredGraph:
     def _derive(self, graph: Graph) -> dict[Table, DataFrame]:
         """The whole contents of each derived table, computed from scratch."""
         contents = {
-            EDGES: graph.edges,
+            ADJACENCY: graph.adjacency(),
             DEGREES: graph.vertices,
             DEGREE_LOG: self.store.read(DEGREE_LOG),
         }
@@ -126,13 +133,14 @@ class StoredGraph:
     def _consequences(self, changes: Side) -> dict[Table, DataFrame]:
         """The rows to commit to each derived table, given the edge changes."""
         version = F.lit(self.store.version + 1).alias("version")
-        updates = {EDGES: changes.frame.withColumn(DELETED, F.col("change") < 0)}
+        updates = {ADJACENCY: adjacency(changes.frame).withColumn(DELETED, F.col("change") < 0)}
         if DEGREES in self.tables:
-            stored_degrees = self.store.read(DEGREES)
+            stored_degrees = self.store.view(DEGREES)
             degrees = degree_changes(stored_degrees, changes)
             updates |= _degree_updates(degrees.frame.select("*", version))
         if self.tables & {TOTALS, VERTEX_TRIANGLES}:
-            triangles = triangle_changes(self.store.read(EDGES), stored_degrees, changes, degrees)
+            stored_adjacency = self.store.view(ADJACENCY)
+            triangles = triangle_changes(stored_adjacency, stored_degrees, changes, degrees)
             if VERTEX_TRIANGLES in self.tables:
                 updates[VERTEX_TRIANGLES] = self._vertex_triangle_updates(triangles)
             if TOTALS in self.tables:
@@ -143,7 +151,7 @@ class StoredGraph:
         corners = triangles.selectExpr("explode(array(src, dst, via)) AS id", "change AS triangles")
         count = F.sum("triangles").alias("triangles")
         net = save(corners.groupBy("id").agg(count).where("triangles != 0"))
-        old = matching(self.store.read(VERTEX_TRIANGLES), Side(net.frame.select("id"), net.bytes))
+        old = self.store.view(VERTEX_TRIANGLES).matching(Side(net.frame.select("id"), net.bytes))
         counts = pooled(net.frame, old).groupBy("id").agg(count)
         return counts.withColumn(DELETED, F.col("triangles") == 0)
 

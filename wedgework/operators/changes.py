@@ -2,7 +2,7 @@
 
 Arc events lead to edge changes, rows ``(src, dst, change)`` with ``src <= dst`` and a change of +1
 or -1; those lead to degree changes and to triangle changes. While a batch is small enough to be
-broadcast, the stored graph is only scanned and never shuffled.
+broadcast, only the stored rows around it are read.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import pooled
-from wedgework.operators.edges import canonicalize, drop_loops, symmetrize
+from wedgework.operators.edges import adjacency, canonicalize, drop_loops, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
-from wedgework.operators.skew import Side, balanced_join, matching
+from wedgework.operators.skew import Side, balanced_join
 from wedgework.sources.scratch import Saved, save
+from wedgework.sources.store import View
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ class ArcChanges:
     pairs: Saved
 
     @classmethod
-    def of(cls, stored_arcs: DataFrame, events: DataFrame) -> ArcChanges:
+    def of(cls, stored_arcs: View, events: DataFrame) -> ArcChanges:
         """Weigh raw events against stored arcs in the layout of :func:`usable_events`.
 
         The last event by time, then id, decides an arc, and any event beats a crawled arc, which
@@ -49,7 +50,7 @@ class ArcChanges:
         )
         touched = Side.at_most(symmetrize(latest.frame.select("src", "dst")), 2 * latest.rows)
         claims = pooled(
-            matching(stored_arcs, touched).withColumn("stored", F.lit(True)),
+            stored_arcs.matching(touched).withColumn("stored", F.lit(True)),
             latest.frame.withColumn("stored", F.lit(False)),
         )
         # On a tie the stored claim wins, so an event that comes again changes nothing.
@@ -83,22 +84,22 @@ class ArcChanges:
         return Side.at_most(changed, self.pairs.rows)
 
 
-def new_edges(stored_edges: DataFrame, edges: DataFrame) -> Side:
+def new_edges(stored_adjacency: View, edges: DataFrame) -> Side:
     """The edge changes for those of the distinct ``edges`` that are not stored yet."""
     offered = save(edges)
-    known = Side(matching(stored_edges, Side.of(offered)), offered.bytes)
+    known = Side(stored_adjacency.matching(Side.of(offered)), offered.bytes)
     fresh = balanced_join(Side.of(offered), known, edges.columns, "anti")
     return Side.of(save(fresh.withColumn("change", F.lit(1))))
 
 
-def degree_changes(stored_degrees: DataFrame, changes: Side, scope: Sequence[str] = ()) -> Saved:
+def degree_changes(stored_degrees: View, changes: Side, scope: Sequence[str] = ()) -> Saved:
     """``(*scope, id, old_degree, gained, new_degree)`` for each end of a changed edge."""
     keys = [*scope, "id"]
     ends = changes.frame.select(*scope, each_end(), "change")
     touched = Side(ends.select(*keys), 2 * changes.bytes)
     old_degree = F.coalesce(F.max("degree"), F.lit(0))
     return save(
-        pooled(ends, matching(stored_degrees, touched))
+        pooled(ends, stored_degrees.matching(touched))
         .groupBy(*keys)
         .agg(
             old_degree.alias("old_degree"),
@@ -109,8 +110,8 @@ def degree_changes(stored_degrees: DataFrame, changes: Side, scope: Sequence[str
 
 
 def triangle_changes(
-    stored_edges: DataFrame,
-    stored_degrees: DataFrame,
+    stored_adjacency: View,
+    stored_degrees: View,
     changes: Side,
     degrees: Saved,
     scope: Sequence[str] = (),
@@ -122,11 +123,15 @@ def triangle_changes(
     edge never existed. Any other is counted at the changed edge that faces its largest corner.
     """
     edge_key, vertex_key = [*scope, "src", "dst"], [*scope, "id"]
-    old_edges = balanced_join(Side(stored_edges), changes, edge_key, "left").fillna({"change": 0})
-    edges = drop_loops(old_edges.unionByName(changes.frame.where(F.col("change") > 0)))
-    untouched = balanced_join(Side(stored_degrees), Side.of(degrees), vertex_key, "anti")
+    both_ways = Side(adjacency(changes.frame), 2 * changes.bytes)
+
+    def old_and_new(keys: Side) -> DataFrame:
+        old = balanced_join(Side(stored_adjacency.around(keys)), both_ways, edge_key, "left")
+        return drop_loops(old.fillna({"change": 0}).unionByName(both_ways.frame.where("change > 0")))
+
+    untouched = balanced_join(Side(stored_degrees.whole()), Side.of(degrees), vertex_key, "anti")
     touched = degrees.frame.select(*vertex_key, F.col("old_degree") + F.col("gained"))
-    either_graph = Graph.from_tables(edges, untouched.union(touched), scope=scope)
+    either_graph = Graph.from_tables(old_and_new, untouched.union(touched), scope=scope)
 
     changed_pairs = Side(drop_loops(changes.frame), changes.bytes)
     found = common_neighbors(either_graph, changed_pairs, Side(touched, degrees.bytes))

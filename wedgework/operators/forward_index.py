@@ -41,16 +41,18 @@ class ForwardIndex:
     degrees: KeySizes | None
 
     @classmethod
-    def of(cls, graph: Graph, carry: Sequence[str] = ()) -> ForwardIndex:
+    def of(cls, graph: Graph, carry: Sequence[str] = (), *, min_degree: int = 0) -> ForwardIndex:
         """Index a graph the cheapest way, in rough degree order. ``carry`` names edge columns."""
-        return cls.of_oriented(graph.roughly_oriented(), carry, graph.scope, graph.rough_degrees)
+        oriented, distinct = graph.roughly_oriented(min_degree), not graph.has_repeats
+        return cls.of_oriented(oriented, carry, graph.scope, graph.rough_degrees, distinct=distinct)
 
     @classmethod
     def in_degree_order(
         cls, graph: Graph, carry: Sequence[str] = (), vertices: DataFrame | None = None
     ) -> ForwardIndex:
         """Index a graph in exact order. ``carry`` names columns of ``graph.oriented(vertices)``."""
-        return cls.of_oriented(graph.oriented(vertices), carry, graph.scope, graph.degrees)
+        oriented = graph.oriented(vertices)
+        return cls.of_oriented(oriented, carry, graph.scope, graph.degrees, distinct=True)
 
     @classmethod
     def of_oriented(
@@ -59,13 +61,16 @@ class ForwardIndex:
         carry: Sequence[str] = (),
         scope: Sequence[str] = (),
         degrees: KeySizes | None = None,
+        *,
+        distinct: bool = False,
     ) -> ForwardIndex:
         """Index rows ``(src, dst, dst_degree, ...)`` that lead up in rank. Repeats count once.
 
-        ``degrees`` tells the hubs. Without it they are counted when a join needs them.
+        ``degrees`` tells the hubs. Without it they are counted when a join needs them. Unless the
+        rows are known to be ``distinct``, each task merges its repeats before the shuffle, since
+        one pair may make up any share of them.
         """
-        # Collecting before the shuffle pays only if one pair can make up a large share of the rows.
-        if degrees is not None and not degrees.has_hot_keys:
+        if distinct:
             oriented = oriented.repartition(*scope, "src")
         link = [F.struct(*carry).alias("link")] if carry else []
         entries = F.sort_array(F.collect_set(F.struct("dst_degree", "dst", *link)))
@@ -98,8 +103,11 @@ class ForwardIndex:
             return entries.select(*ends)
         return entries.withColumn("link", F.get("links", "place")).select(*ends, "link.*")
 
-    def tails(self) -> DataFrame:
-        """``(*scope, a, b, tail)``: each edge with a's neighbours that rank above b, if any."""
+    def tails(self, *more: str) -> DataFrame:
+        """``(*scope, a, b, tail)``: each edge with a's neighbours that rank above b, if any.
+
+        ``more`` are further SQL columns over a's ``neighbors`` and b's ``place`` among them.
+        """
         lists = self.frame
         if self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count:
             work = self.wedge_count // _DENSE_WEDGES_PER_EDGE
@@ -111,7 +119,7 @@ class ForwardIndex:
         columns = ["id AS a", "b", "slice(neighbors, place + 2, size(neighbors)) AS tail"]
         if self._has_links:
             columns += ["links[place] AS ab", "slice(links, place + 2, size(links)) AS tail_links"]
-        return entries.select(*self.scope, *map(F.expr, columns))
+        return entries.select(*self.scope, *map(F.expr, [*columns, *more]))
 
     def wedges(self) -> DataFrame:
         """``(*scope, a, b, c)``: each pair of a's higher neighbours, whether linked or not."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +42,7 @@ class Graph:
 
     def __init__(self, pairs: DataFrame, scope: Sequence[str], has_repeats: bool):
         self._pairs = pairs
-        self._has_repeats = has_repeats
+        self.has_repeats = has_repeats
         self.scope = tuple(scope)
 
     @classmethod
@@ -60,10 +60,10 @@ class Graph:
 
     @classmethod
     def from_tables(
-        cls, edges: DataFrame, degrees: DataFrame, *, scope: Sequence[str] = ()
+        cls, around: Callable[[Side], DataFrame], degrees: DataFrame, *, scope: Sequence[str] = ()
     ) -> Graph:
-        """Take distinct edges and their degrees that are in storage already, without copying."""
-        return _TableGraph(edges, degrees, scope)
+        """Take a graph that is in storage already, as its :meth:`adjacency_around` and degrees."""
+        return _TableGraph(around, degrees, scope)
 
     @property
     def spark(self) -> SparkSession:
@@ -85,7 +85,7 @@ class Graph:
     @cached_property
     def rough_degrees(self) -> KeySizes:
         """Degrees estimated from a sample, of only the vertices with a hundred or so and up."""
-        pairs = self._pairs if self._has_repeats else self.edges
+        pairs = self._pairs if self.has_repeats else self.edges
         sample = pairs.where(uniform_hash(_SAMPLE_ONE_IN, "src", "dst") < 1 / _SAMPLE_ONE_IN)
         seen = self._count_ends(sample).where(F.col("degree") >= _MIN_SIGHTINGS)
         return KeySizes.of(seen.withColumn("degree", F.col("degree") * _SAMPLE_ONE_IN))
@@ -107,6 +107,16 @@ class Graph:
         """Every edge as seen from each of its ends."""
         return adjacency(self.edges)
 
+    def adjacency_around(self, keys: Side) -> DataFrame:
+        """At least those rows of :meth:`adjacency` that have the ``src``, or both ends, of a key."""
+        return self.adjacency()
+
+    def without_repeats(self) -> Graph:
+        """The same graph over its stored edges, whose order then owes nothing to repeated rows."""
+        graph = Graph.from_edges(self.edges, scope=self.scope)
+        graph._stored_edges = self._stored_edges
+        return graph
+
     def numbered(self) -> Graph:
         """The same graph with a unique ``edge_no`` on each edge, for work that is keyed by edge."""
         edges = self._distinct_pairs().withColumn("edge_no", F.monotonically_increasing_id())
@@ -134,16 +144,22 @@ class Graph:
         """The annotated edges without loops, each leading up in ``(degree, id)`` order."""
         return orient_by_degree(symmetrize(self.annotated(vertices)))
 
-    def roughly_oriented(self) -> DataFrame:
+    def roughly_oriented(self, min_degree: int = 0) -> DataFrame:
         """Like :meth:`oriented`, but by :attr:`rough_degrees`, and with any repeats left in.
 
         To find triangles any order will do, so long as the large vertices come last. The small
-        ones can all count as degree 0. What is left of the degree table can usually be broadcast,
-        and then no edge is shuffled here.
+        ones, and all up to ``min_degree``, count as degree 0 and so go by id. What is left of the
+        degree table can usually be broadcast, and then no edge is shuffled here.
         """
         sizes = self.rough_degrees
-        pairs = self._pairs if self._has_repeats and Side.of(sizes.table).fits() else self.edges
-        annotated = self._attach(sizes, pairs, sizes.frame, ("src", "dst"), "left")
+        all_small = sizes.largest <= min_degree
+        is_raw = self.has_repeats and (all_small or Side.of(sizes.table).fits())
+        pairs = self._pairs if is_raw else self.edges
+        if all_small:
+            zero = F.lit(0).cast("long")
+            return drop_loops(pairs).withColumns({"src_degree": zero, "dst_degree": zero})
+        large = sizes.frame.where(F.col("degree") > min_degree)
+        annotated = self._attach(sizes, pairs, large, ("src", "dst"), "left")
         return orient_by_degree(symmetrize(annotated.fillna(0, ["src_degree", "dst_degree"])))
 
     @cached_property
@@ -151,7 +167,7 @@ class Graph:
         return save(self._distinct_pairs())
 
     def _distinct_pairs(self) -> DataFrame:
-        return dedup_edges(self._pairs, self.scope) if self._has_repeats else self._pairs
+        return dedup_edges(self._pairs, self.scope) if self.has_repeats else self._pairs
 
     def _count_ends(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.select(*self.scope, each_end())
@@ -170,9 +186,13 @@ class Graph:
 class _TableGraph(Graph):
     """A graph over existing tables. They are scanned for their sizes only if a plan needs those."""
 
-    def __init__(self, edges: DataFrame, degrees: DataFrame, scope: Sequence[str]):
-        super().__init__(edges, scope, has_repeats=False)
-        self._degree_table = degrees
+    def __init__(self, around: Callable[[Side], DataFrame], degrees: DataFrame, scope: Sequence[str]):
+        every_vertex = Side(degrees.select(*scope, F.col("id").alias("src")))
+        super().__init__(around(every_vertex).where("src <= dst"), scope, has_repeats=False)
+        self._around, self._degree_table = around, degrees
+
+    def adjacency_around(self, keys: Side) -> DataFrame:
+        return self._around(keys)
 
     @property
     def edges(self) -> DataFrame:

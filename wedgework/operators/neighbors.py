@@ -33,17 +33,18 @@ def common_neighbors(graph: Graph, pairs: Side, degrees: Side | None = None) ->
     that has the ``degrees`` of the pairs' ends at hand saves looking them up.
 
     Each pair walks the edges of its end with the lower degree and tests them against the other
-    end, so a pair with one hub is as cheap as any. A few pairs cost scans but no shuffle of the
-    graph.
+    end, so a pair with one hub is as cheap as any. A few pairs cost no shuffle of the graph, and
+    of a stored one they read only the buckets of their ends.
     """
     scope = list(graph.scope)
     near, far, tested_edge = [*scope, "src"], [*scope, "dst"], [*scope, "dst", "via"]
     ranked = _smaller_end_first(pairs, degrees or _degrees_of_ends(graph, pairs), scope)
 
-    def edges_from(end: str) -> DataFrame:
+    def edges_from(end: str, keys: Side | None = None) -> DataFrame:
+        ends = Side(ranked.frame.select(*scope, F.col(end).alias("src")), ranked.bytes)
         details = [name for name in graph.edges.columns if name not in (*scope, "src", "dst")]
         link = [F.struct(*details).alias(f"{end}_link")] if details else []
-        return graph.adjacency().select(
+        return graph.adjacency_around(keys or ends).select(
             *scope, F.col("src").alias(end), F.col("dst").alias("via"), *link
         )
 
@@ -52,7 +53,9 @@ def common_neighbors(graph: Graph, pairs: Side, degrees: Side | None = None) ->
     walked = balanced_join(Side(edges_from("src"), hot=hot), walkers, near)
     steps = Side.at_most(walked.drop("src_degree"), ranked.metrics["steps"])
     if steps.fits():
-        return balanced_join(steps, Side(edges_from("dst")), tested_edge)
+        steps = Side.of(save(steps.frame))
+        tests = Side(steps.frame.select(*tested_edge).toDF(*near, "dst"), steps.bytes)
+        return balanced_join(steps, Side(edges_from("dst", tests)), tested_edge)
 
     # The same edge is tested many times only if it joins a hub to the far end of many pairs.
     hubs = graph.hubs("via")

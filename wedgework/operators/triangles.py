@@ -13,11 +13,12 @@ from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize, merge_directions, orient_by_degree
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, balanced_join
-from wedgework.operators.wedges import close_wedges
 
 DEGREES = ("src_degree", "dst_degree")
 
+# Under id order, larger vertices still come last: a low-numbered hub would take quadratic time.
+_ID_ORDER_DEGREE = 512
+
 
 def triangle_count(arcs: DataFrame, order: Literal["degree", "id"] = "degree") -> DataFrame:
     """One row ``(triangles)``: the sets of three different vertices that are pairwise linked.
@@ -28,7 +29,7 @@ def triangle_count(arcs: DataFrame, order: Literal["degree", "id"] = "degree") -
     edges of unknown quality use :func:`count_by_stated_degrees`.
     """
     if order == "id":
-        return _count_in_id_order(Graph.from_arcs(arcs))
+        return ForwardIndex.of(Graph.from_arcs(arcs), min_degree=_ID_ORDER_DEGREE).count()
     if order != "degree":
         raise ValueError(f"order must be 'degree' or 'id', not {order!r}")
     if {"src_degree", "dst_degree"} <= set(arcs.columns):
@@ -36,21 +37,6 @@ def triangle_count(arcs: DataFrame, order: Literal["degree", "id"] = "degree") -
     return ForwardIndex.of(Graph.from_arcs(arcs)).count()
 
 
-def _count_in_id_order(graph: Graph) -> DataFrame:
-    """Find each triangle at the edge between its two smallest ids.
-
-    Pairing up the larger neighbours of a low-numbered hub would take quadratic time. So each edge
-    walks the larger neighbours of whichever end has the lower degree, and tests the other end.
-    """
-    bases = graph.oriented().select(F.col("src").alias("apex"), F.col("dst").alias("src"))
-    rising = graph.edges.select(F.col("src").alias("apex"), "dst")
-    paths = balanced_join(
-        Side(rising, hot=[graph.hubs("apex")]), Side.at_most(bases, graph.edge_count), ["apex"]
-    )
-    closed = close_wedges(paths.where("src < dst"), graph)
-    return closed.agg(F.count("*").alias("triangles"))
-
-
 def count_by_stated_degrees(annotated: DataFrame) -> DataFrame:
     """One row ``(triangles)``: the closed wedges of the arcs that the stated degrees orient.
 

@@ -28,6 +28,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -41,6 +45,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file to a path that does not exist yet."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        remove_source = overwrite = False
+        ends = self._system, self._path, target._system, target._path
+        copy(*ends, remove_source, overwrite, self._system.getConf())
+
     def read_text(self) -> str:
         """The contents of a small metadata file."""
         stream = self._system.open(self._path)

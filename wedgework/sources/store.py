@@ -9,13 +9,14 @@ manifest that lists the folders of every table::
     <root>/degrees/0000000000-<unique>/    all rows, as of version 0
     <root>/degrees/0000000007-<unique>/    the rows that version 7 replaced or deleted
 
-Nothing is ever overwritten or removed. There may be one writer at a time, and any readers.
+A large folder is partitioned by a hash bucket of a vertex, so that a small batch opens only the
+buckets that it touches. No committed folder is ever overwritten or removed. There may be one writer
+at a time, and any readers.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,12 +24,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wedgework.operators.skew import Side, balanced_join
-from wedgework.sources.files import Location
+from wedgework import settings
+from wedgework.functions.rows import pooled
+from wedgework.operators.skew import Side, balanced_join, matching
+from wedgework.sources.files import Location, OwnLocation
 
 DELETED = "deleted"
 
@@ -37,6 +40,10 @@ MAX_FOLDERS = 32
 # The first folder is left out of that while it is this many times as large as all the others.
 _LARGE_BASE = 10
 
+# A folder has a power of two of buckets, and at most this many.
+MAX_BUCKETS = 4096
+_BUCKETS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,18 +51,21 @@ class Table:
 
     Rows committed to a table without a ``key`` are appended. Otherwise they replace all stored
     rows of the same key, and a row whose ``deleted`` column is true only removes those. ``unique``
-    promises one row per key, which spares readers the search for hot keys.
+    promises one row per key, which spares readers the search for hot keys. ``vertex`` names the
+    64-bit column by which a :class:`View` looks rows up.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     unique: bool = True
+    vertex: str | None = None
 
 
 class _Folder(NamedTuple):
     name: str
     rows: int
+    buckets: int = 1
 
 
 class Store:
@@ -81,11 +91,21 @@ class Store:
         """Whether the table has ever been part of a commit."""
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of the table; none if it was never written."""
-        rows = self._newest_rows(table, self._tables.get(table.name, []))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of the table; none if it was never written.
+
+        ``keys`` selects rows by the table's ``vertex`` and any more of its key. It is broadcast.
+        """
+        folders = self._tables.get(table.name, [])
+        if keys is None:
+            rows = self._newest_rows(table, folders)
+        else:
+            rows = self._newest_matches(table, folders, keys)
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def view(self, table: Table, where: Column | str = "true") -> View:
+        return View(self, table, where)
+
     def commit(
         self,
         changes: Mapping[Table, DataFrame],
@@ -147,12 +167,33 @@ class Store:
             ).where("_version >= coalesce(_newest, 0)")
         return rows.select(*columns)
 
-    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
+    def _newest_matches(self, table: Table, folders: list[_Folder], keys: DataFrame) -> DataFrame:
+        """Filter first and compare versions after, so that only the matches are shuffled."""
+        touched = None
+        if any(folder.buckets > 1 for folder in folders):
+            touched = keys.agg(F.collect_set(_bucket(table, MAX_BUCKETS))).first()[0]
+        scanned = self._scan(table, folders, touched)
+        rows = scanned.join(F.broadcast(keys), keys.columns, "semi")
+        if table.key and len(folders) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*table.key))
+            rows = rows.withColumn("_newest", newest).where("_version = _newest")
+        return rows.select(*scanned.columns[:-1])
+
+    def _scan(
+        self, table: Table, folders: list[_Folder], touched: list[int] | None = None
+    ) -> DataFrame:
         schema = f"{table.schema}, {DELETED} boolean, _version long"
         if not folders:
             return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
-        paths = [f"{self.root}/{table.name}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = {folder: f"{self.root}/{table.name}/{folder.name}" for folder in folders}
+        flat = [path for folder, path in paths.items() if folder.buckets == 1]
+        scans = [self.spark.read.schema(schema).parquet(*flat)] if flat else []
+        for folder in (folder for folder in folders if folder.buckets > 1):
+            rows = self.spark.read.schema(f"{schema}, bucket int").parquet(paths[folder])
+            if touched is not None:
+                rows = rows.where(F.col("bucket").isin({n % folder.buckets for n in touched}))
+            scans.append(rows.drop("bucket"))
+        return pooled(*scans)
 
     def _merged(self, table: Table) -> list[_Folder]:
         """The folders of the table, rewritten as fewer if they have piled up."""
@@ -165,7 +206,6 @@ class Store:
         return [base, self._write(table, self._newest_rows(table, changes), self.version)]
 
     def _write(self, table: Table, rows: DataFrame, version: int) -> _Folder:
-        name = f"{version:010d}-{uuid.uuid4().hex}"
         stamped = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)),
             DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED),
@@ -173,5 +213,47 @@ class Store:
         )
         observation = Observation()
         counted = stamped.observe(observation, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{table.name}/{name}")
-        return _Folder(name, observation.get["rows"])
+        flat, bucketed = (OwnLocation(self.root / table.name, f"{version:010d}") for _ in range(2))
+        counted.write.parquet(str(flat))
+        written = _Folder(flat.name, observation.get["rows"])
+
+        # Only now is the size known. A large folder is written again, in buckets.
+        shares = written.rows // settings.task_rows(self.spark)
+        if table.vertex is None or not shares:
+            return written
+        buckets = min(1 << (_BUCKETS_PER_TASK * shares - 1).bit_length(), MAX_BUCKETS)
+        # Cutting by range splits a hub's bucket over several tasks.
+        (
+            self._scan(table, [written])
+            .withColumn("bucket", _bucket(table, buckets))
+            .repartitionByRange(shares + 1, "bucket", F.xxhash64(*stamped.columns))
+            .sortWithinPartitions("bucket", *stamped.columns)
+            .write.partitionBy("bucket")
+            .parquet(str(bucketed))
+        )
+        flat.remove()
+        return _Folder(bucketed.name, written.rows, buckets)
+
+
+@dataclass(frozen=True)
+class View:
+    """Some rows of a stored table, to be read only around the keys of a batch."""
+
+    store: Store
+    table: Table
+    where: Column | str
+
+    def whole(self) -> DataFrame:
+        return self.store.read(self.table).where(self.where)
+
+    def around(self, keys: Side) -> DataFrame:
+        """At least the rows with these keys, and no others if the keys are few."""
+        return self.store.read(self.table, keys.frame if keys.fits() else None).where(self.where)
+
+    def matching(self, keys: Side) -> DataFrame:
+        """Just the rows with these keys, each of which names at most one row."""
+        return self.around(keys) if keys.fits() else matching(self.whole(), keys)
+
+
+def _bucket(table: Table, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(table.vertex).cast("long")), F.lit(buckets)).cast("int")

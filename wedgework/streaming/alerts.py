@@ -10,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wedgework.functions.numbers import quotient
 from wedgework.functions.times import micros, micros_between
+from wedgework.jobs.stored_graph import ADJACENCY, DEGREES
 from wedgework.operators.changes import new_edges
 from wedgework.operators.edges import canonicalize, dedup_edges
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
-from wedgework.operators.skew import Side, lookup
+from wedgework.operators.skew import KeySizes, Side, lookup
 from wedgework.sources.scratch import save
 from wedgework.sources.store import Store, Table
-from wedgework.streaming.feed import follows, into_store, timely_follows
+from wedgework.streaming.feed import follows, into_store, into_watermarked_table, timely_follows
 
 CLOSURES = Table("closures", "event_id long, src long, dst long, closed_wedges long")
 BURSTS = Table(
@@ -27,23 +28,32 @@ RETURNED_FOLLOWS = Table(
     "returned_follows",
     "first_event_id long, second_event_id long, src long, dst long, delay_seconds long",
 )
+BUSY_ARCS = Table("busy_arcs", "src long, dst long, shards long")
+
+# Spark adds whole days by the session's calendar, where a day can be this much longer or shorter.
+_CLOCK_CHANGE = timedelta(hours=2)
 
 
 def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStreamWriter:
     """Append to ``CLOSURES`` each follow whose ends share neighbours in ``graph``, but no edge.
 
-    The graph is fixed: the events do not change it. An event that comes again is not flagged again.
+    The graph is stored on the first start and stays fixed: the events do not change it. An event
+    that comes again is not flagged again.
     """
-    # Stored now, since the scratch tables made during a batch do not outlast it.
-    graph = Graph.from_tables(graph.edges, graph.vertices)
+    if not (opened := Store(graph.spark, root)).has(ADJACENCY):
+        opened.commit({ADJACENCY: graph.adjacency(), DEGREES: graph.vertices})
 
     def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
         event_id = F.col("event.event_id")
         arrived = save(batch.distinct(), first=F.min(event_id), last=F.max(event_id))
         if not arrived.rows:
             return
-        unlinked = new_edges(graph.edges, dedup_edges(arrived.frame))
-        counts = canonicalize(common_neighbors(graph, unlinked)).groupBy("src", "dst").count()
+        adjacency, degrees = store.view(ADJACENCY), store.view(DEGREES)
+        unlinked = new_edges(adjacency, dedup_edges(arrived.frame))
+        ends = save(degrees.matching(Side(unlinked.frame.select(each_end()), 2 * unlinked.bytes)))
+        stored = Graph.from_tables(adjacency.around, degrees.whole())
+        shared = common_neighbors(stored, unlinked, Side.of(ends))
+        counts = canonicalize(shared).groupBy("src", "dst").count()
         flagged = lookup(arrived.frame, Side.at_most(counts, arrived.rows), ["src", "dst"])
         id_range = F.col("event_id").between(arrived.metrics["first"], arrived.metrics["last"])
         closures = flagged.select("event.*", F.col("count").alias("closed_wedges")).join(
@@ -78,42 +88,60 @@ def flag_follower_bursts(
         .where(F.col("count") >= min_followers)
         .selectExpr("dst AS id", "window.start AS window_start", "count AS new_followers")
     )
-    return _into_table(counts, root, BURSTS).outputMode("update")
+    return into_watermarked_table(counts, events, root, BURSTS).outputMode("update")
 
 
 def flag_returned_follows(
-    events: DataFrame, root: str, *, within: timedelta = timedelta(hours=24), shards: int = 4
+    events: DataFrame,
+    root: str,
+    *,
+    within: timedelta = timedelta(hours=24),
+    history: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Append to ``RETURNED_FOLLOWS`` each pair of opposite follows at most ``within`` apart.
 
-    Late events are dropped, and the state holds only the follows that can still be returned. The
-    follows from the smaller id of a pair are dealt out to ``shards`` tasks and those back are
-    copied to all of them, so that one very busy pair does not hold up the stream.
+    Late events are dropped, and the state holds only the follows that can still be returned. An
+    arc that is hot in ``history``, a table of events like those to come, is dealt out to several
+    tasks, and the follows back are copied to those. State cannot be dealt anew, so the arcs are
+    chosen on the first start.
     """
-
-    def unique_follows(direction: str) -> DataFrame:
-        return timely_follows(events.where(direction)).dropDuplicates(["event_id", "event_time"])
-
-    own_shard = F.pmod(F.hash("event_id"), F.lit(shards))
-    rising = unique_follows("src < dst").withColumn("shard", own_shard)
-    falling = unique_follows("src > dst").select(
-        F.col("dst").alias("src"),
-        F.col("src").alias("dst"),
-        F.col("event_id").alias("back_id"),
-        F.col("event_time").alias("back_time"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+    store, arc = Store(events.sparkSession, root), ["src", "dst"]
+    if store.version < 0:
+        hot = None if history is None else KeySizes.count(follows(history), arc).hot(arc)
+        store.commit({} if hot is None else {BUSY_ARCS: hot})
+
+    def tiled(direction: str, own_tile: str, other_tile: str) -> DataFrame:
+        rows = timely_follows(events.where(direction)).dropDuplicates(["event_id", "event_time"])
+        if not store.has(BUSY_ARCS):
+            return rows
+        for names in (("src", "dst", "own"), ("dst", "src", "other")):
+            rows = rows.join(F.broadcast(store.read(BUSY_ARCS).toDF(*names)), arc, "left")
+        own, other = (F.coalesce(shards, F.lit(1)) for shards in ("own", "other"))
+        return rows.select(
+            "*",
+            F.pmod(F.xxhash64("event_id"), own).alias(own_tile),
+            F.explode(F.sequence(F.lit(0), other - 1)).alias(other_tile),
+        ).drop("own", "other")
+
+    tiles = ["rising_tile", "falling_tile"]
+    rising = tiled("src < dst", *tiles)
+    falling = canonicalize(tiled("src > dst", *tiles[::-1])).withColumnsRenamed(
+        {"event_id": "back_id", "event_time": "back_time"}
     )
-    time = F.col("event_time")
-    close_in_time = F.col("back_time").between(time - within, time + within)
+    # The range tells Spark when to drop state, and the exact distance decides.
+    time, reach = F.col("event_time"), within + _CLOCK_CHANGE
+    close_in_time = F.col("back_time").between(time - reach, time + reach)
     both = F.array(
         F.struct("event_time", "event_id", "src", "dst"),
         F.expr("struct(back_time AS event_time, back_id AS event_id, dst AS src, src AS dst)"),
     )
     delay = micros_between("first.event_time", "second.event_time")
     pairs = (
-        rising.join(falling, ["src", "dst", "shard"])
+        rising.join(falling, [*arc, *(tiles if store.has(BUSY_ARCS) else [])])
         .where(close_in_time)
-        .select(F.array_min(both).alias("first"), F.array_max(both).alias("second"))
+        .select(F.inline(F.array(F.struct(F.array_min(both), F.array_max(both)))))
+        .toDF("first", "second")
+        .where(delay <= micros(within))
         .select(
             F.col("first.event_id").alias("first_event_id"),
             F.col("second.event_id").alias("second_event_id"),
@@ -122,11 +150,4 @@ def flag_returned_follows(
             quotient(delay, micros(timedelta(seconds=1))).alias("delay_seconds"),
         )
     )
-    return _into_table(pairs, root, RETURNED_FOLLOWS)
-
-
-def _into_table(stream: DataFrame, root: str, table: Table) -> DataStreamWriter:
-    def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
-        store.commit({table: batch}, batch_id=batch_id)
-
-    return into_store(stream, root, apply)
+    return into_watermarked_table(pairs, events, root, RETURNED_FOLLOWS)

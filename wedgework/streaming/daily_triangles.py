@@ -10,9 +10,9 @@ from wedgework.functions.numbers import total
 from wedgework.functions.rows import pooled
 from wedgework.functions.times import utc_date
 from wedgework.operators.changes import degree_changes, new_edges, triangle_changes
-from wedgework.operators.edges import simple_edges
+from wedgework.operators.edges import adjacency, simple_edges
 from wedgework.sources.scratch import save
-from wedgework.sources.store import Store, Table
+from wedgework.sources.store import Store, Table, View
 from wedgework.sources.tables import SCHEMAS
 from wedgework.streaming.feed import follows, into_store, is_late
 
@@ -20,8 +20,10 @@ DAYS = Table(
     "days", "event_date date, edges long, triangles long, late_events long", ("event_date",)
 )
 LATE_EVENTS = Table("late_events", f"{SCHEMAS['edge_events']}, event_date date")
-DAY_EDGES = Table("day_edges", "event_date date, src long, dst long")
-DAY_DEGREES = Table("day_degrees", "event_date date, id long, degree long", ("event_date", "id"))
+DAY_ADJACENCY = Table("day_adjacency", "event_date date, src long, dst long", vertex="src")
+DAY_DEGREES = Table(
+    "day_degrees", "event_date date, id long, degree long", ("event_date", "id"), vertex="id"
+)
 
 _DAY = ["event_date"]
 _FIGURES = ("edges", "triangles", "late_events")
@@ -43,19 +45,20 @@ def _add_to_days(store: Store, events: DataFrame, batch_id: int) -> None:
     if not batch.rows:
         return
 
-    def recent(table: Table) -> DataFrame:
+    def recent(table: Table) -> View:
         """Parquet statistics skip the other dates, so a batch does not slow as history grows."""
         span = F.col("event_date").between(batch.metrics["first"], batch.metrics["last"])
-        return store.read(table).where(span)
+        return store.view(table, span)
 
-    stored_edges, stored_degrees = recent(DAY_EDGES), recent(DAY_DEGREES)
-    edges = new_edges(stored_edges, simple_edges(batch.frame.where(~is_late()), _DAY))
+    stored_adjacency, stored_degrees = recent(DAY_ADJACENCY), recent(DAY_DEGREES)
+    edges = new_edges(stored_adjacency, simple_edges(batch.frame.where(~is_late()), _DAY))
     degrees = degree_changes(stored_degrees, edges, _DAY)
-    triangles = triangle_changes(stored_edges, stored_degrees, edges, degrees, _DAY)
-    late = batch.frame.where(is_late()).distinct().join(recent(LATE_EVENTS), "event_id", "anti")
+    triangles = triangle_changes(stored_adjacency, stored_degrees, edges, degrees, _DAY)
+    late_before = recent(LATE_EVENTS).whole()
+    late = batch.frame.where(is_late()).distinct().join(late_before, "event_id", "anti")
 
     days = pooled(
-        recent(DAYS),
+        recent(DAYS).whole(),
         edges.frame.selectExpr(*_DAY, "1 AS edges"),
         triangles.selectExpr(*_DAY, "1 AS triangles"),
         late.selectExpr(*_DAY, "1 AS late_events"),
@@ -63,7 +66,7 @@ def _add_to_days(store: Store, events: DataFrame, batch_id: int) -> None:
     updates = {
         DAYS: days.groupBy(*_DAY).agg(*(total(figure).alias(figure) for figure in _FIGURES)),
         LATE_EVENTS: late,
-        DAY_EDGES: edges.frame,
+        DAY_ADJACENCY: adjacency(edges.frame),
         DAY_DEGREES: degrees.frame.withColumnRenamed("new_degree", "degree"),
     }
     store.commit(updates, batch_id=batch_id)

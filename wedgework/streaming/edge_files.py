@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wedgework.operators.edges import canonicalize
-from wedgework.operators.skew import Side, matching
+from wedgework.operators.skew import Side
 from wedgework.sources.edge_text import classify_lines
 from wedgework.sources.scratch import save
 from wedgework.sources.store import Store, Table
 from wedgework.streaming.feed import into_store
 
-EDGE_COUNTS = Table("edges", "src long, dst long, line_count long", ("src", "dst"))
+EDGE_COUNTS = Table("edges", "src long, dst long, line_count long", ("src", "dst"), vertex="src")
 QUARANTINE = Table("quarantine", "file_path string, line_text string, reason string")
 
 
@@ -31,7 +31,7 @@ def _ingest(store: Store, lines: DataFrame, batch_id: int) -> None:
     rejection = F.struct("file_path", "line_text", F.col("status").alias("reason"))
     parsed = save(lines.select("src", "dst", F.when(is_bad, rejection).alias("rejection")))
     pairs = canonicalize(parsed.frame.select("src", "dst"))
-    earlier = matching(store.read(EDGE_COUNTS), Side.at_most(pairs, parsed.rows))
+    earlier = store.view(EDGE_COUNTS).matching(Side.at_most(pairs, parsed.rows))
     counts = (
         earlier.union(pairs.withColumn("line_count", F.lit(1)))
         .groupBy("src", "dst")

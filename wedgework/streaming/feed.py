@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -9,26 +10,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wedgework.functions.rows import pooled
+from wedgework.functions.tasks import thinned
 from wedgework.functions.times import micros, micros_between
 from wedgework.operators.edges import drop_loops
-from wedgework.sources.scratch import scratch_scope
-from wedgework.sources.store import Store
+from wedgework.sources.scratch import save, scratch_scope
+from wedgework.sources.store import Store, Table
 from wedgework.sources.tables import SCHEMAS
 
 ALLOWED_LATENESS = timedelta(hours=24)
 
-# How far the feed may stray from the order of arrival before a watermark could drop an event.
-_DELIVERY_SLACK = timedelta(hours=1)
+OUT_OF_ORDER = Table("out_of_order", "event_id long, src long, dst long, event_time timestamp")
+_ARRIVALS = Table("arrivals", "latest long")
+
+# The extra hour is how far the feed may stray from the order of arrival without losing anything.
+_WATERMARK_DELAY = ALLOWED_LATENESS + timedelta(hours=1)
+
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
+
+_log = logging.getLogger(__name__)
 
 
 def read_event_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """Watch a folder for Parquet files of arc events. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(SCHEMAS["edge_events"]).options(**options).parquet(path)
+    reader = spark.readStream.options(**_SOURCE_OPTIONS | options)
+    return reader.schema(SCHEMAS["edge_events"]).parquet(path)
 
 
 def read_line_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """Watch a folder and those inside it for text files, as ``(file_path, line_text)``."""
-    lines = spark.readStream.options(**options).text(path, recursiveFileLookup=True)
+    reader = spark.readStream.options(**_SOURCE_OPTIONS | options)
+    lines = reader.text(path, recursiveFileLookup=True)
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 
@@ -52,14 +65,49 @@ def timely_follows(events: DataFrame) -> DataFrame:
     held back by the arrival times, through a second input that passes no rows: Spark goes by the
     slower of the two, and an event that is dated in the future cannot push it ahead.
     """
-    delay = f"{int((ALLOWED_LATENESS + _DELIVERY_SLACK).total_seconds())} seconds"
+    delay = f"{int(_WATERMARK_DELAY.total_seconds())} seconds"
     columns = ["event_id", "src", "dst"]
-    timely = follows(events).where(~is_late()).select(*columns, "event_time")
+    timely = thinned(_timely(events))
     arrivals = events.select(*columns, F.col("arrived_at").alias("event_time"))
     clock = arrivals.withWatermark("event_time", delay).where(F.hour("event_time") < 0)
     return timely.withWatermark("event_time", delay).union(clock)
 
 
+def _timely(events: DataFrame) -> DataFrame:
+    return follows(events).where(~is_late()).select("event_id", "src", "dst", "event_time")
+
+
+def into_watermarked_table(
+    results: DataFrame, events: DataFrame, root: str, table: Table
+) -> DataStreamWriter:
+    """Commit the results of a query over :func:`timely_follows`, and report what they may lack.
+
+    A follow that is not late can still be behind the watermark, if its file was delivered out of
+    order. Such follows are logged, and listed in ``OUT_OF_ORDER`` by the same commit. They include
+    repeats of follows that were counted, since the state that would tell those is gone.
+    """
+    stream = pooled(
+        results.select(F.struct("*").alias("result")),
+        _timely(events).select(F.struct("*").alias("follow")),
+        events.select(F.unix_micros("arrived_at").alias("latest")),
+    )
+
+    def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
+        clock = store.read(_ARRIVALS).agg(F.max("latest")).first()[0]
+        is_behind = F.unix_micros("follow.event_time") + micros(_WATERMARK_DELAY) <= F.lit(clock)
+        rows = save(batch, behind=F.count_if(is_behind), latest=F.max("latest"))
+        changes = {
+            table: rows.frame.dropna(subset="result").select("result.*"),
+            _ARRIVALS: store.spark.range(1).select(F.lit(rows.metrics["latest"]).alias("latest")),
+        }
+        if behind := rows.metrics["behind"]:
+            _log.warning("%d follows came out of order and may be missed; see %s", behind, root)
+            changes[OUT_OF_ORDER] = rows.frame.where(is_behind).select("follow.*").distinct()
+        store.commit(changes, batch_id=batch_id)
+
+    return into_store(stream, root, apply)
+
+
 def into_store(
     stream: DataFrame, root: str, apply: Callable[[Store, DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 import subprocess
 import sys
@@ -147,6 +148,33 @@ def test_an_unfinished_handover_is_not_counted(spark, crawl, tmp_path):
         text_files.count_in_two_stages(spark, *paths)
 
 
+def test_a_handover_is_not_resumed_once_its_input_has_changed(spark, crawl, tmp_path):
+    paths = [str(tmp_path / name) for name in ("crawl", "handover", "total")]
+    text_files.annotate_degrees(spark, *paths[:2])
+    (crawl / "more.txt").write_text("21 22\n22 23\n21 23\n")
+    with pytest.raises(FileExistsError, match="was made from"):
+        text_files.count_in_two_stages(spark, *paths)
+
+
+def test_a_half_copied_handover_is_finished_before_it_is_counted(spark, crawl, tmp_path):
+    """This is what a run leaves that is killed while an object store renames its draft."""
+    handover, total = tmp_path / "handover", str(tmp_path / "total")
+    text_files.annotate_degrees(spark, str(crawl), str(handover))
+    draft = tmp_path / json.loads((handover / "_ORIGIN").read_text())["draft"]
+    draft.mkdir()
+    part = max(handover.glob("part-*"), key=lambda file: file.stat().st_size)
+    part.rename(draft / part.name)
+    with pytest.raises(FileExistsError, match="not a finished"):
+        text_files.count_in_two_stages(spark, str(crawl), str(handover), total)
+
+    (handover / "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError, match="not a finished"):
+        text_files.count_annotated(spark, str(handover), total)
+    text_files.count_in_two_stages(spark, str(crawl), str(handover), total)
+    assert rows(ww.read_count(spark, total)) == [(7, "Result\t7")]
+    assert (handover / "_SUCCESS").exists()
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     result, kept = str(tmp_path / "result"), tmp_path / "kept"
     command = ["query", "dense_vertex_ids", data_dir("sf0.001"), result, "--keep", str(kept)]

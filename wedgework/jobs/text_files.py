@@ -1,7 +1,7 @@
 """From edge-list text files to degree-annotated files and triangle totals.
 
-Every job refuses an existing output before it does any work, fails on a malformed number, and
-makes its output appear only once it is complete.
+Every job refuses an existing output, fails on a malformed number, and marks its output as complete
+only once it is. A job that was stopped can be started again with the same arguments.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from wedgework.operators.degrees import degree_edges
 from wedgework.operators.triangles import count_by_stated_degrees, triangle_count
+from wedgework.sources import text_folders
 from wedgework.sources.edge_text import (
     format_degree_edges,
     read_degree_edges,
@@ -19,20 +20,22 @@ from wedgework.sources.edge_text import (
 from wedgework.sources.files import Location
 from wedgework.sources.scratch import save
 
-# Lies in a finished folder of annotated edges, and names the input that they were made from.
-SOURCE_MARKER = "_SOURCE"
-
 
 def annotate_degrees(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write each distinct edge of the raw files in both directions, with both ends' degrees."""
-    with Location(spark, output_path).published() as draft:
-        format_degree_edges(degree_edges(read_edges(spark, input_path))).write.text(str(draft))
-        (draft / SOURCE_MARKER).write_text(str(Location(spark, input_path)))
+
+    def write(draft: Location) -> None:
+        annotated = degree_edges(read_edges(spark, input_path))
+        text_folders.write_lines(format_degree_edges(annotated), draft)
+
+    origin = text_folders.describe_input(spark, input_path)
+    text_folders.publish(Location(spark, output_path), write, origin)
 
 
 def count_annotated(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the labelled total for annotated files from any source, trusting their degrees."""
-    Location(spark, output_path).require_absent()
+    text_folders.require_free(Location(spark, output_path))
+    text_folders.require_complete(Location(spark, input_path))
     write_count(count_by_stated_degrees(read_degree_edges(spark, input_path)), output_path)
 
 
@@ -41,29 +44,21 @@ def count_in_two_stages(
 ) -> None:
     """Run :func:`annotate_degrees` into ``handover_path``, then write the labelled total from it.
 
-    If an earlier run got as far as a finished hand-over folder for the same input path, only the
-    second stage runs. Anything else in its place is refused.
+    If an earlier run got as far as a finished hand-over folder, and no input file has been added,
+    removed or changed since, only the second stage runs. Anything else in its place is refused.
     """
-    Location(spark, output_path).require_absent()
+    text_folders.require_free(Location(spark, output_path))
     handover = Location(spark, handover_path)
-    if handover.exists():
-        _require_resumable(handover, Location(spark, input_path))
-    else:
+    if text_folders.is_free(handover):
         annotate_degrees(spark, input_path, handover_path)
+    else:
+        text_folders.require_complete(handover, text_folders.describe_input(spark, input_path))
     write_count(triangle_count(read_degree_edges(spark, handover_path)), output_path)
 
 
 def count_directly(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the bare total for the lines with exactly two fields, with no files in between."""
-    Location(spark, output_path).require_absent()
+    text_folders.require_free(Location(spark, output_path))
     # The count reads its input twice, and text is slow to parse and, if gzipped, cannot be split.
     arcs = save(read_edges(spark, input_path, exact=True)).frame
-    write_count(triangle_count(arcs), output_path, label=None)
-
-
-def _require_resumable(handover: Location, source: Location) -> None:
-    marker = handover / SOURCE_MARKER
-    if not marker.exists():
-        raise FileExistsError(f"{handover} exists, but is not a finished hand-over folder")
-    if (made_from := marker.read_text()) != str(source):
-        raise FileExistsError(f"{handover} was made from {made_from}, not from {source}")
+    write_count(triangle_count(arcs, order="id"), output_path, label=None)

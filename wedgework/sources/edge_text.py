@@ -14,11 +14,13 @@ An output path is a folder that must not exist yet; it appears only when it is c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.fields import has_fields, has_integer_fields, integer_fields
+from wedgework.sources import text_folders
 from wedgework.sources.files import Location
 
 EDGE_FIELDS = ("src", "dst")
@@ -100,14 +102,15 @@ def format_degree_edges(annotated: DataFrame) -> DataFrame:
 
 def write_degree_edges(annotated: DataFrame, path: str) -> None:
     """Write annotated edges as a text folder."""
-    _write_text(format_degree_edges(annotated), path)
+    write = partial(text_folders.write_lines, format_degree_edges(annotated))
+    text_folders.publish(Location(annotated.sparkSession, path), write)
 
 
 def write_count(total: DataFrame, path: str, *, label: str | None = TOTAL_LABEL) -> None:
     """Write the one row of ``total`` as a one-line text folder; bare if ``label`` is None."""
-    _write_text(total.select(F.concat_ws("\t", F.lit(label), "triangles")), path)
+    [(line,)] = total.select(F.concat_ws("\t", F.lit(label), "triangles")).take(2)
 
+    def write(draft: Location) -> None:
+        (draft / "part-00000.txt").write_text(f"{line}\n")
 
-def _write_text(lines: DataFrame, path: str) -> None:
-    with Location(lines.sparkSession, path).published() as draft:
-        lines.write.text(str(draft))
+    text_folders.publish(Location(total.sparkSession, path), write, origin=line)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise, product
 
@@ -12,14 +12,34 @@ import pytest
 
 from tests import brute_force
 from tests.conftest import session_with
-from tests.samples import START, clique, frame, graph, messy_arcs, rows, vertex_ids
+from tests.samples import (
+    START,
+    clique,
+    event_frame,
+    frame,
+    graph,
+    messy_arcs,
+    messy_events,
+    rows,
+    vertex_ids,
+)
 from wedgework import Graph, settings
-from wedgework.analytics import baskets, cliques, cohesion, motifs, partitioning, suggestions
+from wedgework.analytics import (
+    baskets,
+    cliques,
+    cohesion,
+    lifetimes,
+    motifs,
+    partitioning,
+    suggestions,
+)
 from wedgework.analytics.degree_structure import degree_assortativity
 from wedgework.analytics.mentions import heaviest_triangles
 from wedgework.analytics.temporal_cycles import temporal_cycles
 from wedgework.functions.numbers import WIDE_INTEGER, choose_three, choose_two
+from wedgework.operators import peeling
 from wedgework.operators.components import component_labels
+from wedgework.sources.scratch import save
 
 # A connected shape on four vertices is told by its sorted degrees.
 MOTIFS = {
@@ -83,6 +103,15 @@ def test_maximal_cliques_overlap_but_never_nest(either, min_size):
     assert [members for (members,) in rows(found)] == sorted([*expected, large])
 
 
+def test_the_search_of_a_dense_neighbourhood_is_shared_out():
+    linked = brute_force.neighbors(random_graph(seed=1, size=40, density=0.7))
+    fans = [{"b": v, "tops": [w for w in linked[v] if w > v]} for v in sorted(linked)]
+    whole = list(cliques._cliques_among(fans, 4, share=0, shares=1))
+    shares = [list(cliques._cliques_among(fans, 4, share, shares=5)) for share in range(5)]
+    assert sorted(sum(shares, [])) == sorted(whole)
+    assert max(map(len, shares)) < len(whole) / 2
+
+
 def test_components_of_long_chains(cluster):
     shuffled = random.Random(4).sample(range(1000, 2000), 1000)
     links = [*pairwise(range(600)), *pairwise(shuffled), (5000, 5000), *[(-1, -2)] * 200]
@@ -108,6 +137,40 @@ def test_core_numbers_follow_single_falls_in_levels_too_large_for_a_task(spark):
     assert cores == brute_force.peeling_levels(brute_force.edges(arcs))
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """One entry for each peeling pass that the test runs."""
+    seen, lower = [], peeling._lower
+    monkeypatch.setattr(peeling, "_lower", lambda *work: seen.append(work) or lower(*work))
+    return seen
+
+
+def test_a_long_tail_on_a_split_level_takes_few_passes(spark, passes):
+    session, ring, tail = session_with(spark, {settings.TASK_ROWS: 30_000}), 20_000, 2000
+    arcs = [*pairwise(range(ring + tail)), (0, ring - 1)]
+    cores = {vertex: core for vertex, _, core in rows(cohesion.core_numbers(graph(session, arcs)))}
+    assert cores == dict.fromkeys(range(ring), 2) | dict.fromkeys(range(ring, ring + tail), 1)
+    assert any(work.is_narrowed for work, _ in passes)
+    assert len(passes) <= math.log2(tail)
+
+
+@pytest.mark.parametrize("task_rows", [3_000_000, 80_000])
+def test_an_open_tube_unravels_in_few_passes(spark, passes, task_rows):
+    def tube(first: int, rings: int, is_closed: bool) -> list[tuple[int, int]]:
+        """Every edge lies in two triangles, except at the rims of an open tube."""
+        return [
+            (first + 5 * ring + seat, first + 5 * ((ring + along) % rings) + (seat + around) % 5)
+            for ring, seat in product(range(rings), range(5))
+            for along, around in ((0, 1), (1, 0), (1, 1))
+            if is_closed or ring + along < rings
+        ]
+
+    session, torus = session_with(spark, {settings.TASK_ROWS: task_rows}), tube(0, 3000, True)
+    truss = cohesion.k_truss(graph(session, torus + tube(10**6, 500, False)), 4)
+    assert rows(truss) == [(*edge, 2) for edge in sorted(brute_force.edges(torus))]
+    assert len(passes) <= math.log2(500) + 2
+
+
 @pytest.mark.parametrize("limit", [5, 2000])
 def test_heaviest_triangles_are_found_among_the_heaviest_edges(spark, limit):
     session, rng = session_with(spark, {settings.TASK_ROWS: 100}), random.Random(7)
@@ -169,6 +232,21 @@ def test_a_giant_basket_is_counted_without_listing_its_links(cluster, distinct_l
     assert rows(size) == [tuple(map(len, expected))]
 
 
+@pytest.mark.parametrize("distinct_lines", [(3, 1000), (40, 40, 2)])
+def test_overlapping_giant_baskets_are_not_listed_either(spark, monkeypatch, distinct_lines):
+    rng, listed, links = random.Random(0), [], baskets._links
+    monkeypatch.setattr(baskets, "_links", lambda *args: listed.append(args[1]) or links(*args))
+    lines = [(rng.randrange(10, 300), rng.randrange(4), rng.randrange(700)) for _ in range(1500)]
+    for basket, count in enumerate(distinct_lines):
+        lines += [(basket, rng.randrange(count), rng.randrange(600)) for _ in range(330)]
+    arcs = [(x[2], y[2]) for x, y in clique(lines) if x[0] == y[0] and x[1] != y[1]]
+    expected = brute_force.degrees(arcs), brute_force.edges(arcs), brute_force.triangles(arcs)
+    session = session_with(spark, {settings.TASK_ROWS: 10_000})
+    size = baskets.basket_graph_size(frame(session, lines, "basket long, line long, item long"))
+    assert rows(size) == [tuple(map(len, expected))]
+    assert listed[0].largest < 20
+
+
 def test_temporal_cycles_with_one_very_busy_leg(either):
     rng = random.Random(8)
     pairs = [tuple(rng.sample(range(4), 2)) for _ in range(80)] + [(0, 1)] * 40
@@ -192,7 +270,30 @@ def test_shards_are_equal_and_keep_circles_together(spark):
     ids = rng.sample(range(1, 10**6), 240)
     arcs = [pair for start in range(0, 240, 10) for pair in clique(ids[start : start + 10])]
     arcs += [tuple(rng.sample(ids, 2)) for _ in range(200)] + [(0, vertex) for vertex in ids[::3]]
-    shard = dict(rows(partitioning.triangle_cut_partition(graph(spark, arcs), shards=4)))
+    circles, triangles = graph(spark, arcs), brute_force.triangles(arcs)
+    shards = partitioning.triangle_cut_partition(circles, shards=4)
+    shard = dict(rows(shards))
     assert sorted(Counter(shard.values()).values()) == [60, 60, 60, 61]
-    cut = [len({shard[corner] for corner in t}) > 1 for t in brute_force.triangles(arcs)]
-    assert sum(cut) / len(cut) < 0.15
+    cut = [t for t in triangles if len({shard[corner] for corner in t}) > 1]
+    assert len(cut) / len(triangles) < 0.15
+    assert rows(partitioning.triangles_cut(circles, shards)) == [
+        (v, shard[v], sum(v in t for t in triangles), sum(v in t for t in cut)) for v in sorted(shard)
+    ]
+
+
+def test_triangle_spans_match_a_replay_of_the_feed(either):
+    crawl, events = messy_arcs(size=14), messy_events(count=900, size=8)
+    instants = sorted({event.event_time for event in events} - {None})
+    before, spans = set(), defaultdict(list)
+    for instant in [None, *instants]:
+        so_far = [e for e in events if instant and e.event_time and e.event_time <= instant]
+        after = brute_force.triangles(brute_force.arcs_after(crawl, so_far))
+        for triangle in after - before:
+            spans[triangle].append([instant, None])
+        for triangle in before - after:
+            spans[triangle][-1][1] = instant
+        before = after
+    assert max(map(len, spans.values())) > 2
+    history = save(lifetimes.edge_spans(frame(either, crawl), event_frame(either, events))).frame
+    found = [tuple(row.values()) for row in lifetimes.triangle_spans(history).toArrow().to_pylist()]
+    assert sorted(found) == [(*t, n, *s) for t in sorted(spans) for n, s in enumerate(spans[t], 1)]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.analytics.clustering import graph_size
 from wedgework.functions.numbers import WIDE_INTEGER, choose_two, total
+from wedgework.functions.rows import pooled
+from wedgework.operators.edges import canonicalize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import KeySizes, Side, lookup, tiled_self_join, with_group_totals
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import Saved, save
 
 
 def basket_graph_size(lines: DataFrame) -> DataFrame:
@@ -20,8 +22,8 @@ def basket_graph_size(lines: DataFrame) -> DataFrame:
     Rows with a null link nothing, and a link counts once however many baskets give it.
 
     The links of a basket grow with the square of its size. Ordinary baskets are expanded tile by
-    tile. If the largest is out of all proportion, such as a default key that has gathered a large
-    share of the table, its links are never listed and its triangles are calculated instead.
+    tile. The links of those out of all proportion, such as default keys that have gathered a large
+    share of the table, are never listed, and their triangles are calculated instead.
     """
     lines = lines.select("basket", "line", "item").dropna()
     sizes = KeySizes.count(lines, ["basket"])
@@ -32,9 +34,10 @@ def basket_graph_size(lines: DataFrame) -> DataFrame:
     only_line = F.when(F.min("line") == F.max("line"), F.min("line")).alias("line")
     items = save(lines.groupBy("basket", "item").agg(only_line)).frame
     sizes = KeySizes.count(items, ["basket"])
-    in_giant = F.col("basket") == sizes.frame.agg(F.max_by("basket", "count")).first()[0]
-    links = _links(items.where(~in_giant), KeySizes.of_stored(sizes.frame.where(~in_giant)))
-    return _size_with_giant_basket(save(links.distinct()).frame, items.where(in_giant))
+    giants = _giant_baskets(items, sizes)
+    ordinary = save(sizes.lookup(items, giants, ["basket"], "anti")).frame
+    links = save(_links(ordinary, KeySizes.count(ordinary, ["basket"])).distinct()).frame
+    return _size_with_giants(links, _seats(sizes.lookup(items, giants, ["basket"])))
 
 
 def _links(items: DataFrame, sizes: KeySizes) -> DataFrame:
@@ -43,48 +46,128 @@ def _links(items: DataFrame, sizes: KeySizes) -> DataFrame:
     return pairs.where(~same_line).select("src_item", "dst_item").toDF("src", "dst")
 
 
-def _size_with_giant_basket(links: DataFrame, giant: DataFrame) -> DataFrame:
-    """The size of the graph made of the listed ``links`` and the implied links of one basket.
+def _giant_baskets(items: DataFrame, sizes: KeySizes) -> DataFrame:
+    """``(basket, count)`` for the oversized baskets that are cheaper to calculate than to list.
 
-    The basket's items fall into blocks, one per line, and two are linked unless they share a
-    block. So block sizes give the triangles with three, two or one of these implied edges.
+    An item costs the calculation up to 9 ** n in its n-th giant basket, so that is all of them
+    unless many hold the same items.
     """
-    block = F.struct("line", F.when(F.col("line").isNull(), F.col("item")).alias("item"))
-    members = save(
-        with_group_totals(
-            giant.select("item", block.alias("key")), "key", block=F.min("item"), size=F.count("*")
-        ).drop("key"),
-        squares=total(F.col("size").cast(WIDE_INTEGER)),
-        cubes=total(F.col("size").cast(WIDE_INTEGER) * F.col("size")),
-    )
-    # Pairs and triples of items from different blocks, by Newton's identities.
-    count = members.rows
-    squares, cubes = int(members.metrics["squares"]), int(members.metrics["cubes"])
-    implied_edges = (count**2 - squares) // 2
-    three_implied = (count**3 - 3 * count * squares + 2 * cubes) // 6
+    oversized = sizes.frame.where(F.pow("count", 2) > settings.task_rows(items.sparkSession))
+    depth = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "basket"))
+    return save(
+        sizes.lookup(items, oversized, ["basket"])
+        .withColumn("cost", F.pow(F.lit(9), depth))
+        .groupBy("basket", "count")
+        .agg(F.sum("cost").alias("cost"))
+        .where(F.col("cost") <= F.pow("count", 2))
+        .drop("cost")
+    ).frame
+
+
+def _seats(giants: DataFrame) -> Saved:
+    """``(item, seats)``: the baskets in which it has links, each with the line if that is shared."""
+    keyed = giants.withColumn("key", F.struct("basket", "line"))
+    sized = with_group_totals(keyed, "key", size=F.count("line"))
+    seat = F.struct("basket", F.when(F.col("size") > 1, F.col("line")).alias("line"))
+    linked = sized.where(F.col("size") < F.col("count"))
+    return save(linked.groupBy("item").agg(F.sort_array(F.collect_list(seat)).alias("seats")))
+
+
+def _cliques(seats: str, end: str) -> Column:
+    """A generator of the signed cliques ``(<end>, <end>_sign)`` that an item with these seats is in.
+
+    Two items are linked unless, in every basket, they do not meet or share a line. As a formula that
+    is 1 - product(1 - meet + share). Each term of its expansion names some baskets and lines, and
+    is a clique of the items in all of those. Over the cliques of a pair, the signs add up to 1 if
+    it is linked, and else to 0.
+    """
+    return F.expr(f"""inline(aggregate(
+        {seats},
+        array(struct('' AS name, -1 AS sign)),
+        (terms, seat) -> concat(
+            terms,
+            transform(terms, t -> struct(
+                t.name || to_json(struct(seat.basket)) AS name, -t.sign AS sign)),
+            transform(filter(terms, t -> seat.line IS NOT NULL), t -> struct(
+                t.name || to_json(seat) AS name, t.sign AS sign))),
+        terms -> slice(terms, 2, size(terms)))) AS ({end}, {end}_sign)""")
+
+
+def _size_with_giants(links: DataFrame, members: Saved) -> DataFrame:
+    """The size of the graph made of the listed ``links`` and those that the seats imply.
 
+    A triangle has none, one, two or three implied edges, and the overlaps of the cliques give the
+    number of each kind but the first.
+    """
     placed = links
     for end in ("src", "dst"):
-        blocks = Side(members.frame.toDF(end, f"{end}_block", f"{end}_size"), members.bytes)
-        placed = lookup(placed, blocks, [end], "left", keys_like=links)
-    same_block = F.col("src_block") == F.col("dst_block")
-    listed = Graph.from_edges(placed.where(F.coalesce(same_block, F.lit(True))))
+        seats = Side(members.frame.toDF(end, f"{end}_seats"), members.bytes)
+        placed = lookup(placed, seats, [end], "left", keys_like=links)
+    is_implied = """exists(src_seats, a -> exists(dst_seats, b ->
+        a.basket = b.basket AND (a.line = b.line) IS NOT TRUE))"""
+    listed = Graph.from_edges(placed.where(f"{is_implied} IS NOT TRUE"))
+    overlaps = save(_clique_pairs(members.frame.selectExpr("seats src_seats", "seats dst_seats")))
+    cliques = overlaps.frame.where("src = dst").selectExpr("src id", "src_sign sign", "count size")
 
-    two_implied = listed.edges.where(same_block).select(count - F.col("src_size"))
     one_implied = (
         listed.adjacency()
-        .dropna(subset="dst_block")
-        .groupBy("src", "dst_block")
+        .select("src", _cliques("dst_seats", "dst"))
+        .groupBy("src", "dst", "dst_sign")
         .count()
-        .groupBy("src")
-        .agg((choose_two(F.sum("count")) - F.sum(choose_two("count"))).alias("triangles"))
-        .drop("src")
+        .select(F.col("dst_sign") * choose_two("count"))
     )
-    linked_members = members.frame.where(F.col("size") < count).select("item")
-    vertices = listed.vertices.select("id").union(linked_members).distinct().count()
-    counts = ForwardIndex.of(listed).count().union(one_implied).union(two_implied)
-    return counts.agg(
-        F.lit(vertices).cast("long").alias("vertices"),
-        F.lit(listed.edge_count + implied_edges).cast("long").alias("edges"),
-        (F.sum("triangles") + three_implied).alias("triangles"),
+    two_implied = (
+        canonicalize(_clique_pairs(listed.edges).withColumnRenamed("count", "links"))
+        .join(overlaps.frame.select("src", "dst", "count").hint("merge"), ["src", "dst"])
+        .select(_product("src_sign", "dst_sign", "links", "count"))
     )
+    kinds = ForwardIndex.of(listed).count(), one_implied, two_implied
+    triangles = _sum_of(*kinds) + _three_implied(members.frame, cliques, overlaps.frame)
+    implied_edges = _sum_of(cliques.select(F.col("sign") * choose_two("size")))
+    vertices = listed.vertices.select("id").union(members.frame.select("item")).distinct().count()
+    size = {"vertices": vertices, "edges": listed.edge_count + implied_edges, "triangles": triangles}
+    return links.sparkSession.range(1).selectExpr(*(f"{n}L AS {name}" for name, n in size.items()))
+
+
+def _clique_pairs(pairs: DataFrame) -> DataFrame:
+    """For each two cliques, how many rows have ``src_seats`` in one and ``dst_seats`` in the other."""
+    return (
+        pairs.groupBy("src_seats", "dst_seats")
+        .count()
+        .select("*", _cliques("src_seats", "src"))
+        .select("*", _cliques("dst_seats", "dst"))
+        .groupBy("src", "dst", "src_sign", "dst_sign")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _three_implied(members: DataFrame, cliques: DataFrame, overlaps: DataFrame) -> int:
+    """A sixth of the closed walks of three steps, which run through one, two or three cliques.
+
+    The formula also links an item to itself, if it has a seat with no shared line. The walks that
+    use such a loop are taken out again.
+    """
+    between = Graph.from_edges(overlaps.where("src < dst"))
+    there_and_back = F.sum(_product("dst_sign", "count", "count")).alias("returns")
+    pairs = between.adjacency().groupBy(F.col("src").alias("id")).agg(there_and_back)
+    trios = ForwardIndex.of(between, ["src_sign", "dst_sign", "count"]).triangles()
+    signs = "ab.src_sign", "bc.src_sign", "bc.dst_sign"
+    looped = members.where("exists(seats, seat -> seat.line IS NULL)")
+    loops = looped.select(_cliques("seats", "id")).groupBy("id").count()
+    walks = _sum_of(
+        cliques.select(_product("sign", "size", "size", "size") + _product("2", "sign", "size")),
+        pairs.join(cliques.hint("merge"), "id").select(_product("3", "size", "returns")),
+        trios.select(_product("6", *signs, "ab.count", "ac.count", "bc.count")),
+        loops.join(cliques.hint("merge"), "id").select(_product("-3", "sign", "size", "count")),
+    )
+    return walks // 6
+
+
+def _product(first: str, *others: str) -> Column:
+    return F.expr(" * ".join([f"CAST({first} AS {WIDE_INTEGER})", *others]))
+
+
+def _sum_of(*tables: DataFrame) -> int:
+    """The exact total of one-column tables."""
+    terms = (table.toDF("term").select(F.col("term").cast(WIDE_INTEGER)) for table in tables)
+    return int(pooled(*terms).agg(total("term")).first()[0])

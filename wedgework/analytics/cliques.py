@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
@@ -15,8 +17,13 @@ from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side
 
+_ROWS_AT_ONCE = 128
 _OUTPUT_BATCH = 10_000
 
+# Each share of a search gets a copy of the neighbourhood.
+_MAX_SHARES = 32
+_BRANCHES_PER_SHARE = 4
+
 
 def maximal_cliques(graph: Graph, min_size: int = 5) -> DataFrame:
     """``(members)``: the ascending ids of each maximal clique with at least ``min_size`` of them.
@@ -25,29 +32,32 @@ def maximal_cliques(graph: Graph, min_size: int = 5) -> DataFrame:
     its higher neighbours, who are few even for a hub. Such a clique can still be extended by a
     vertex of lower rank; it is then the upper part of a clique that this vertex finds, so a
     grouping by members weeds it out. No task ever sees the full neighbourhood of a hub.
+
+    A neighbourhood arrives as one row per second vertex and is held as bits. The search of a large
+    one is shared out among several tasks.
     """
     if min_size < 3:
         raise ValueError("min_size must be at least 3")
     index = ForwardIndex.of(graph)
-    # A longer tail means an earlier place in the list, so sorting by it restores rank order.
-    fans = index.fans(Side(index.tails().withColumn("place", -F.size("tail"))))
+    wedges = "size(neighbors) / 2 * size(neighbors)"
+    shares = f"int(least(ceil({wedges} / {settings.hot_key_rows(graph.spark)}), {_MAX_SHARES}))"
+    search_of = Window.partitionBy("a", "share")
     neighborhoods = (
-        fans.repartition(settings.partitions_for(graph.spark, index.wedge_count), "a")
-        .groupBy("a")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "b", "tops"))).alias("fans"),
-            F.max(F.size("tops")).alias("widest"),
-        )
-        .where((F.col("widest") >= min_size - 2) & (F.size("fans") >= min_size - 2))
-        .select("a", "fans.b", "fans.tops")
+        index.fans(Side(index.tails("place", f"{shares} AS shares")))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(settings.partitions_for(graph.spark, index.wedge_count), "a", "share")
+        .withColumn("widest", F.max(F.size("tops")).over(search_of))
+        .withColumn("fans", F.count("*").over(search_of))
+        .where(F.least("widest", "fans") >= min_size - 2)
+        .sortWithinPartitions("a", "share", "place")
+        .select("a", "share", "shares", "b", "tops")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
-            [row["a"], *clique]
-            for batch in batches
-            for row in batch.to_pylist()
-            for clique in _cliques_among(row["b"], row["tops"], min_size - 1)
+            [apex, *clique]
+            for (apex, *share), fans in groupby(_rows(batches), itemgetter("a", "share", "shares"))
+            for clique in _cliques_among(fans, min_size - 1, *share)
         )
         while cliques := list(islice(found, _OUTPUT_BATCH)):
             yield pa.record_batch({"ranked": pa.array(cliques, pa.list_(pa.int64()))})
@@ -64,30 +74,44 @@ def maximal_cliques(graph: Graph, min_size: int = 5) -> DataFrame:
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
 @runs_in_tasks
 def _cliques_among(
-    lower_ends: list[int], higher_ends: list[list[int]], min_size: int
+    fans: Iterator[dict], min_size: int, share: int, shares: int
 ) -> Iterator[list[int]]:
-    """The maximal cliques of one small neighbourhood, each in rank order.
+    """One share of the maximal cliques of a neighbourhood, each in rank order.
 
-    This is Bron-Kerbosch with a pivot, on bit sets. ``lower_ends`` is in rank order; the vertices
-    missing from it have no higher neighbour here, so they come last in any clique.
+    This is Bron-Kerbosch with a pivot, on bit sets. Every share opens the same first branches,
+    breadth first, and then follows only its own. The fans come in rank order; the vertices without
+    one have no higher neighbour here, so they come last in any clique.
     """
-    vertices = list(dict.fromkeys(lower_ends + [top for tops in higher_ends for top in tops]))
-    place = {vertex: number for number, vertex in enumerate(vertices)}
-    linked = [0] * len(vertices)
-    for low, tops in enumerate(higher_ends):
+    numbers, ranks, linked = {}, {}, defaultdict(int)
+    for fan in fans:
+        ranks[fan["b"]] = len(ranks)
+        low, *tops = (numbers.setdefault(end, len(numbers)) for end in [fan["b"], *fan["tops"]])
         for top in tops:
-            linked[low] |= 1 << place[top]
-            linked[place[top]] |= 1 << low
+            linked[low] |= 1 << top
+            linked[top] |= 1 << low
+    vertices = list(numbers)
+
+    core = (1 << len(vertices)) - 1
+    while weak := [n for n in _set_bits(core) if (linked[n] & core).bit_count() < min_size - 1]:
+        core -= sum(1 << number for number in weak)
 
-    pending = [(0, (1 << len(vertices)) - 1, 0)]
+    pending, is_common = deque([(0, core, 0)]), shares > 1
     while pending:
-        clique, candidates, done = pending.pop()
+        clique, candidates, done = pending.popleft() if is_common else pending.pop()
         if (clique | candidates).bit_count() < min_size:
             continue
         if not candidates | done:
-            yield [vertices[number] for number in _set_bits(clique)]
+            if share == 0 or not is_common:
+                members = (vertices[number] for number in _set_bits(clique))
+                yield sorted(members, key=lambda vertex: ranks.get(vertex, len(ranks)))
             continue
         reaches = (linked[number] & candidates for number in _set_bits(candidates | done))
         for number in _set_bits(candidates & ~max(reaches, key=int.bit_count)):
@@ -95,6 +119,8 @@ def _cliques_among(
             pending.append((clique | bit, candidates & its_links, done & its_links))
             candidates ^= bit
             done |= bit
+        if is_common and len(pending) >= _BRANCHES_PER_SHARE * shares:
+            pending, is_common = deque(islice(pending, share, None, shares)), False
 
 
 def _set_bits(bits: int) -> Iterator[int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peeling_levels
-from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
+from wedgework.operators.skew import KeySizes
 from wedgework.sources.scratch import Saved, save
 
 _SIDES = ("ab", "ac", "bc")
@@ -36,36 +36,16 @@ def truss_numbers(graph: Graph) -> DataFrame:
 def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     """``(src, dst, support)``: the largest set of edges in which each lies in k - 2 triangles.
 
-    The triangles are listed once, and each pass drops those on a weak edge. Only an edge of a
-    triangle that was just dropped can have become weak, so once those are few, a pass scans the
-    triangles but shuffles nothing large.
+    This is cheaper than :func:`truss_numbers`, since an edge only has to be found in or out.
     """
     if k < 3:
         raise ValueError("k must be at least 3; the 2-truss is the whole graph")
     graph = graph.numbered()
-    stored = _triangles_as_edges(graph)
-    triangles = stored.frame
-    initial = _occurrences(triangles)
-    supports, suspect_count = initial.frame, initial.table.rows
-    while suspect_count:
-        weak = supports.where(F.col("count") < k - 2)
-        for side in _SIDES:
-            triangles = balanced_join(
-                Side(triangles, hot=[initial.hot([side])]),
-                Side.at_most(weak.toDF(side, f"{side}_weak"), suspect_count),
-                [side],
-                "left",
-            )
-        is_lost = F.coalesce(*(f"{side}_weak" for side in _SIDES)).isNotNull().alias("is_lost")
-        stored = stored.replace(triangles.select(*_SIDES, is_lost), lost=F.count_if("is_lost"))
-        triangles = stored.frame.where("NOT is_lost").select(*_SIDES)
-
-        lost = stored.frame.where("is_lost").select(*_SIDES)
-        suspect_count = 3 * stored.metrics["lost"]
-        suspects, recount = Side.at_most(_members(lost), suspect_count), _members(triangles)
-        if suspects.fits():
-            recount = matching(recount, suspects)
-        supports = recount.groupBy("id").count()
+    triangles = _triangles_as_edges(graph).frame
+    supports = _occurrences(triangles)
+    members = peeling_levels(triangles, supports, only=k - 2).where("level > 0").select("id")
+    for side in _SIDES:
+        triangles = supports.lookup(triangles, members.toDF(side), [side], "semi")
     inside = _members(triangles).groupBy("id").count().toDF("edge_no", "support")
     return graph.edges.join(inside, "edge_no").select("src", "dst", "support")
 

@@ -17,6 +17,9 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, balanced_join
 from wedgework.sources.scratch import save
 
+# Task summaries are merged in two levels, so that a million of them send no task over a thousand.
+_MERGERS = 1000
+
 
 def neighbor_sketches(arcs: DataFrame, precision: int = 11) -> DataFrame:
     """``(id, sketch)``: a HyperLogLog of each vertex's neighbours, straight from raw arcs.
@@ -49,9 +52,11 @@ def approx_heavy_hubs(arcs: DataFrame, min_share: float = 0.001) -> DataFrame:
     # With n counters an estimate is off by under 3.5 / n of all ends: here, 0.22 of min_share.
     counters = math.ceil(16 / min_share)
     ends = drop_null_ends(arcs).select(F.explode(F.array("src", "dst")).alias("id"))
-    frequent = F.call_function("approx_top_k", F.col("id"), F.lit(reported), F.lit(counters))
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {reported})"
     return (
-        ends.agg(frequent.alias("frequent"), F.count("*").alias("ends"))
+        ends.groupBy(F.spark_partition_id() % _MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(id, {counters}) AS summary"), F.count("*").alias("ends"))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("ends").alias("ends"))
         .select("ends", F.inline("frequent").alias("id", "occurrences_estimate"))
         .where(F.col("occurrences_estimate") >= F.col("ends") * (0.75 * min_share))
         .drop("ends")

@@ -10,6 +10,7 @@ the diameter. See Boegeholz, Brand and Todor, "In-database Connected Component A
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,35 +29,55 @@ def component_labels(links: DataFrame) -> DataFrame:
     ``links`` is ``(src, dst)`` of 64-bit nodes; loops and repeats are allowed. Any further columns
     are a hint: links that agree in them are likely to be connected, and start out in one task.
     """
+    passes = _contract(links, ranked=False)
+    labels, label_count = passes.pop()
+    while passes:
+        finer, finer_count = passes.pop()
+        coarser = Side.at_most(labels.toDF("label", "merged"), label_count)
+        merged = lookup(finer, coarser, ["label"], "left")
+        labels = merged.select("id", F.coalesce("merged", "label").alias("label"))
+        label_count = finer_count
+    return labels
+
+
+def locality_paths(links: DataFrame) -> DataFrame:
+    """``(id, path)``: a sort key that keeps linked nodes close, even inside one huge component.
+
+    The path leads down through the groups in which the node was merged. Each of those is connected,
+    and each is an unbroken stretch of the order.
+    """
+    paths = None
+    for groups, _ in reversed(_contract(links, ranked=True)):
+        path = F.array("label", "rank")
+        if paths is not None:
+            groups = lookup(groups, Side.of(save(paths.toDF("label", "above"))), ["label"], "left")
+            path = F.coalesce(F.concat("above", path), path)
+        paths = groups.select("id", path.alias("path"))
+    return paths
+
+
+def _contract(links: DataFrame, ranked: bool) -> list[tuple[DataFrame, int]]:
+    """Each pass's ``(id, label[, rank])`` with its row count. Its labels are the next one's ids."""
     # A node has one row per task that saw it, which bounds this window.
     sightings = Window.partitionBy("id").orderBy("group")
     is_between_groups = F.col("group") != F.col("label")
     remaining, passes = save(links), []
     while True:
-        groups = _merge_within_tasks(remaining, seed=len(passes)).select(
+        groups = _merge_within_tasks(remaining, len(passes), ranked).select(
             "*",
             F.first("group").over(sightings).alias("label"),
             (F.row_number().over(sightings) == 1).alias("is_first"),
         )
         placed = save(groups, nodes=F.count_if("is_first"), links=F.count_if(is_between_groups))
-        labels = placed.frame.where("is_first").select("id", "label")
+        labels = placed.frame.where("is_first").drop("group", "is_first")
         passes.append((labels, placed.metrics["nodes"]))
         if not placed.metrics["links"]:
-            break
+            return passes
         between_groups = placed.frame.where(is_between_groups).select("group", "label").distinct()
         remaining = remaining.replace(between_groups.toDF("src", "dst"))
 
-    labels, label_count = passes.pop()
-    while passes:
-        finer, finer_count = passes.pop()
-        coarser = Side.at_most(labels.toDF("label", "merged"), label_count)
-        merged = lookup(finer, coarser, ["label"], "left")
-        labels = merged.select("id", F.coalesce("merged", "label").alias("label"))
-        label_count = finer_count
-    return labels
-
 
-def _merge_within_tasks(links: Saved, seed: int) -> DataFrame:
+def _merge_within_tasks(links: Saved, seed: int, ranked: bool) -> DataFrame:
     """``(id, group)`` from each task. Cutting the links by range splits a hub's like any others."""
 
     def priority(end: str) -> Column:
@@ -65,18 +86,21 @@ def _merge_within_tasks(links: Saved, seed: int) -> DataFrame:
     hints = [name for name in links.frame.columns if name not in ("src", "dst")]
     priorities = [priority("src"), priority("dst")]
     partitions = settings.partitions_for(links.frame.sparkSession, links.rows)
+    schema = "id long, group long, rank long" if ranked else "id long, group long"
     return (
         links.frame.repartitionByRange(
             partitions, *hints, F.greatest(*priorities), F.least(*priorities)
         )
         .select("src", "dst", *priorities)
         .toDF("src", "dst", "src_priority", "dst_priority")
-        .mapInArrow(_group_linked_nodes, "id long, group long")
+        .mapInArrow(partial(_group_linked_nodes, ranked), schema)
     )
 
 
 @runs_in_tasks
-def _group_linked_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_linked_nodes(
+    ranked: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Name each node of one partition after the connected node of lowest priority.
 
     The result does not depend on the order of the rows, so a retried task repeats it exactly.
@@ -94,11 +118,14 @@ def _group_linked_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     nodes = encoded.dictionary.to_numpy()[by_priority]
     pairs = np.argsort(by_priority)[codes].reshape(2, -1)
 
-    root = np.arange(len(nodes))
+    root, order = np.arange(len(nodes)), np.arange(len(nodes))
     while pairs.size:
         np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(above := root[root], root):
             root = above
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.record_batch({"id": nodes, "group": nodes[root]})
+        if ranked:
+            order = order[np.argsort(root[order], kind="stable")]
+    ranks = {"rank": np.argsort(order)} if ranked else {}
+    yield pa.record_batch({"id": nodes, "group": nodes[root], **ranks})

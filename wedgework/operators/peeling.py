@@ -9,11 +9,19 @@ bounds are the levels (Sariyuce, Seshadhri and Pinar, "Local Algorithms for Hier
 Subgraph Discovery", 2018). One fall sets off the next mostly among elements with the same bound.
 So these share a task as far as they fit, and a long cascade ends there instead of costing one
 Spark job per step.
+
+A level that is too large for a task is cut by connectivity once its cascades prove to be long. Its
+elements are laid out on a line that keeps fellows close, and each pass revises the stretches of the
+line next to the last falls. The stretches grow from pass to pass, so a cascade takes about the
+logarithm of its length in passes, plus a few for every task that it fills.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -22,42 +30,66 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
+from wedgework.functions.numbers import quotient
 from wedgework.functions.rows import pooled, unfold
 from wedgework.functions.tasks import runs_in_tasks
+from wedgework.operators.components import locality_paths
+from wedgework.operators.ranking import with_offset
 from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import Saved, save
 
 # Below this share of all elements, the falls of a pass are worth following one by one.
 _FEW_FALLS = 0.02
 
+# The line is laid out for the third narrow pass, and anew now and then, as the levels change.
+_FIRST_LINE, _PASSES_PER_LINE = 3, 16
+_STRETCH_GROWTH = 8
+_PASSES_PER_REWRITE = 16
+
 
-def peeling_levels(groups: DataFrame, sizes: KeySizes) -> DataFrame:
+def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = None) -> DataFrame:
     """``(id, size, level)`` for every element.
 
     Each column of ``groups`` holds the 64-bit id of one member, and the table should be cheap to
-    read again. ``sizes`` counts the groups of each element.
+    read again. ``sizes`` counts the groups of each element. If ``only`` one level is of interest,
+    the elements that reach it get just that, and the others 0.
     """
-    stored = save(sizes.frame.toDF("id", "size").withColumn("level", F.col("size")))
-    work = _Work(groups, sizes, stored.frame, F.col("level") > 1)
-    fell = F.col("level") < F.col("previous")
+    bound = F.col("size") if only is None else (F.col("size") >= only).cast("long") * only
+    state = _State(save(sizes.frame.toDF("id", "size").withColumn("level", bound)))
+    work, line, narrow_passes = _Work(groups, sizes, state.frame, F.col("level") > 1), None, 0
     while True:
-        settled = work.state.where(~work.in_doubt).select("id", "size", "level")
-        stored = stored.replace(
-            pooled(_lower(work), settled),
-            falls=F.count_if(fell),
-            landed=F.min(F.when(fell, F.col("level"))),
-            left=F.max(F.when(fell, F.col("previous"))),
-        )
-        state = stored.frame.drop("previous")
-        if not stored.metrics["falls"]:
-            return state
-
-        # A fall takes support only from the levels that it passes.
-        in_doubt = F.col("level").between(stored.metrics["landed"] + 1, stored.metrics["left"])
-        work = _Work(groups, sizes, state, in_doubt)
-        fallen = Side.at_most(stored.frame.where(fell).select("id"), stored.metrics["falls"])
-        if stored.metrics["falls"] < stored.rows * _FEW_FALLS and _has_split_level(work):
-            work = _near(fallen, work)
+        falls = save(_lower(work, only or 0), landed=F.min("level"), left=F.max("previous"))
+        if not falls.rows:
+            return state.frame
+        state.record(falls)
+
+        # A fall takes support only from the levels that it passes, so this range never widens.
+        in_doubt = F.col("level").between(falls.metrics["landed"] + 1, falls.metrics["left"])
+        work = _Work(groups, sizes, state.frame, in_doubt)
+        if falls.rows < sizes.table.rows * _FEW_FALLS and _has_split_level(work):
+            narrow_passes += 1
+            if narrow_passes % _PASSES_PER_LINE == _FIRST_LINE:
+                line = _line_of(work)
+            revised = _members(_groups_with(Side(falls.frame.select("id"), falls.bytes), work)).table
+            work = _narrowed(work, _stretches(revised, line, narrow_passes))
+
+
+class _State:
+    """The bounds of all elements. Passes write only their falls, until those add up to many."""
+
+    def __init__(self, stored: Saved):
+        self._stored, self._falls, self.frame = stored, [], stored.frame
+
+    def record(self, falls: Saved) -> None:
+        self._falls.append(falls)
+        lowest = pooled(*(saved.frame for saved in self._falls)).groupBy("id").agg(F.min("level"))
+        changes = Side.at_most(lowest.toDF("id", "fallen"), sum(saved.rows for saved in self._falls))
+        joined = balanced_join(Side(self._stored.frame), changes, ["id"], "left")
+        self.frame = joined.select("id", "size", F.coalesce("fallen", "level").alias("level"))
+        is_many = falls.rows >= self._stored.rows * _FEW_FALLS or not changes.fits()
+        if is_many or len(self._falls) == _PASSES_PER_REWRITE:
+            self._stored, self._falls = self._stored.replace(self.frame), []
+            self.frame = self._stored.frame
 
 
 class _Work(NamedTuple):
@@ -75,28 +107,51 @@ def _has_split_level(work: _Work) -> bool:
     return work.sizes.total > limit and not _levels(work).where(F.col("length") > limit).isEmpty()
 
 
-def _near(fallen: Side, work: _Work) -> _Work:
-    """Narrow a pass down to the elements that share a group with one that just fell.
-
-    A level that is split over many tasks gains little from being revised whole, and this way the
-    long tail of passes with few falls costs scans of the graph instead of shuffles.
-    """
+def _groups_with(members: Side, work: _Work) -> DataFrame:
     names = work.groups.columns
     by_member = work.groups.select(F.explode(F.array(*names)).alias("id"), *names)
+    skewed = Side(by_member, hot=[work.sizes.hot(["id"])])
+    return balanced_join(skewed, members, ["id"], "semi").select(*names)
+
 
-    def groups_with(members: Side) -> DataFrame:
-        skewed = Side(by_member, hot=[work.sizes.hot(["id"])])
-        return balanced_join(skewed, members, ["id"], "semi").select(*names)
+def _members(groups: DataFrame) -> KeySizes:
+    return KeySizes.count(groups.select(F.explode(F.array(*groups.columns)).alias("id")), ["id"])
 
-    def members_of(groups: DataFrame) -> KeySizes:
-        return KeySizes.count(groups.select(F.explode(F.array(*names)).alias("id")), ["id"])
 
-    fellows = Side.of(members_of(groups_with(fallen)).table)
-    state = balanced_join(Side(work.state), fellows, ["id"], "left")
-    in_doubt = work.in_doubt & F.col("count").isNotNull()
-    revised = Side(state.where(in_doubt).select("id"), fellows.bytes)
-    groups = save(groups_with(revised).distinct()).frame
-    return _Work(groups, members_of(groups), state, in_doubt, is_narrowed=True)
+def _line_of(work: _Work) -> DataFrame:
+    """``(id, spot)``: the elements in doubt end to end, each as long as its memberships."""
+    doubtful, groups, names = save(work.state.where(work.in_doubt)), work.groups, work.groups.columns
+    ordinary = doubtful.frame.where(F.col("size") <= settings.hot_key_rows(groups.sparkSession))
+    for name in names:
+        levels = ordinary.select("id", "level").toDF(name, f"{name}_level")
+        groups = work.sizes.lookup(groups, levels, [name], "left")
+    fellows = ([a, b, F.expr(f"{a}_level = {b}_level")] for a, b in combinations(names, 2))
+    links = groups.select(unfold(["src", "dst", "alike"], fellows)).where("alike").drop("alike")
+    placed = doubtful.frame.join(locality_paths(links).hint("merge"), "id", "left")
+    line = with_offset(placed, doubtful.rows, ["path", "id"], "size", "spot")
+    return save(line.select("id", "spot")).frame
+
+
+def _stretches(elements: Saved, line: DataFrame | None, narrow_passes: int) -> Side:
+    """``(id, stretch)`` for all in the stretches of these elements. Without a line, just those."""
+    if line is None:
+        return Side(elements.frame.selectExpr("id", "id AS stretch"), elements.bytes)
+    longest = math.ceil(settings.task_rows(line.sparkSession) / 2)
+    length = min(_STRETCH_GROWTH**narrow_passes, longest)
+    # The cuts move with every pass, so that none holds a cascade up twice.
+    stretch = quotient(F.col("spot") + length * (narrow_passes % 3) // 3, length)
+    cut = line.select("id", stretch.alias("stretch"))
+    met = matching(cut, Side(elements.frame.select("id"), elements.bytes)).select("stretch")
+    return Side.of(save(matching(cut, Side(met, elements.bytes))))
+
+
+def _narrowed(work: _Work, revised: Side) -> _Work:
+    """Revise only some elements, so that a pass costs scans of the graph instead of shuffles."""
+    state = balanced_join(Side(work.state), revised, ["id"], "left")
+    in_doubt = work.in_doubt & F.col("stretch").isNotNull()
+    members = Side(state.where(in_doubt).select("id"), revised.bytes)
+    groups = save(_groups_with(members, work).distinct()).frame
+    return _Work(groups, _members(groups), state, in_doubt, is_narrowed=True)
 
 
 def _levels(work: _Work) -> DataFrame:
@@ -107,16 +162,17 @@ def _levels(work: _Work) -> DataFrame:
     return work.state.where(work.in_doubt).groupBy("level").agg(F.sum("size").alias("length"))
 
 
-def _lower(work: _Work) -> DataFrame:
-    """``(id, size, level, previous)`` for the elements in doubt."""
+def _lower(work: _Work, floor: int) -> DataFrame:
+    """``(id, level, previous)`` for the elements that fall. Below ``floor`` they fall to 0."""
     blocks = settings.partitions_for(work.state.sparkSession, work.sizes.total)
     placed = _with_blocks(work, blocks)
     if work.is_narrowed:
-        placed = matching(placed, Side(work.sizes.frame.select("id"), work.sizes.table.bytes))
+        members = Side(work.sizes.frame.select("id"), work.sizes.table.bytes)
+        placed = save(matching(placed, members)).frame
     return (
         _memberships(work.groups, work.sizes, placed)
         .repartitionById(blocks, "block")
-        .mapInArrow(_lower_until_stable, "id long, size long, level long, previous long")
+        .mapInArrow(partial(_lower_until_stable, floor), "id long, level long, previous long")
     )
 
 
@@ -135,7 +191,8 @@ def _with_blocks(work: _Work, blocks: int) -> DataFrame:
         F.sum("length").over(overall).alias("line"),
     )
     pieces = F.ceil(F.col("length") / settings.task_rows(spark))
-    spot = F.col("start") + F.col("length") * (F.pmod(F.xxhash64("id"), pieces) + 0.5) / pieces
+    piece = F.pmod(F.xxhash64("stretch" if work.is_narrowed else "id"), pieces)
+    spot = F.col("start") + F.col("length") * (piece + 0.5) / pieces
     block = F.floor(spot / F.col("line") * blocks).cast("int")
     return work.state.join(F.broadcast(layout), "level", "left").select(
         "id",
@@ -177,7 +234,7 @@ def _memberships(groups: DataFrame, sizes: KeySizes, placed: DataFrame) -> DataF
 
 
 @runs_in_tasks
-def _lower_until_stable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lower_until_stable(floor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lower the levels of one block, revisiting only the partners of elements that fell."""
     batches = list(batches)
     if not batches:
@@ -203,8 +260,8 @@ def _lower_until_stable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         so_far = np.cumsum(counts)
         so_far -= (so_far - counts)[first][owner]
         supported = np.maximum.reduceat(np.minimum(strength[strongest_first], so_far), first)
+        supported[supported < floor] = 0
         fell = supported < level[active]
         level[active[fell]] = supported[fell]
         active = np.unique(partners[:, rows[fell[owner]]])
-    size = np.add.reduceat(copies, starts)
-    yield pa.record_batch({"id": ids, "size": size, "level": level, "previous": previous})
+    yield pa.record_batch({"id": ids, "level": level, "previous": previous}).filter(level < previous)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.analytics import history
+from wedgework.analytics import history, lifetimes
 from wedgework.operators.graph import Graph
-from wedgework.plans.inputs import graph_sql
+from wedgework.plans.inputs import follow_arcs, graph_sql
+from wedgework.sources.files import Location
+from wedgework.sources.scratch import scratch_path
 from wedgework.sources.tables import read_table
 
 _DATED_ARCS = "SELECT * FROM follow_arcs WHERE src <> dst AND followed_at IS NOT NULL"
@@ -57,3 +59,40 @@ FROM (SELECT (times[3] - times[2]) // 86400000000 AS delay_days,
       FROM triangle_times)
 GROUP BY delay_days
 """
+
+
+def triangle_lifetimes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store when each edge held, by the crawl and its feed, and list when each triangle did."""
+    output_dir = output_dir or scratch_path(spark, "edge-history")
+    events = read_table(spark, data_dir, "edge_events")
+    with Location(spark, output_dir).published() as draft:
+        lifetimes.edge_spans(follow_arcs(spark, data_dir), events).write.parquet(str(draft))
+    return lifetimes.triangle_spans(spark.read.parquet(output_dir))
+
+
+_CHANGES = """
+SELECT src, dst, -9223372036854775807 AS instant, true AS present FROM follow_arcs WHERE src <> dst
+UNION
+SELECT src, dst, epoch_us(event_time), arg_max(op, event_id) = 'add' FROM edge_events
+WHERE src <> dst AND event_time IS NOT NULL AND op IN ('add', 'remove') GROUP BY ALL
+"""
+TRIANGLE_LIFETIMES_SQL = f"""{graph_sql(_CHANGES)},
+changes AS ({_CHANGES}),
+sides AS (
+    SELECT *, unnest([a, b, a, c, b, c]) AS src, unnest([b, a, c, a, c, b]) AS dst,
+           unnest([1, 1, 2, 2, 3, 3]) AS side
+    FROM triangle_list),
+instants AS (SELECT DISTINCT a, b, c, instant FROM sides JOIN changes USING (src, dst)),
+states AS (
+    SELECT a, b, c, instant, count(DISTINCT side) FILTER (present) = 3 AS holds
+    FROM (FROM instants JOIN sides USING (a, b, c)) ASOF JOIN changes USING (src, dst, instant)
+    GROUP BY ALL),
+flips AS (
+    FROM states QUALIFY holds <> lag(holds, 1, false) OVER (PARTITION BY a, b, c ORDER BY instant))
+SELECT a AS id_a, b AS id_b, c AS id_c, (row_number() OVER in_time + 1) // 2 AS span_no,
+       make_timestamp(nullif(instant, -9223372036854775807)) AS formed_at,
+       make_timestamp(lead(instant) OVER in_time) AS broken_at
+FROM flips WINDOW in_time AS (PARTITION BY a, b, c ORDER BY instant) QUALIFY holds
+"""

@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.samples import clique, frame, graph, messy_arcs, rows
-from wedgework.estimates import sampling, sketches
+from wedgework.estimates import distances, null_model, sampling, sketches
 
 # A second hub shares half its neighbours with the first, and a dense block has large degrees.
 ARCS = messy_arcs(size=1500) + [(2, fan) for fan in range(3, 1500, 2)]
@@ -27,11 +27,11 @@ def crawl(spark):
 
 
 def test_the_triangle_estimate_is_within_its_standard_error(crawl):
-    edge_count, effort = len(brute_force.edges(ARCS)), 500
-    bound = 4 * math.sqrt(len(TRIANGLES) * edge_count / effort)
+    edge_count, error = len(brute_force.edges(ARCS)), 0.02
+    bound = 4 * error * len(TRIANGLES)
     estimates = set()
     for seed in range(3):
-        [(edges, estimate)] = rows(sampling.approx_triangle_count(crawl, effort=effort, seed=seed))
+        [(edges, estimate)] = rows(sampling.approx_triangle_count(crawl, error=error, seed=seed))
         assert edges == edge_count
         assert abs(estimate - len(TRIANGLES)) < bound
         estimates.add(estimate)
@@ -40,7 +40,11 @@ def test_the_triangle_estimate_is_within_its_standard_error(crawl):
 
 def test_no_triangles_are_estimated_where_there_are_none(spark):
     arcs = [(left, right) for left in range(20) for right in range(20, 40)]
-    assert rows(sampling.approx_triangle_count(graph(spark, arcs), effort=50)) == [(400, 0.0)]
+    assert rows(sampling.approx_triangle_count(graph(spark, arcs))) == [(400, 0.0)]
+
+
+def test_a_lone_triangle_is_not_left_to_chance(spark):
+    assert rows(sampling.approx_triangle_count(graph(spark, clique(range(3))))) == [(3, 1.0)]
 
 
 def test_local_clustering_is_close_and_exact_for_small_degrees(crawl):
@@ -72,10 +76,12 @@ def test_sampled_triangles_are_real_distinct_and_even(crawl):
 @pytest.mark.parametrize(
     "estimate",
     [
-        lambda graph: sampling.approx_triangle_count(graph, effort=500),
+        lambda graph: sampling.approx_triangle_count(graph, error=0.02),
         sampling.approx_local_clustering,
         sampling.approx_clustering_by_degree,
         sampling.sample_triangles,
+        null_model.rewire,
+        lambda graph: distances.degrees_of_separation(graph, sources=100),
     ],
 )
 def test_row_order_does_not_matter(spark, crawl, estimate):
@@ -104,3 +110,35 @@ def test_two_hop_reach_counts_paths_through_hubs(crawl):
     for vertex, degree, estimate in estimates:
         reach = LINKED[vertex].union(*(LINKED[other] for other in LINKED[vertex]))
         assert degree < estimate == pytest.approx(len(reach), rel=0.15)
+
+
+@pytest.mark.parametrize("lone_edges", [0, 20_000])
+def test_distances_weigh_every_connected_pair_alike(spark, lone_edges):
+    """Most vertices lie on lone edges, and yet those hold next to none of the pairs."""
+    pairs = Counter({1: 2 * lone_edges})
+    for source in LINKED:
+        seen, frontier, hops = {source}, {source}, 0
+        while frontier := set().union(*(LINKED[vertex] for vertex in frontier)) - seen:
+            seen, hops = seen | frontier, hops + 1
+            pairs[hops] += len(frontier)
+    exact = np.cumsum([pairs[hops] for hops in sorted(pairs)]) / pairs.total()
+    arcs = ARCS + [(10**6 + 2 * n, 10**6 + 2 * n + 1) for n in range(lone_edges)]
+    hops, shares = zip(*rows(distances.degrees_of_separation(graph(spark, arcs), sources=1000)))
+    assert hops == tuple(range(1, len(hops) + 1)) and shares[-1] == 1
+    assert shares == pytest.approx(exact[: len(hops)], abs=0.03)
+
+
+def test_rewiring_keeps_the_degrees_and_little_else(spark, crawl, tmp_path):
+    null_model.compare_with_rewired(crawl, str(tmp_path / "out"))
+    pairs = rows(spark.read.parquet(str(tmp_path / "out" / null_model.EDGES)))
+    ends = Counter(end for a, b, links, _ in pairs for end in (a, b) * links)
+    assert ends == brute_force.degrees(ARCS)
+    linked = brute_force.neighbors(pairs)
+    assert all(n == (len(linked[a] & linked[b]) if a < b else 0) for a, b, _, n in pairs)
+
+    edges = brute_force.edges(ARCS)
+    expected = sum(ends[a] * ends[b] for a, b in edges) / (ends.total() - 1)
+    survived = sum(links for a, b, links, _ in pairs if (a, b) in edges)
+    assert abs(survived - expected) <= 4 * math.sqrt(expected)
+    totals = rows(spark.read.parquet(str(tmp_path / "out" / null_model.TOTALS)))
+    assert totals == [(len(TRIANGLES), len(brute_force.triangles(pairs)))]

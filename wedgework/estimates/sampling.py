@@ -20,34 +20,59 @@ from wedgework.functions.numbers import (
     total,
     uniform_hash,
 )
+from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, balanced_join, lookup
-from wedgework.sources.scratch import save
+from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
+from wedgework.sources.scratch import Saved, save
+
+# The edges in the first sample, and the degree from which an edge's chance rises with its ends.
+_FIRST_SAMPLE = 30_000
+_LARGE = 128
 
 # A vertex draws from a random pool of its neighbours, of this size and so many more per draw.
 _MIN_POOL = 64
 _POOL_PER_DRAW = 2
 
 
-def approx_triangle_count(graph: Graph, *, effort: int = 50_000, seed: int = 0) -> DataFrame:
-    """One row ``(edges, triangles_estimate)``: an unbiased estimate of the triangle count.
+def approx_triangle_count(graph: Graph, *, error: float = 0.01, seed: int = 0) -> DataFrame:
+    """One row ``(edges, triangles_estimate)``: the triangle count as a sample of edges suggests it.
 
-    The exact count intersects two neighbour lists for every edge, which is the step that outgrows
-    the input. Here an edge is tried with a chance in proportion to its wedges, and what it finds
-    is scaled up by that chance. For T triangles and E edges the standard error is at most
-    ``sqrt(T * E / effort)`` on any graph, even one whose triangles all share an edge.
+    Each triangle belongs to the edge between its two lowest corners. Only the sampled edges are
+    searched, and only their ends get a neighbour list. An edge between large vertices can have many
+    triangles, and is sampled more often. The sample is enlarged until its standard error is at most
+    the share ``error`` of the triangles, or of a fifth of the edges if that is more.
     """
-    index = ForwardIndex.of(graph)
-    chance = F.least(F.size("tail") * (effort / max(index.edge_count, 1)), F.lit(1.0))
-    # One in a whole number keeps the sum in integers, and so independent of the order of adding.
-    tails = index.tails().withColumn("one_in", F.floor(1 / chance))
-    sample = save(tails.where(uniform_hash(seed, "a", "b") * F.col("one_in") < 1))
-    return index.fans(Side.of(sample)).agg(
-        F.lit(index.edge_count).cast("long").alias("edges"),
-        total(F.size("tops") * F.col("one_in")).cast("double").alias("triangles_estimate"),
-    )
+    graph = graph.without_repeats()
+    oriented, spacing = graph.roughly_oriented(), max(2.0, graph.edge_count / _FIRST_SAMPLE)
+    while True:
+        wanted = F.greatest(spacing / F.greatest(F.col("src_degree") / _LARGE, F.lit(1)), F.lit(1))
+        # Sixteenths add up exactly, so the estimate does not depend on the order of adding.
+        weighted = oriented.select("src", "dst", (F.floor(16 * wanted) / 16).alias("one_in"))
+        sample = save(weighted.where(uniform_hash(seed, "dst", "src") * F.col("one_in") < 1))
+        found = F.size("tops") * F.col("one_in")
+        estimate, variance, largest = (
+            _fans_on(sample, oriented, graph.rough_degrees)
+            .agg(total(found), total(found * (found - F.size("tops"))), F.max(found))
+            .first()
+        )
+        # Allow for one edge outside the sample that has more triangles than any inside.
+        variance += ((largest or 0) + spacing) ** 2 * (1 - 1 / spacing)
+        allowed = (error * max(estimate, graph.edge_count / 5)) ** 2
+        if variance <= allowed or spacing < 17 / 16:
+            columns = f"{graph.edge_count}L AS edges", f"{estimate}D AS triangles_estimate"
+            return graph.spark.range(1).selectExpr(*columns)
+        spacing = 1 + (spacing - 1) * 0.7 * allowed / variance
+
+
+def _fans_on(chosen: Saved, oriented: DataFrame, degrees: KeySizes) -> DataFrame:
+    """``ForwardIndex.fans`` of some of the oriented edges, from the lists of their ends alone."""
+    ends = Side(chosen.frame.selectExpr("explode(array(src, dst)) AS src"), 2 * chosen.bytes)
+    index = ForwardIndex.of_oriented(matching(oriented, ends), degrees=degrees, distinct=True)
+    edges = chosen.frame.withColumnsRenamed({"src": "a", "dst": "b"})
+    tails = index.with_list_of(edges, "a", chosen.bytes).withColumnRenamed("neighbors", "tail")
+    return index.fans(Side(tails))
 
 
 def sample_triangles(graph: Graph, size: int = 1000, *, seed: int = 0) -> DataFrame:
@@ -63,17 +88,32 @@ def approx_local_clustering(graph: Graph, *, samples: int = 150, seed: int = 0)
     """``(id, degree, clustering_estimate)`` from degree 2 up, by testing pairs of neighbours.
 
     The work per vertex is bounded however dense the graph. The standard error is about
-    ``0.5 / sqrt(samples)`` at worst, and a vertex with no more pairs than that is exact.
+    ``0.5 / sqrt(samples)`` at worst. A vertex with no more pairs than that is exact: the lowest
+    corner of each of its triangles is as small, so short lists find them all.
     """
-    pairs = choose_two("degree", "double")
-    quotas = graph.vertices.where(F.col("degree") >= 2).withColumn(
-        "draws", F.least(pairs, F.lit(samples)).cast("long")
-    )
-    return (
+
+    def is_small(degree: str) -> Column:
+        return choose_two(degree, "double") <= samples
+
+    quotas = graph.vertices.where(~is_small("degree")).withColumn("draws", F.lit(samples))
+    sampled = (
         _test_neighbor_pairs(graph, quotas, seed)
         .groupBy("id", "degree")
         .agg((F.count("linked") / F.count("*")).alias("clustering_estimate"))
     )
+    small = graph.vertices.where(is_small("degree") & (F.col("degree") >= 2))
+    if small.isEmpty():
+        return sampled
+    oriented = graph.oriented()
+    chosen = save(oriented.where(is_small("src_degree")).select("src", "dst"))
+    triangles = _fans_on(chosen, oriented, graph.degrees).selectExpr("a", "b", "explode(tops) AS c")
+    corners = triangles.selectExpr("explode(array(a, b, c)) AS id", "1 AS triangles")
+    return sampled.union(
+        pooled(small, corners)
+        .groupBy("id")
+        .agg(F.max("degree").alias("degree"), total("triangles") / choose_two(F.max("degree")))
+        .dropna(subset="degree")
+    )
 
 
 def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: int = 0) -> DataFrame:

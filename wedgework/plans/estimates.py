@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.estimates import sampling, sketches
+from wedgework.estimates import distances, null_model, sampling, sketches
 from wedgework.plans.inputs import follow_arcs, follow_graph
 from wedgework.sources.files import Location
 from wedgework.sources.scratch import scratch_path
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of edges, and the number of triangles as a sample of wedges suggests it."""
+    """The exact number of edges, and the number of triangles as a sample of edges suggests it."""
     return sampling.approx_triangle_count(follow_graph(spark, data_dir))
 
 
@@ -46,3 +46,17 @@ def approx_heavy_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many vertices lie within two edges of each vertex."""
     return sketches.approx_two_hop_reach(follow_graph(spark, data_dir))
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About what share of the connected pairs of vertices lies within 1, 2, 3, ... edges."""
+    return distances.degrees_of_separation(follow_graph(spark, data_dir))
+
+
+def triangle_null_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a random graph with the same degrees and both triangle totals, and return its edges."""
+    output_dir = output_dir or scratch_path(spark, "rewired")
+    null_model.compare_with_rewired(follow_graph(spark, data_dir), output_dir)
+    return spark.read.parquet(f"{output_dir}/{null_model.EDGES}")

@@ -15,14 +15,18 @@ from pyarrow.fs import FileSystem
 def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own once it is whole.
 
-    A lost task so leaves nothing that readers see, and its next attempt takes the same names.
+    A lost task so leaves nothing half written that readers see. Every attempt of a task must write
+    the same bytes under the same names, since the first to finish a file wins.
     """
     system, path = _resolve(folder)
     system.create_dir(path)
     draft = f"{path}/_{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
-    system.move(draft, f"{path}/{name}")
+    if system.get_file_info(f"{path}/{name}").is_file:
+        system.delete_file(draft)
+    else:
+        system.move(draft, f"{path}/{name}")
 
 
 def opened(file: str) -> pa.NativeFile:

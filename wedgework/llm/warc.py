@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wedgework.llm import task_files, warc_format
 from wedgework.llm.batches import BATCH_BYTES, Batches, bounded
-from wedgework.llm.rows import KEY, Corpus, given_id
+from wedgework.llm.rows import KEY, Corpus
 from wedgework.operators.skew import Side, lookup
 from wedgework.sources.files import Location
 from wedgework.sources.scratch import save
@@ -92,9 +92,8 @@ def write_archives(
         .where(F.struct(*KEY) != F.col("original"))
         .select(*KEY, "original")
     )
-    rows = corpus.join(revisits).select(
-        *KEY, given_id(F.col("id")).alias("page_id"), "row.url", corpus.text.alias("text"), "original"
-    )
+    text = corpus.text.alias("text")
+    rows = corpus.join(revisits).select(*KEY, "row.page_id", "row.url", text, "original")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records_of = partial(_page_records, date, segment_bytes, chunk_bytes)
     write = partial(_write_files, str(target), file_bytes, records_of)

@@ -19,34 +19,29 @@ from wedgework.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, or the rules calibrated on the labels."""
-    cutoffs = quality_rules.calibrate(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.apply_rules(_shielded(docs), cutoffs).where("kept").select("given.*")
+    """Drop what fails the base rules, or the rules calibrated on the labels of its language."""
+    cutoffs = quality_rules.calibrate(docs, read_table(spark, sf_dir, "labels"), "lang")
+    return _restored(quality_rules.apply_rules(_shielded(docs), cutoffs, "given.lang").where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that occur earlier, and drop the documents that this leaves blank."""
-    cleaned = F.col("given").withField("text", F.col("clean_text"))
-    if "n_chars" in docs.columns:
-        length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withField("n_chars", length)
-    untouched = F.array_size("removed_lines") == 0
-    return (
-        dedup_lines(_shielded(docs))
-        .where(untouched | F.col("clean_text").rlike(r"\S"))
-        .select(F.inline(F.array(F.when(untouched, F.col("given")).otherwise(cleaned))))
+    stays = (F.array_size("removed_lines") == 0) | F.col("clean_text").rlike(r"\S")
+    cleaned = _restored(dedup_lines(_shielded(docs)).where(stays), text="clean_text")
+    return cleaned.withColumns(
+        {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
-    return near_duplicates(_shielded(docs)).where("kept").select("given.*")
+    return _restored(near_duplicates(_shielded(docs)).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that take a twentieth or more of their words from the benchmark."""
     judged = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
-    return judged.where("NOT contaminated").select("given.*")
+    return _restored(judged.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """Keep the whole row in ``given``, where no result of an operator can replace a column."""
-    return docs.select("doc_id", "text", "lang", F.struct("*").alias("given"))
+    """Put all but the text into ``given``, where no result of an operator can replace a column."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
+
+
+def _restored(rows: DataFrame, text: str = "text") -> DataFrame:
+    return rows.select(F.col("given").withField("text", F.col(text)).alias("row")).select("row.*")

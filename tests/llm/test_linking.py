@@ -30,7 +30,8 @@ def test_groups_equal_those_from_all_pairs_of_each_bucket(either):
         if abs(one[2] - other[2]) <= 3 and set(one[3]) & set(other[3])
     ]
     expected = smallest_connected({end for link in links for end in link}, links)
-    leaders = group_leaders(either.createDataFrame(rows, ITEMS), F.col("buckets"), NEARBY)
+    buckets = [F.col("buckets")[n] for n in range(3)]
+    leaders = group_leaders(either.createDataFrame(rows, ITEMS), buckets, NEARBY)
     assert {-node: leader for node, leader in leaders.frame.collect()} == expected
 
 
@@ -43,7 +44,7 @@ def test_a_crowd_of_near_copies_takes_one_test_each(spark, monkeypatch):
 
     monkeypatch.setattr(linking, "_passing", counting)
     items = spark.range(5000).selectExpr("id AS node", "id AS first", "id % 4 AS value")
-    leaders = group_leaders(items, F.array(F.lit(1), F.lit(2)), NEARBY)
+    leaders = group_leaders(items, [F.lit(1), F.lit(2)], NEARBY)
     assert leaders.frame.groupBy("leader").count().collect() == [(0, 5000)]
     assert tested == [4999, 4999, 0]
 

@@ -26,6 +26,10 @@ MAX_DIFFERING_BITS = 12
 # A word weighs its length up to this, so that short function words do not make lines look alike.
 _HEAVIEST_WORD = 8
 
+# The votes of a shorter line fit into counters of 16 bits.
+_LONG_LINE_BYTES = 1 << 14
+
+_WORDS_PER_ROW = 8
 _PIECE_WORDS = 512
 _LINE = ["digest", "simhash"]
 _PLACE = [*KEY, "line"]
@@ -91,42 +95,60 @@ def dedup_lines(
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """``(id, variant, line, digest, n_words, simhash)`` for each line that has a word.
+    """``(id, variant, line, digest, n_words, simhash)`` for each line that has a word."""
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return some.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+
+    def is_long(name: str) -> Column:
+        return F.octet_length(name) >= _LONG_LINE_BYTES
+
+    short = lines_of(texts).where(~is_long("raw"))
+    long = lines_of(texts.where(is_long("text"))).where(is_long("raw"))
+    return _simhashes(short, counter_bits=16).union(_simhashes(long, counter_bits=32))
 
-    Each sum counts the votes for two bits at once, in its lower and its upper half.
+
+def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """A bit is set if the words whose hash has it make up over half the weight of the line.
+
+    Each 64-bit sum holds several counters side by side, and a row brings the votes of several
+    words. Adding ``bias`` then carries just the majorities into the second bit from the top.
     """
-    words = (
-        texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-        .select(*_PLACE, _normalised(F.col("raw")).alias("words"))
-        .withColumn("digest", F.xxhash64("words"))
-        .select(*_PLACE, "digest", F.explode("words").alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(_HEAVIEST_WORD)).cast("long"))
-    )
-    votes = [f"sum((shiftright(hash, {n}) & {1 << 32 | 1}) * weight) AS v{n}" for n in range(32)]
-    tallies = [f"(v{n} & {(1 << 32) - 1})" for n in range(32)]
-    tallies += [f"shiftright(v{n}, 32)" for n in range(32)]
-    bits = (f"shiftleft(bigint({tally} > half), {n})" for n, tally in enumerate(tallies))
-    return (
-        words.groupBy(*_PLACE, "digest")
-        .agg(*map(F.expr, [*votes, "sum(weight) div 2 AS half", "count(*) AS n_words"]))
-        .select(*_PLACE, "digest", "n_words", F.expr(" | ".join(bits)).alias("simhash"))
+    ones, flag = sum(1 << start for start in range(0, 64, counter_bits)), counter_bits - 2
+    seats, shifts = range(_WORDS_PER_ROW), range(counter_bits)
+    line = [*_PLACE, "digest", "n_words"]
+    starts = f"explode(if(n_words > 0, sequence(0, n_words - 1, {len(seats)}), NULL)) AS start"
+    weights = [f"bigint(least(octet_length(word{n}), {_HEAVIEST_WORD})) AS weight{n}" for n in seats]
+    voters = (
+        lines.select(*_PLACE, _normalised(F.col("raw")).alias("words"))
+        .selectExpr("*", "xxhash64(words) AS digest", "array_size(words) AS n_words")
+        .selectExpr("*", starts)
+        .selectExpr(*line, *(f"coalesce(get(words, start + {n}), '') AS word{n}" for n in seats))
+        .selectExpr(*line, *(f"xxhash64(word{n}) AS hash{n}" for n in seats), *weights)
     )
 
+    def summed(term: str) -> str:
+        return f"sum({' + '.join(term.format(n=n) for n in seats)})"
+
+    votes = [summed(f"(shiftright(hash{{n}}, {shift}) & {ones}) * weight{{n}}") for shift in shifts]
+    bias = f"({(1 << flag) - 1} - {summed('weight{n}')} div 2) * {ones}"
+    bits = (f"shiftleft(shiftright({votes[n]} + {bias}, {flag}) & {ones}, {n})" for n in shifts)
+    return voters.groupBy(*line).agg(F.expr(" | ".join(bits)).alias("simhash"))
+
 
 def _normalised(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _block_keys(distance: int, blocks: int) -> Column:
+def _block_keys(distance: int, blocks: int) -> list[Column]:
     masks = [(1 << 64 * (n + 1) // blocks) - (1 << 64 * n // blocks) for n in range(blocks)]
     chosen = (sum(some) for some in combinations(masks, blocks - distance))
     signed = (mask - (mask >> 63 << 64) for mask in chosen)
-    return F.array(*(F.expr(f"xxhash64(simhash & {mask}L, {n})") for n, mask in enumerate(signed)))
+    return [F.expr(f"xxhash64(simhash & {mask}L, {n})") for n, mask in enumerate(signed)]
 
 
 def _describe(corpus: Corpus, candidates: Saved) -> DataFrame:
-    """Fetch the candidate lines. Their content spells each word as one character, by its hash."""
+    """Fetch the candidate lines. Their content is a code point for each word, by its hash."""
     wanted = save(
         candidates.frame.groupBy(*(f"first.{name}" for name in KEY)).agg(
             F.collect_list(F.struct("node", "simhash", "first.line")).alias("wanted")
@@ -142,11 +164,9 @@ def _describe(corpus: Corpus, candidates: Saved) -> DataFrame:
         _normalised(F.col("raw")), lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + 0x10000
     )
     parity = F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64))")
-    spelled = F.array_join(F.transform("codes", lambda code: F.lpad(F.hex(code), 8, "0")), "")
     sketch = F.struct("simhash", F.array_size("codes").alias("n_words"), parity.alias("parity"))
-    return computed_once(lines, codes=codes).select(
-        "node", sketch.alias("sketch"), F.decode(F.unhex(spelled), "UTF-32").alias("content")
-    )
+    described = computed_once(lines, codes=codes)
+    return described.select("node", sketch.alias("sketch"), F.col("codes").alias("content"))
 
 
 def _allowed_edits(longer: Column, similarity: float) -> Column:
@@ -168,14 +188,26 @@ def _may_match(similarity: float, one: Column, other: Column) -> Column:
 
 
 def _within_edits(similarity: float, one: Column, other: Column) -> Column:
-    """Editing piece by piece bounds the distance, and spares most long lines the quadratic test."""
-    longer = F.greatest(F.length(one), F.length(other))
+    """Two bounds spare most pairs the quadratic test.
+
+    Each word that only one line has takes an edit. Editing long lines piece by piece is never
+    cheaper than editing them whole.
+    """
+    longer = F.greatest(F.array_size(one), F.array_size(other))
     edits = _allowed_edits(longer, similarity)
 
-    def piece_distance(start: Column) -> Column:
-        return F.levenshtein(*(F.substring(line, start, _PIECE_WORDS) for line in (one, other)))
+    def spelled(codes: Column) -> Column:
+        digits = F.transform(codes, lambda code: F.lpad(F.hex(code), 8, "0"))
+        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+
+    def is_within(lines: Column) -> Column:
+        def piece_distance(start: Column) -> Column:
+            return F.levenshtein(*(F.substring(lines[n], start, _PIECE_WORDS) for n in (0, 1)))
+
+        starts = F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS))
+        by_pieces = (longer > _PIECE_WORDS) & (total_of(F.transform(starts, piece_distance)) <= edits)
+        return by_pieces | (F.call_function("levenshtein", lines[0], lines[1], edits) >= 0)
 
-    starts = F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS))
-    whole = F.call_function("levenshtein", one, other, edits) >= 0
-    piecewise = total_of(F.transform(starts, piece_distance))
-    return F.when(piecewise <= edits, True).when(longer > _PIECE_WORDS, whole).otherwise(False)
+    unshared = (F.array_size(F.array_except(*pair)) for pair in ((one, other), (other, one)))
+    both = F.array(spelled(one), spelled(other))
+    return F.when(F.greatest(*unshared) <= edits, let(both, is_within)).otherwise(False)

@@ -14,7 +14,7 @@ near copies costs one test per member:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,14 +45,17 @@ class Similarity:
     matches: PairTest
 
 
-def group_leaders(items: DataFrame, buckets: Column, similarity: Similarity) -> Saved:
+def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Similarity) -> Saved:
     """``(node, leader)`` for each linked item, where ``leader`` is its group's smallest ``first``.
 
     ``items`` is a stored table with a unique 64-bit ``node`` and an orderable ``first``.
-    ``buckets`` gives the short array of an item's 64-bit bucket keys.
+    ``buckets`` are an item's different 64-bit bucket keys.
     """
-    placed = items.select("node", F.explode(buckets).alias("bucket"))
-    sizes = KeySizes.of(placed.groupBy("bucket").count().where("count > 1"))
+    bucket = F.explode(F.array(*buckets)).alias("bucket")
+    # Nearly all keys are different, so a task that counted too many of them would spill.
+    tasks = settings.partitions_for(items.sparkSession, 4 * items.count() * len(buckets))
+    counted = items.repartition(tasks, "node").select(bucket).groupBy("bucket").count()
+    sizes, placed = KeySizes.of(counted.where("count > 1")), items.select("node", bucket)
     crowd = F.sum("count").over(Window.partitionBy("node"))
     members = save(sizes.lookup(placed, sizes.frame, ["bucket"]).withColumn("crowd", crowd)).frame
     nodes = Side.of(save(members.select("node").distinct()))
@@ -122,7 +125,7 @@ class _Tester:
         return _passing(pairs, self._contents, self._similarity.matches)
 
     def plausible_across(self, members: DataFrame, groups: Saved, sizes: KeySizes) -> Saved:
-        """The pairs that share a bucket, lie in different groups and may match."""
+        """The pairs in different groups that may match, each from the first bucket it shares."""
         spark = members.sparkSession
         grouped = save(
             balanced_join(Side(members), Side.of(groups), ["node"], "left").select(
@@ -140,7 +143,8 @@ class _Tester:
             )
             .where("outsiders > 0")
         )
-        unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]))
+        its_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]).withColumn("buckets", its_buckets))
         rows = save(balanced_join(unsettled, self._sketches, ["node"]), pairs=total("outsiders"))
         tile_side = math.isqrt(settings.task_rows(spark))
         partitions = settings.partitions_for(spark, rows.metrics["pairs"])
@@ -152,7 +156,7 @@ class _Tester:
                 "bucket",
                 F.pmod(F.xxhash64("node"), own_tiles).alias(f"{own}_tile"),
                 F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
-                F.struct("node", "group", "largest", "sketch").alias(end),
+                F.struct("node", "group", "largest", "buckets", "sketch").alias(end),
             ).repartition(partitions, *tile)
 
         outsiders = tiled(rows.frame.where("group != largest"), "src", "outsiders", "members")
@@ -160,8 +164,8 @@ class _Tester:
             outsiders.join(tiled(rows.frame, "dst", "members", "outsiders").hint("merge"), tile)
             .where("src.group < dst.group OR dst.group = dst.largest")
             .where(self._similarity.may_match(F.col("src.sketch"), F.col("dst.sketch")))
+            .where("bucket <= array_min(array_intersect(src.buckets, dst.buckets))")
             .select(*(F.col(f"{end}.node").alias(end) for end in _ENDS))
-            .distinct()
         )
 
 

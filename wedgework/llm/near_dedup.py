@@ -75,7 +75,7 @@ def near_duplicates(
         ).frame
         leaders = group_leaders(
             texts,
-            F.col("bands"),
+            [F.col("bands")[band] for band in range(bands)],
             Similarity(
                 partial(_describe, corpus, shingle_words),
                 partial(_may_match, similarity, bands * band_size),

@@ -62,6 +62,11 @@ def test_suggestions_between_friends_of_friends_score_higher(spark, crawl, tmp_p
     assert [pair_id for pair_id, _, _ in scored] == list(range(602))
     assert area_under_roc((s, shown[n][3]) for n, held_out, s in scored[:600] if held_out) > 0.95
 
+    flipped = [(n, a, b, accepted != (n % 5 == 0)) for n, a, b, accepted in shown]
+    table = frame(spark, flipped + odd, SCHEMAS["pair_labels"])
+    again = rows(predictions.link_prediction(crawl, table, str(tmp_path / "flipped")))
+    assert [row[2] for row in again] == pytest.approx([row[2] for row in scored], abs=1e-9)
+
 
 def test_unbacked_follows_are_expected_to_be_dropped(spark, crawl, tmp_path):
     arcs = sorted({(a, b) for a, b in ARCS if None not in (a, b) and a != b})
@@ -72,6 +77,10 @@ def test_unbacked_follows_are_expected_to_be_dropped(spark, crawl, tmp_path):
     assert [row[:4] for row in scored] == [(*arc, arc[0] % 5 == 0, arc in dropped) for arc in arcs]
     assert area_under_roc((row[4], row[3]) for row in scored if row[2]) > 0.95
 
+    others = event_frame(spark, [event for event in events if event.src and event.src % 5])
+    again = rows(predictions.unfollow_prediction(crawl, others, str(tmp_path / "others")))
+    assert [row[4] for row in again] == pytest.approx([row[4] for row in scored], abs=1e-9)
+
 
 @pytest.mark.parametrize(
     ("query", "bar"),

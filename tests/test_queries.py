@@ -1,18 +1,25 @@
-"""Every ready-made query on three sets of tables, held to its SQL where it has any."""
+"""Every ready-made query on three sets of tables, held to its SQL and its definition."""
 
 from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 
-from tests import samples
+from tests import definitions, samples
 from tests.comparison import assert_same_rows, data_dir, run_sql
 from tests.conftest import CLUSTER_PLANS, session_with
 from wedgework.plans.catalog import QUERIES
 
 TABLE_SETS = ["shared", "messy", "empty"]
+DEFINED = {
+    name: member
+    for name, member in inspect.getmembers(definitions, inspect.isfunction)
+    if member.__module__ == definitions.__name__ and not name.startswith("_")
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +42,10 @@ def results(table_sets, request):
         return QUERIES[name](*table_sets[table_set]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    case_of = itemgetter("name", "table_set")
+    cases = dict.fromkeys(case_of(item.callspec.params) for item in selected)
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["name"], case["table_set"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -50,3 +58,13 @@ def test_query(name, table_set, table_sets, results):
     else:
         assert result.num_rows or table_set == "empty"
         assert result.drop_null().num_rows == result.num_rows
+
+
+@pytest.mark.parametrize("table_set", ["messy"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(name, table_set, results):
+    result = results[name, table_set].result()
+    expected = DEFINED[name](definitions.Crawl(samples.messy_tables()))
+    named = [dict(zip(result.column_names, row, strict=True)) for row in expected]
+    assert named
+    assert_same_rows(result, pa.Table.from_pylist(named, result.schema))

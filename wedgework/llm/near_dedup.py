@@ -94,7 +94,7 @@ def near_duplicates(
         )
     return unpacked(
         corpus.join(followers),
-        class_id=given_id(F.coalesce("leader", "id")),
+        class_id=F.coalesce(given_id(F.col("leader")), F.col("row.doc_id")),
         kept=F.col("leader").isNull(),
     )
 

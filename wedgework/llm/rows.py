@@ -24,7 +24,9 @@ def packed(frame: DataFrame, **working: Column) -> DataFrame:
 def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` and then the results, which replace any of the same name."""
     names = [name for name in frame.schema["row"].dataType.names if name.lower() not in results]
-    return frame.select(*(F.col("row")[name].alias(name) for name in names), *named(results))
+    # In a single select, a lambda in the results could take a caller's column for a working one.
+    computed = frame.select("row", *named(results))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def named(columns: dict[str, Column]) -> list[Column]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +30,17 @@ PairTest = Callable[[Column, Column], Column]
 
 _ENDS = ["src", "dst"]
 
+# An exact test is about as much work as moving this many rows.
+_ROWS_PER_TEST = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
     """How to compare items.
 
     ``describe`` gets the rows of the items that share a bucket, and gives ``(node, sketch,
-    content)`` for each. ``may_match`` is a cheap test of two sketches, ``matches`` the exact test of
-    two contents.
+    content)`` for each. ``may_match`` is a cheap test of two sketches, ``matches`` the exact test
+    of two contents.
     """
 
     describe: Callable[[Saved], DataFrame]
@@ -57,22 +60,22 @@ def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Simil
     counted = items.repartition(tasks, "node").select(bucket).groupBy("bucket").count()
     sizes, placed = KeySizes.of(counted.where("count > 1")), items.select("node", bucket)
     crowd = F.sum("count").over(Window.partitionBy("node"))
-    members = save(sizes.lookup(placed, sizes.frame, ["bucket"]).withColumn("crowd", crowd)).frame
+    members = _save(sizes.lookup(placed, sizes.frame, ["bucket"]).withColumn("crowd", crowd)).frame
     nodes = Side.of(save(members.select("node").distinct()))
     tester = _Tester(save(balanced_join(Side(items), nodes, ["node"], "semi")), similarity)
 
     pivots = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node"))["node"].alias("pivot"))
-    others = save(sizes.lookup(members, pivots, ["bucket"]).where("node != pivot")).frame
-    spokes = save(others.select("node", "pivot").toDF(*_ENDS).distinct())
+    others = _save(sizes.lookup(members, pivots, ["bucket"]).where("node != pivot")).frame
+    spokes = _save(others.select("node", "pivot").toDF(*_ENDS).distinct())
     links = tester.matching(tester.plausible(spokes))
     groups = connected_groups(links)
 
     further = tester.matching(tester.plausible_across(others.where("count > 2"), groups, sizes))
     if further.rows:
         known = groups.frame.where("node != group").toDF(*_ENDS)
-        groups = connected_groups(save(known.union(further.frame)))
+        groups = connected_groups(_save(known.union(further.frame)))
 
-    linked = save(balanced_join(Side(items.select("node", "first")), Side.of(groups), ["node"]))
+    linked = _save(balanced_join(Side(items.select("node", "first")), Side.of(groups), ["node"]))
     leaders = save(linked.frame.groupBy("group").agg(F.min("first").alias("leader")))
     return save(lookup(linked.frame, Side.of(leaders), ["group"]).select("node", "leader"))
 
@@ -91,13 +94,14 @@ def connected_groups(links: Saved) -> Saved:
             degrees.frame.withColumn("node", F.col("group"))
         )
         best = F.max(F.struct("count", F.xxhash64("group", F.lit(number)), "group"))
-        names = save(offers.groupBy("node").agg(best["group"].alias("group")))
+        by_node = _gathered(offers, links.rows).groupBy("node")
+        names = save(by_node.agg(best["group"].alias("group")))
 
         renamed = links.frame
         for end in _ENDS:
             renamed = degrees.lookup(renamed, names.frame.toDF(end, f"new_{end}"), [end])
         ends = F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst")
-        links = save(renamed.where("new_src != new_dst").select(*ends).toDF(*_ENDS).distinct())
+        links = _save(renamed.where("new_src != new_dst").select(*ends).toDF(*_ENDS).distinct())
 
         if groups is not None:
             newer = Side(names.frame.toDF("group", "newer"), names.bytes)
@@ -122,12 +126,14 @@ class _Tester:
         return _passing(pairs, self._sketches, self._similarity.may_match)
 
     def matching(self, pairs: Saved) -> Saved:
-        return _passing(pairs, self._contents, self._similarity.matches)
+        tasks = settings.partitions_for(pairs.frame.sparkSession, _ROWS_PER_TEST * pairs.rows)
+        dealt = replace(pairs, frame=pairs.frame.repartition(tasks))
+        return _passing(dealt, self._contents, self._similarity.matches)
 
     def plausible_across(self, members: DataFrame, groups: Saved, sizes: KeySizes) -> Saved:
         """The pairs in different groups that may match, each from the first bucket it shares."""
         spark = members.sparkSession
-        grouped = save(
+        grouped = _save(
             balanced_join(Side(members), Side.of(groups), ["node"], "left").select(
                 "bucket", "node", F.coalesce("group", "node").alias("group")
             )
@@ -143,8 +149,8 @@ class _Tester:
             )
             .where("outsiders > 0")
         )
-        its_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
-        unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]).withColumn("buckets", its_buckets))
+        buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]).withColumn("buckets", buckets))
         rows = save(balanced_join(unsettled, self._sketches, ["node"]), pairs=total("outsiders"))
         tile_side = math.isqrt(settings.task_rows(spark))
         partitions = settings.partitions_for(spark, rows.metrics["pairs"])
@@ -176,4 +182,14 @@ def _passing(pairs: Saved, values: Side, test: PairTest) -> Saved:
     for end in _ENDS:
         side = Side(values.frame.toDF(end, f"{end}_value"), values.bytes)
         rows = lookup(rows, side, [end], keys_like=pairs.frame)
-    return save(rows.where(test(F.col("src_value"), F.col("dst_value"))).select(*_ENDS))
+    return _save(rows.where(test(F.col("src_value"), F.col("dst_value"))).select(*_ENDS))
+
+
+def _save(frame: DataFrame) -> Saved:
+    saved = save(frame)
+    return replace(saved, frame=_gathered(saved.frame, saved.rows))
+
+
+def _gathered(frame: DataFrame, rows: int) -> DataFrame:
+    """Read a table of few ids as one partition, so that grouping it needs no shuffle."""
+    return frame.coalesce(1) if rows <= settings.task_rows(frame.sparkSession) // 10 else frame

@@ -49,7 +49,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def plan_metrics(result: DataFrame, metric: str) -> list[int]:
-    """Run a query, and give a metric of each step that has it, such as ``shuffleRecordsWritten``."""
+    """Run a query, and give a metric, such as ``numFiles``, of each step that has it."""
     result.collect()
     values, pending = [], [result._jdf.queryExecution().executedPlan()]
     while pending:

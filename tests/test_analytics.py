@@ -277,7 +277,7 @@ def test_shards_are_equal_and_keep_circles_together(spark):
     cut = [t for t in triangles if len({shard[corner] for corner in t}) > 1]
     assert len(cut) / len(triangles) < 0.15
     assert rows(partitioning.triangles_cut(circles, shards)) == [
-        (v, shard[v], sum(v in t for t in triangles), sum(v in t for t in cut)) for v in sorted(shard)
+        (v, shard[v], sum(v in t for t in triangles), sum(v in t for t in cut)) for v in shard
     ]
 
 

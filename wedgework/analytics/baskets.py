@@ -65,7 +65,7 @@ def _giant_baskets(items: DataFrame, sizes: KeySizes) -> DataFrame:
 
 
 def _seats(giants: DataFrame) -> Saved:
-    """``(item, seats)``: the baskets in which it has links, each with the line if that is shared."""
+    """``(item, seats)``: the baskets in which it has links, each with its line if shared."""
     keyed = giants.withColumn("key", F.struct("basket", "line"))
     sized = with_group_totals(keyed, "key", size=F.count("line"))
     seat = F.struct("basket", F.when(F.col("size") > 1, F.col("line")).alias("line"))
@@ -74,12 +74,12 @@ def _seats(giants: DataFrame) -> Saved:
 
 
 def _cliques(seats: str, end: str) -> Column:
-    """A generator of the signed cliques ``(<end>, <end>_sign)`` that an item with these seats is in.
+    """A generator of the signed cliques ``(<end>, <end>_sign)`` of an item with these seats.
 
-    Two items are linked unless, in every basket, they do not meet or share a line. As a formula that
-    is 1 - product(1 - meet + share). Each term of its expansion names some baskets and lines, and
-    is a clique of the items in all of those. Over the cliques of a pair, the signs add up to 1 if
-    it is linked, and else to 0.
+    Two items are linked unless, in every basket, they do not meet or share a line. As a formula
+    that is 1 - product(1 - meet + share). Each term of its expansion names some baskets and lines,
+    and is a clique of the items in all of those. Over the cliques of a pair, the signs add up to 1
+    if it is linked, and else to 0.
     """
     return F.expr(f"""inline(aggregate(
         {seats},
@@ -123,14 +123,14 @@ def _size_with_giants(links: DataFrame, members: Saved) -> DataFrame:
     )
     kinds = ForwardIndex.of(listed).count(), one_implied, two_implied
     triangles = _sum_of(*kinds) + _three_implied(members.frame, cliques, overlaps.frame)
-    implied_edges = _sum_of(cliques.select(F.col("sign") * choose_two("size")))
+    edges = listed.edge_count + _sum_of(cliques.select(F.col("sign") * choose_two("size")))
     vertices = listed.vertices.select("id").union(members.frame.select("item")).distinct().count()
-    size = {"vertices": vertices, "edges": listed.edge_count + implied_edges, "triangles": triangles}
+    size = {"vertices": vertices, "edges": edges, "triangles": triangles}
     return links.sparkSession.range(1).selectExpr(*(f"{n}L AS {name}" for name, n in size.items()))
 
 
 def _clique_pairs(pairs: DataFrame) -> DataFrame:
-    """For each two cliques, how many rows have ``src_seats`` in one and ``dst_seats`` in the other."""
+    """For each two cliques, the rows with ``src_seats`` in one and ``dst_seats`` in the other."""
     return (
         pairs.groupBy("src_seats", "dst_seats")
         .count()

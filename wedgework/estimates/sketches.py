@@ -53,9 +53,12 @@ def approx_heavy_hubs(arcs: DataFrame, min_share: float = 0.001) -> DataFrame:
     counters = math.ceil(16 / min_share)
     ends = drop_null_ends(arcs).select(F.explode(F.array("src", "dst")).alias("id"))
     frequent = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {reported})"
+    summary = F.expr(f"approx_top_k_accumulate(id, {counters}) AS summary")
     return (
         ends.groupBy(F.spark_partition_id() % _MERGERS)
-        .agg(F.expr(f"approx_top_k_accumulate(id, {counters}) AS summary"), F.count("*").alias("ends"))
+        .agg(summary, F.count("*").alias("ends"))
+        # Without a key, a task with no rows would try to send an empty summary, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(frequent).alias("frequent"), F.sum("ends").alias("ends"))
         .select("ends", F.inline("frequent").alias("id", "occurrences_estimate"))
         .where(F.col("occurrences_estimate") >= F.col("ends") * (0.75 * min_share))

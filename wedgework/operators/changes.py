@@ -127,7 +127,8 @@ def triangle_changes(
 
     def old_and_new(keys: Side) -> DataFrame:
         old = balanced_join(Side(stored_adjacency.around(keys)), both_ways, edge_key, "left")
-        return drop_loops(old.fillna({"change": 0}).unionByName(both_ways.frame.where("change > 0")))
+        new = both_ways.frame.where(F.col("change") > 0)
+        return drop_loops(old.fillna({"change": 0}).unionByName(new))
 
     untouched = balanced_join(Side(stored_degrees.whole()), Side.of(degrees), vertex_key, "anti")
     touched = degrees.frame.select(*vertex_key, F.col("old_degree") + F.col("gained"))

@@ -108,7 +108,7 @@ class Graph:
         return adjacency(self.edges)
 
     def adjacency_around(self, keys: Side) -> DataFrame:
-        """At least those rows of :meth:`adjacency` that have the ``src``, or both ends, of a key."""
+        """At least the rows of :meth:`adjacency` with the ``src``, or both ends, of a key."""
         return self.adjacency()
 
     def without_repeats(self) -> Graph:
@@ -186,7 +186,9 @@ class Graph:
 class _TableGraph(Graph):
     """A graph over existing tables. They are scanned for their sizes only if a plan needs those."""
 
-    def __init__(self, around: Callable[[Side], DataFrame], degrees: DataFrame, scope: Sequence[str]):
+    def __init__(
+        self, around: Callable[[Side], DataFrame], degrees: DataFrame, scope: Sequence[str]
+    ):
         every_vertex = Side(degrees.select(*scope, F.col("id").alias("src")))
         super().__init__(around(every_vertex).where("src <= dst"), scope, has_repeats=False)
         self._around, self._degree_table = around, degrees

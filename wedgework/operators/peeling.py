@@ -70,8 +70,8 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = Non
             narrow_passes += 1
             if narrow_passes % _PASSES_PER_LINE == _FIRST_LINE:
                 line = _line_of(work)
-            revised = _members(_groups_with(Side(falls.frame.select("id"), falls.bytes), work)).table
-            work = _narrowed(work, _stretches(revised, line, narrow_passes))
+            fellows = _members(_groups_with(Side(falls.frame.select("id"), falls.bytes), work))
+            work = _narrowed(work, _stretches(fellows.table, line, narrow_passes))
 
 
 class _State:
@@ -83,7 +83,8 @@ class _State:
     def record(self, falls: Saved) -> None:
         self._falls.append(falls)
         lowest = pooled(*(saved.frame for saved in self._falls)).groupBy("id").agg(F.min("level"))
-        changes = Side.at_most(lowest.toDF("id", "fallen"), sum(saved.rows for saved in self._falls))
+        count = sum(saved.rows for saved in self._falls)
+        changes = Side.at_most(lowest.toDF("id", "fallen"), count)
         joined = balanced_join(Side(self._stored.frame), changes, ["id"], "left")
         self.frame = joined.select("id", "size", F.coalesce("fallen", "level").alias("level"))
         is_many = falls.rows >= self._stored.rows * _FEW_FALLS or not changes.fits()
@@ -120,7 +121,8 @@ def _members(groups: DataFrame) -> KeySizes:
 
 def _line_of(work: _Work) -> DataFrame:
     """``(id, spot)``: the elements in doubt end to end, each as long as its memberships."""
-    doubtful, groups, names = save(work.state.where(work.in_doubt)), work.groups, work.groups.columns
+    groups, names = work.groups, work.groups.columns
+    doubtful = save(work.state.where(work.in_doubt))
     ordinary = doubtful.frame.where(F.col("size") <= settings.hot_key_rows(groups.sparkSession))
     for name in names:
         levels = ordinary.select("id", "level").toDF(name, f"{name}_level")
@@ -264,4 +266,5 @@ def _lower_until_stable(floor: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         fell = supported < level[active]
         level[active[fell]] = supported[fell]
         active = np.unique(partners[:, rows[fell[owner]]])
-    yield pa.record_batch({"id": ids, "level": level, "previous": previous}).filter(level < previous)
+    fell = level < previous
+    yield pa.record_batch({"id": ids[fell], "level": level[fell], "previous": previous[fell]})

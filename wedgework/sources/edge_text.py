@@ -8,7 +8,7 @@ Bare total          ``N``
 ==================  =======================================
 
 An input path may be a file, a folder or a glob, and compressed files are read transparently.
-An output path is a folder that must not exist yet; it appears only when it is complete.
+An output path is a folder that must not exist yet; it gets ``_SUCCESS`` only when it is complete.
 """
 
 from __future__ import annotations

@@ -21,7 +21,8 @@ from wedgework.sources.scratch import scratch_path, scratch_scope
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, or the rules calibrated on the labels of its language."""
     cutoffs = quality_rules.calibrate(docs, read_table(spark, sf_dir, "labels"), "lang")
-    return _restored(quality_rules.apply_rules(_shielded(docs), cutoffs, "given.lang").where("kept"))
+    judged = quality_rules.apply_rules(_shielded(docs), cutoffs, "given.lang")
+    return _restored(judged.where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
 
+from wedgework.session import with_option
+
 Batches = Iterable[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
@@ -36,6 +39,12 @@ class PerWorker:
         return held["object"]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs in the block send Python no more at once than it works on at once."""
+    size = BATCH_BYTES * 9 // 10
+    return with_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to less than ``limit`` plus the last of them."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit)

@@ -7,13 +7,13 @@ Shards are laid out by the middle word of a trigram. Each word owns a stretch of
 as its share of the text, and the first word picks the place within that stretch. A frequent word is
 so split over many shards, and yet one shard has all the counts that a trigram's probability needs:
 those of its two-word context, and a copy of the continuation counts of its middle word. Scoring is
-therefore a single join of the corpus's trigrams with the shards. Both travel as compressed blocks,
-at about four bytes a word.
+therefore a single join of the corpus's trigrams with the shards. Each batch of texts sends a shard
+one compressed block, at four to five bytes a word, and gets one block of partial sums back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -130,19 +130,17 @@ class KneserNeyModel:
         """``(id, variant, n_words, log_probability)`` of each text, its end included."""
         lanes = self._lanes(texts)
         first_lanes = offsets_of(lanes)
-        schema = "lane int, block binary, kind int"
+        schema = "lane int, block binary, kind int, sender long"
         counts = self._counts.mapInArrow(partial(_copy_to_lanes, first_lanes), schema)
         requests = texts.mapInArrow(partial(_requests, self._layout, first_lanes), schema)
         answer = partial(_answer, self._unigrams, self._discounts, self._rare_words)
         return (
             _dealt(counts.union(requests), "lane", int(lanes.sum()))
             .sortWithinPartitions("lane", "kind")
-            .mapInArrow(answer, f"{KEY_SCHEMA}, events long, units long")
-            .groupBy(*KEY)
-            .agg(
-                (F.sum("events") - 1).alias("n_words"),
-                (F.sum("units") / _UNITS).alias("log_probability"),
-            )
+            .mapInArrow(answer, "sender long, block binary")
+            .repartition("sender")
+            .sortWithinPartitions("sender")
+            .mapInArrow(_add_up_answers, f"{KEY_SCHEMA}, n_words long, log_probability double")
         )
 
     def _lanes(self, texts: DataFrame) -> np.ndarray:
@@ -270,7 +268,7 @@ class _Level:
 def _copy_to_lanes(first_lanes: np.ndarray, batches: Batches) -> Batches:
     for row in _rows(batches):
         for lane in range(*first_lanes[row["shard"] : row["shard"] + 2]):
-            yield _lane_rows([lane], [row["block"]], row["kind"])
+            yield _lane_rows([lane], [row["block"]], row["kind"], sender=0)
 
 
 def _requests(layout: PerWorker, first_lanes: np.ndarray, batches: Batches) -> Batches:
@@ -279,14 +277,14 @@ def _requests(layout: PerWorker, first_lanes: np.ndarray, batches: Batches) -> B
         keys = [batch[name].to_numpy() for name in KEY]
         blocks = _blocks(layout.get().shard_of(trigrams), trigrams, *(key[owners] for key in keys))
         shards = blocks["shard"].to_numpy()
-        turn = int(mix((keys[0][:1] ^ keys[1][:1]).view(np.uint64))[0] >> 1)
-        lanes = first_lanes[shards] + turn % np.diff(first_lanes)[shards]
-        yield _lane_rows(lanes, blocks["block"], _REQUESTS)
+        sender = int(mix((keys[0][:1] ^ keys[1][:1]).view(np.uint64))[0] >> 1)
+        lanes = first_lanes[shards] + sender % np.diff(first_lanes)[shards]
+        yield _lane_rows(lanes, blocks["block"], _REQUESTS, sender)
 
 
-def _lane_rows(lanes: np.ndarray | list, blocks: pa.Array | list, kind: int) -> pa.RecordBatch:
-    kinds = np.full(len(lanes), kind, np.int32)
-    return pa.record_batch({"lane": pa.array(lanes, pa.int32()), "block": blocks, "kind": kinds})
+def _lane_rows(lanes: Sequence, blocks: Sequence, kind: int, sender: int) -> pa.RecordBatch:
+    constants = {"kind": np.full(len(lanes), kind, np.int32), "sender": np.full(len(lanes), sender)}
+    return pa.record_batch({"lane": pa.array(lanes, pa.int32()), "block": blocks, **constants})
 
 
 def _answer(
@@ -308,10 +306,21 @@ def _answer(
                     chances = level.interpolate(trigrams & grams, chances)
                 chances[words == _RARE] /= rare_words
                 units = np.rint(np.log(chances) * _UNITS).astype(np.int64)
-                starts = np.union1d(run_starts(ids), run_starts(variants))
-                sums = [np.diff(starts, append=len(ids)), np.add.reduceat(units, starts)]
-                columns = [ids[starts], variants[starts], *sums]
-                yield pa.record_batch(columns, [*KEY, "events", "units"])
+                sums = _by_text(np.stack([ids, variants, np.ones_like(ids), units]))
+                yield pa.record_batch({"sender": [row["sender"]], "block": [_pack(*sums)]})
+
+
+def _add_up_answers(batches: Batches) -> Batches:
+    for _, rows in groupby(_rows(batches), itemgetter("sender")):
+        parts = np.concatenate([_unpack(row["block"], 4) for row in rows], axis=1)
+        *key, events, units = _by_text(parts[:, np.lexsort(parts[:2])])
+        yield pa.record_batch([*key, events - 1, units / _UNITS], [*KEY, "n_words", "log_probability"])
+
+
+def _by_text(columns: np.ndarray) -> np.ndarray:
+    """Add up the further columns over each run of entries that agree in the first two."""
+    starts = np.union1d(run_starts(columns[0]), run_starts(columns[1]))
+    return np.concatenate([columns[:2, starts], np.add.reduceat(columns[2:], starts, axis=1)])
 
 
 def _dealt(blocks: DataFrame, number: str, count: int) -> DataFrame:
@@ -345,7 +354,7 @@ def _pack(*columns: np.ndarray) -> bytes:
     """Compress 64-bit columns, one byte position after the other: most of those hardly vary."""
     stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
     for column in columns:
-        for plane in column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T:
+        for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T:
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])

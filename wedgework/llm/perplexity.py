@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.llm.batches import small_batches
 from wedgework.llm.kneser_ney import KneserNeyModel
 from wedgework.llm.rows import KEY, KEY_SCHEMA, Corpus, unpacked
 from wedgework.operators.skew import Side, balanced_join, lookup
@@ -61,6 +62,7 @@ def filter_by_perplexity(
         }
     )
     marks = Side.at_most(trusted.frame.withColumn("is_trusted", F.lit(True)), trusted.rows)
+    has_enough = F.count("trusted_step") >= MIN_TRUSTED
     limits = save(
         balanced_join(Side(scored), marks, KEY, "left")
         .withColumns({"step": step, "trusted_step": F.when(F.col("is_trusted"), step)})
@@ -68,9 +70,7 @@ def filter_by_perplexity(
         .agg(
             _quantile("step", 1 / 3).alias("head"),
             _quantile("step", 2 / 3).alias("middle"),
-            F.when(F.count("trusted_step") >= MIN_TRUSTED, _quantile("trusted_step", quantile)).alias(
-                "limit"
-            ),
+            F.when(has_enough, _quantile("trusted_step", quantile)).alias("limit"),
         )
     )
     tier = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")
@@ -95,9 +95,10 @@ def _cross_scores(corpus: Corpus, trusted: Saved, max_vocabulary: int) -> Saved:
     trusted_texts = corpus.join(trusted, "semi").select(corpus.text.alias("text"))
     folders = [scratch_path(spark, "scores") for _ in range(FOLDS)]
     for number, folder in enumerate(folders):
-        with scratch_scope(spark), freeing_shuffles(spark):
-            training = save(trusted_texts.where(fold != number)).frame
-            model = KneserNeyModel.train(training, max_vocabulary)
+        with scratch_scope(spark), freeing_shuffles(spark), small_batches(spark):
+            training = save(trusted_texts.where(fold != number))
+            model = KneserNeyModel.train(training.frame, max_vocabulary)
+            training.folder.remove()
             model.score(corpus.texts.where(fold == number)).write.parquet(folder)
     schema = f"{KEY_SCHEMA}, n_words long, log_probability double"
     return measure(spark.read.schema(schema).parquet(*folders))

@@ -23,6 +23,7 @@ from wedgework.llm.batches import (
     lists_of,
     mix,
     offsets_of,
+    small_batches,
     spread,
     window_hashes,
 )
@@ -61,7 +62,7 @@ def near_duplicates(
     corpus = Corpus.of(docs)
     sign = partial(_sign, shingle_words, bands, band_size)
     schema = f"{KEY_SCHEMA}, digest binary, bands array<long>, marks array<long>"
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         digested = corpus.texts.withColumn("digest", F.unhex(F.md5("text")))
         signed = save(digested.mapInArrow(sign, schema)).frame
         texts = save(

@@ -23,6 +23,7 @@ from wedgework.llm.batches import (
     bounded,
     offsets_of,
     run_starts,
+    small_batches,
     spread,
     window_hashes,
 )
@@ -49,7 +50,7 @@ def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     corpus = Corpus.of(docs)
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         schema = f"{KEY_SCHEMA}, position int, lead long, nearest int, farthest int"
         anchors = save(corpus.texts.mapInArrow(partial(_find_anchors, min_words), schema))
         shared = KeySizes.of(anchors.frame.groupBy("lead").count().where("count > 1"))
@@ -61,7 +62,7 @@ def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
         )
         matches = _sorted_suffixes(corpus, wanted, min_words).mapInArrow(
             partial(_extend_matches, min_words),
-            f"{KEY_SCHEMA}, position int, is_first boolean, "
+            f"{KEY_SCHEMA}, position int, farthest int, is_first boolean, "
             + ", ".join(f"{kind}_nearest int, {kind}_farthest int" for kind in _KINDS),
         )
         spans = wanted.replace(_spans(wanted.frame, matches, min_words))
@@ -108,26 +109,32 @@ def _find_anchors(min_words: int, batches: Batches) -> Batches:
         yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
 
-def _sorted_suffixes(corpus: Corpus, wanted: Saved, min_words: int) -> DataFrame:
-    """The distinct suffixes with the words before them, as far as their windows reach.
+def _each_anchor(rows: DataFrame, min_words: int) -> DataFrame:
+    """Replace ``anchors`` by a row for each.
 
-    A lead with too many suffixes for one task is split: each of its windows is sorted by itself,
-    in a bucket that follows from all its words. Equal windows still meet, so nothing is lost.
+    A lead with too many suffixes for one task is split. Each of its windows gets a row of its own,
+    and later a bucket that follows from all its words. Equal windows still meet, so none is lost.
     """
-    is_hot = F.col("count") > settings.task_rows(wanted.frame.sparkSession) // (2 * min_words)
+    is_hot = F.col("count") > settings.task_rows(rows.sparkSession) // (2 * min_words)
+    return (
+        rows.select(*rows.drop("anchors").columns, F.inline("anchors"))
+        .withColumn("only", F.explode_outer(F.when(is_hot, F.sequence("nearest", "farthest"))))
+        .withColumns({name: F.coalesce("only", name) for name in ("nearest", "farthest")})
+    )
+
+
+def _sorted_suffixes(corpus: Corpus, wanted: Saved, min_words: int) -> DataFrame:
+    """The distinct suffixes with the words before them, as far as their windows reach."""
     position, nearest, farthest = F.col("position"), F.col("nearest"), F.col("farthest")
     before = F.reverse(F.slice("words", position - farthest + 1, farthest))
     after = F.slice("words", position + 1, min_words - nearest)
+    words = words_of(corpus.text).alias("words")
     return (
-        corpus.join(wanted, "inner")
-        .select(*KEY, words_of(corpus.text).alias("words"), "anchors")
-        .select(*KEY, "words", F.inline("anchors"))
-        .withColumn("only", F.explode_outer(F.when(is_hot, F.sequence(nearest, farthest))))
-        .withColumns({name: F.coalesce("only", name) for name in ("nearest", "farthest")})
+        _each_anchor(corpus.join(wanted, "inner").select(*KEY, words, "anchors"), min_words)
         .withColumn("before", F.concat_ws(" ", before))
         # The closing space keeps suffixes that begin with the same words next to each other.
         .withColumn("suffix", F.concat_ws(" ", after, F.lit("")))
-        .withColumn("bucket", F.when(is_hot, F.xxhash64("before", "suffix")).otherwise(F.col("lead")))
+        .withColumn("bucket", F.nvl2("only", F.xxhash64("before", "suffix"), "lead"))
         .groupBy("bucket", "suffix", "before")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
         .select("bucket", "suffix", "before", "copies", "first.*")
@@ -159,7 +166,8 @@ def _extend_matches(min_words: int, batches: Batches) -> Batches:
             found["removed"][rows, back] = oldest[window] < age[rows]
             same_left = _classes(same_left, left[:, back] + 1)
 
-        columns = {name: batch[name] for name in _PLACE} | {"is_first": np.ones(len(batch), bool)}
+        columns = {name: batch[name] for name in _PLACE}
+        columns |= {"farthest": left_sizes, "is_first": np.ones(len(batch), bool)}
         for kind, flags in found.items():
             ends = {"nearest": flags.argmax(1), "farthest": choices - 1 - flags[:, ::-1].argmax(1)}
             for end, backs in ends.items():
@@ -201,9 +209,9 @@ def _spans(wanted: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
         )
         position = F.col("position")
         spans.append(collect_spans(position - farthest, position - nearest + min_words).alias(kind))
-    anchors = wanted.select(*KEY, F.inline("anchors"))
     return (
-        anchors.join(matches.hint("merge"), _PLACE, "left")
+        _each_anchor(wanted, min_words)
+        .join(matches.hint("merge"), [*_PLACE, "farthest"], "left")
         .groupBy(*KEY)
         .agg(*spans)
         .where(F.array_size("repeated") > 0)

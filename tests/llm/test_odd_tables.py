@@ -41,7 +41,7 @@ def judge_perplexity(docs):
     return filter_by_perplexity(docs, docs)
 
 
-# The operator, one of its results, whether that is set for each distinct row, and the rows returned.
+# The operator, one of its results, whether that is set for each distinct row, and its rows.
 CASES = [
     (judge_quality, "kept", [True, True, True, False, False], ROWS),
     (encode, "token_ids", [True, True, True, False, False], ROWS),

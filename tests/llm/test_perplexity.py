@@ -28,7 +28,7 @@ class TextbookModel:
             n, estimates = Counter(grams.values()), [0]
             if n[1] and n[2] and n[3] and n[4]:
                 y = n[1] / (n[1] + 2 * n[2])
-                estimates = [1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+                estimates = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
             self.discounts[order] = [0, *(estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS)]
             grams = Counter(gram[1:] for gram in grams)
 

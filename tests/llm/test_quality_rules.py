@@ -51,7 +51,7 @@ def test_statistics_match_a_direct_count(spark):
 def test_allowances_follow_the_exact_binomial_distribution(spark, risk, level):
     sizes = [0, 1, 19, 20, 71, 72, 500, 1500]
     strata = spark.createDataFrame([(n, n) for n in sizes], "stratum long, trials long")
-    found = {row.trials: row.allowance for row in binomial_allowances(strata, risk, level).collect()}
+    found = dict(binomial_allowances(strata, risk, level).drop("stratum").collect())
     chance = Fraction(str(risk))
     for n in sizes:
         terms = (math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1))
@@ -91,4 +91,4 @@ def test_a_share_equal_to_its_cutoff_passes(spark):
     texts = [" ".join(["####", *words[1:]]), " ".join(["####", "#abc", *words[2:]])]
     cutoffs = spark.createDataFrame([("en", "symbols", 0.1)], CUTOFFS)
     rows = by_id(apply_rules(documents(spark, texts), cutoffs))
-    assert [(row["kept"], row["failed_rules"]) for row in rows] == [(True, []), (False, ["symbols"])]
+    assert [(r["kept"], r["failed_rules"]) for r in rows] == [(True, []), (False, ["symbols"])]

@@ -25,7 +25,8 @@ def test_a_wavelet_matrix_answers_like_its_sequence(length, alphabet, seed):
     assert matrix.values().tolist() == matrix.access(np.arange(length)).tolist() == values.tolist()
     for value in [*values[:3].tolist(), 0, -1, alphabet, 1 << 20]:
         assert matrix.occurrences(value).tolist() == np.flatnonzero(values == value).tolist()
-        assert matrix.rank(value, np.arange(length + 1)).tolist() == [0, *np.cumsum(values == value)]
+        ranks = matrix.rank(value, np.arange(length + 1))
+        assert ranks.tolist() == [0, *np.cumsum(values == value)]
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,7 @@ def test_pages_come_back_whole_from_segments_in_many_files(either, tmp_path):
     bodies = [*ODD_TEXTS, lookalike, writer.text(20_000), *(writer.text(n) for n in range(1, 60))]
     bodies += [bodies[-1]] * 20 + ["one"]
     rows = [(n, f"http://a.test/{n}", body) for n, body in enumerate(bodies)]
-    pages = frame(either, rows[::-1], PAGES).selectExpr("*", "1 AS id", "2 AS text", "3 AS original")
+    pages = frame(either, rows[::-1], PAGES).selectExpr("*", "1 AS id", "2 AS text", "3 AS row")
     folder = str(tmp_path / "odd name")
     sizes = {"segment_bytes": 151, "chunk_bytes": 37, "file_bytes": 5000, "min_revisit_bytes": 4}
     assert write_archives(pages, folder, **sizes).count() > 20
@@ -63,7 +63,8 @@ def test_odd_ids_and_urls(spark, tmp_path, rows, expected):
 
 def segment(origin: str, number: int, block: bytes, *more: str) -> bytes:
     """A record as another program might write it."""
-    first = [f"warc-record-id: <{origin}>", "WARC-Type: response", "Content-Type:\r\n application/http"]
+    folded = "Content-Type:\r\n application/http"
+    first = [f"warc-record-id: <{origin}>", "WARC-Type: response", folded]
     later = [f"WARC-Record-ID: <{origin}-{number}>", f"WARC-Segment-Origin-ID: <{origin}>"]
     fields = [*(first if number == 1 else later), f"WARC-Segment-Number: {number}", *more]
     head = "\r\n".join(["WARC/1.0", *fields, f"Content-Length: {len(block)}", "", ""])
@@ -75,8 +76,8 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     total = f"WARC-Segment-Total-Length: {len(message)}"
 
     def three(origin: str, middle: bytes = message[50:60], *head: str) -> list[bytes]:
-        first, last = segment(origin, 1, message[:50], *head), segment(origin, 3, message[60:], total)
-        return [first, segment(origin, 2, middle), last]
+        first = segment(origin, 1, message[:50], *head)
+        return [first, segment(origin, 2, middle), segment(origin, 3, message[60:], total)]
 
     records = three("whole")[::-1] + three("repeated") * 2 + three("gap")[::2]
     records += three("headless")[1:] + three("unfinished")[:2] + three("short", b"x")

@@ -159,8 +159,8 @@ class MergeTable:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
         keys = _pair_keys(symbols[lefts], symbols[rights])
         found = np.searchsorted(self._keys, keys)
-        is_merge = (self._keys[found] == keys) & (owners[lefts] == owners[rights]) & (lefts < rights)
-        return np.where(is_merge, self._ranks[found], self._no_rank)
+        is_pair = (lefts < rights) & (owners[lefts] == owners[rights])
+        return np.where(is_pair & (self._keys[found] == keys), self._ranks[found], self._no_rank)
 
     def _without_overlaps(self, lefts: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """In a run such as ``aaaa`` the pairs overlap, and every other one merges."""

@@ -2,10 +2,11 @@
 
 Every element has its own plane of weight against rank, strewn with darts that follow from its
 hash. A set is hit by the darts below the weights of its elements. Each dart belongs to one
-coordinate, and the signature keeps the hit of lowest rank in each. Both axes are cut at 1, 3, 7, ...
-into regions, and a region into cells of area one with a Poisson number of darts, so the early hits
-are found without looking at the others. That takes about ``k log k`` steps plus one per element,
-not ``k`` per element. See Christiani, "DartMinHash: Fast Sketching for Weighted Sets" (2020).
+coordinate, and the signature keeps the hit of lowest rank in each. Both axes are cut at 1, 3, 7
+and so on into regions, and a region into cells of area one with a Poisson number of darts, so the
+early hits are found without looking at the others. For ``k`` coordinates that takes about
+``k log k`` steps plus one per element, not ``k`` per element. See Christiani, "DartMinHash: Fast
+Sketching for Weighted Sets" (2020).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _POISSON = (np.cumsum([1 / math.e / math.factorial(n) for n in range(15)]) * 2.0
 def signatures(
     owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, size: int
 ) -> np.ndarray:
-    """One row of ``size`` darts per set. Sets are numbered by ``owners`` and have positive weight."""
+    """One row of ``size`` darts per set. ``owners`` numbers the sets; none is weightless."""
     totals = np.bincount(owners, weights)
     darts = np.zeros(len(totals) * size, np.uint64)
     earliest = np.full(len(darts), np.inf)

@@ -66,7 +66,7 @@ class _Layout:
     shards: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For every word and every end of a text: the text's index, and the trigram ending there."""
+        """For every word and end of a text: the text's index, and the trigram ending there."""
         words = Words.of(texts)
         found, is_known = _find(self.hashes, words.distinct_hashes().view(np.int64))
         starts = offsets_of(words.counts + 3)
@@ -158,7 +158,7 @@ class KneserNeyModel:
 
 
 def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Sorted hashes, their ids by falling frequency, each id's frequency, and the words left out."""
+    """Sorted hashes, their ids by falling frequency, the ids' frequencies, and the rare words."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded(batches):
@@ -244,7 +244,7 @@ def _discounts(*seen: int) -> np.ndarray:
 
 
 class _Level:
-    """The sorted n-grams of one order, with the shares that they keep and their contexts give up."""
+    """The sorted n-grams of one order, with the shares they keep and their contexts give up."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
         starts = run_starts(grams >> _BITS)
@@ -314,7 +314,8 @@ def _add_up_answers(batches: Batches) -> Batches:
     for _, rows in groupby(_rows(batches), itemgetter("sender")):
         parts = np.concatenate([_unpack(row["block"], 4) for row in rows], axis=1)
         *key, events, units = _by_text(parts[:, np.lexsort(parts[:2])])
-        yield pa.record_batch([*key, events - 1, units / _UNITS], [*KEY, "n_words", "log_probability"])
+        scores = {"n_words": events - 1, "log_probability": units / _UNITS}
+        yield pa.record_batch(dict(zip(KEY, key)) | scores)
 
 
 def _by_text(columns: np.ndarray) -> np.ndarray:

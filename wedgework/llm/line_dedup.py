@@ -118,7 +118,7 @@ def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
     seats, shifts = range(_WORDS_PER_ROW), range(counter_bits)
     line = [*_PLACE, "digest", "n_words"]
     starts = f"explode(if(n_words > 0, sequence(0, n_words - 1, {len(seats)}), NULL)) AS start"
-    weights = [f"bigint(least(octet_length(word{n}), {_HEAVIEST_WORD})) AS weight{n}" for n in seats]
+    weights = [f"bigint(least(octet_length(word{n}), {_HEAVIEST_WORD})) weight{n}" for n in seats]
     voters = (
         lines.select(*_PLACE, _normalised(F.col("raw")).alias("words"))
         .selectExpr("*", "xxhash64(words) AS digest", "array_size(words) AS n_words")
@@ -204,8 +204,8 @@ def _within_edits(similarity: float, one: Column, other: Column) -> Column:
         def piece_distance(start: Column) -> Column:
             return F.levenshtein(*(F.substring(lines[n], start, _PIECE_WORDS) for n in (0, 1)))
 
-        starts = F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS))
-        by_pieces = (longer > _PIECE_WORDS) & (total_of(F.transform(starts, piece_distance)) <= edits)
+        distances = F.transform(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), piece_distance)
+        by_pieces = (longer > _PIECE_WORDS) & (total_of(distances) <= edits)
         return by_pieces | (F.call_function("levenshtein", lines[0], lines[1], edits) >= 0)
 
     unshared = (F.array_size(F.array_except(*pair)) for pair in ((one, other), (other, one)))

@@ -41,7 +41,7 @@ def filter_by_perplexity(
     flatter the texts it has seen, so the corpus is split in two by text, and each half is scored
     by a model of the other half's trusted documents. A document is kept if its perplexity is at
     most the given quantile of the trusted documents of its language. ``tier`` says in which third
-    of all documents of its language it lies: ``head``, ``middle`` or ``tail``; ties go to the better.
+    of all documents of its language it lies: ``head``, ``middle`` or ``tail``. Ties go up.
 
     A null, empty or blank text has no perplexity and is not kept. A language with too few trusted
     documents has no cutoff and keeps all others; null is a language like any other. Null and

@@ -13,8 +13,6 @@ divided among the strata (Bonferroni), so the guarantee holds for all of them at
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +120,7 @@ def binomial_allowances(strata: DataFrame, risk: float, level: float) -> DataFra
     reach = 12 * F.sqrt(trials * risk * (1 - risk)) + 40
     lowest = F.greatest(F.lit(0), F.floor(trials * risk - reach))
     highest = F.least(trials, F.ceil(trials * risk + reach))
-    ratio = F.when(count > lowest, F.log((trials - count + 1) / count) + math.log(risk / (1 - risk)))
+    ratio = F.when(count > lowest, F.log((trials - count + 1) / count * (risk / (1 - risk))))
     whole = Window.partitionBy("stratum")
     so_far = whole.orderBy("count")
     return (

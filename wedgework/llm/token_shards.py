@@ -167,7 +167,7 @@ class TokenShards:
         return self._scan(find, "position long, doc_id long, offset long")
 
     def tokens_between(self, first: int, stop: int) -> DataFrame:
-        """``(position, doc_id, offset, token_id)`` for a stretch; opens only the shards it meets."""
+        """``(position, doc_id, offset, token_id)`` for a stretch, from only its own shards."""
 
         def fetch(shard: Shard, start: int) -> Iterator[dict]:
             positions = np.arange(max(first - start, 0), min(stop - start, len(shard.tokens)))

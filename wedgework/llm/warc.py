@@ -232,7 +232,7 @@ def _file_records(file: str) -> Iterator[dict]:
         stream = gzip.GzipFile(fileobj=buffered, mode="rb") if file.endswith(".gz") else buffered
         try:
             for fields, block in warc_format.read_records(stream):
-                yield {column: fields.get(name) for column, name in names.items()} | {"block": block}
+                yield {key: fields.get(name) for key, name in names.items()} | {"block": block}
         except warc_format.DAMAGE as error:
             yield {"url": file, "problem": f"damaged file: {error}"}
 
@@ -251,8 +251,9 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         .withColumn("segments", F.array_size("parts"))
         .withColumn("block", F.concat_ws("", "parts.bytes").cast("binary"))
     )
+    in_line = F.col("parts.segment") == F.sequence(F.lit(1), "segments")
     problem = (
-        F.when(F.col("parts.segment") != F.sequence(F.lit(1), "segments"), "segments do not line up")
+        F.when(~in_line, "segments do not line up")
         .when(F.col("total_length").isNull(), "last segment missing")
         .when(F.col("total_length") != F.octet_length("block"), "total length differs")
     )
@@ -266,12 +267,12 @@ def _decode(*columns: pa.Array) -> pa.Array:
 
 
 def _decode_block(
-    block: bytes, kind: str | None, content_type: str | None, stated: str | None, problem: str | None
+    block: bytes, kind: str | None, media_type: str | None, stated: str | None, problem: str | None
 ) -> dict:
     if problem or kind == "revisit":
         return {"problem": problem}
     try:
-        is_http = (content_type or "").lower().startswith("application/http")
+        is_http = (media_type or "").lower().startswith("application/http")
         payload = warc_format.http_payload(block) if is_http else block
     except warc_format.Malformed as error:
         return {"problem": str(error)}

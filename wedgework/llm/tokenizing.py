@@ -76,6 +76,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
+        # Arrow would otherwise hold on to the working memory of earlier batches.
+        pa.default_memory_pool().release_unused()
         if not self._ignores_spaces:
             return self._encode_each(texts.fill_null(""))
         words = Words.of(texts.cast(pa.string()))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wedgework import settings
-from wedgework.functions.rows import pooled
 from wedgework.operators.skew import Side, balanced_join, matching
 from wedgework.sources.files import Location, OwnLocation
 
@@ -66,6 +65,14 @@ class _Folder(NamedTuple):
     name: str
     rows: int
     buckets: int = 1
+    empty_buckets: Sequence[int] = ()
+
+    def parts(self, touched: Iterable[int]) -> list[str]:
+        """The paths to read for some of the :data:`MAX_BUCKETS`. No other is even listed."""
+        if self.buckets == 1:
+            return [self.name]
+        wanted = {number % self.buckets for number in touched} - set(self.empty_buckets)
+        return [f"{self.name}/bucket={number}" for number in sorted(wanted)]
 
 
 class Store:
@@ -169,7 +176,7 @@ class Store:
 
     def _newest_matches(self, table: Table, folders: list[_Folder], keys: DataFrame) -> DataFrame:
         """Filter first and compare versions after, so that only the matches are shuffled."""
-        touched = None
+        touched = range(MAX_BUCKETS)
         if any(folder.buckets > 1 for folder in folders):
             touched = keys.agg(F.collect_set(_bucket(table, MAX_BUCKETS))).first()[0]
         scanned = self._scan(table, folders, touched)
@@ -180,20 +187,14 @@ class Store:
         return rows.select(*scanned.columns[:-1])
 
     def _scan(
-        self, table: Table, folders: list[_Folder], touched: list[int] | None = None
+        self, table: Table, folders: list[_Folder], touched: Iterable[int] = range(MAX_BUCKETS)
     ) -> DataFrame:
         schema = f"{table.schema}, {DELETED} boolean, _version long"
-        if not folders:
+        parts = [part for folder in folders for part in folder.parts(touched)]
+        if not parts:
             return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
-        paths = {folder: f"{self.root}/{table.name}/{folder.name}" for folder in folders}
-        flat = [path for folder, path in paths.items() if folder.buckets == 1]
-        scans = [self.spark.read.schema(schema).parquet(*flat)] if flat else []
-        for folder in (folder for folder in folders if folder.buckets > 1):
-            rows = self.spark.read.schema(f"{schema}, bucket int").parquet(paths[folder])
-            if touched is not None:
-                rows = rows.where(F.col("bucket").isin({n % folder.buckets for n in touched}))
-            scans.append(rows.drop("bucket"))
-        return pooled(*scans)
+        paths = (f"{self.root}/{table.name}/{part}" for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _merged(self, table: Table) -> list[_Folder]:
         """The folders of the table, rewritten as fewer if they have piled up."""
@@ -232,7 +233,9 @@ class Store:
             .parquet(str(bucketed))
         )
         flat.remove()
-        return _Folder(bucketed.name, written.rows, buckets)
+        filled = set(bucketed.names())
+        empty = [number for number in range(buckets) if f"bucket={number}" not in filled]
+        return _Folder(bucketed.name, written.rows, buckets, empty)
 
 
 @dataclass(frozen=True)

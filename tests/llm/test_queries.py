@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_same_rows, data_dir, plan_metrics
+from tests.conftest import session_with
 from tests.llm.corpora import by_id
 from wedgework.llm import queries
 from wedgework.llm.tokenizing import tokenizer_file
@@ -63,6 +64,17 @@ def test_archives_hold_every_page(spark, tables):
         assert (record["payload_bytes"], record["payload_digest"]) == (len(payload), digest)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.near_duplicate_classes, queries.perplexity_verdicts],
+)
+def test_a_report_without_texts_does_not_shuffle_them_even_if_nothing_is_broadcast(spark, query):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = plan_metrics(query(session, data_dir("sf0.001")), "shuffleBytesWritten")
+    text_bytes = sum(len(doc["text"]) for doc in rows_of(data_dir("sf0.001"), "documents"))
+    assert 0 < sum(shuffled) < text_bytes / 10
+
+
 def test_unruled_urls_get_both_verdicts(spark, tables):
     verdicts = queries.url_verdicts(spark, tables).collect()
     assert len(verdicts) == len(rows_of(tables, "pages"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from wedgework.llm.batches import (
     list_sizes,
     lists_of,
     offsets_of,
-    slices,
+    run_starts,
+    small_batches,
 )
 from wedgework.llm.tokenizing import TextEncoder, read_definition
 from wedgework.llm.wavelet_matrix import BitPlane, WaveletMatrix
@@ -37,7 +40,7 @@ from wedgework.sources.scratch import save
 
 _MAGIC = b"WMX1"
 _WRITTEN = "name string, documents long, tokens long"
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,11 @@ class Shard:
     lengths: np.ndarray
     tokens: WaveletMatrix
 
+    @classmethod
+    def of(cls, encoded: pa.RecordBatch) -> Shard:
+        ids = encoded["ids"]
+        return cls(encoded["doc_id"], list_sizes(ids), WaveletMatrix.of(ids.flatten().to_numpy()))
+
     def to_bytes(self) -> bytes:
         arrays = [self.doc_ids.drop_null().to_numpy().astype("<i8"), self.lengths.astype("<i8")]
         arrays += [plane.words for plane in self.tokens.planes]
@@ -81,7 +89,7 @@ class Shard:
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_path: str, *, end_id: int, shard_tokens: int = 1 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, *, end_id: int, shard_tokens: int = 1 << 23
 ) -> TokenShards:
     """Encode every whole text, append ``end_id``, and write the shards into a new folder.
 
@@ -95,16 +103,15 @@ def write_token_shards(
     folder = str(target)
     encoder = PerWorker(spark, TextEncoder, read_definition(tokenizer_path))
 
-    def shards(batches: Batches) -> Iterator[Shard]:
-        for batch in bounded(batches, 8 << 20):
-            encoded = encoder.get().encode(batch["text"])
-            sizes = list_sizes(encoded)
-            for rows in slices(sizes + 1, shard_tokens):
-                ids = np.insert(encoded[rows].flatten().to_numpy(), np.cumsum(sizes[rows]), end_id)
-                yield Shard(batch["doc_id"][rows], sizes[rows] + 1, WaveletMatrix.of(ids))
+    def encode(batches: Batches) -> Batches:
+        for batch in bounded(batches):
+            ids = encoder.get().encode(batch["text"])
+            sizes = list_sizes(ids)
+            ended = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id)
+            yield batch.set_column(1, "ids", lists_of(ended, offsets_of(sizes + 1)))
 
     def write(batches: Batches) -> Batches:
-        for number, shard in enumerate(shards(batches)):
+        for number, shard in enumerate(_cut_into_shards(encode(batches), shard_tokens)):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}.wmx"
             with task_files.created(folder, name) as stream:
                 stream.write(shard.to_bytes())
@@ -114,12 +121,28 @@ def write_token_shards(
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = save(ordered.mapInArrow(write, _WRITTEN))
+    with small_batches(spark):
+        written = save(ordered.mapInArrow(write, _WRITTEN))
     manifest = with_offset(written.frame, written.rows, ["name"], "tokens", "start")
     manifest.write.parquet(f"{folder}/manifest")
     return TokenShards(spark, folder)
 
 
+def _cut_into_shards(encoded: Batches, shard_tokens: int) -> Iterator[Shard]:
+    """A document goes to the shard in whose stretch of the task's ids it begins."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        before = 0
+        for batch in encoded:
+            offsets = before + offsets_of(list_sizes(batch["ids"]))
+            numbers, before = offsets[:-1] // shard_tokens, offsets[-1]
+            for start, stop in pairwise([*run_starts(numbers), len(batch)]):
+                yield numbers[start], batch[start:stop]
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield Shard.of(pa.concat_batches([piece for _, piece in group]))
+
+
 class TokenShards:
     """A finished folder of shards. Every question is answered from the files, a shard at a time."""
 

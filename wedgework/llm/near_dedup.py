@@ -63,7 +63,7 @@ def near_duplicates(
     sign = partial(_sign, shingle_words, bands, band_size)
     schema = f"{KEY_SCHEMA}, digest binary, bands array<long>, marks array<long>"
     with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
-        digested = corpus.texts.withColumn("digest", F.unhex(F.md5("text")))
+        digested = corpus.texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         signed = save(digested.mapInArrow(sign, schema)).frame
         texts = save(
             signed.groupBy("digest")

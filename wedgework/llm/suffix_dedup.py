@@ -35,6 +35,15 @@ from wedgework.sources.scratch import Saved, freeing_shuffles, save
 _PLACE = [*KEY, "position"]
 _KINDS = ("repeated", "removed")
 
+# An anchor is one number. The windows that chose it begin from ``nearest`` to ``farthest`` words
+# before its ``position``.
+_ANCHOR_FIELDS = (
+    "int(shiftright(anchor, 24)) AS position",
+    "int(shiftright(anchor, 16) & 255) AS nearest",
+    "int(shiftright(anchor, 8) & 255) AS farthest",
+    "(anchor & 1) = 1 AS is_hot",
+)
+
 
 def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """Add ``repeated_spans``, ``removed_spans``, their sizes in words, and ``clean_text``.
@@ -51,14 +60,14 @@ def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
         raise ValueError("min_words must be positive")
     corpus = Corpus.of(docs)
     with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
-        schema = f"{KEY_SCHEMA}, position int, lead long, nearest int, farthest int"
+        schema = f"{KEY_SCHEMA}, lead long, anchor long"
         anchors = save(corpus.texts.mapInArrow(partial(_find_anchors, min_words), schema))
         shared = KeySizes.of(anchors.frame.groupBy("lead").count().where("count > 1"))
-        anchor = F.struct("position", "lead", "nearest", "farthest", "count")
+        is_hot = F.col("count") > settings.task_rows(docs.sparkSession) // (2 * min_words)
         wanted = anchors.replace(
             shared.lookup(anchors.frame, shared.frame, ["lead"])
             .groupBy(*KEY)
-            .agg(F.collect_list(anchor).alias("anchors"))
+            .agg(F.collect_list(F.col("anchor") + is_hot.cast("long")).alias("anchors"))
         )
         matches = _sorted_suffixes(corpus, wanted, min_words).mapInArrow(
             partial(_extend_matches, min_words),
@@ -79,11 +88,11 @@ def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
 
 def _choices(min_words: int) -> int:
     """The positions that a window chooses from. The rest of it keeps the leading words rare."""
-    return max(1, 2 * min_words // 3)
+    return min(max(1, 2 * min_words // 3), 256)
 
 
 def _find_anchors(min_words: int, batches: Batches) -> Batches:
-    """The windows that chose an anchor begin from ``nearest`` to ``farthest`` words before it."""
+    """Each anchor with ``lead``, the hash of its leading words."""
     choices = _choices(min_words)
     for batch in bounded(batches):
         words = Words.of(batch["text"])
@@ -100,26 +109,25 @@ def _find_anchors(min_words: int, batches: Batches) -> Batches:
         firsts = run_starts(chosen)
         owners, anchors = owners[firsts], chosen[firsts]
         farthest = anchors - windows[firsts]
+        nearest = farthest - np.diff(firsts, append=len(chosen)) + 1
         columns = {
-            "position": (anchors - text_starts[owners]).astype(np.int32),
             "lead": leads[anchors].view(np.int64),
-            "nearest": (farthest - np.diff(firsts, append=len(chosen)) + 1).astype(np.int32),
-            "farthest": farthest.astype(np.int32),
+            "anchor": (anchors - text_starts[owners]) << 24 | nearest << 16 | farthest << 8,
         }
         yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
 
-def _each_anchor(rows: DataFrame, min_words: int) -> DataFrame:
+def _each_anchor(rows: DataFrame) -> DataFrame:
     """Replace ``anchors`` by a row for each.
 
     A lead with too many suffixes for one task is split. Each of its windows gets a row of its own,
     and later a bucket that follows from all its words. Equal windows still meet, so none is lost.
     """
-    is_hot = F.col("count") > settings.task_rows(rows.sparkSession) // (2 * min_words)
     return (
-        rows.select(*rows.drop("anchors").columns, F.inline("anchors"))
-        .withColumn("only", F.explode_outer(F.when(is_hot, F.sequence("nearest", "farthest"))))
-        .withColumns({name: F.coalesce("only", name) for name in ("nearest", "farthest")})
+        rows.withColumn("anchor", F.explode("anchors"))
+        .selectExpr(*rows.drop("anchors").columns, *_ANCHOR_FIELDS)
+        .selectExpr("*", "explode_outer(if(is_hot, sequence(nearest, farthest), NULL)) AS back")
+        .withColumns({name: F.coalesce("back", name) for name in ("nearest", "farthest")})
     )
 
 
@@ -128,13 +136,14 @@ def _sorted_suffixes(corpus: Corpus, wanted: Saved, min_words: int) -> DataFrame
     position, nearest, farthest = F.col("position"), F.col("nearest"), F.col("farthest")
     before = F.reverse(F.slice("words", position - farthest + 1, farthest))
     after = F.slice("words", position + 1, min_words - nearest)
+    lead = F.xxhash64(F.slice("words", position + 1, min_words - _choices(min_words) + 1))
     words = words_of(corpus.text).alias("words")
     return (
-        _each_anchor(corpus.join(wanted, "inner").select(*KEY, words, "anchors"), min_words)
+        _each_anchor(corpus.join(wanted, "inner").select(*KEY, words, "anchors"))
         .withColumn("before", F.concat_ws(" ", before))
         # The closing space keeps suffixes that begin with the same words next to each other.
         .withColumn("suffix", F.concat_ws(" ", after, F.lit("")))
-        .withColumn("bucket", F.nvl2("only", F.xxhash64("before", "suffix"), "lead"))
+        .withColumn("bucket", F.nvl2("back", F.xxhash64("before", "suffix"), lead))
         .groupBy("bucket", "suffix", "before")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
         .select("bucket", "suffix", "before", "copies", "first.*")
@@ -210,7 +219,7 @@ def _spans(wanted: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
         position = F.col("position")
         spans.append(collect_spans(position - farthest, position - nearest + min_words).alias(kind))
     return (
-        _each_anchor(wanted, min_words)
+        _each_anchor(wanted)
         .join(matches.hint("merge"), [*_PLACE, "farthest"], "left")
         .groupBy(*KEY)
         .agg(*spans)

@@ -132,7 +132,9 @@ class KneserNeyModel:
         first_lanes = offsets_of(lanes)
         schema = "lane int, block binary, kind int, sender long"
         counts = self._counts.mapInArrow(partial(_copy_to_lanes, first_lanes), schema)
-        requests = texts.mapInArrow(partial(_requests, self._layout, first_lanes), schema)
+        # In a fixed order, every attempt of a task sends the same blocks to the same lanes.
+        ordered = texts.sortWithinPartitions(*KEY)
+        requests = ordered.mapInArrow(partial(_requests, self._layout, first_lanes), schema)
         answer = partial(_answer, self._unigrams, self._discounts, self._rare_words)
         return (
             _dealt(counts.union(requests), "lane", int(lanes.sum()))

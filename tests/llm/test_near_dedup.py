@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.conftest import session_with
 from tests.llm.corpora import ODD_TEXTS, Writer, ascii_words, by_id, documents, smallest_connected
+from wedgework import settings
 from wedgework.llm.dart_minhash import signatures
 from wedgework.llm.near_dedup import near_duplicates
 
@@ -55,7 +57,8 @@ def test_classes_match_a_comparison_of_all_pairs(either):
 
 
 def test_very_long_texts_are_compared_whole(spark):
-    writer = Writer()
+    """The pairs may be broadcast here, but the shingles may not."""
+    spark, writer = session_with(spark, {settings.BROADCAST_BYTES: 100_000}), Writer()
     start = writer.text(60_000)
     first = f"{start} {writer.text(20_000)}"
     texts = [first, writer.edited(first, 500), f"{start} {writer.text(20_000)}"]

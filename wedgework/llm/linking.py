@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.numbers import total
 from wedgework.functions.rows import row_bytes, unfold
-from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup
+from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
 from wedgework.sources.scratch import Saved, save
 
 PairTest = Callable[[Column, Column], Column]
@@ -67,10 +67,10 @@ def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Simil
     pivots = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node"))["node"].alias("pivot"))
     others = _save(sizes.lookup(members, pivots, ["bucket"]).where("node != pivot")).frame
     spokes = _save(others.select("node", "pivot").toDF(*_ENDS).distinct())
-    links = tester.matching(tester.plausible(spokes))
+    links = tester.verified(tester.plausible(spokes))
     groups = connected_groups(links)
 
-    further = tester.matching(tester.plausible_across(others.where("count > 2"), groups, sizes))
+    further = tester.verified(tester.plausible_across(others.where("count > 2"), groups, sizes))
     if further.rows:
         known = groups.frame.where("node != group").toDF(*_ENDS)
         groups = connected_groups(_save(known.union(further.frame)))
@@ -125,7 +125,7 @@ class _Tester:
     def plausible(self, pairs: Saved) -> Saved:
         return _passing(pairs, self._sketches, self._similarity.may_match)
 
-    def matching(self, pairs: Saved) -> Saved:
+    def verified(self, pairs: Saved) -> Saved:
         tasks = settings.partitions_for(pairs.frame.sparkSession, _ROWS_PER_TEST * pairs.rows)
         dealt = replace(pairs, frame=pairs.frame.repartition(tasks))
         return _passing(dealt, self._contents, self._similarity.matches)
@@ -178,10 +178,14 @@ class _Tester:
 def _passing(pairs: Saved, values: Side, test: PairTest) -> Saved:
     if not pairs.rows:
         return pairs
-    rows = pairs.frame
-    for end in _ENDS:
-        side = Side(values.frame.toDF(end, f"{end}_value"), values.bytes)
-        rows = lookup(rows, side, [end], keys_like=pairs.frame)
+    src, dst = (Side(values.frame.toDF(end, f"{end}_value"), values.bytes) for end in _ENDS)
+    if Side.of(pairs).fits() and not values.fits():
+        # Few pairs pick out the values that they need, and only those are shuffled, once.
+        rows = balanced_join(Side.of(pairs), src, ["src"])
+        dst = Side(matching(dst.frame, Side(pairs.frame.select("dst"), pairs.bytes)))
+    else:
+        rows = lookup(pairs.frame, src, ["src"])
+    rows = lookup(rows, dst, ["dst"], keys_like=pairs.frame)
     return _save(rows.where(test(F.col("src_value"), F.col("dst_value"))).select(*_ENDS))
 
 

@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.numbers import (
-    choose_two,
-    powers_of_two_up_to,
-    quotient,
-    total,
-    uniform_hash,
-)
+from wedgework.functions.numbers import choose_two, powers_of_two_up_to, total, uniform_hash
 from wedgework.functions.rows import pooled
 from wedgework.operators.edges import canonicalize
 from wedgework.operators.forward_index import ForwardIndex
@@ -95,15 +89,16 @@ def approx_local_clustering(graph: Graph, *, samples: int = 150, seed: int = 0)
     def is_small(degree: str) -> Column:
         return choose_two(degree, "double") <= samples
 
-    quotas = graph.vertices.where(~is_small("degree")).withColumn("draws", F.lit(samples))
+    large = graph.vertices.where(~is_small("degree"))
+    quotas = save(large.withColumn("draws", F.lit(samples)), draws=total("draws"))
     sampled = (
         _test_neighbor_pairs(graph, quotas, seed)
         .groupBy("id", "degree")
         .agg((F.count("linked") / F.count("*")).alias("clustering_estimate"))
     )
-    small = graph.vertices.where(is_small("degree") & (F.col("degree") >= 2))
-    if small.isEmpty():
+    if quotas.rows == graph.vertex_count:
         return sampled
+    small = graph.vertices.where(is_small("degree") & (F.col("degree") >= 2))
     oriented = graph.oriented()
     chosen = save(oriented.where(is_small("src_degree")).select("src", "dst"))
     triangles = _fans_on(chosen, oriented, graph.degrees).selectExpr("a", "b", "explode(tops) AS c")
@@ -135,9 +130,9 @@ def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: in
     shares = degrees.frame.join(bands, "band").select("degree", "band", fair_share.alias("share"))
     draws = F.floor(F.col("share") + uniform_hash(seed, "id")).alias("draws")
     with_share = lookup(graph.vertices, Side.at_most(shares, degrees.rows), ["degree"])
-    quotas = with_share.select("id", "degree", draws, "band")
+    quotas = with_share.select("id", "degree", draws, "band").where(F.col("draws") > 0)
     return (
-        _test_neighbor_pairs(graph, quotas.where(F.col("draws") > 0), seed)
+        _test_neighbor_pairs(graph, save(quotas, draws=total("draws")), seed)
         .groupBy("band")
         .agg((F.count("linked") / F.count("*")).alias("closed_share"))
         .join(bands, "band")
@@ -145,26 +140,27 @@ def approx_clustering_by_degree(graph: Graph, *, samples: int = 10_000, seed: in
     )
 
 
-def _test_neighbor_pairs(graph: Graph, quotas: DataFrame, seed: int) -> DataFrame:
+def _test_neighbor_pairs(graph: Graph, quotas: Saved, seed: int) -> DataFrame:
     """For each row ``(id, degree, draws, ...)``, that many uniform pairs of its neighbours.
 
     Gives one row per pair, with the quota's columns and ``linked``: true or null.
     """
-    wanted = save(quotas, draws=total("draws"))
     neighbors = graph.adjacency().select(F.col("src").alias("id"), "dst")
-    lot = uniform_hash(seed, "id", "dst")
-    in_pool = lot * F.col("degree") < _MIN_POOL + _POOL_PER_DRAW * F.col("draws")
+    pool_size = _MIN_POOL + _POOL_PER_DRAW * F.col("draws")
+    in_pool = uniform_hash(seed, "id", "dst") * F.col("degree") < pool_size
     pools = (
-        balanced_join(Side(neighbors, hot=[graph.hubs("id")]), Side.of(wanted), ["id"])
+        balanced_join(Side(neighbors, hot=[graph.hubs("id")]), Side.of(quotas), ["id"])
         .where(in_pool)
-        .repartition(settings.partitions_for(graph.spark, wanted.metrics["draws"]), "id")
-        .groupBy(*quotas.columns)
-        .agg(F.sort_array(F.collect_list(F.struct(lot, "dst")))["dst"].alias("pool"))
+        .repartition(settings.partitions_for(graph.spark, quotas.metrics["draws"]), "id")
+        .groupBy(*quotas.frame.columns)
+        .agg(F.sort_array(F.collect_list("dst")).alias("pool"))
     )
     drawn = pools.select("*", F.explode(F.sequence(F.lit(0), F.col("draws") - 1)).alias("draw"))
-    first, second = _pair_number(F.col("draw"), F.size("pool"))
+    size, dice = F.size("pool"), F.xxhash64(F.lit(seed), "id", "draw")
+    first = F.pmod(dice, size).cast("int")
+    second = (first + 1 + F.pmod(F.shiftright(dice, 32), size - 1).cast("int")) % size
     ends = F.get("pool", first).alias("src"), F.get("pool", second).alias("dst")
-    pairs = canonicalize(drawn.select(*quotas.columns, *ends))
+    pairs = canonicalize(drawn.select(*quotas.frame.columns, *ends))
     edges = graph.edges.select("src", "dst", F.lit(True).alias("linked"))
     return balanced_join(
         Side(pairs, hot=[graph.hubs("src"), graph.hubs("dst")]),
@@ -172,14 +168,3 @@ def _test_neighbor_pairs(graph: Graph, quotas: DataFrame, seed: int) -> DataFram
         ["src", "dst"],
         "left",
     )
-
-
-def _pair_number(number: Column, size: Column) -> tuple[Column, Column]:
-    """The places of the n-th pair among ``size`` seats at a circular table, next neighbours first.
-
-    All pairs come up once before any comes up again. The seating is random, so the first n pairs
-    are a sample without replacement that uses every seat about equally often.
-    """
-    turn = number % choose_two(size)
-    first = turn % size
-    return first.cast("int"), ((first + 1 + quotient(turn, size)) % size).cast("int")

@@ -29,7 +29,7 @@ from wedgework.llm.batches import (
 )
 from wedgework.llm.rows import KEY, KEY_SCHEMA, Corpus, unpacked
 from wedgework.llm.text import collect_spans, or_no_spans, span_length, without_spans, words_of
-from wedgework.operators.skew import KeySizes
+from wedgework.operators.skew import KeySizes, Side, matching
 from wedgework.sources.scratch import Saved, freeing_shuffles, save
 
 _PLACE = [*KEY, "position"]
@@ -137,9 +137,12 @@ def _sorted_suffixes(corpus: Corpus, wanted: Saved, min_words: int) -> DataFrame
     before = F.reverse(F.slice("words", position - farthest + 1, farthest))
     after = F.slice("words", position + 1, min_words - nearest)
     lead = F.xxhash64(F.slice("words", position + 1, min_words - _choices(min_words) + 1))
-    words = words_of(corpus.text).alias("words")
+    # The anchors grow with the text, so they are never broadcast. Their ids may spare other texts.
+    ids = Side.at_most(wanted.frame.select(*KEY), wanted.rows)
+    documents = matching(corpus.rows, ids) if ids.fits() else corpus.rows
+    anchored = documents.join(wanted.frame.hint("merge"), KEY)
     return (
-        _each_anchor(corpus.join(wanted, "inner").select(*KEY, words, "anchors"))
+        _each_anchor(anchored.select(*KEY, words_of(corpus.text).alias("words"), "anchors"))
         .withColumn("before", F.concat_ws(" ", before))
         # The closing space keeps suffixes that begin with the same words next to each other.
         .withColumn("suffix", F.concat_ws(" ", after, F.lit("")))

@@ -23,6 +23,17 @@ from wedgework.functions.rows import row_bytes
 from wedgework.session import with_option
 from wedgework.sources.files import Location, OwnLocation
 
+_WRITE_OPTIONS = {
+    # Vertex ids rarely repeat within a page, so building dictionaries would be wasted work.
+    "parquet.enable.dictionary": "false",
+    # On a mounted folder Hadoop may start a process for each file that it makes. So there is no
+    # completion marker, and the checksums inside Parquet stand in for separate checksum files.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], OwnLocation] = {}
 _scope_folder: ContextVar[OwnLocation | None] = ContextVar("scope_folder", default=None)
 
@@ -51,10 +62,9 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     folder = OwnLocation(_current_folder(spark), "table")
     observation = Observation()
     observed = frame.observe(observation, *_aggregates(frame, metrics))
-    # Vertex ids rarely repeat within a page, so building dictionaries would be wasted work.
-    observed.write.option("parquet.enable.dictionary", "false").parquet(str(folder))
+    observed.write.options(**_WRITE_OPTIONS).parquet(str(folder))
     figures = dict(observation.get)
-    table = spark.read.schema(frame.schema).parquet(str(folder))
+    table = spark.read.schema(frame.schema).options(**_READ_OPTIONS).parquet(str(folder))
     return Saved(table, figures.pop("rows"), figures.pop("bytes"), figures, folder)
 
 

@@ -14,6 +14,7 @@ from wedgework.jobs import text_files
 from wedgework.operators.graph import Graph
 from wedgework.plans.catalog import QUERIES
 from wedgework.session import session_builder
+from wedgework.sources import text_folders
 from wedgework.sources.files import Location
 from wedgework.streaming import alerts, daily_triangles, edge_files, feed, live_graph
 
@@ -56,9 +57,12 @@ def run_query(
     query = QUERIES[name]
     if keep and not _takes(query, "output_dir"):
         raise ValueError(f"{name} makes nothing to keep besides its result")
-    with Location(spark, output_path).published() as draft:
+
+    def write(draft: Location) -> None:
         result = query(spark, data_dir, keep) if keep else query(spark, data_dir)
-        result.write.parquet(str(draft))
+        text_folders.write_table(result, draft)
+
+    text_folders.publish(Location(spark, output_path), write)
 
 
 def run_stream(

@@ -1,10 +1,11 @@
-"""Folders of text files that are taken for complete only when they are.
+"""Folders of text or Parquet files that are taken for complete only when they are.
 
 A folder is written as a draft and then renamed. An object store renames by copying file after file,
 so a run can be killed with only some of them in place. Two small files make that safe:
 
 ``_ORIGIN``
-    Goes in with the draft. It says what the text was made from, its size, and where the draft is.
+    Goes in with the draft. It says what the files were made from, their size, and where the draft
+    is.
 ``_SUCCESS``
     Is written last, at the final path, once the folder has that size.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import WIDE_INTEGER, total
@@ -43,9 +44,13 @@ def publish(folder: Location, write: Callable[[Location], None], origin: str | N
 
 
 def write_lines(lines: DataFrame, draft: Location) -> None:
-    """Fill a draft. Spark is kept from marking it as complete."""
-    unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.text(str(draft))
+    """Fill a draft with text."""
+    _unmarked(lines).text(str(draft))
+
+
+def write_table(rows: DataFrame, draft: Location) -> None:
+    """Fill a draft with Parquet."""
+    _unmarked(rows).parquet(str(draft))
 
 
 def is_free(folder: Location) -> bool:
@@ -77,6 +82,11 @@ def describe_input(spark: SparkSession, path: str) -> str:
     return f"{Location(spark, path)} ({count} files, digest {int(digest) % 2**64:016x})"
 
 
+def _unmarked(rows: DataFrame) -> DataFrameWriter:
+    """A writer that Spark does not follow with its own mark of completion."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def _description(folder: Location) -> dict:
     return json.loads((folder / ORIGIN).read_text()) if (folder / ORIGIN).exists() else {}
 

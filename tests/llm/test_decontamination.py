@@ -60,3 +60,17 @@ def test_hits_match_a_direct_search(spark, broadcast_bytes):
 def test_an_empty_benchmark_hits_nothing(spark):
     result = find_contamination(documents(spark, ["some text"]), spark.createDataFrame([], ITEMS))
     assert result.select("n_hit", "item_ids", "contaminated").collect() == [(0, [], False)]
+
+
+def test_short_items_that_begin_alike_are_told_apart(spark):
+    writer = Writer(vocabulary=4)
+    stem = writer.words(15)
+    items = [(size, " ".join(stem[:size])) for size in range(3, 16)]
+    items += [(100 + number, writer.text(4 + number % 5)) for number in range(20)]
+    texts = [" ".join(["x", *stem[:size]]) for size in range(16)]
+    texts += [writer.text(200) for _ in range(10)]
+    result = find_contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS))
+    for row, text in zip(by_id(result), texts, strict=True):
+        covered, item_ids = hits(text, items)
+        assert [n for span in row["hit_spans"] for n in range(*span.values())] == sorted(covered)
+        assert row["item_ids"] == item_ids

@@ -71,13 +71,13 @@ def _words(text: str) -> Column:
 
 
 def _windows(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by a row for each ``window`` of ``size`` words, with its ``start``."""
+    """A row for each ``window`` of ``size`` of the ``words``, with its ``start``."""
     count = F.array_size("words") - F.col("size") + 1
-    return (
-        rows.withColumn("start", F.explode(positions(count)))
-        .withColumn("window", F.slice("words", F.col("start") + 1, F.col("size")))
-        .drop("words")
-    )
+    return rows.withColumn("start", F.explode(positions(count))).withColumn("window", _window())
+
+
+def _window() -> Column:
+    return F.slice("words", F.col("start") + 1, F.col("size"))
 
 
 def _window_set(benchmark: DataFrame, window: int) -> Saved:
@@ -101,15 +101,37 @@ def _spelled() -> Column:
     return F.array_join("window", " ")
 
 
+def _probes(texts: DataFrame, window_set: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows of the texts that are worth looking up in a set small enough to broadcast.
+
+    Short items bring windows of many sizes. Each place in a text first looks up its shortest
+    window, and then tries only the sizes of those in the set that begin with the same words.
+    """
+    shortest = min(sizes, default=1)
+    windows = _windows(texts.select(*KEY, _words("text"), F.lit(shortest).alias("size")))
+    if len(sizes) > 1:
+        leads = (
+            window_set.select("size", F.explode("entries.words").alias("spelled"))
+            .groupBy(F.xxhash64(F.slice(F.split("spelled", " "), 1, shortest)).alias("lead"))
+            .agg(F.collect_set("size").alias("sizes"))
+        )
+        windows = (
+            windows.withColumn("lead", F.xxhash64("window"))
+            .join(F.broadcast(leads), "lead")
+            .withColumn("size", F.explode("sizes"))
+            .where(F.col("start") + F.col("size") <= F.array_size("words"))
+            .withColumn("window", _window())
+        )
+    return windows.select(*KEY, "start", "size", "window", F.xxhash64("window").alias("hash"))
+
+
 def _verified_hits(texts: DataFrame, window_set: Saved) -> DataFrame:
     """``(id, variant, start, stop, item_ids)``. A set too large to broadcast goes in parts."""
-    sizes = F.lit(sorted(window_set.metrics["sizes"])).cast("array<int>")
-    windows = _windows(texts.select(*KEY, _words("text")).withColumn("size", F.explode(sizes)))
-    probes = windows.withColumn("hash", F.xxhash64("window"))
     match = F.get(F.filter("entries", lambda entry: entry["words"] == _spelled()), 0)
     stop = F.col("start") + F.col("size")
 
     def hits_in(part: DataFrame) -> DataFrame:
+        probes = _probes(texts, part, window_set.metrics["sizes"])
         joined = probes.join(F.broadcast(part.drop("size")), "hash")
         hits = joined.select(*KEY, "start", stop.alias("stop"), match["item_ids"].alias("item_ids"))
         return hits.where(F.col("item_ids").isNotNull())

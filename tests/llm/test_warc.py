@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -104,6 +105,22 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     assert [row.problem[:12] for row in found if not row.record_id] == ["damaged file"] * 2
 
 
+def test_absurd_lengths_and_nameless_segments_are_reported(spark, tmp_path):
+    sound = b"WARC/1.1\r\nWARC-Record-ID: <a>\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    nameless = b"WARC/1.1\r\nWARC-Segment-Number: 2\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    for digits in (17, 5000):
+        absurd = b"WARC/1.1\r\nContent-Length: " + b"9" * digits + b"\r\n\r\nx"
+        (tmp_path / f"{digits}.warc").write_bytes(nameless + sound + absurd)
+
+    found = read_archives(spark, str(tmp_path)).collect()
+    assert Counter(row.problem or row.payload.decode() for row in found) == {
+        "ok": 2,
+        "segment without an id": 2,
+        "damaged file: record cut short": 1,
+        "damaged file: record without a length": 1,
+    }
+
+
 @given(st.binary(), st.integers(1, 20))
 def test_chunked_framing_round_trips_and_shows_a_cut(payload, chunk_bytes):
     body = chunked(payload, chunk_bytes)

@@ -109,7 +109,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     The columns are ``record_id, record_type, page_id, url, date, refers_to_record, segments,
     payload, payload_bytes, payload_digest, problem``. A damaged record has a ``problem`` and no
-    payload, and so has the unreadable rest of a damaged file. Repeated segments count once.
+    payload, and so have the unreadable rest of a damaged file and each segment without any id.
+    Repeated segments count once.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(path).select("path")
@@ -232,7 +233,12 @@ def _file_records(file: str) -> Iterator[dict]:
         stream = gzip.GzipFile(fileobj=buffered, mode="rb") if file.endswith(".gz") else buffered
         try:
             for fields, block in warc_format.read_records(stream):
-                yield {key: fields.get(name) for key, name in names.items()} | {"block": block}
+                row = {key: fields.get(name) or None for key, name in names.items()}
+                if row["segment"] and not (row["origin_id"] or row["record_id"]):
+                    # Grouping these by their missing id would gather them all in one task.
+                    yield row | {"segment": None, "problem": "segment without an id"}
+                else:
+                    yield row | {"block": block}
         except warc_format.DAMAGE as error:
             yield {"url": file, "problem": f"damaged file: {error}"}
 

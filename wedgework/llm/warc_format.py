@@ -13,7 +13,9 @@ from typing import BinaryIO
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _LONGEST_VERSION_LINE = 64
+_PIECE_BYTES = 1 << 24
 
 
 class Malformed(ValueError):
@@ -44,12 +46,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if not line.startswith(b"WARC/"):
             raise Malformed("no record where one should begin")
         fields = _read_fields(stream)
-        if not fields.get("content-length", "").isdecimal():
+        if not _LENGTH.fullmatch(fields.get("content-length", "")):
             raise Malformed("record without a length")
-        block = stream.read(length := int(fields["content-length"]))
-        if len(block) < length:
-            raise Malformed("record cut short")
-        yield fields, block
+        yield fields, _read_block(stream, int(fields["content-length"]))
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -77,6 +76,17 @@ def http_payload(message: bytes) -> bytes:
     raise Malformed("broken chunked framing")
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read piece by piece, so that a damaged length cannot claim more memory than there is data."""
+    pieces = []
+    while length:
+        if not (piece := stream.read(min(length, _PIECE_BYTES))):
+            raise Malformed("record cut short")
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):

@@ -2,10 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and
 ``benchmark``. All but the last return the columns of ``docs``.
+
+As a command, ``python corpus_pipeline.py TABLES OUTPUT`` calls :func:`run_resumably`.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,13 @@ from wedgework.llm.line_dedup import dedup_lines
 from wedgework.llm.near_dedup import near_duplicates
 from wedgework.llm.queries import TOKENIZER, read_table
 from wedgework.llm.tokenizing import tokenizer_file
+from wedgework.session import session_builder
+from wedgework.sources import text_folders
+from wedgework.sources.files import Location
 from wedgework.sources.scratch import scratch_path, scratch_scope
 
+TABLES = ("documents", "labels", "benchmark")
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, or the rules calibrated on the labels of its language."""
@@ -71,6 +82,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """As :func:`run`, but keep each stage's result in a folder of its name under ``output_dir``.
+
+    A run that was stopped goes on after its last finished stage. If a file of the input tables has
+    changed since, the earlier results are refused with a ``FileExistsError`` and left as they are.
+    """
+    tables = (f"{sf_dir}/{table}.parquet" for table in TABLES)
+    origin = ", ".join(text_folders.describe_input(spark, table) for table in tables)
+
+    def write(stage: Callable, docs: DataFrame, draft: Location) -> None:
+        with scratch_scope(spark):
+            text_folders.write_table(stage(spark, docs, sf_dir), draft)
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder, origin = Location(spark, output_dir) / name, f"{origin} > {name}"
+        if text_folders.is_free(folder):
+            text_folders.publish(folder, partial(write, stage, docs), origin)
+        else:
+            text_folders.require_complete(folder, origin)
+        docs = spark.read.parquet(str(folder))
+    return docs
+
+
+def main() -> None:
+    """Prepare a corpus for training, and print how many documents each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help=f"the folder that holds {', '.join(TABLES)} as Parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = session_builder().getOrCreate()
+    run_resumably(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.output}/{name}").count(), sep="\t")
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Put all but the text into ``given``, where no result of an operator can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
@@ -78,3 +125,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, text: str = "text") -> DataFrame:
     return rows.select(F.col("given").withField("text", F.col(text)).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -56,3 +56,30 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
 def test_a_run_over_next_to_nothing(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, "unused"))
     assert [row.doc_id for row in result.collect()] == [row[0] for row in rows]
+
+
+def test_a_stopped_run_goes_on_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    tables = write_tables(spark, tmp_path, [(n, "text", "en") for n in range(3)], "unused")
+    output = tmp_path / "out"
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, tables, str(output))
+    for _ in range(2):
+        result = corpus_pipeline.run_resumably(spark, tables, str(output))
+        assert [row.doc_id for row in result.collect()] == [2]
+    assert calls == [3, 2, 2]
+
+    before = sorted(output.rglob("*"))
+    labels = f"{tables}/labels.parquet"
+    spark.read.parquet(labels).write.mode("append").parquet(labels)
+    with pytest.raises(FileExistsError, match="was made from"):
+        corpus_pipeline.run_resumably(spark, tables, str(output))
+    assert sorted(output.rglob("*")) == before

@@ -26,8 +26,9 @@ from wedgework.llm.text import (
 from wedgework.operators.skew import Side, balanced_join
 from wedgework.sources.scratch import Saved, save
 
-# The inside of a character class: all of ASCII except digits and letters.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The inside of a character class: all of ASCII except digits and letters. Java looks single
+# characters up in one table, where it would test ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(

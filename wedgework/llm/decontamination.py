@@ -49,7 +49,7 @@ def find_contamination(
     corpus = Corpus.of(docs)
     hits = _verified_hits(corpus.texts, _window_set(benchmark, window))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    found = save(
+    found = _save_in_few_files(
         hits.groupBy(*KEY).agg(collect_spans("start", "stop").alias("spans"), item_ids.alias("ids"))
     )
     n_words = F.array_size(words_of(corpus.text, SEPARATORS)).cast("long")
@@ -67,6 +67,11 @@ def find_contamination(
     )
 
 
+def _save_in_few_files(grouped: DataFrame, **metrics: Column) -> Saved:
+    """Shuffle partitions are sized for the corpus. These far smaller tables get a file per core."""
+    return save(grouped.coalesce(grouped.sparkSession.sparkContext.defaultParallelism), **metrics)
+
+
 def _words(text: str) -> Column:
     return words_of(ascii_lower(F.col(text)), SEPARATORS).alias("words")
 
@@ -95,7 +100,7 @@ def _window_set(benchmark: DataFrame, window: int) -> Saved:
         .groupBy("size", F.xxhash64("window").alias("hash"))
         .agg(F.collect_list(F.struct(_spelled().alias("words"), "item_ids")).alias("entries"))
     )
-    return save(chains, sizes=F.collect_set("size"))
+    return _save_in_few_files(chains, sizes=F.collect_set("size"))
 
 
 def _spelled() -> Column:

@@ -1,24 +1,18 @@
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
+import pytest
 import regex
-import xxhash
 
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, smallest_connected
-from wedgework.llm.line_dedup import MAX_DIFFERING_BITS, dedup_lines
+from wedgework.llm.line_dedup import dedup_lines
 
 
 def normalised(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(words: tuple[str, ...]) -> int:
-    votes = [(xxhash.xxh64_intdigest(word, 42), min(8, len(word.encode()))) for word in words]
-    margins = (sum(w if bits >> n & 1 else -w for bits, w in votes) for n in range(64))
-    return sum(1 << n for n, margin in enumerate(margins) if margin > 0)
-
-
 def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for number, word in enumerate(one, start=1):
@@ -28,14 +22,9 @@ def edit_distance(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def is_link(one: tuple, other: tuple, unlike: int) -> bool:
-    differing = [n for n in range(64) if unlike >> n & 1]
-    blocks = {sum(n >= start for start in (10, 21, 32, 42, 53)) for n in differing}
-    return (
-        len(blocks) <= 3
-        and len(differing) <= MAX_DIFFERING_BITS
-        and 5 * edit_distance(one, other) <= max(len(one), len(other))
-    )
+def is_link(one: tuple, other: tuple, percent: int = 80) -> bool:
+    allowed = (100 - percent) * max(len(one), len(other)) // 100
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
 
 def test_removals_match_a_comparison_of_all_lines(either):
@@ -54,9 +43,7 @@ def test_removals_match_a_comparison_of_all_lines(either):
         for number, line in enumerate((text or "").split("\n"))
         if normalised(line)
     }
-    prints = {place: simhash(words) for place, words in places.items()}
-    pairs = combinations(places, 2)
-    links = [(a, b) for a, b in pairs if is_link(places[a], places[b], prints[a] ^ prints[b])]
+    links = [(a, b) for a, b in combinations(places, 2) if is_link(places[a], places[b])]
     firsts = smallest_connected(places, links)
     assert sum(places[place] != places[first] for place, first in firsts.items()) > 20
 
@@ -67,6 +54,33 @@ def test_removals_match_a_comparison_of_all_lines(either):
         assert row["clean_text"] == (text and "\n".join(own[n] for n in own if n not in gone))
 
 
+def test_every_pair_at_the_threshold_is_found_and_none_below(spark):
+    """Edits that lie evenly apart leave two lines the fewest trigrams in common."""
+    texts, expected = [], []
+    for count, kind, extra in product((4, 5, 9, 10, 12, 25, 60, 100), range(3), range(2)):
+        words = [f"w{len(texts)}x{n}" for n in range(count)]
+        step, old, new = [(5, 1, ["new"]), (5, 1, []), (4, 0, ["new"])][kind]
+        edited = words[:-1] + ["other"] if extra else list(words)
+        for place in reversed(range(2, count // step * step, step)):
+            edited[place : place + old] = new
+        assert extra or is_link(words, edited)
+        texts += [" ".join(words), " ".join(edited)]
+        expected += [[], [0] if is_link(words, edited) else []]
+    assert [row["removed_lines"] for row in by_id(dedup_lines(documents(spark, texts)))] == expected
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80, 100])
+def test_the_search_follows_the_similarity(spark, percent):
+    writer = Writer(vocabulary=200)
+    originals = [writer.text(count) for count in range(6, 26)]
+    texts = [writer.edited(text, edits) for text in originals for edits in (5, 0, 3, 0, 1, 4)]
+    lines = dict(enumerate(map(normalised, texts)))
+    links = [(a, b) for a, b in combinations(lines, 2) if is_link(lines[a], lines[b], percent)]
+    rows = by_id(dedup_lines(documents(spark, texts), similarity=percent / 100))
+    staying = {row["doc_id"] for row in rows if not row["removed_lines"]}
+    assert staying == set(smallest_connected(lines, links).values())
+
+
 def test_very_long_lines_are_compared_whole(spark):
     writer = Writer(vocabulary=40)
     huge, words = writer.text(100_000), Writer(seed=5).words(3000)

@@ -1,71 +1,63 @@
 """Removing lines that recur in a corpus, exactly or with small changes.
 
-A line is normalised to its lower-cased words, and fingerprinted with a 64-bit SimHash of them. The
-fingerprint is cut into blocks. Two that differ in at most three bits agree in all blocks but three,
-so each choice of that many blocks is a join key (Manku, Jain and Das Sarma, "Detecting
-Near-Duplicates for Web Crawling", 2007). Lines that meet are verified by edit distance.
+A line is normalised to its lower-cased words. An edit spoils at most three of its trigrams, so the
+similarity asked for bounds how many of them a similar line can lack. A line with more trigrams than
+that all to itself is like no other. The rest are keyed by their rarest trigrams, one more than the
+bound, so any two similar lines share a key (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for
+Similarity Joins in Data Cleaning", 2006). Lines that meet are verified by edit distance.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.llm.linking import Similarity, group_leaders
+from wedgework.functions.rows import pooled
+from wedgework.llm.linking import Similarity, placed_group_leaders
 from wedgework.llm.rows import KEY, Corpus, unpacked
 from wedgework.llm.text import computed_once, let, positions, total_of
-from wedgework.operators.skew import Side, balanced_join, lookup
+from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup
 from wedgework.sources.scratch import Saved, freeing_shuffles, save
 
-# Lines that share a key by chance differ in about 16 of the other bits; similar ones in far fewer.
-MAX_DIFFERING_BITS = 12
+# There is an n-gram for every word, so they are shuffled in parts, one after the other.
+_GRAM_PARTS = 4
 
-# A word weighs its length up to this, so that short function words do not make lines look alike.
-_HEAVIEST_WORD = 8
-
-# The votes of a shorter line fit into counters of 16 bits.
-_LONG_LINE_BYTES = 1 << 14
-
-_WORDS_PER_ROW = 8
+_PARITIES = [f"parity{n}" for n in range(4)]
 _PIECE_WORDS = 512
-_LINE = ["digest", "simhash"]
+_LINE = ["digest", "second_digest"]
 _PLACE = [*KEY, "line"]
 
 
-def dedup_lines(
-    docs: DataFrame, *, similarity: float = 0.8, distance: int = 3, blocks: int = 6
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
     """Add ``n_lines``, ``removed_lines`` (numbered from 0) and ``clean_text``.
 
-    Two lines are linked if their fingerprints agree in all but ``distance`` of the ``blocks`` and
-    all but :data:`MAX_DIFFERING_BITS` bits, and one less their edit distance in words, as a share
-    of the longer, is at least ``similarity``. Of each connected group of lines only the occurrence
-    with the smallest ``(doc_id, line)`` stays. More blocks give longer keys and more of them; six
-    keep chance meetings rare up to some billions of different lines.
+    Two lines are linked whenever one less their edit distance in words, as a share of the longer,
+    is at least ``similarity``. Of each connected group of lines only the occurrence with the
+    smallest ``(doc_id, line)`` stays.
 
     A line without letters or digits always stays, so a null or empty text is returned as it is,
     with no lines. Null and repeated ids are treated as :class:`Corpus` says.
     """
-    if not 0 <= distance < blocks <= 64:
-        raise ValueError("blocks must exceed distance, and there are only 64 bits")
-    corpus = Corpus.of(docs)
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
+    corpus, grams = Corpus.of(docs), _Grams(similarity)
     with freeing_shuffles(docs.sparkSession):
-        occurrences = save(fingerprint_lines(corpus.texts)).frame
+        coded = save(fingerprint_lines(corpus.texts)).frame
+        occurrences = coded.drop("codes")
         lines = save(
             occurrences.groupBy(*_LINE, "n_words")
             .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         ).frame
-        leaders = group_leaders(
-            lines.where(_allowed_edits(F.col("n_words") + 1, similarity) > 0),
-            _block_keys(distance, blocks),
+        candidates = _candidates(lines, coded, grams)
+        leaders = placed_group_leaders(
+            candidates,
+            _rarest_buckets(candidates, grams),
             Similarity(
-                partial(_describe, corpus),
-                partial(_may_match, similarity),
-                partial(_within_edits, similarity),
+                _describe, partial(_may_match, similarity), partial(_within_edits, similarity)
             ),
         )
         recurring = save(
@@ -95,78 +87,122 @@ def dedup_lines(
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """``(id, variant, line, digest, n_words, simhash)`` for each line that has a word."""
+    """``(id, variant, line, digest, second_digest, n_words, codes)`` for each line with a word.
 
-    def lines_of(some: DataFrame) -> DataFrame:
-        return some.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    ``codes`` has a code point for each word, by its hash.
+    """
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    worded = computed_once(lines, words=_normalised(F.col("raw"))).where("array_size(words) > 0")
+    # The 2^20 code points from U+10000 on are all valid characters.
+    codes = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + 0x10000)
+    return worded.select(
+        *_PLACE,
+        *(F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_LINE)),
+        F.array_size("words").alias("n_words"),
+        codes.alias("codes"),
+    )
 
-    def is_long(name: str) -> Column:
-        return F.octet_length(name) >= _LONG_LINE_BYTES
 
-    short = lines_of(texts).where(~is_long("raw"))
-    long = lines_of(texts.where(is_long("text"))).where(is_long("raw"))
-    return _simhashes(short, counter_bits=16).union(_simhashes(long, counter_bits=32))
+def _normalised(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """A bit is set if the words whose hash has it make up over half the weight of the line.
+@dataclass(frozen=True)
+class _Grams:
+    """The n-grams of lines that are padded at both ends, and what a similarity implies for them."""
 
-    Each 64-bit sum holds several counters side by side, and a row brings the votes of several
-    words. Adding ``bias`` then carries just the majorities into the second bit from the top.
-    """
-    ones, flag = sum(1 << start for start in range(0, 64, counter_bits)), counter_bits - 2
-    seats, shifts = range(_WORDS_PER_ROW), range(counter_bits)
-    line = [*_PLACE, "digest", "n_words"]
-    starts = f"explode(if(n_words > 0, sequence(0, n_words - 1, {len(seats)}), NULL)) AS start"
-    weights = [f"bigint(least(octet_length(word{n}), {_HEAVIEST_WORD})) weight{n}" for n in seats]
-    voters = (
-        lines.select(*_PLACE, _normalised(F.col("raw")).alias("words"))
-        .selectExpr("*", "xxhash64(words) AS digest", "array_size(words) AS n_words")
-        .selectExpr("*", starts)
-        .selectExpr(*line, *(f"coalesce(get(words, start + {n}), '') AS word{n}" for n in seats))
-        .selectExpr(*line, *(f"xxhash64(word{n}) AS hash{n}" for n in seats), *weights)
-    )
+    similarity: float
 
-    def summed(term: str) -> str:
-        return f"sum({' + '.join(term.format(n=n) for n in seats)})"
+    @property
+    def width(self) -> int:
+        """Three words, or fewer if similar lines might otherwise have no n-gram in common."""
+        return max(width for width in (1, 2, 3) if width * (1 - self.similarity) <= 1)
 
-    votes = [summed(f"(shiftright(hash{{n}}, {shift}) & {ones}) * weight{{n}}") for shift in shifts]
-    bias = f"({(1 << flag) - 1} - {summed('weight{n}')} div 2) * {ones}"
-    bits = (f"shiftleft(shiftright({votes[n]} + {bias}, {flag}) & {ones}, {n})" for n in shifts)
-    return voters.groupBy(*line).agg(F.expr(" | ".join(bits)).alias("simhash"))
+    @property
+    def count(self) -> Column:
+        return F.col("n_words") + (self.width - 1)
 
+    @property
+    def most_lost(self) -> Column:
+        """How many of a line's n-grams a similar line can lack.
 
-def _normalised(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+        A longer line is allowed more edits, but each further word takes an insertion. That spoils
+        one n-gram fewer than other edits do, which makes up for it.
+        """
+        return F.floor(F.col("n_words") * (self.width * (1 - self.similarity)) + 1e-6)
 
+    def of(self, lines: DataFrame, *carried: str) -> DataFrame:
+        """A row for each n-gram, as one integer ``gram`` with 21 bits for each word."""
+        words = (
+            f"shiftleft(bigint(coalesce(get(codes, last - {n}), 0)), {21 * n})"
+            for n in range(self.width)
+        )
+        ends = lines.withColumn("last", F.explode(F.sequence(F.lit(0), self.count - 1)))
+        return ends.selectExpr(*carried, f"{' | '.join(words)} AS gram")
 
-def _block_keys(distance: int, blocks: int) -> list[Column]:
-    masks = [(1 << 64 * (n + 1) // blocks) - (1 << 64 * n // blocks) for n in range(blocks)]
-    chosen = (sum(some) for some in combinations(masks, blocks - distance))
-    signed = (mask - (mask >> 63 << 64) for mask in chosen)
-    return [F.expr(f"xxhash64(simhash & {mask}L, {n})") for n, mask in enumerate(signed)]
 
+def _candidates(lines: DataFrame, coded: DataFrame, grams: _Grams) -> DataFrame:
+    """``(node, first, n_words, codes)`` of the lines that share enough n-grams to have a match."""
+    is_editable = _allowed_edits(F.col("n_words") + 1, grams.similarity) > 0
+    held = grams.of(coded.where(is_editable), "digest")
 
-def _describe(corpus: Corpus, candidates: Saved) -> DataFrame:
-    """Fetch the candidate lines. Their content is a code point for each word, by its hash."""
-    wanted = save(
-        candidates.frame.groupBy(*(f"first.{name}" for name in KEY)).agg(
-            F.collect_list(F.struct("node", "simhash", "first.line")).alias("wanted")
+    def unshared(part: int) -> DataFrame:
+        holders = (
+            held.where(F.pmod(F.xxhash64("gram"), F.lit(_GRAM_PARTS)) == part)
+            .groupBy("gram")
+            .agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
         )
+        return save(holders.where("digest = other").groupBy("digest").count()).frame
+
+    parts = pooled(*map(unshared, range(_GRAM_PARTS)))
+    totals = parts.groupBy("digest").agg(F.sum("count").alias("unshared"))
+    wanted = save(
+        balanced_join(Side(lines.where(is_editable)), Side(totals), ["digest"], "left")
+        .where(F.coalesce("unshared", F.lit(0)) <= grams.most_lost)
+        .select("node", "first.*")
     )
+    found = balanced_join(Side(coded), Side.of(wanted), _PLACE)
+    return save(found.select("node", F.struct(*_PLACE).alias("first"), "n_words", "codes")).frame
 
-    def fetch(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("raw", lines[one["line"]]))
 
-    lines = corpus.join(wanted, "inner").select(F.inline(let(F.split(corpus.text, "\n"), fetch)))
-    # The 2^20 code points from U+10000 on are all valid characters.
-    codes = F.transform(
-        _normalised(F.col("raw")), lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + 0x10000
+def _rarest_buckets(candidates: DataFrame, grams: _Grams) -> DataFrame:
+    """``(node, bucket)`` for each line's rarest n-grams, one more than a similar line can lack.
+
+    All lines rank n-grams alike, so the rarest one that two similar lines share is among those of
+    both. N-grams with the same holders make one bucket, and those with a single holder none.
+    """
+    held = grams.of(candidates, "node", "n_words")
+    holders = F.xxhash64(F.min("node"), F.max("node"), F.sum(F.hash("node")))
+    shared = KeySizes.of(
+        held.groupBy("gram")
+        .agg(
+            F.when(F.min("node") < F.max("node"), holders).alias("bucket"),
+            F.count("*").alias("times"),
+        )
+        .dropna()
     )
-    parity = F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64))")
-    sketch = F.struct("simhash", F.array_size("codes").alias("n_words"), parity.alias("parity"))
-    described = computed_once(lines, codes=codes)
-    return described.select("node", sketch.alias("sketch"), F.col("codes").alias("content"))
+    sizes = KeySizes(replace(shared.table, frame=shared.frame.drop("bucket")))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("times"), "bucket")
+    return save(
+        balanced_join(Side(held, hot=[sizes.hot(["gram"])]), Side.of(shared.table), ["gram"])
+        .groupBy("node", "n_words", "times", "bucket")
+        .count()
+        .withColumn("rarer", grams.count - F.sum("count").over(commonest_first))
+        .where(F.col("rarer") <= grams.most_lost)
+        .select("node", "bucket")
+    ).frame
+
+
+def _describe(candidates: Saved) -> DataFrame:
+    """A line's sketch is its length and some parity bits, of which each word flips one."""
+
+    def parity(number: int) -> Column:
+        is_here = f"shiftright(code, 6) % {len(_PARITIES)} = {number}"
+        flipped = f"if({is_here}, bits ^ shiftleft(1L, code % 64), bits)"
+        return F.expr(f"aggregate(codes, 0L, (bits, code) -> {flipped})").alias(_PARITIES[number])
+
+    sketch = F.struct("n_words", *map(parity, range(len(_PARITIES))))
+    return candidates.frame.select("node", sketch.alias("sketch"), F.col("codes").alias("content"))
 
 
 def _allowed_edits(longer: Column, similarity: float) -> Column:
@@ -175,16 +211,9 @@ def _allowed_edits(longer: Column, similarity: float) -> Column:
 
 def _may_match(similarity: float, one: Column, other: Column) -> Column:
     """An edit changes the length by at most one word, and at most two bits of the parity."""
-
-    def differing(field: str) -> Column:
-        return F.bit_count(one[field].bitwiseXOR(other[field]))
-
+    differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
     edits = _allowed_edits(F.greatest(one["n_words"], other["n_words"]), similarity)
-    return (
-        (differing("simhash") <= MAX_DIFFERING_BITS)
-        & (F.abs(one["n_words"] - other["n_words"]) <= edits)
-        & (differing("parity") <= 2 * edits)
-    )
+    return (F.abs(one["n_words"] - other["n_words"]) <= edits) & (differing <= 2 * edits)
 
 
 def _within_edits(similarity: float, one: Column, other: Column) -> Column:

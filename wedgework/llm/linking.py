@@ -58,7 +58,26 @@ def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Simil
     # Nearly all keys are different, so a task that counted too many of them would spill.
     tasks = settings.partitions_for(items.sparkSession, 4 * items.count() * len(buckets))
     counted = items.repartition(tasks, "node").select(bucket).groupBy("bucket").count()
-    sizes, placed = KeySizes.of(counted.where("count > 1")), items.select("node", bucket)
+    return _leaders(items, items.select("node", bucket), counted, similarity, few_buckets=True)
+
+
+def placed_group_leaders(items: DataFrame, placed: DataFrame, similarity: Similarity) -> Saved:
+    """As :func:`group_leaders`, for items that may each lie in any number of buckets.
+
+    ``placed`` is a stored table of different ``(node, bucket)`` rows.
+    """
+    return _leaders(items, placed, placed.groupBy("bucket").count(), similarity, few_buckets=False)
+
+
+def _leaders(
+    items: DataFrame,
+    placed: DataFrame,
+    counted: DataFrame,
+    similarity: Similarity,
+    *,
+    few_buckets: bool,
+) -> Saved:
+    sizes = KeySizes.of(counted.where("count > 1"))
     crowd = F.sum("count").over(Window.partitionBy("node"))
     members = _save(sizes.lookup(placed, sizes.frame, ["bucket"]).withColumn("crowd", crowd)).frame
     nodes = Side.of(save(members.select("node").distinct()))
@@ -70,7 +89,8 @@ def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Simil
     links = tester.verified(tester.plausible(spokes))
     groups = connected_groups(links)
 
-    further = tester.verified(tester.plausible_across(others.where("count > 2"), groups, sizes))
+    across = tester.plausible_across(others.where("count > 2"), groups, sizes, few_buckets)
+    further = tester.verified(across)
     if further.rows:
         known = groups.frame.where("node != group").toDF(*_ENDS)
         groups = connected_groups(_save(known.union(further.frame)))
@@ -130,8 +150,14 @@ class _Tester:
         dealt = replace(pairs, frame=pairs.frame.repartition(tasks))
         return _passing(dealt, self._contents, self._similarity.matches)
 
-    def plausible_across(self, members: DataFrame, groups: Saved, sizes: KeySizes) -> Saved:
-        """The pairs in different groups that may match, each from the first bucket it shares."""
+    def plausible_across(
+        self, members: DataFrame, groups: Saved, sizes: KeySizes, few_buckets: bool
+    ) -> Saved:
+        """The pairs in different groups that may match, each once.
+
+        Items with ``few_buckets`` carry them along, so that a pair comes only from the first that
+        it shares. Otherwise it comes from each, and the repeats are dropped.
+        """
         spark = members.sparkSession
         grouped = _save(
             balanced_join(Side(members), Side.of(groups), ["node"], "left").select(
@@ -149,7 +175,8 @@ class _Tester:
             )
             .where("outsiders > 0")
         )
-        buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        all_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        buckets = all_buckets if few_buckets else F.array("bucket")
         unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]).withColumn("buckets", buckets))
         rows = save(balanced_join(unsettled, self._sketches, ["node"]), pairs=total("outsiders"))
         tile_side = math.isqrt(settings.task_rows(spark))
@@ -166,13 +193,14 @@ class _Tester:
             ).repartition(partitions, *tile)
 
         outsiders = tiled(rows.frame.where("group != largest"), "src", "outsiders", "members")
-        return save(
+        pairs = (
             outsiders.join(tiled(rows.frame, "dst", "members", "outsiders").hint("merge"), tile)
             .where("src.group < dst.group OR dst.group = dst.largest")
             .where(self._similarity.may_match(F.col("src.sketch"), F.col("dst.sketch")))
             .where("bucket <= array_min(array_intersect(src.buckets, dst.buckets))")
             .select(*(F.col(f"{end}.node").alias(end) for end in _ENDS))
         )
+        return save(pairs if few_buckets else pairs.distinct())
 
 
 def _passing(pairs: Saved, values: Side, test: PairTest) -> Saved:

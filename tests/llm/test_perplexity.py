@@ -53,21 +53,28 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize(
-    ("session", "training_texts", "min_count"),
-    [("spark", 60, 2), ("spark", 60, 6), ("spark", 0, 2), ("cluster", 25, 2)],
+    ("session", "training_texts", "head"),
+    [
+        ("spark", 60, 1000),
+        ("spark", 60, 40),
+        ("spark", 60, 0),
+        ("spark", 0, 1000),
+        ("cluster", 25, 1000),
+        ("cluster", 25, 10),
+    ],
 )
-def test_scores_match_the_textbook_formulas(request, session, training_texts, min_count):
+def test_scores_match_the_textbook_formulas(request, session, training_texts, head):
+    """Every word seen twice is in the model, however few of them are broadcast."""
     spark, writer = request.getfixturevalue(session), Writer(vocabulary=150)
     training = [writer.text(n) for n in range(training_texts)] + ["hot " * training_texts] * 3
     training = training if training_texts else []
     texts = [*ODD_TEXTS, *training[:9], *(writer.text(30) for _ in range(40)), *["hot " * 50] * 60]
-    expected = TextbookModel(training, min_count)
+    expected = TextbookModel(training, min_count=2)
     for context in [(START, START), ("hot", "hot"), (END, END)]:
         outcomes = [*expected.known, RARE, END]
         assert sum(expected.chance((*context, word)) for word in outcomes) == pytest.approx(1)
 
-    limit = len(expected.known) if min_count > 2 else 1000
-    model = KneserNeyModel.train(documents(spark, training), limit)
+    model = KneserNeyModel.train(documents(spark, training), head)
     rows = by_id(model.score(Corpus.of(documents(spark, texts)).texts), "id")
     for row, text in zip(rows, texts, strict=True):
         assert row["n_words"] == len(ascii_words(text))

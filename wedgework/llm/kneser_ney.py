@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney trigram model whose counts are spread over shards.
 
 The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). Only the vocabulary, which is bounded, is ever broadcast.
+Modeling" (1998). The vocabulary is a table of any size. Only its most frequent words, the head, are
+broadcast; texts get the words of its tail by a join.
 
 Shards are laid out by the middle word of a trigram. Each word owns a stretch of the shards as long
 as its share of the text, and the first word picks the place within that stretch. A frequent word is
@@ -14,7 +15,7 @@ one compressed block, at four to five bytes a word, and gets one block of partia
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.numbers import total
 from wedgework.llm.batches import (
+    GOLDEN,
     Batches,
     PerWorker,
     Words,
@@ -38,11 +40,10 @@ from wedgework.llm.batches import (
     spread,
 )
 from wedgework.llm.rows import KEY, KEY_SCHEMA
+from wedgework.operators.skew import Side, balanced_join, lookup
 from wedgework.sources.scratch import Saved, save
 
-# An n-gram is one integer, with this many bits for each word and the last word lowest.
-_BITS = 21
-_LAST_WORD = (1 << _BITS) - 1
+# A table of n-grams has a row of 64-bit word ids for each position, and a column for each n-gram.
 _START, _END, _RARE, _FIRST_WORD = range(4)
 
 # The discounts for counts of 1, 2 and more, where the text is too small to estimate them.
@@ -51,6 +52,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log-probabilities are summed as whole numbers of these units, so the order does not matter.
 _UNITS = 1e9
 
+_MIN_COUNT = 2
 _LOAD_SAMPLE_ONE_IN = 32
 _BLOCKS = "shard int, block binary"
 _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
@@ -58,34 +60,58 @@ _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
 
 @dataclass(frozen=True)
 class _Layout:
-    """The vocabulary as sorted word hashes, and where each word's stretch of the shards begins."""
+    """The head as sorted word hashes, and where each word's stretch of the shards begins.
+
+    The last stretch belongs to the whole tail. Each of its words has a single place in it.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
     stretches: np.ndarray
     shards: int
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """For every word and end of a text: the text's index, and the trigram ending there."""
-        words = Words.of(texts)
-        found, is_known = _find(self.hashes, words.distinct_hashes().view(np.int64))
+        words = Words.of(batch["text"])
+        hashes = words.distinct_hashes().view(np.int64)
+        found, in_head = _find(self.hashes, hashes)
+        others = _from_tail(batch, "hash", hashes, "word", _RARE)
         starts = offsets_of(words.counts + 3)
         ids = np.full(starts[-1], _START)
         ids[starts[1:] - 1] = _END
         owners, places = spread(words.counts)
-        ids[starts[owners] + 2 + places] = np.where(is_known, self.ids[found], _RARE)[words.codes]
-        trigrams = (ids[:-2] << _BITS | ids[1:-1]) << _BITS | ids[2:]
-        return np.arange(len(texts)).repeat(words.counts + 1), trigrams[ids[2:] != _START]
+        ids[starts[owners] + 2 + places] = np.where(in_head, self.ids[found], others)[words.codes]
+        is_event = ids[2:] != _START
+        trigrams = np.stack([ids[:-2][is_event], ids[1:-1][is_event], ids[2:][is_event]])
+        return np.arange(len(batch)).repeat(words.counts + 1), trigrams
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        contexts = trigrams >> _BITS
-        return self.shard_at(contexts & _LAST_WORD, (mix(contexts.view("u8")) >> 32) * 2.0**-32)
+        return self.shard_at(trigrams[1], _shares(trigrams[:2]))
 
     def shard_at(self, words: np.ndarray, share: np.ndarray | float) -> np.ndarray:
-        begin, end = self.stretches[words], self.stretches[words + 1]
+        tail = len(self.stretches) - 2
+        share, in_tail, stretch = np.full(len(words), share), words >= tail, np.minimum(words, tail)
+        share[in_tail] = _shares(words[in_tail][None])
+        begin, end = self.stretches[stretch], self.stretches[stretch + 1]
         return np.minimum((begin + share * (end - begin)).astype(np.int32), self.shards - 1)
 
 
+@dataclass(frozen=True)
+class _Unigrams:
+    """Each word's probability with no context, from the number of different words it follows."""
+
+    head_follows: np.ndarray
+    discounts: np.ndarray
+    bigrams: int
+    uniform_share: float
+
+    def chances(self, words: np.ndarray, tail_follows: np.ndarray) -> np.ndarray:
+        in_head = words < len(self.head_follows)
+        follows = np.where(in_head, self.head_follows.take(words, mode="clip"), tail_follows)
+        kept = follows - self.discounts[np.minimum(follows, 3)]
+        return kept / self.bigrams + self.uniform_share
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """A trained model. It is good for as long as the scratch tables made in training are."""
@@ -96,25 +122,31 @@ class KneserNeyModel:
     _unigrams: PerWorker
     _discounts: dict[int, np.ndarray]
     _rare_words: int
+    _tail: Saved
 
     @classmethod
-    def train(cls, texts: DataFrame, max_vocabulary: int = 1_000_000) -> KneserNeyModel:
+    def train(cls, texts: DataFrame, broadcast_words: int = 1_000_000) -> KneserNeyModel:
         """Count every trigram of the column ``text``, with words split at ASCII white space.
 
-        The vocabulary is the words seen at least twice, or as often as it takes to stay within
-        ``max_vocabulary``. All others are counted as one rare word, and share its probability.
+        The vocabulary is every word seen at least twice. All others are counted as one rare word,
+        and share its probability. ``broadcast_words`` bounds the head, and changes no score.
         """
-        if max_vocabulary > _LAST_WORD - _FIRST_WORD:
-            raise ValueError(f"a vocabulary has at most {_LAST_WORD - _FIRST_WORD} words")
         spark, texts = texts.sparkSession, texts.select("text")
-        hashes, ids, frequencies, rare_words = _vocabulary(texts, max_vocabulary)
+        head, tail, rare_words = _vocabulary(texts, broadcast_words)
+        times = head["times"].to_numpy()
+        by_frequency = np.argsort(-times, kind="stable")
+        ids = np.append(np.argsort(by_frequency) + _FIRST_WORD, _RARE)
+        special = [texts.count(), 0, rare_words]
+        frequencies = np.concatenate([special, times[by_frequency], [tail.metrics["tokens"]]])
         shards = settings.partitions_for(spark, 3 * int(frequencies.sum()))
         stretches = offsets_of(frequencies) * (shards / max(1, frequencies.sum()))
-        layout = PerWorker(spark, _Layout, hashes, ids, stretches, shards)
+        layout = PerWorker(spark, _Layout, _closed(head["hash"].to_numpy()), ids, stretches, shards)
 
-        trigrams = _summed(texts.mapInArrow(partial(_count_trigrams, layout), _BLOCKS), shards)
+        texts = _with_tail_words(texts, layout, tail)
+        counted = texts.mapInArrow(partial(_count_trigrams, layout), _BLOCKS)
+        trigrams = _summed(counted, shards, order=3)
         continued = trigrams.frame.mapInArrow(partial(_count_continuations, shards), _BLOCKS)
-        bigrams = _summed(continued, shards)
+        bigrams = _summed(continued, shards, order=2)
         copied = bigrams.frame.mapInArrow(partial(_copy_to_stretches, layout), _BLOCKS)
         counts = trigrams.frame.select("shard", "block", F.lit(_TRIGRAMS).alias("kind")).union(
             copied.withColumn("kind", F.lit(_BIGRAMS))
@@ -123,11 +155,12 @@ class KneserNeyModel:
             kind: _discounts(*(table.metrics[f"seen_{times}"] for times in range(1, 5)))
             for kind, table in ((_TRIGRAMS, trigrams), (_BIGRAMS, bigrams))
         }
-        unigrams = PerWorker(spark, np.asarray, _unigrams(bigrams.frame, len(frequencies)))
-        return cls(layout, shards, counts, unigrams, discounts, max(1, rare_words))
+        unigrams, tail = _unigrams(bigrams.frame, _FIRST_WORD + len(head), tail)
+        return cls(layout, shards, counts, unigrams, discounts, max(1, rare_words), tail)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``(id, variant, n_words, log_probability)`` of each text, its end included."""
+        texts = _with_tail_words(texts, self._layout, self._tail)
         lanes = self._lanes(texts)
         first_lanes = offsets_of(lanes)
         schema = "lane int, block binary, kind int, sender long"
@@ -151,7 +184,7 @@ class KneserNeyModel:
 
         def loads(batches: Batches) -> Batches:
             for batch in bounded(batches):
-                shards = layout.get().shard_of(layout.get().trigrams(batch["text"])[1])
+                shards = layout.get().shard_of(layout.get().trigrams(batch)[1])
                 yield pa.record_batch(list(np.unique_counts(shards)), ["key", "count"])
 
         sample = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(_LOAD_SAMPLE_ONE_IN)) == 0)
@@ -159,8 +192,8 @@ class KneserNeyModel:
         return 1 + load * _LOAD_SAMPLE_ONE_IN // (4 * settings.task_rows(texts.sparkSession))
 
 
-def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Sorted hashes, their ids by falling frequency, the ids' frequencies, and the rare words."""
+def _vocabulary(texts: DataFrame, head_size: int) -> tuple[pa.Table, Saved, int]:
+    """The head ``(hash, times)`` by hash, the tail with ids in ``word``, and the rare words."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded(batches):
@@ -169,50 +202,83 @@ def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, n
             yield pa.record_batch(columns, ["hash", "count"])
 
     counted = texts.mapInArrow(count, "hash long, count long").groupBy("hash")
-    words = save(counted.agg(F.sum("count").alias("times")), tokens=total("times"))
+    words = save(counted.agg(F.sum("count").alias("times")))
+    known = words.frame.where(F.col("times") >= _MIN_COUNT)
     # Distinct frequencies add up to at most the number of words, so there are few of them.
-    spectrum = sorted(words.frame.groupBy("times").count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([row["count"] for row in spectrum]), limit, side="right")
-    too_rare = spectrum[fitting]["times"] if fitting < len(spectrum) else 1
-    known = words.frame.where(F.col("times") > too_rare).toArrow().sort_by("hash")
-    times = known["times"].to_numpy()
-    by_frequency = np.argsort(-times, kind="stable")
-    ids = np.append(np.argsort(by_frequency) + _FIRST_WORD, _RARE)
-    special = [texts.count(), 0, words.metrics["tokens"] - times.sum()]
-    frequencies = np.concatenate([special, times[by_frequency]])
-    return _closed(known["hash"].to_numpy()), ids, frequencies, words.rows - len(known)
+    spectrum = sorted(known.groupBy("times").count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([row["count"] for row in spectrum]), head_size, "right")
+    in_head = F.col("times") > (spectrum[fitting]["times"] if fitting < len(spectrum) else 0)
+    head = known.where(in_head).toArrow().sort_by("hash")
+    ids = F.monotonically_increasing_id() + (_FIRST_WORD + len(head))
+    tail = save(known.where(~in_head).withColumn("word", ids), tokens=total("times"))
+    return head, replace(tail, frame=tail.frame.drop("times")), words.rows - len(head) - tail.rows
+
+
+def _with_tail_words(texts: DataFrame, layout: PerWorker, tail: Saved) -> DataFrame:
+    """Add ``tail``, the tail's rows for the words of each text, if the vocabulary has a tail."""
+    if not tail.rows:
+        return texts
+
+    def beyond_head(batches: Batches) -> Batches:
+        for batch in bounded(batches):
+            words = Words.of(batch["text"])
+            hashes = words.distinct_hashes().view(np.int64)
+            is_beyond = ~_find(layout.get().hashes, hashes)[1][words.codes]
+            digests = batch["digest"].to_numpy().repeat(words.counts)[is_beyond]
+            pairs = _tallied(np.stack([digests, hashes[words.codes[is_beyond]]]))
+            yield pa.record_batch(list(pairs[:2]), ["digest", "hash"])
+
+    # Texts with equal digests just get each other's words as well, which does no harm.
+    keyed = texts.withColumn("digest", F.xxhash64("text"))
+    wanted = save(keyed.mapInArrow(beyond_head, "digest long, hash long"))
+    found = wanted.replace(
+        lookup(wanted.frame, Side.of(tail), ["hash"])
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct(*tail.frame.columns)).alias("tail"))
+    )
+    return lookup(keyed, Side.of(found), ["digest"], "left").drop("digest")
+
+
+def _from_tail(
+    batch: pa.RecordBatch, key: str, keys: np.ndarray, value: str, default: int
+) -> np.ndarray:
+    """Look keys up among the rows of the tail that came with the batch's texts."""
+    if "tail" not in batch.schema.names:
+        return np.broadcast_to(np.int64(default), len(keys))
+    rows = batch["tail"].flatten()
+    return _Index(rows.field(key).to_numpy(), rows.field(value).to_numpy(), default).get(keys)
 
 
 def _count_trigrams(layout: PerWorker, batches: Batches) -> Batches:
     for batch in bounded(batches):
-        trigrams, counts = np.unique_counts(layout.get().trigrams(batch["text"])[1])
-        yield _blocks(layout.get().shard_of(trigrams), trigrams, counts)
+        counted = _tallied(layout.get().trigrams(batch)[1])
+        yield _blocks(layout.get().shard_of(counted[:3]), *counted)
 
 
 def _count_continuations(shards: int, batches: Batches) -> Batches:
     """After how many different words each bigram occurs, as far as one shard can tell."""
     for row in _rows(batches):
-        bigrams, counts = np.unique_counts(_unpack(row["block"], 2)[0] & (1 << 2 * _BITS) - 1)
-        yield _blocks(mix(bigrams.view(np.uint64)) % shards, bigrams, counts)
+        counted = _tallied(_unpack(row["block"], 4)[1:3])
+        yield _blocks(_digests(counted[:2]) % shards, *counted)
 
 
 def _copy_to_stretches(layout: PerWorker, batches: Batches) -> Batches:
     for row in _rows(batches):
-        bigrams, counts = _unpack(row["block"], 2)
-        first, last = (layout.get().shard_at(bigrams >> _BITS, share) for share in (0.0, 1.0))
+        counted = _unpack(row["block"], 3)
+        first, last = (layout.get().shard_at(counted[0], share) for share in (0.0, 1.0))
         entry, step = spread(last - first + 1)
-        yield _blocks(first[entry] + step, bigrams[entry], counts[entry])
+        yield _blocks(first[entry] + step, *counted[:, entry])
 
 
-def _summed(blocks: DataFrame, shards: int) -> Saved:
+def _summed(blocks: DataFrame, shards: int, order: int) -> Saved:
     """One block of distinct n-grams per shard, and how many were seen one to four times."""
 
     def add_up(batches: Batches) -> Batches:
         for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-            grams, counts = _merged(rows)
+            *grams, counts = _merged(rows, order)
             seen = [int((counts == times).sum()) for times in range(1, 5)]
             yield pa.record_batch(
-                [pa.array([shard], pa.int32()), [_pack(grams, counts)], [seen]],
+                [pa.array([shard], pa.int32()), [_pack(*grams, counts)], [seen]],
                 ["shard", "block", "seen"],
             )
 
@@ -221,18 +287,27 @@ def _summed(blocks: DataFrame, shards: int) -> Saved:
     return save(ordered.mapInArrow(add_up, f"{_BLOCKS}, seen array<long>"), **spectrum)
 
 
-def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
-    """Each word's probability with no context, from the number of different words it follows."""
+def _unigrams(bigrams: DataFrame, head_ids: int, tail: Saved) -> tuple[PerWorker, Saved]:
+    """The :class:`_Unigrams`, and the tail with how many different words each word ``follows``."""
 
     def last_words(batches: Batches) -> Batches:
         for row in _rows(batches):
-            words = _unpack(row["block"], 2)[0] & _LAST_WORD
+            words = _unpack(row["block"], 3)[1]
             yield pa.record_batch(list(np.unique_counts(words)), ["key", "count"])
 
-    counts = _totals(bigrams.mapInArrow(last_words, "key long, count long"), size)
-    discounts = _discounts(*((counts == times).sum() for times in range(1, 5)))
-    level = _Level(np.flatnonzero(counts), counts[counts > 0], discounts)
-    return level.interpolate(np.arange(size), 1 / (size - 1))
+    counted = bigrams.mapInArrow(last_words, "key long, count long").groupBy("key")
+    spectrum = {f"seen_{times}": F.count_if(F.col("count") == times) for times in range(1, 5)}
+    follows = save(counted.agg(F.sum("count").alias("count")), bigrams=total("count"), **spectrum)
+    seen, n_bigrams = [follows.metrics[name] for name in spectrum], follows.metrics["bigrams"]
+    discounts = _discounts(*seen)
+    given_up = discounts[1:] @ [*seen[:2], follows.rows - sum(seen[:2])]
+    share = (given_up / n_bigrams if n_bigrams else 1) / (head_ids + tail.rows - 1)
+    head = _totals(follows.frame.where(F.col("key") < head_ids), head_ids)
+    if tail.rows:
+        counts = Side(follows.frame.toDF("word", "follows"), follows.bytes)
+        tail = save(balanced_join(Side.of(tail), counts, ["word"]))
+    unigrams = PerWorker(bigrams.sparkSession, _Unigrams, head, discounts, max(1, n_bigrams), share)
+    return unigrams, tail
 
 
 def _discounts(*seen: int) -> np.ndarray:
@@ -248,23 +323,35 @@ def _discounts(*seen: int) -> np.ndarray:
 class _Level:
     """The sorted n-grams of one order, with the shares they keep and their contexts give up."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts = run_starts(grams >> _BITS)
+    def __init__(self, counted: np.ndarray, discounts: np.ndarray):
+        grams, counts = counted[:-1], counted[-1]
+        contexts = _digests(grams[:-1])
+        starts = run_starts(contexts)
         given_up = discounts[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
-        own = (counts - given_up) / totals.repeat(np.diff(starts, append=len(grams)))
-        self._grams, self._own = _closed(grams), np.append(own, 0)
-        self._contexts = _closed(grams[starts] >> _BITS)
-        self._left_over = np.append(np.add.reduceat(given_up, starts) / totals, 1)
+        own = (counts - given_up) / totals.repeat(np.diff(starts, append=len(counts)))
+        self._order = len(grams)
+        self._own = _Index(_digests(grams), own, default=0)
+        self._left_over = _Index(contexts[starts], np.add.reduceat(given_up, starts) / totals, 1)
+
+    def interpolate(self, trigrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        grams = trigrams[-self._order :]
+        return self._own.get(_digests(grams)) + self._left_over.get(_digests(grams[:-1])) * lower
+
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        order = np.argsort(grams)
-        gram, is_seen = _find(self._grams, grams[order])
-        context, has_context = _find(self._contexts, grams[order] >> _BITS)
-        own, left_over = np.empty((2, len(grams)))
-        own[order] = self._own[gram] * is_seen
-        left_over[order] = np.where(has_context, self._left_over[context], 1)
-        return own + left_over * lower
+class _Index:
+    """Values by their 64-bit keys, with a default for all other keys."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: int):
+        order = np.argsort(keys)
+        self._keys, self._values = _closed(keys[order]), np.append(values[order], default)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)
+        places, is_known = _find(self._keys, keys[order])
+        values = np.empty(len(keys), self._values.dtype)
+        values[order] = self._values[np.where(is_known, places, -1)]
+        return values
 
 
 def _copy_to_lanes(first_lanes: np.ndarray, batches: Batches) -> Batches:
@@ -275,9 +362,10 @@ def _copy_to_lanes(first_lanes: np.ndarray, batches: Batches) -> Batches:
 
 def _requests(layout: PerWorker, first_lanes: np.ndarray, batches: Batches) -> Batches:
     for batch in bounded(batches):
-        owners, trigrams = layout.get().trigrams(batch["text"])
+        owners, trigrams = layout.get().trigrams(batch)
         keys = [batch[name].to_numpy() for name in KEY]
-        blocks = _blocks(layout.get().shard_of(trigrams), trigrams, *(key[owners] for key in keys))
+        events = *trigrams, _from_tail(batch, "word", trigrams[2], "follows", 0)
+        blocks = _blocks(layout.get().shard_of(trigrams), *events, *(key[owners] for key in keys))
         shards = blocks["shard"].to_numpy()
         sender = int(mix((keys[0][:1] ^ keys[1][:1]).view(np.uint64))[0] >> 1)
         lanes = first_lanes[shards] + sender % np.diff(first_lanes)[shards]
@@ -297,15 +385,14 @@ def _answer(
         levels = []
         for kind, rows in groupby(lane, itemgetter("kind")):
             if kind != _REQUESTS:
-                grams = (1 << (3 - kind) * _BITS) - 1
-                levels.insert(0, (grams, _Level(*_merged(rows), discounts[kind])))
+                levels.insert(0, _Level(_merged(rows, 3 - kind), discounts[kind]))
                 continue
             for row in rows:
-                trigrams, ids, variants = _unpack(row["block"], 3)
-                words = trigrams & _LAST_WORD
-                chances = unigrams.get()[words]
-                for grams, level in levels:
-                    chances = level.interpolate(trigrams & grams, chances)
+                request = _unpack(row["block"], 6)
+                words, tail_follows, ids, variants = request[2:]
+                chances = unigrams.get().chances(words, tail_follows)
+                for level in levels:
+                    chances = level.interpolate(request[:3], chances)
                 chances[words == _RARE] /= rare_words
                 units = np.rint(np.log(chances) * _UNITS).astype(np.int64)
                 sums = _by_text(np.stack([ids, variants, np.ones_like(ids), units]))
@@ -354,39 +441,83 @@ def _blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Compress 64-bit columns, one byte position after the other: most of those hardly vary."""
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
-    for column in columns:
-        for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T:
+    """Compress 64-bit columns, one byte position after the other: most of those hardly vary.
+
+    The block begins with each column's width, above which all its bytes are zero and left out.
+    """
+    arrays = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
+    widths = bytes((int(array.max(initial=1)).bit_length() + 7) // 8 for array in arrays)
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [widths]
+    for array, width in zip(arrays, widths):
+        for plane in array.view(np.uint8).reshape(-1, 8).T[:width]:
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def _unpack(block: bytes, columns: int) -> np.ndarray:
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(block)
-    planes = np.frombuffer(raw, np.uint8).reshape(columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    widths = list(block[:columns])
+    raw = zstandard.ZstdDecompressor().decompressobj().decompress(block[columns:])
+    planes = np.frombuffer(raw, np.uint8).reshape(sum(widths), -1)
+    table = np.zeros((columns, planes.shape[1], 8), np.uint8)
+    for column, position, plane in zip(*spread(np.array(widths)), planes):
+        table[column, :, position] = plane
+    return table.view("<i8")[:, :, 0]
 
 
-def _merged(rows: Iterator[dict]) -> np.ndarray:
-    """Add up blocks of ``(gram, count)`` as they come, in memory for the distinct grams only."""
+def _merged(rows: Iterator[dict], order: int) -> np.ndarray:
+    """Add up blocks of ``(*gram, count)`` as they come, in memory for the distinct grams only."""
 
     def summed(tables: list[np.ndarray]) -> np.ndarray:
-        grams, counts = np.concatenate(tables, axis=1)
-        order = np.argsort(grams, kind="stable")
-        starts = run_starts(grams[order])
-        return np.stack([grams[order[starts]], np.add.reduceat(counts[order], starts)])
+        counted = np.concatenate(tables, axis=1)
+        tables.clear()
+        return _tallied(counted[:-1], counted[-1])
 
     held, waiting = [], 0
     for row in rows:
-        held.append(_unpack(row["block"], 2))
+        held.append(_unpack(row["block"], order + 1))
         waiting += held[-1].size
         if waiting > 2 * held[0].size:
             held, waiting = [summed(held)], 0
     return summed(held)
 
 
+def _tallied(grams: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """The distinct n-grams in order, with their summed counts as a further row."""
+    keys = _sort_keys(grams)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    table = np.empty((len(grams) + 1, len(starts)), np.int64)
+    np.take(grams, order[starts], axis=1, out=table[:-1], mode="clip")
+    table[-1] = np.add.reduceat(np.broadcast_to(counts, len(keys))[order], starts)
+    return table
+
+
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
+    """An integer for each n-gram, in their order. Ids too wide for that give way to their ranks."""
+    keys = grams[0]
+    for words in grams[1:]:
+        earlier, span = (int(row.view(np.uint64).max(initial=0)) + 1 for row in (keys, words))
+        if earlier * span >= 1 << 63:
+            keys, words = (np.unique(row, return_inverse=True)[1] for row in (keys, words))
+            span = len(words)
+        keys = keys * span + words
+    return keys
+
+
+def _digests(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    digests = GOLDEN
+    for words in grams:
+        digests = mix(digests + words.view(np.uint64))
+    return digests.view(np.int64)
+
+
+def _shares(grams: np.ndarray) -> np.ndarray:
+    """A number from 0 up to 1 for each n-gram, by its hash."""
+    return (_digests(grams).view(np.uint64) >> 32) * 2.0**-32
+
+
 def _closed(ordered: np.ndarray) -> np.ndarray:
     """End a sorted table with the largest key, so that every search lands inside it."""
     return np.append(ordered, np.iinfo(np.int64).max)

@@ -33,7 +33,7 @@ def filter_by_perplexity(
     *,
     language: str = "lang",
     quantile: float = 0.99,
-    max_vocabulary: int = 1_000_000,
+    broadcast_words: int = 1_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``perplexity``, ``tier``, ``cutoff`` and ``kept``.
 
@@ -42,6 +42,7 @@ def filter_by_perplexity(
     by a model of the other half's trusted documents. A document is kept if its perplexity is at
     most the given quantile of the trusted documents of its language. ``tier`` says in which third
     of all documents of its language it lies: ``head``, ``middle`` or ``tail``. Ties go up.
+    ``broadcast_words`` only steers the plan: a model's further words are joined.
 
     A null, empty or blank text has no perplexity and is not kept. A language with too few trusted
     documents has no cutoff and keeps all others; null is a language like any other. Null and
@@ -50,7 +51,7 @@ def filter_by_perplexity(
     corpus = Corpus.of(docs)
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("id")).dropna().distinct()
     trusted = save(lookup(corpus.rows.select(*KEY), Side.of(save(ids)), ["id"], "semi"))
-    scores = _cross_scores(corpus, trusted, max_vocabulary)
+    scores = _cross_scores(corpus, trusted, broadcast_words)
 
     surprise = -F.col("log_probability") / (F.col("n_words") + 1)
     step = F.ceil(F.col("surprise") * _STEPS)
@@ -88,7 +89,7 @@ def _quantile(column: str, share: float) -> Column:
     return F.expr(f"percentile_disc({share:.15f}) WITHIN GROUP (ORDER BY {column})")
 
 
-def _cross_scores(corpus: Corpus, trusted: Saved, max_vocabulary: int) -> Saved:
+def _cross_scores(corpus: Corpus, trusted: Saved, broadcast_words: int) -> Saved:
     """Score the folds one after the other, so that only one model is on disk at a time."""
     spark = corpus.rows.sparkSession
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
@@ -97,7 +98,7 @@ def _cross_scores(corpus: Corpus, trusted: Saved, max_vocabulary: int) -> Saved:
     for number, folder in enumerate(folders):
         with scratch_scope(spark), freeing_shuffles(spark), small_batches(spark):
             training = save(trusted_texts.where(fold != number))
-            model = KneserNeyModel.train(training.frame, max_vocabulary)
+            model = KneserNeyModel.train(training.frame, broadcast_words)
             training.folder.remove()
             model.score(corpus.texts.where(fold == number)).write.parquet(folder)
     schema = f"{KEY_SCHEMA}, n_words long, log_probability double"

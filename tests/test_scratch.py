@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import save, scratch_scope
 
 
 def test_a_scratch_table_has_no_side_files_and_still_shows_damage(spark):
@@ -20,3 +20,11 @@ def test_a_scratch_table_has_no_side_files_and_still_shows_damage(spark):
     file.write_bytes(content)
     with pytest.raises(Py4JJavaError, match="checksum"):
         saved.frame.collect()
+
+
+def test_a_scope_removes_its_tables_but_not_those_it_keeps(spark):
+    with scratch_scope(spark) as keep:
+        inner = save(spark.range(5))
+        kept = keep(inner.frame.where("id > 2"))
+    assert not inner.folder.exists()
+    assert sorted(row.id for row in kept.frame.collect()) == [3, 4] and kept.rows == 2

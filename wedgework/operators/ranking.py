@@ -56,9 +56,11 @@ def with_sliced_position(
     return counted.withColumn("position", F.col("position") - 1)
 
 
-def with_offset(rows: DataFrame, row_count: int, order: Order, size: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``size`` over all earlier rows of the whole table."""
-    summed = _sum_across_slices(rows, row_count, (), order, F.col(size), name)
+def with_offset(
+    rows: DataFrame, row_count: int, order: Order, size: str, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all earlier rows of the group, or the whole table."""
+    summed = _sum_across_slices(rows, row_count, keys, order, F.col(size), name)
     return summed.withColumn(name, F.col(name) - F.col(size))
 
 

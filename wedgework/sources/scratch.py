@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,8 +59,12 @@ class Saved:
 
 def save(frame: DataFrame, **metrics: Column) -> Saved:
     """Compute ``frame`` once and keep it. Extra aggregates in ``metrics`` cost no further pass."""
+    return _save_under(_current_folder(frame.sparkSession), frame, **metrics)
+
+
+def _save_under(parent: Location, frame: DataFrame, /, **metrics: Column) -> Saved:
     spark = frame.sparkSession
-    folder = OwnLocation(_current_folder(spark), "table")
+    folder = OwnLocation(parent, "table")
     observation = Observation()
     observed = frame.observe(observation, *_aggregates(frame, metrics))
     observed.write.options(**_WRITE_OPTIONS).parquet(str(folder))
@@ -80,15 +85,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., Saved]]:
     """Remove the scratch tables that this thread makes inside the block, once the block ends.
 
     Results made inside must be written out inside. That includes what a ``Graph`` first stores.
+    The block is given a function like :func:`save`, for the tables that are to outlive it.
     """
-    folder = OwnLocation(_current_folder(spark), "scope")
+    outer = _current_folder(spark)
+    folder = OwnLocation(outer, "scope")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield partial(_save_under, outer)
     finally:
         _scope_folder.reset(token)
         folder.remove()

@@ -85,3 +85,15 @@ def smallest_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
         low, high = sorted(map(root, link))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def reshared(budget: float, weights: dict, caps: dict) -> dict:
+    """Share a budget by weight, and then again whatever lies above a cap, until nothing does."""
+    targets = dict.fromkeys(weights, 0.0)
+    while budget > 0 and (free := [name for name in weights if targets[name] < caps[name]]):
+        unit, budget = budget / sum(weights[name] for name in free), 0
+        for name in free:
+            wanted = targets[name] + unit * weights[name]
+            targets[name] = min(wanted, caps[name])
+            budget += wanted - targets[name]
+    return targets

@@ -24,6 +24,9 @@ REPORTS = {
     "bpe": queries.bpe_round_trip,
     "token-shards": queries.token_shard_contents,
     "warc": queries.archive_round_trip,
+    "hard-negatives": queries.hard_negatives,
+    "curriculum": queries.curriculum_mix,
+    "token-alignment": queries.tokenizer_agreement,
 }
 
 

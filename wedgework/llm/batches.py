@@ -84,6 +84,16 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of a matrix as a list."""
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def matrix_of(lists: pa.ListArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def list_sizes(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 

@@ -23,6 +23,7 @@ from wedgework.llm.batches import (
     lists_of,
     mix,
     offsets_of,
+    row_lists,
     small_batches,
     spread,
     window_hashes,
@@ -124,12 +125,12 @@ def _sign(width: int, bands: int, band_size: int, batches: Batches) -> Batches:
         keys = darts.reshape(len(darts), bands, band_size).sum(axis=2)
         pairs = np.pad(darts & 3, [(0, 0), (0, -darts.shape[1] % 32)]).reshape(len(darts), -1, 32)
         marks = (pairs << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2)
-        signed = batch.drop_columns("text").append_column("bands", _row_lists(keys))
-        yield signed.append_column("marks", _row_lists(marks))
+        signed = batch.drop_columns("text").append_column("bands", _signed_lists(keys))
+        yield signed.append_column("marks", _signed_lists(marks))
 
 
-def _row_lists(matrix: np.ndarray) -> pa.ListArray:
-    return lists_of(matrix.ravel().view(np.int64), np.arange(len(matrix) + 1) * matrix.shape[1])
+def _signed_lists(matrix: np.ndarray) -> pa.ListArray:
+    return row_lists(matrix.view(np.int64))
 
 
 def _describe(corpus: Corpus, width: int, candidates: Saved) -> DataFrame:
@@ -143,7 +144,7 @@ def _describe(corpus: Corpus, width: int, candidates: Saved) -> DataFrame:
             parity = np.zeros((len(batch), _PARITY_WORDS), np.uint64)
             np.bitwise_xor.at(parity, (owners, members % _PARITY_WORDS), 1 << (members >> 58))
             content = lists_of(members.view(np.int64), offsets_of(np.bincount(owners)))
-            described = batch.drop_columns("text").append_column("parity", _row_lists(parity))
+            described = batch.drop_columns("text").append_column("parity", _signed_lists(parity))
             yield described.append_column("content", content)
 
     wanted = save(candidates.frame.select("first.*", "node", "marks"))

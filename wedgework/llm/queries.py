@@ -1,7 +1,8 @@
 """Ready-made reports of ``(spark, data_dir)``: each operator applied to a whole Parquet table.
 
-The tables are ``documents (doc_id, text, lang)``, ``labels (doc_id, quality, toxic)``, ``benchmark
-(item_id, text)`` and ``pages (page_id, url, html)``. Long outputs are reported by their digests.
+The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality, toxic)``,
+``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding,
+label)``. Long outputs are reported by their digests.
 """
 
 from __future__ import annotations
@@ -14,18 +15,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.llm import bpe, quality_rules, warc
+from wedgework.llm.curriculum import Curriculum
 from wedgework.llm.decontamination import find_contamination
+from wedgework.llm.hard_negatives import mine_hard_negatives
 from wedgework.llm.line_dedup import dedup_lines
 from wedgework.llm.near_dedup import near_duplicates
 from wedgework.llm.perplexity import filter_by_perplexity
 from wedgework.llm.suffix_dedup import dedup_passages
+from wedgework.llm.token_alignment import align_tokens, score_links
 from wedgework.llm.token_shards import write_token_shards
 from wedgework.llm.tokenizing import tokenizer_file
 from wedgework.llm.url_filter import Rule, filter_urls
-from wedgework.sources.scratch import scratch_path
+from wedgework.operators.ranking import with_sliced_position
+from wedgework.sources.scratch import save, scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# One row in this many is an anchor when mining negatives.
+ANCHOR_STEP = 100
+
+# Weights at the start and the end of training, which the sources take in turn. Their means are 3,
+# 1 and 2, and the heaviest source gives way to the other two as training goes on.
+WEIGHT_SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (1.5, 2.5))
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -163,5 +176,66 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text")).drop("text")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth embedding."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """What :func:`hard_negatives` reports, for any table of embeddings."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS is_alike,
+        list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, positives.id AS positive_id,
+    row_number() OVER (
+        PARTITION BY anchor_id, positives.id ORDER BY scored.score DESC, scored.id
+    )::INTEGER AS rank,
+    scored.id AS negative_id, positives.score AS positive_score, scored.score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT scored.is_alike
+    AND 100 * scored.score BETWEEN 80 * positives.score AND 100 * positives.score
+QUALIFY rank <= 5
+"""
+
+
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of 150% of all words takes of each document, and where in the training order."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
+    sources = save(docs.select("source").distinct())
+    turns = with_sliced_position(sources.frame, sources.rows, [F.asc_nulls_last("source")])
+    cycle = F.array(*(F.lit(list(weights)) for weights in WEIGHT_SCHEDULES))
+    schedules = turns.withColumn("weights", cycle[F.col("position") % len(WEIGHT_SCHEDULES)])
+    mixed = Curriculum.plan(docs, schedules, budget=1.5, max_epochs=2).documents()
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "starts")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    arrays = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes", "n_links": "links"}
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digested = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS)).select(
+        "doc_id",
+        *(_size(array).alias(name) for name, array in arrays.items()),
+        digest.alias("groups_sha256"),
+        "links",
+    )
+    return score_links(digested).select("doc_id", *arrays, "n_best", "count_sum", "groups_sha256")
+
+
 def _size(array: str) -> Column:
     return F.array_size(array).cast("long")

@@ -14,6 +14,7 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id long, variant long"
 
 _NULL_ID = (1 << 63) - 1
+_JSON_OPTIONS = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyyMMddHHmmss.SSSSSS")
 
 
 def packed(frame: DataFrame, **working: Column) -> DataFrame:
@@ -33,9 +34,14 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
-def given_id(key_id: Column) -> Column:
+def key_id(given: Column) -> Column:
+    """An id as part of a key, where null sorts last."""
+    return F.coalesce(given.cast("long"), F.lit(_NULL_ID))
+
+
+def given_id(key: Column) -> Column:
     """The id that a key stands for."""
-    return F.nullif(key_id, F.lit(_NULL_ID))
+    return F.nullif(key, F.lit(_NULL_ID))
 
 
 @dataclass(frozen=True)
@@ -43,19 +49,30 @@ class Corpus:
     """Packed rows under a key ``(id, variant)`` that is unique, never null and ordered by id.
 
     A null id sorts last. Rows that share an id but not the text are different documents, told
-    apart by ``variant``. Rows that repeat both are one document, and one of them stands for it.
+    apart by ``variant``. Rows that repeat both are one document. If they differ in other columns,
+    the row that comes first as a JSON object stands for it, whatever the order of the rows.
     """
 
     rows: DataFrame
     text: Column
 
     @classmethod
-    def of(cls, frame: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Corpus:
-        key_id = F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID))
-        rows = packed(frame, id=key_id, variant=F.lit(0).cast("long"))
+    def of(
+        cls, frame: DataFrame, id_column: str = "doc_id", text_column: str = "text", **extra: Column
+    ) -> Corpus:
+        """``extra`` are further working columns, computed from the caller's."""
+        rows = packed(frame, id=key_id(F.col(id_column)), variant=F.lit(0).cast("long"), **extra)
         text = F.coalesce(F.col("row")[text_column], F.lit(""))
         if not rows.groupBy("id").count().where("count > 1").isEmpty():
-            rows = rows.withColumn("variant", F.xxhash64(text)).dropDuplicates(KEY)
+            # Unlike the columns themselves, which may be maps, their JSON can always be compared.
+            spelled = F.to_json(F.col("row").withField(text_column, F.lit("")), _JSON_OPTIONS)
+            order = F.struct(spelled, F.col("row")[text_column].isNull())
+            rows = (
+                rows.withColumn("variant", F.xxhash64(text))
+                .groupBy(*KEY)
+                .agg(F.min_by(F.struct("row", *extra), order).alias("first"))
+                .select("first.*", *KEY)
+            )
         return cls(rows, text)
 
     @property

@@ -35,6 +35,12 @@ def opened(file: str) -> pa.NativeFile:
     return system.open_input_stream(path, compression=None)
 
 
+def seekable(file: str) -> pa.NativeFile:
+    """Open a file for reading any part of it."""
+    system, path = _resolve(file)
+    return system.open_input_file(path)
+
+
 def _resolve(location: str) -> tuple[FileSystem, str]:
     """Spark prints a qualified path unescaped, and Arrow expects a URI."""
     return FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))

@@ -23,7 +23,7 @@ _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?]*)")
 
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 upwards.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [
+BYTE_SPELLING = [
     chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
 ]
 
@@ -134,7 +134,7 @@ def _plain_pieces(word: str) -> list[str] | None:
         return None
     letters, punctuation = match[1].lower(), match[2]
     if not letters.isascii():
-        letters = letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        letters = letters.encode().decode("latin-1").translate(BYTE_SPELLING)
     return [letters, punctuation] if punctuation else [letters]
 
 

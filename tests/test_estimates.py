@@ -128,6 +128,19 @@ def test_distances_weigh_every_connected_pair_alike(spark, lone_edges):
     assert shares == pytest.approx(exact[: len(hops)], abs=0.03)
 
 
+def test_without_a_far_tail_a_long_chain_gives_every_hop(spark):
+    """A chain of 11 edges hangs off a hub with 2,000 leaves, so few pairs are far apart."""
+    leaves, length = 2000, 11
+    arcs = [(0, -leaf) for leaf in range(1, leaves + 1)] + [(n, n + 1) for n in range(length)]
+    pairs = Counter({1: leaves, 2: math.comb(leaves, 2)})
+    for hops in range(1, length + 1):
+        pairs.update({hops: length + 1 - hops, hops + 1: leaves})
+    exact = np.cumsum([pairs[hops] for hops in sorted(pairs)]) / pairs.total()
+    chained = graph(spark, arcs)
+    assert rows(distances.degrees_of_separation(chained, far_tail=0)) == list(enumerate(exact, 1))
+    assert rows(distances.degrees_of_separation(chained, far_tail=0.01)) == [(1, exact[0]), (2, 1)]
+
+
 def test_rewiring_keeps_the_degrees_and_little_else(spark, crawl, tmp_path):
     null_model.compare_with_rewired(crawl, str(tmp_path / "out"))
     pairs = rows(spark.read.parquet(str(tmp_path / "out" / null_model.EDGES)))

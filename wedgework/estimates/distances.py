@@ -12,20 +12,24 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, balanced_join, with_group_totals
 from wedgework.sources.scratch import save
 
-# The search ends once no more than this share of the pairs is farther apart.
-_FAR_TAIL = 0.003
-
 # Weights are whole multiples of one over this, so that their sums do not depend on row order.
 _WEIGHT_STEPS = 1 << 10
 
 
-def degrees_of_separation(graph: Graph, *, sources: int = 3072, seed: int = 0) -> DataFrame:
+def degrees_of_separation(
+    graph: Graph, *, sources: int = 3072, far_tail: float = 0.003, seed: int = 0
+) -> DataFrame:
     """``(hops, share_within)``: the share of connected pairs that are at most so many edges apart.
 
     All searches advance together, one bit each per vertex, in one pass per hop. The standard error
     is at most about ``0.5 / sqrt(sources)``, and none if the graph has no more vertices than that.
-    The last row stands for the thin tail beyond it too, so a stray chain costs no passes.
+
+    The search ends once at most the share ``far_tail`` of the pairs is farther apart. The last row
+    stands for those too, so a stray chain costs no passes. With 0 it goes on until no vertex learns
+    anything new, and gives every hop up to the longest distance from a source.
     """
+    if not 0 <= far_tail < 1:
+        raise ValueError("far_tail must be at least 0 and below 1")
     spark, starts = graph.spark, _draw_sources(graph, sources, seed)
     words = [f"bits{number}" for number in range(len(starts) // 64 + 1)]
     numbered = [(number, vertex, weight) for number, (vertex, _, weight) in enumerate(starts)]
@@ -37,8 +41,8 @@ def degrees_of_separation(graph: Graph, *, sources: int = 3072, seed: int = 0) -
     )
     at_home = sum(weight for _, _, weight in starts)
     pairs = sum(weight * others for _, others, weight in starts)
-    shares = []
-    while pairs and (not shares or shares[-1] < 1 - _FAR_TAIL):
+    shares, reached = [], 0
+    while pairs - reached > far_tail * pairs:
         news = state.frame.where("found > before").selectExpr("src AS dst", "weight", *words)
         arcs = Side(graph.adjacency().select("src", "dst"), hot=[graph.hubs("dst")])
         state = state.replace(
@@ -52,7 +56,8 @@ def degrees_of_separation(graph: Graph, *, sources: int = 3072, seed: int = 0) -
             .withColumn("found", F.expr(" + ".join(f"bit_count({word})" for word in words))),
             reached=total(F.col("weight").cast(WIDE_INTEGER) * F.col("found")),
         )
-        shares.append((int(state.metrics["reached"]) - at_home) / pairs)
+        reached = int(state.metrics["reached"]) - at_home
+        shares.append(reached / pairs)
     rows = [(hops, share if hops < len(shares) else 1.0) for hops, share in enumerate(shares, 1)]
     return spark.createDataFrame(rows, "hops long, share_within double")
 

@@ -14,15 +14,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.conftest import session_with
+from tests.conftest import CLUSTER_PLANS, session_with
 from tests.samples import (
     START,
     Event,
     arrow_table,
     clique,
-    event_frame,
     frame,
     graph,
     messy_arcs,
@@ -81,7 +81,9 @@ def replay(spark, tmp_path: Path, monkeypatch):
         query.awaitTermination()
         return query
 
-    def run(job, deliveries=DELIVERIES):
+    def run(job, deliveries=DELIVERIES, **further_options):
+        for name, value in further_options.items():
+            session.conf.set(name, str(value))
         for number, events in enumerate(deliveries):
             pq.write_table(arrow_table(events, SCHEMAS["edge_events"]), inbox / f"{number}.parquet")
             backdate(inbox / f"{number}.parquet", days=30 * number)
@@ -203,19 +205,42 @@ def test_a_day_is_24_hours_when_the_clocks_change(replay):
     assert rows(store.read(alerts.RETURNED_FOLLOWS)) == [(10, 11, 1, 2, 84_600)]
 
 
-@pytest.mark.parametrize("has_busy_arcs", [False, True])
-def test_returned_follows_are_paired_once(cluster, replay, has_busy_arcs):
-    history = event_frame(cluster, EVENTS * 8) if has_busy_arcs else None
-    store = replay(partial(alerts.flag_returned_follows, history=history), IN_THREE)
-    assert store.has(alerts.BUSY_ARCS) == has_busy_arcs
-    in_order = sorted(timely(EVENTS), key=lambda event: (event.event_time, event.event_id))
-    expected = [
+def returned_follows(events) -> list[tuple]:
+    in_order = sorted(timely(events), key=lambda event: (event.event_time, event.event_id))
+    return sorted(
         (x.event_id, y.event_id, x.src, x.dst, (y.event_time - x.event_time).total_seconds())
         for x, y in clique(in_order)
         if (x.src, x.dst) == (y.dst, y.src) and y.event_time - x.event_time <= DAY
-    ]
-    assert rows(store.read(alerts.RETURNED_FOLLOWS)) == sorted(expected) != []
-    assert all(operator.numRowsRemoved for operator in replay.progress.stateOperators)
+    )
+
+
+@pytest.mark.parametrize("deliveries", [IN_THREE, IN_THREE[::-1]], ids=["in order", "reversed"])
+def test_returned_follows_are_paired_once(replay, deliveries):
+    store = replay(alerts.flag_returned_follows, deliveries)
+    assert rows(store.read(alerts.RETURNED_FOLLOWS)) == returned_follows(EVENTS) != []
+    assert store.read(alerts.TIMELY_FOLLOWS).count() == len(timely([FROM_THE_FUTURE, *EVENTS]))
+    assert not replay.progress.stateOperators
+
+
+def test_a_pair_that_turns_hot_in_the_second_batch_is_spread_over_tasks(replay, monkeypatch):
+    def follow(number: int, time: datetime) -> Event:
+        return Event(number, *[(1, 2), (2, 1)][number % 2], "add", time, time)
+
+    old, quiet = [follow(-n, START - (n + 1) * DAY) for n in range(1, 6)], follow(0, START)
+    burst = [follow(n, START + timedelta(seconds=n % 3)) for n in range(1, 120)]
+    held, pair_up = [], alerts._returned
+
+    def counting(new, known, reach):
+        held.append(known.count())
+        return pair_up(new, known, reach)
+
+    monkeypatch.setattr(alerts, "_returned", counting)
+    store = replay(alerts.flag_returned_follows, [[*old, quiet], burst], **CLUSTER_PLANS)
+    pairs = store.read(alerts.RETURNED_FOLLOWS)
+    assert rows(pairs) == returned_follows([*old, quiet, *burst])
+    by_task = Counter(rows(pairs.select(F.input_file_name())))
+    assert len(by_task) >= 8 and max(by_task.values()) < 60 * 60 / 4
+    assert held == [0, 1]
 
 
 def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.numbers import total
-from wedgework.functions.rows import fixed_width
+from wedgework.functions.rows import fixed_width, pooled
 from wedgework.sources.scratch import Saved, measure, save
 
 # A key is hot only above 1/MAX_HOT_KEYS of all rows, so no list of hot keys is longer than this.
@@ -207,6 +207,41 @@ def matching(table: DataFrame, keys: Side) -> DataFrame:
     return balanced_join(Side(table), wanted, keys.frame.columns, "semi")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of two tables that are cheap to read, for keys that may be frequent in both.
+
+    Such a key gives the product of its rows, far more than the size of either input shows. So the
+    keys are counted, and the pairs of each are cut into square tiles that fit one task.
+    """
+    spark, tiles = left.sparkSession, ["_left_tile", "_right_tile"]
+    counts = (
+        pooled(left.selectExpr(*on, "1 AS _left"), right.selectExpr(*on, "1 AS _right"))
+        .groupBy(*on)
+        .agg(*(F.count(side).alias(side) for side in ("_left", "_right")))
+        .where("_left > 0 AND _right > 0")
+        .withColumn("_size", F.greatest("_left", "_right"))
+    )
+    counts = save(counts, pairs=total(F.expr("double(_left) * _right")), **_spread_of("_size"))
+    hot = KeySizes(replace(counts, frame=counts.frame.select(*on, "_size"))).hot(on)
+    tile_side = math.isqrt(settings.task_rows(spark))
+    partitions = settings.partitions_for(spark, math.ceil(counts.metrics["pairs"]))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.col(side) / tile_side) for side in (own, other))
+        return (
+            balanced_join(Side(rows, hot=[hot]), Side.of(counts), on)
+            .select(
+                *rows.columns,
+                F.pmod(F.hash(*rows.columns), own_tiles).alias(f"{own}_tile"),
+                F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
+            )
+            .repartition(partitions, *on, *tiles)
+        )
+
+    left, right = dealt(left, "_left", "_right"), dealt(right, "_right", "_left")
+    return left.join(right.hint("merge"), [*on, *tiles]).drop(*tiles)
+
+
 def tiled_self_join(rows: DataFrame, key: str, sizes: KeySizes) -> DataFrame:
     """Join rows to each other on ``key``. A column ``x`` comes out as ``src_x`` and ``dst_x``.
 

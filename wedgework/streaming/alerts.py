@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wedgework.functions.numbers import quotient
-from wedgework.functions.times import micros, micros_between
+from wedgework.functions.numbers import floor_quotient, quotient
+from wedgework.functions.rows import pooled
+from wedgework.functions.times import micros
 from wedgework.jobs.stored_graph import ADJACENCY, DEGREES
 from wedgework.operators.changes import new_edges
-from wedgework.operators.edges import canonicalize, dedup_edges
+from wedgework.operators.edges import canonicalize, dedup_edges, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
-from wedgework.operators.skew import KeySizes, Side, lookup
+from wedgework.operators.skew import Side, balanced_join, lookup, tiled_join
 from wedgework.sources.scratch import save
 from wedgework.sources.store import Store, Table
-from wedgework.streaming.feed import follows, into_store, into_watermarked_table, timely_follows
+from wedgework.streaming.feed import (
+    follows,
+    into_store,
+    into_watermarked_table,
+    is_late,
+    timely_follows,
+)
 
 CLOSURES = Table("closures", "event_id long, src long, dst long, closed_wedges long")
 BURSTS = Table(
@@ -28,10 +35,9 @@ RETURNED_FOLLOWS = Table(
     "returned_follows",
     "first_event_id long, second_event_id long, src long, dst long, delay_seconds long",
 )
-BUSY_ARCS = Table("busy_arcs", "src long, dst long, shards long")
+TIMELY_FOLLOWS = Table("timely_follows", "event_id long, src long, dst long, micros long")
 
-# Spark adds whole days by the session's calendar, where a day can be this much longer or shorter.
-_CLOCK_CHANGE = timedelta(hours=2)
+_ARC = ["src", "dst"]
 
 
 def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStreamWriter:
@@ -92,62 +98,54 @@ def flag_follower_bursts(
 
 
 def flag_returned_follows(
-    events: DataFrame,
-    root: str,
-    *,
-    within: timedelta = timedelta(hours=24),
-    history: DataFrame | None = None,
+    events: DataFrame, root: str, *, within: timedelta = timedelta(hours=24)
 ) -> DataStreamWriter:
     """Append to ``RETURNED_FOLLOWS`` each pair of opposite follows at most ``within`` apart.
 
-    Late events are dropped, and the state holds only the follows that can still be returned. An
-    arc that is hot in ``history``, a table of events like those to come, is dealt out to several
-    tasks, and the follows back are copied to those. State cannot be dealt anew, so the arcs are
-    chosen on the first start.
+    Late events are dropped, and the others may come in any order and any number of times. They are
+    kept in ``TIMELY_FOLLOWS``, of which a batch reads only the stretch of time around its own.
+    Each batch counts its own arcs, so a pair is spread over many tasks as soon as it turns hot.
     """
-    store, arc = Store(events.sparkSession, root), ["src", "dst"]
-    if store.version < 0:
-        hot = None if history is None else KeySizes.count(follows(history), arc).hot(arc)
-        store.commit({} if hot is None else {BUSY_ARCS: hot})
-
-    def tiled(direction: str, own_tile: str, other_tile: str) -> DataFrame:
-        rows = timely_follows(events.where(direction)).dropDuplicates(["event_id", "event_time"])
-        if not store.has(BUSY_ARCS):
-            return rows
-        for names in (("src", "dst", "own"), ("dst", "src", "other")):
-            rows = rows.join(F.broadcast(store.read(BUSY_ARCS).toDF(*names)), arc, "left")
-        own, other = (F.coalesce(shards, F.lit(1)) for shards in ("own", "other"))
-        return rows.select(
-            "*",
-            F.pmod(F.xxhash64("event_id"), own).alias(own_tile),
-            F.explode(F.sequence(F.lit(0), other - 1)).alias(other_tile),
-        ).drop("own", "other")
-
-    tiles = ["rising_tile", "falling_tile"]
-    rising = tiled("src < dst", *tiles)
-    falling = canonicalize(tiled("src > dst", *tiles[::-1])).withColumnsRenamed(
-        {"event_id": "back_id", "event_time": "back_time"}
-    )
-    # The range tells Spark when to drop state, and the exact distance decides.
-    time, reach = F.col("event_time"), within + _CLOCK_CHANGE
-    close_in_time = F.col("back_time").between(time - reach, time + reach)
-    both = F.array(
-        F.struct("event_time", "event_id", "src", "dst"),
-        F.expr("struct(back_time AS event_time, back_id AS event_id, dst AS src, src AS dst)"),
+    opened, reach = Store(events.sparkSession, root), micros(within)
+    if opened.has(RETURNED_FOLLOWS) and not opened.has(TIMELY_FOLLOWS):
+        raise ValueError(f"{root} lacks the follows behind its pairs, so it cannot be resumed")
+
+    def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
+        arrived = save(batch.distinct(), first=F.min("micros"), last=F.max("micros"))
+        if not arrived.rows:
+            return
+        span = arrived.metrics["first"] - reach, arrived.metrics["last"] + reach
+        recent = store.read(TIMELY_FOLLOWS).where(F.col("micros").between(*span))
+        arcs = save(symmetrize(arrived.frame.select(*_ARC)).distinct())
+        known = save(lookup(recent, Side.of(arcs), _ARC, "semi"))
+        new = save(balanced_join(Side.of(arrived), Side.of(known), ["event_id"], "anti")).frame
+        pairs = _returned(new, known.frame, reach)
+        store.commit({TIMELY_FOLLOWS: new, RETURNED_FOLLOWS: pairs}, batch_id=batch_id)
+
+    timely = follows(events).where(~is_late())
+    dated = timely.select("event_id", *_ARC, F.unix_micros("event_time").alias("micros"))
+    return into_store(dated, root, apply)
+
+
+def _returned(new: DataFrame, known: DataFrame, reach: int) -> DataFrame:
+    """The pairs with a new follow in them, each once. They meet by arc and by stretch of time."""
+    follow = F.struct("micros", "event_id", *_ARC)
+    stretch = floor_quotient(F.col("micros"), max(1, reach))
+    nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
+    asking = new.select(*_ARC, nearby.alias("stretch"), follow.alias("one"))
+    answering = pooled(new, known.withColumn("is_known", F.lit(True))).select(
+        "dst", "src", stretch, follow, "is_known"
     )
-    delay = micros_between("first.event_time", "second.event_time")
-    pairs = (
-        rising.join(falling, [*arc, *(tiles if store.has(BUSY_ARCS) else [])])
-        .where(close_in_time)
-        .select(F.inline(F.array(F.struct(F.array_min(both), F.array_max(both)))))
-        .toDF("first", "second")
-        .where(delay <= micros(within))
+    key = [*_ARC, "stretch"]
+    first, second = F.least("one", "other"), F.greatest("one", "other")
+    delay = second["micros"] - first["micros"]
+    return (
+        tiled_join(asking, answering.toDF(*key, "other", "is_known"), key)
+        .where((F.col("is_known") | (F.col("src") < F.col("dst"))) & (delay <= reach))
         .select(
-            F.col("first.event_id").alias("first_event_id"),
-            F.col("second.event_id").alias("second_event_id"),
-            "first.src",
-            "first.dst",
+            first["event_id"].alias("first_event_id"),
+            second["event_id"].alias("second_event_id"),
+            *(first[end].alias(end) for end in _ARC),
             quotient(delay, micros(timedelta(seconds=1))).alias("delay_seconds"),
         )
     )
-    return into_watermarked_table(pairs, events, root, RETURNED_FOLLOWS)

@@ -6,12 +6,15 @@ import random
 from collections.abc import Hashable, Iterable
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from wedgework.llm import linking
+
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string())])
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ("row", "id", "variant", "words", "count", "key", "stratum", "removed", "a.b `c`")
+CLASHING = (*"row id variant words count key stratum removed both node check".split(), "a.b `c`")
 
 ODD_TEXTS = [
     None,
@@ -87,6 +90,20 @@ def smallest_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
     return {node: root(node) for node in parent}
 
 
+def count_pair_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that from now on gets the rows of every table of pairs that linking stores."""
+    counts, save = [], linking.save
+
+    def counting(table: DataFrame, **metrics):
+        saved = save(table, **metrics)
+        if "src" in table.columns:
+            counts.append(saved.rows)
+        return saved
+
+    monkeypatch.setattr(linking, "save", counting)
+    return counts
+
+
 def reshared(budget: float, weights: dict, caps: dict) -> dict:
     """Share a budget by weight, and then again whatever lies above a cap, until nothing does."""
     targets = dict.fromkeys(weights, 0.0)

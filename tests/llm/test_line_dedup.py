@@ -1,11 +1,22 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
 import regex
-
-from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, smallest_connected
+from pyspark.sql import functions as F
+
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    Writer,
+    by_id,
+    count_pair_rows,
+    documents,
+    smallest_connected,
+)
+from wedgework.llm import word_edits
 from wedgework.llm.line_dedup import dedup_lines
 
 
@@ -27,7 +38,12 @@ def is_link(one: tuple, other: tuple, percent: int = 80) -> bool:
     return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
 
-def test_removals_match_a_comparison_of_all_lines(either):
+def removed_lines(spark, texts: list[str], **options) -> list[list[int]]:
+    return [row["removed_lines"] for row in by_id(dedup_lines(documents(spark, texts), **options))]
+
+
+@pytest.mark.parametrize("recall", [0.9, 1])
+def test_removals_match_a_comparison_of_all_lines(either, recall):
     writer = Writer()
     originals = [writer.text(count) for count in (2, 4, 12, 40, 60, 90, 120)]
     lines = [writer.edited(line, n % 4) for line in originals[1:] for n in range(24)]
@@ -47,14 +63,15 @@ def test_removals_match_a_comparison_of_all_lines(either):
     firsts = smallest_connected(places, links)
     assert sum(places[place] != places[first] for place, first in firsts.items()) > 20
 
-    for row, text in zip(by_id(dedup_lines(documents(either, texts))), texts, strict=True):
+    rows = by_id(dedup_lines(documents(either, texts), recall=recall))
+    for row, text in zip(rows, texts, strict=True):
         own = dict(enumerate((text or "").split("\n")))
         gone = [n for n in own if firsts.get(place := (row["doc_id"], n), place) != place]
         assert row["removed_lines"] == gone
         assert row["clean_text"] == (text and "\n".join(own[n] for n in own if n not in gone))
 
 
-def test_every_pair_at_the_threshold_is_found_and_none_below(spark):
+def test_the_exact_search_finds_every_pair_at_the_threshold_and_none_below(spark):
     """Edits that lie evenly apart leave two lines the fewest trigrams in common."""
     texts, expected = [], []
     for count, kind, extra in product((4, 5, 9, 10, 12, 25, 60, 100), range(3), range(2)):
@@ -66,17 +83,74 @@ def test_every_pair_at_the_threshold_is_found_and_none_below(spark):
         assert extra or is_link(words, edited)
         texts += [" ".join(words), " ".join(edited)]
         expected += [[], [0] if is_link(words, edited) else []]
-    assert [row["removed_lines"] for row in by_id(dedup_lines(documents(spark, texts)))] == expected
+    assert removed_lines(spark, texts, recall=1) == expected
+
+
+@pytest.mark.parametrize("recall", [0.9, 0.99])
+def test_fingerprints_find_about_the_promised_share_of_the_hardest_pairs(spark, recall):
+    """A fifth of the words is replaced, or half as many, or one word too many."""
+    writer, texts, kinds = Writer(vocabulary=100_000), [], []
+    for count, kind, _ in product((5, 10, 20, 60, 200), ("limit", "near", "beyond"), range(120)):
+        words = writer.random.sample(writer.vocabulary, count)
+        texts.append(" ".join(words))
+        edits = {"limit": count // 5, "near": count // 10, "beyond": count // 5 + 1}[kind]
+        for place in writer.random.sample(range(count), edits):
+            words[place] = "x" + writer.random.choice(writer.vocabulary)[1:]
+        texts.append(" ".join(words))
+        kinds.append((kind, count))
+    removed = removed_lines(spark, texts, recall=recall)
+    found = Counter(kind for kind, gone in zip(kinds, removed[1::2]) if gone)
+    assert not any(removed[::2])
+    for kind, count in set(kinds):
+        least, most = {"limit": (recall - 0.1, 1), "near": (0.98, 1), "beyond": (0, 0)}[kind]
+        assert least <= found[kind, count] / 120 <= most, (kind, count)
+
+
+def test_words_with_equal_hash_codes_are_told_apart(spark):
+    """The sketches of the first two lines are equal, and yet two of their five words differ."""
+    words = spark.range(6000).select(F.concat(F.lit("w"), "id").alias("word"))
+    by_code = words.groupBy(F.pmod(F.hash("word"), F.lit(word_edits.LETTERS)))
+    twins = by_code.agg(F.sort_array(F.collect_list("word")).alias("twins"))
+    (a, b), (c, d) = sorted(row.twins for row in twins.where("size(twins) = 2").collect())[:2]
+    texts = [f"{a} {c} shipped to paris", f"{b} {d} shipped to paris"]
+    lines = spark.createDataFrame(enumerate(map(str.split, texts)), "node int, words array<string>")
+    one, other = word_edits.described(lines).collect()
+    assert one.sketch == other.sketch
+    test = word_edits.matches(0.8, F.lit(one.content), F.lit(other.content))
+    assert spark.range(1).select(test).first()[0] is False
+
+    texts += ["order w1008 shipped to paris", "order w513 shipped to rome"]
+    assert removed_lines(spark, texts) == removed_lines(spark, texts, recall=1) == [[]] * 4
+
+
+def test_a_loose_crowd_makes_rows_in_proportion_to_its_size(spark, monkeypatch):
+    """Each line has two of ten words replaced, and so matches only one in 45 of the others.
+
+    All links lie right at the threshold. The default recall would miss about one line in 4,000.
+    """
+    pair_rows, draw, made = count_pair_rows(monkeypatch), random.Random(0), []
+    template = "kindly unsubscribe whenever weekly offers become tiresome through account settings"
+    for size in (3000, 6000):
+        replaced = [frozenset(draw.sample(range(10), 2)) for _ in range(size)]
+        texts = [
+            " ".join(f"x{line}x{n}" if n in places else w for n, w in enumerate(template.split()))
+            for line, places in enumerate(replaced)
+        ]
+        removed = removed_lines(spark, texts, recall=0.99)
+        staying = [line for line, gone in enumerate(removed) if not gone]
+        assert staying == sorted(map(replaced.index, set(replaced)))
+        made.append(sum(pair_rows) - sum(made))
+    assert made[1] < 2.5 * made[0]
 
 
 @pytest.mark.parametrize("percent", [40, 60, 80, 100])
-def test_the_search_follows_the_similarity(spark, percent):
+def test_the_exact_search_follows_the_similarity(spark, percent):
     writer = Writer(vocabulary=200)
     originals = [writer.text(count) for count in range(6, 26)]
     texts = [writer.edited(text, edits) for text in originals for edits in (5, 0, 3, 0, 1, 4)]
     lines = dict(enumerate(map(normalised, texts)))
     links = [(a, b) for a, b in combinations(lines, 2) if is_link(lines[a], lines[b], percent)]
-    rows = by_id(dedup_lines(documents(spark, texts), similarity=percent / 100))
+    rows = by_id(dedup_lines(documents(spark, texts), similarity=percent / 100, recall=1))
     staying = {row["doc_id"] for row in rows if not row["removed_lines"]}
     assert staying == set(smallest_connected(lines, links).values())
 
@@ -87,5 +161,4 @@ def test_very_long_lines_are_compared_whole(spark):
     shifted, turned = words[:1] * 2 + words, words[:1500] + words[:1499:-1]
     texts = [huge, writer.edited(huge, 3), *map(" ".join, (words, shifted, turned))]
     texts.append("again\n" * 20_000)
-    removed = [row["removed_lines"] for row in by_id(dedup_lines(documents(spark, texts)))]
-    assert removed == [[], [0], [], [0], [], list(range(1, 20_000))]
+    assert removed_lines(spark, texts) == [[], [0], [], [0], [], list(range(1, 20_000))]

@@ -46,7 +46,7 @@ def test_a_crowd_of_near_copies_takes_one_test_each(spark, monkeypatch):
     items = spark.range(5000).selectExpr("id AS node", "id AS first", "id % 4 AS value")
     leaders = group_leaders(items, [F.lit(1), F.lit(2)], NEARBY)
     assert leaders.frame.groupBy("leader").count().collect() == [(0, 5000)]
-    assert tested == [4999, 4999, 0]
+    assert tested == [4999, 4999]
 
 
 def test_a_long_chain_is_one_group(spark):

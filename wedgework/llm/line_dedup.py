@@ -1,76 +1,55 @@
 """Removing lines that recur in a corpus, exactly or with small changes.
 
-A line is normalised to its lower-cased words. An edit spoils at most three of its trigrams, so the
-similarity asked for bounds how many of them a similar line can lack. A line with more trigrams than
-that all to itself is like no other. The rest are keyed by their rarest trigrams, one more than the
-bound, so any two similar lines share a key (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for
-Similarity Joins in Data Cleaning", 2006). Lines that meet are verified by edit distance.
+Exact repeats are merged first. Each distinct line is then normalised to its lower-cased words and
+fingerprinted with a SimHash of them. Lines whose fingerprints agree in a pigeonhole block are
+verified by their edit distance in words, and one occurrence stays of each connected group.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.rows import pooled
+from wedgework.llm import simhash, word_edits
 from wedgework.llm.linking import Similarity, placed_group_leaders
+from wedgework.llm.prefix_filter import rare_gram_buckets
 from wedgework.llm.rows import KEY, Corpus, unpacked
-from wedgework.llm.text import computed_once, let, positions, total_of
-from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup
-from wedgework.sources.scratch import Saved, freeing_shuffles, save
+from wedgework.llm.text import let, positions
+from wedgework.operators.skew import KeySizes, Side, lookup
+from wedgework.sources.scratch import Saved, freeing_shuffles, save, scratch_scope
 
-# There is an n-gram for every word, so they are shuffled in parts, one after the other.
-_GRAM_PARTS = 4
+# The inside of a character class: what words are made of.
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
 
-_PARITIES = [f"parity{n}" for n in range(4)]
-_PIECE_WORDS = 512
-_LINE = ["digest", "second_digest"]
+# Two independent hashes of a line as it is written.
+_LINE = ["node", "check"]
 _PLACE = [*KEY, "line"]
 
 
-def dedup_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.9) -> DataFrame:
     """Add ``n_lines``, ``removed_lines`` (numbered from 0) and ``clean_text``.
 
-    Two lines are linked whenever one less their edit distance in words, as a share of the longer,
-    is at least ``similarity``. Of each connected group of lines only the occurrence with the
-    smallest ``(doc_id, line)`` stays.
+    Two lines are similar if one less their edit distance in words, as a share of the longer, is at
+    least ``similarity``. Of each connected group of similar lines only the occurrence with the
+    smallest ``(doc_id, line)`` stays. Every link is verified on the words themselves.
+
+    ``recall`` sizes the fingerprints: it is about the chance to find a pair right at the threshold,
+    and closer pairs are missed far less often. Lines of equal words are always found. A recall of 1
+    replaces SimHash by a search that misses nothing, at several times the cost.
 
     A line without letters or digits always stays, so a null or empty text is returned as it is,
-    with no lines. Null and repeated ids are treated as :class:`Corpus` says.
+    with no lines. Texts and lines of any length are compared whole, except that lines of over
+    983,000 words must match stretch by stretch. Null and repeated ids are treated as
+    :class:`Corpus` says, and an empty table gives no rows.
     """
-    if not 0 < similarity <= 1:
-        raise ValueError("similarity must be above 0 and at most 1")
-    corpus, grams = Corpus.of(docs), _Grams(similarity)
-    with freeing_shuffles(docs.sparkSession):
-        coded = save(fingerprint_lines(corpus.texts)).frame
-        occurrences = coded.drop("codes")
-        lines = save(
-            occurrences.groupBy(*_LINE, "n_words")
-            .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        ).frame
-        candidates = _candidates(lines, coded, grams)
-        leaders = placed_group_leaders(
-            candidates,
-            _rarest_buckets(candidates, grams),
-            Similarity(
-                _describe, partial(_may_match, similarity), partial(_within_edits, similarity)
-            ),
-        )
-        recurring = save(
-            balanced_join(Side(lines), Side.of(leaders), ["node"], "left")
-            .where("copies > 1 OR leader IS NOT NULL")
-            .select(*_LINE, F.coalesce("leader", "first").alias("stays"))
-        )
-        removals = save(
-            lookup(occurrences, Side.of(recurring), _LINE)
-            .where(F.struct(*_PLACE) != F.col("stays"))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_list("line")).alias("removed"))
-        )
+    if not (0 < similarity <= 1 and 0 < recall <= 1):
+        raise ValueError("similarity and recall must be above 0 and at most 1")
+    corpus, spark = Corpus.of(docs), docs.sparkSession
+    with scratch_scope(spark) as keep, freeing_shuffles(spark):
+        removals = keep(_removals(corpus, similarity, recall))
 
     def remaining(all_lines: Column) -> Column:
         numbers = F.array_except(positions(F.array_size(all_lines)), "removed")
@@ -86,157 +65,66 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
     )
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """``(id, variant, line, digest, second_digest, n_words, codes)`` for each line with a word.
-
-    ``codes`` has a code point for each word, by its hash.
-    """
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    worded = computed_once(lines, words=_normalised(F.col("raw"))).where("array_size(words) > 0")
-    # The 2^20 code points from U+10000 on are all valid characters.
-    codes = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + 0x10000)
-    return worded.select(
-        *_PLACE,
-        *(F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_LINE)),
-        F.array_size("words").alias("n_words"),
-        codes.alias("codes"),
+def _removals(corpus: Corpus, similarity: float, recall: float) -> DataFrame:
+    """``(id, variant, removed)`` for the documents that lose a line."""
+    written = (
+        corpus.texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+        .where(F.col("raw").rlike(f"[{_IN_WORDS}]"))
+        .withColumns({name: F.xxhash64(F.lit(seed), "raw") for seed, name in enumerate(_LINE)})
+    )
+    occurrences = save(written.drop("raw")).frame
+    place = F.struct(*_PLACE)
+    copies = KeySizes.of(occurrences.groupBy("node").count().where("count > 1"))
+    earliest = F.min(F.struct(place.alias("first"), F.col("check").alias("first_check")))
+    repeated = copies.lookup(occurrences, copies.frame, ["node"], "semi").groupBy("node")
+    repeated = save(repeated.agg(earliest.alias("earliest")).select("node", "earliest.*")).frame
+
+    def distinct(lines: DataFrame) -> DataFrame:
+        marked = copies.lookup(lines, repeated, ["node"], "left")
+        return marked.where(F.coalesce(place == F.col("first"), F.lit(True)))
+
+    placed = save(_buckets(distinct(written), similarity, recall)).frame
+    tests = (partial(test, similarity) for test in (word_edits.may_match, word_edits.matches))
+    items = distinct(occurrences).select("node", place.alias("first"))
+    leaders = placed_group_leaders(items, placed, Similarity(partial(_describe, corpus), *tests))
+    recurring = save(
+        pooled(repeated, leaders.frame.toDF("node", "first"))
+        .groupBy("node")
+        .agg(F.min("first").alias("stays"), F.max("first_check").alias("first_check"))
+    )
+    return (
+        lookup(occurrences, Side.of(recurring), ["node"])
+        .where(place != F.col("stays"))
+        # Should two different lines share a node, the later one is left alone.
+        .where("first_check IS NULL OR first_check = check")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("line")).alias("removed"))
     )
 
 
-def _normalised(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-@dataclass(frozen=True)
-class _Grams:
-    """The n-grams of lines that are padded at both ends, and what a similarity implies for them."""
-
-    similarity: float
-
-    @property
-    def width(self) -> int:
-        """Three words, or fewer if similar lines might otherwise have no n-gram in common."""
-        return max(width for width in (1, 2, 3) if width * (1 - self.similarity) <= 1)
-
-    @property
-    def count(self) -> Column:
-        return F.col("n_words") + (self.width - 1)
-
-    @property
-    def most_lost(self) -> Column:
-        """How many of a line's n-grams a similar line can lack.
-
-        A longer line is allowed more edits, but each further word takes an insertion. That spoils
-        one n-gram fewer than other edits do, which makes up for it.
-        """
-        return F.floor(F.col("n_words") * (self.width * (1 - self.similarity)) + 1e-6)
-
-    def of(self, lines: DataFrame, *carried: str) -> DataFrame:
-        """A row for each n-gram, as one integer ``gram`` with 21 bits for each word."""
-        words = (
-            f"shiftleft(bigint(coalesce(get(codes, last - {n}), 0)), {21 * n})"
-            for n in range(self.width)
-        )
-        ends = lines.withColumn("last", F.explode(F.sequence(F.lit(0), self.count - 1)))
-        return ends.selectExpr(*carried, f"{' | '.join(words)} AS gram")
+def _buckets(distinct: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``(node, bucket)``: where each distinct line meets those that may be like it."""
+    is_editable = word_edits.allowed_edits(F.array_size("words") + 1, similarity) > 0
+    lines = distinct.select("node", _normalised("raw")).withColumn("is_editable", is_editable)
+    if recall == 1:
+        return rare_gram_buckets(lines, similarity)
+    return simhash.block_buckets(lines, simhash.blocks_for(similarity, recall))
 
 
-def _candidates(lines: DataFrame, coded: DataFrame, grams: _Grams) -> DataFrame:
-    """``(node, first, n_words, codes)`` of the lines that share enough n-grams to have a match."""
-    is_editable = _allowed_edits(F.col("n_words") + 1, grams.similarity) > 0
-    held = grams.of(coded.where(is_editable), "digest")
+def _normalised(line: str) -> Column:
+    return F.array_remove(F.split(F.lower(line), f"[^{_IN_WORDS}]"), "").alias("words")
 
-    def unshared(part: int) -> DataFrame:
-        holders = (
-            held.where(F.pmod(F.xxhash64("gram"), F.lit(_GRAM_PARTS)) == part)
-            .groupBy("gram")
-            .agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
-        )
-        return save(holders.where("digest = other").groupBy("digest").count()).frame
 
-    parts = pooled(*map(unshared, range(_GRAM_PARTS)))
-    totals = parts.groupBy("digest").agg(F.sum("count").alias("unshared"))
+def _describe(corpus: Corpus, candidates: Saved) -> DataFrame:
+    """Fetch the words of the candidates from where they first occur."""
     wanted = save(
-        balanced_join(Side(lines.where(is_editable)), Side(totals), ["digest"], "left")
-        .where(F.coalesce("unshared", F.lit(0)) <= grams.most_lost)
-        .select("node", "first.*")
-    )
-    found = balanced_join(Side(coded), Side.of(wanted), _PLACE)
-    return save(found.select("node", F.struct(*_PLACE).alias("first"), "n_words", "codes")).frame
-
-
-def _rarest_buckets(candidates: DataFrame, grams: _Grams) -> DataFrame:
-    """``(node, bucket)`` for each line's rarest n-grams, one more than a similar line can lack.
-
-    All lines rank n-grams alike, so the rarest one that two similar lines share is among those of
-    both. N-grams with the same holders make one bucket, and those with a single holder none.
-    """
-    held = grams.of(candidates, "node", "n_words")
-    holders = F.xxhash64(F.min("node"), F.max("node"), F.sum(F.hash("node")))
-    shared = KeySizes.of(
-        held.groupBy("gram")
-        .agg(
-            F.when(F.min("node") < F.max("node"), holders).alias("bucket"),
-            F.count("*").alias("times"),
+        candidates.frame.groupBy(*(f"first.{name}" for name in KEY)).agg(
+            F.collect_list(F.struct("node", "first.line")).alias("wanted")
         )
-        .dropna()
     )
-    sizes = KeySizes(replace(shared.table, frame=shared.frame.drop("bucket")))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("times"), "bucket")
-    return save(
-        balanced_join(Side(held, hot=[sizes.hot(["gram"])]), Side.of(shared.table), ["gram"])
-        .groupBy("node", "n_words", "times", "bucket")
-        .count()
-        .withColumn("rarer", grams.count - F.sum("count").over(commonest_first))
-        .where(F.col("rarer") <= grams.most_lost)
-        .select("node", "bucket")
-    ).frame
-
-
-def _describe(candidates: Saved) -> DataFrame:
-    """A line's sketch is its length and some parity bits, of which each word flips one."""
-
-    def parity(number: int) -> Column:
-        is_here = f"shiftright(code, 6) % {len(_PARITIES)} = {number}"
-        flipped = f"if({is_here}, bits ^ shiftleft(1L, code % 64), bits)"
-        return F.expr(f"aggregate(codes, 0L, (bits, code) -> {flipped})").alias(_PARITIES[number])
-
-    sketch = F.struct("n_words", *map(parity, range(len(_PARITIES))))
-    return candidates.frame.select("node", sketch.alias("sketch"), F.col("codes").alias("content"))
-
-
-def _allowed_edits(longer: Column, similarity: float) -> Column:
-    return F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-
-
-def _may_match(similarity: float, one: Column, other: Column) -> Column:
-    """An edit changes the length by at most one word, and at most two bits of the parity."""
-    differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
-    edits = _allowed_edits(F.greatest(one["n_words"], other["n_words"]), similarity)
-    return (F.abs(one["n_words"] - other["n_words"]) <= edits) & (differing <= 2 * edits)
-
-
-def _within_edits(similarity: float, one: Column, other: Column) -> Column:
-    """Two bounds spare most pairs the quadratic test.
-
-    Each word that only one line has takes an edit. Editing long lines piece by piece is never
-    cheaper than editing them whole.
-    """
-    longer = F.greatest(F.array_size(one), F.array_size(other))
-    edits = _allowed_edits(longer, similarity)
-
-    def spelled(codes: Column) -> Column:
-        digits = F.transform(codes, lambda code: F.lpad(F.hex(code), 8, "0"))
-        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
-
-    def is_within(lines: Column) -> Column:
-        def piece_distance(start: Column) -> Column:
-            return F.levenshtein(*(F.substring(lines[n], start, _PIECE_WORDS) for n in (0, 1)))
 
-        distances = F.transform(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), piece_distance)
-        by_pieces = (longer > _PIECE_WORDS) & (total_of(distances) <= edits)
-        return by_pieces | (F.call_function("levenshtein", lines[0], lines[1], edits) >= 0)
+    def fetch(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("raw", lines[one["line"]]))
 
-    unshared = (F.array_size(F.array_except(*pair)) for pair in ((one, other), (other, one)))
-    both = F.array(spelled(one), spelled(other))
-    return F.when(F.greatest(*unshared) <= edits, let(both, is_within)).otherwise(False)
+    lines = corpus.join(wanted, "inner").select(F.inline(let(F.split(corpus.text, "\n"), fetch)))
+    return word_edits.described(lines.select("node", _normalised("raw")))

@@ -1,14 +1,17 @@
 """From hash buckets to groups of similar items, with DataFrame operations alone.
 
 Two items are linked if they share a bucket and pass an exact test, and a group is what the links
-connect. The groups are those that testing every pair of every bucket would give, but a bucket of
-near copies costs one test per member:
+connect. The groups are those that testing every pair of every bucket would give, but a crowd of
+similar items costs a few rows per member, not one per pair:
 
 1. Each member is tested against the bucket's pivot, the member whose buckets are fullest. In a
    crowd of copies that is the one nearest to their original.
-2. Only a bucket whose other members still lie in several groups can hold a further link that
-   matters. There the members outside the largest group are compared with the rest by their
-   sketches, in tiles of bounded size, and just the pairs that may match become rows.
+2. The largest group of a bucket is then its core, and only an outsider can bring a link that
+   matters. The outsiders meet all members in waves: a few at first, and many times as many in each
+   further wave. Their sketches are compared inside a join, in tiles of bounded size, so that just
+   the pairs that may match become rows.
+3. The groups are merged after every wave. An outsider that resembles one member in ``n`` joins the
+   core once it has met about ``n`` of them, and sits out the larger waves that follow.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.numbers import total
+from wedgework.functions.numbers import total, uniform_hash
 from wedgework.functions.rows import row_bytes, unfold
 from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
 from wedgework.sources.scratch import Saved, save
@@ -29,10 +32,14 @@ from wedgework.sources.scratch import Saved, save
 PairTest = Callable[[Column, Column], Column]
 
 _ENDS = ["src", "dst"]
+_GROUPS = ["src_group", "dst_group"]
 
 # An exact test is about as much work as moving this many rows.
 _ROWS_PER_TEST = 100
 
+# The members of a bucket that are in the first wave, and the factor by which the waves grow.
+_FIRST_WAVE, _WAVE_GROWTH = 8, 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,7 +47,7 @@ class Similarity:
 
     ``describe`` gets the rows of the items that share a bucket, and gives ``(node, sketch,
     content)`` for each. ``may_match`` is a cheap test of two sketches, ``matches`` the exact test
-    of two contents.
+    of two contents. Every pair that passes only the first becomes a row in vain.
     """
 
     describe: Callable[[Saved], DataFrame]
@@ -58,7 +65,7 @@ def group_leaders(items: DataFrame, buckets: Sequence[Column], similarity: Simil
     # Nearly all keys are different, so a task that counted too many of them would spill.
     tasks = settings.partitions_for(items.sparkSession, 4 * items.count() * len(buckets))
     counted = items.repartition(tasks, "node").select(bucket).groupBy("bucket").count()
-    return _leaders(items, items.select("node", bucket), counted, similarity, few_buckets=True)
+    return _leaders(items, items.select("node", bucket), counted, similarity)
 
 
 def placed_group_leaders(items: DataFrame, placed: DataFrame, similarity: Similarity) -> Saved:
@@ -66,16 +73,11 @@ def placed_group_leaders(items: DataFrame, placed: DataFrame, similarity: Simila
 
     ``placed`` is a stored table of different ``(node, bucket)`` rows.
     """
-    return _leaders(items, placed, placed.groupBy("bucket").count(), similarity, few_buckets=False)
+    return _leaders(items, placed, placed.groupBy("bucket").count(), similarity)
 
 
 def _leaders(
-    items: DataFrame,
-    placed: DataFrame,
-    counted: DataFrame,
-    similarity: Similarity,
-    *,
-    few_buckets: bool,
+    items: DataFrame, placed: DataFrame, counted: DataFrame, similarity: Similarity
 ) -> Saved:
     sizes = KeySizes.of(counted.where("count > 1"))
     crowd = F.sum("count").over(Window.partitionBy("node"))
@@ -86,20 +88,72 @@ def _leaders(
     pivots = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node"))["node"].alias("pivot"))
     others = _save(sizes.lookup(members, pivots, ["bucket"]).where("node != pivot")).frame
     spokes = _save(others.select("node", "pivot").toDF(*_ENDS).distinct())
-    links = tester.verified(tester.plausible(spokes))
-    groups = connected_groups(links)
-
-    across = tester.plausible_across(others.where("count > 2"), groups, sizes, few_buckets)
-    further = tester.verified(across)
-    if further.rows:
-        known = groups.frame.where("node != group").toDF(*_ENDS)
-        groups = connected_groups(_save(known.union(further.frame)))
+    groups = connected_groups(tester.verified(tester.plausible(spokes)))
+    groups = _linked_in_waves(others.where("count > 2"), groups, sizes, tester)
 
-    linked = _save(balanced_join(Side(items.select("node", "first")), Side.of(groups), ["node"]))
+    linked = _save(balanced_join(Side(tester.firsts), Side.of(groups), ["node"]))
     leaders = save(linked.frame.groupBy("group").agg(F.min("first").alias("leader")))
     return save(lookup(linked.frame, Side.of(leaders), ["group"]).select("node", "leader"))
 
 
+def _linked_in_waves(members: DataFrame, groups: Saved, sizes: KeySizes, tester: _Tester) -> Saved:
+    """The groups once no two members of a bucket that match lie in different ones."""
+    waves = [range(_FIRST_WAVE)]
+    while waves[-1].stop < sizes.largest:
+        waves.append(range(waves[-1].stop, waves[-1].stop * _WAVE_GROWTH))
+    turn = F.floor(uniform_hash(0, "node") * F.col("count"))
+    members = members.withColumns({"turn": turn, "is_inside": F.lit(False)})
+    contested = None
+    for wave in waves:
+        if contested is None:
+            contested = _contested(members.where(F.col("count") > wave.start), groups, sizes, waves)
+        if contested.metrics[f"pairs{wave.start}"]:
+            pairs = tester.plausible_in(wave, contested)
+            if (links := tester.verified_between_groups(pairs)).rows:
+                groups, members, contested = _merged(groups, links), contested.frame, None
+    return groups
+
+
+def _contested(members: DataFrame, groups: Saved, sizes: KeySizes, waves: list[range]) -> Saved:
+    """The members of the buckets that hold several groups, and how large each wave would be.
+
+    A member that has been inside the core stays inside. So of two members that are still apart, at
+    least one was an outsider in the other's wave, and no pair is overlooked.
+    """
+    known = members.select("bucket", "node", "count", "turn", "is_inside")
+    grouped = balanced_join(Side(known), Side.of(groups), ["node"], "left")
+    grouped = _save(grouped.withColumn("group", F.coalesce("group", "node")))
+    cores = (
+        grouped.frame.groupBy("bucket", "group")
+        .agg(F.max("is_inside").alias("is_inside"), F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("is_inside", "size", "group")).alias("core"), F.sum("size").alias("n"))
+        .selectExpr("bucket", "core.group AS core", "n - core.size AS outsiders")
+        .where("outsiders > 0")
+    )
+    figures = {"outsiders": F.count_if(~F.col("is_inside"))}
+    for wave in waves:
+        figures[f"members{wave.start}"] = F.count_if(_is_in(wave))
+        figures[f"pairs{wave.start}"] = total(F.when(_is_in(wave), F.col("outsiders")))
+    rows = sizes.lookup(grouped.frame, cores, ["bucket"])
+    contested = _save(rows.withColumn("is_inside", F.expr("group = core")).drop("core"), **figures)
+    grouped.folder.remove()
+    return contested
+
+
+def _is_in(wave: range) -> Column:
+    return F.col("turn").between(wave.start, wave.stop - 1)
+
+
+def _merged(groups: Saved, links: Saved) -> Saved:
+    """The groups after ``links`` between them. A node without a group is one of its own."""
+    names = connected_groups(links)
+    newer = Side(names.frame.toDF("group", "newer"), names.bytes)
+    renamed = lookup(groups.frame, newer, ["group"], "left")
+    both = renamed.select("node", F.coalesce("newer", "group").alias("group")).union(names.frame)
+    return save(_gathered(both, groups.rows + names.rows).distinct())
+
+
 def connected_groups(links: Saved) -> Saved:
     """``(node, group)`` for each end of the ``(src, dst)`` links; ``group`` is one of its nodes.
 
@@ -138,6 +192,7 @@ class _Tester:
         described = similarity.describe(candidates)
         sketch_bytes = total(row_bytes(described.select("node", "sketch").schema))
         stored = save(described, sketch_bytes=sketch_bytes)
+        self.firsts = candidates.frame.select("node", "first")
         self._sketches = Side(stored.frame.select("node", "sketch"), stored.metrics["sketch_bytes"])
         self._contents = Side(stored.frame.select("node", "content"), stored.bytes)
         self._similarity = similarity
@@ -150,57 +205,57 @@ class _Tester:
         dealt = replace(pairs, frame=pairs.frame.repartition(tasks))
         return _passing(dealt, self._contents, self._similarity.matches)
 
-    def plausible_across(
-        self, members: DataFrame, groups: Saved, sizes: KeySizes, few_buckets: bool
-    ) -> Saved:
-        """The pairs in different groups that may match, each once.
-
-        Items with ``few_buckets`` carry them along, so that a pair comes only from the first that
-        it shares. Otherwise it comes from each, and the repeats are dropped.
-        """
-        spark = members.sparkSession
-        grouped = _save(
-            balanced_join(Side(members), Side.of(groups), ["node"], "left").select(
-                "bucket", "node", F.coalesce("group", "node").alias("group")
-            )
-        ).frame
-        mixed = (
-            grouped.groupBy("bucket", "group")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                F.max(F.struct("count", "group"))["group"].alias("largest"),
-                F.sum("count").alias("members"),
-                (F.sum("count") - F.max("count")).alias("outsiders"),
-            )
-            .where("outsiders > 0")
-        )
-        all_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
-        buckets = all_buckets if few_buckets else F.array("bucket")
-        unsettled = Side(sizes.lookup(grouped, mixed, ["bucket"]).withColumn("buckets", buckets))
-        rows = save(balanced_join(unsettled, self._sketches, ["node"]), pairs=total("outsiders"))
+    def plausible_in(self, wave: range, contested: Saved) -> Saved:
+        """``(src, dst, src_group, dst_group)``: the outsiders and wave members that may match."""
+        spark, figures = contested.frame.sparkSession, contested.metrics
         tile_side = math.isqrt(settings.task_rows(spark))
-        partitions = settings.partitions_for(spark, rows.metrics["pairs"])
-        tile = ["bucket", "outsiders_tile", "members_tile"]
-
-        def tiled(side: DataFrame, end: str, own: str, other: str) -> DataFrame:
-            own_tiles, other_tiles = (F.ceil(F.col(size) / tile_side) for size in (own, other))
-            return side.select(
-                "bucket",
-                F.pmod(F.xxhash64("node"), own_tiles).alias(f"{own}_tile"),
-                F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
-                F.struct("node", "group", "largest", "buckets", "sketch").alias(end),
-            ).repartition(partitions, *tile)
-
-        outsiders = tiled(rows.frame.where("group != largest"), "src", "outsiders", "members")
-        pairs = (
-            outsiders.join(tiled(rows.frame, "dst", "members", "outsiders").hint("merge"), tile)
-            .where("src.group < dst.group OR dst.group = dst.largest")
+        partitions = settings.partitions_for(spark, figures[f"pairs{wave.start}"])
+        sizes = {"src": F.col("outsiders"), "dst": F.least("count", F.lit(wave.stop)) - wave.start}
+        tile = ["bucket", "src_tile", "dst_tile"]
+
+        def tiled(is_wanted: Column, rows: int, own: str, other: str) -> DataFrame:
+            wanted = Side.at_most(contested.frame.where(is_wanted), rows)
+            own_tiles, other_tiles = (F.ceil(sizes[end] / tile_side) for end in (own, other))
+            return (
+                balanced_join(wanted, self._sketches, ["node"])
+                .select(
+                    "bucket",
+                    F.pmod(F.xxhash64("node"), own_tiles).alias(f"{own}_tile"),
+                    F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
+                    F.struct("node", "group", "turn", "is_inside", "sketch").alias(own),
+                )
+                .repartition(partitions, *tile)
+            )
+
+        is_outsider = ~F.col("is_inside") & (F.col("count") > wave.start)
+        outsiders = tiled(is_outsider, figures["outsiders"], "src", "dst")
+        members = tiled(_is_in(wave), figures[f"members{wave.start}"], "dst", "src")
+        # Two outsiders meet just once, in the wave of the one whose turn comes first.
+        is_first = "dst.turn < src.turn OR dst.turn = src.turn AND dst.node < src.node"
+        ends = [F.struct(f"{end}.group", f"{end}.node") for end in _ENDS]
+        low, high = F.least(*ends), F.greatest(*ends)
+        return _save(
+            outsiders.join(members.hint("merge"), tile)
+            .where(f"src.group != dst.group AND (dst.is_inside OR {is_first})")
             .where(self._similarity.may_match(F.col("src.sketch"), F.col("dst.sketch")))
-            .where("bucket <= array_min(array_intersect(src.buckets, dst.buckets))")
-            .select(*(F.col(f"{end}.node").alias(end) for end in _ENDS))
+            .select(low["node"], high["node"], low["group"], high["group"])
+            .toDF(*_ENDS, *_GROUPS)
         )
-        return save(pairs if few_buckets else pairs.distinct())
+
+    def verified_between_groups(self, pairs: Saved) -> Saved:
+        """The ``(src, dst)`` groups that some pair links. Mostly, one test of two groups tells."""
+        if not pairs.rows:
+            return pairs
+        one_each = pairs.frame.groupBy(*_GROUPS).agg(F.min(F.struct(*_ENDS)).alias("pair"))
+        tried = _save(one_each.select("pair.*", *_GROUPS))
+        links = self.verified(tried)
+        if links.rows < tried.rows:
+            failed = _save(balanced_join(Side.of(tried), Side.of(links), _GROUPS, "anti"))
+            others = lookup(pairs.frame, Side.of(failed), _GROUPS, "semi")
+            others = _save(balanced_join(Side(others), Side.of(failed), _ENDS, "anti").distinct())
+            if others.rows:
+                links = _save(links.frame.unionByName(self.verified(others).frame))
+        return replace(links, frame=links.frame.select(*_GROUPS).toDF(*_ENDS))
 
 
 def _passing(pairs: Saved, values: Side, test: PairTest) -> Saved:
@@ -214,11 +269,12 @@ def _passing(pairs: Saved, values: Side, test: PairTest) -> Saved:
     else:
         rows = lookup(pairs.frame, src, ["src"])
     rows = lookup(rows, dst, ["dst"], keys_like=pairs.frame)
-    return _save(rows.where(test(F.col("src_value"), F.col("dst_value"))).select(*_ENDS))
+    passed = rows.where(test(F.col("src_value"), F.col("dst_value")))
+    return _save(passed.select(*pairs.frame.columns))
 
 
-def _save(frame: DataFrame) -> Saved:
-    saved = save(frame)
+def _save(frame: DataFrame, **metrics: Column) -> Saved:
+    saved = save(frame, **metrics)
     return replace(saved, frame=_gathered(saved.frame, saved.rows))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, data_dir, plan_metrics
 from tests.conftest import session_with
-from tests.llm.corpora import by_id
+from tests.llm.corpora import ascii_words, by_id, reshared
 from wedgework.llm import queries
 from wedgework.llm.tokenizing import tokenizer_file
 
@@ -43,6 +43,29 @@ def test_contamination_matches_its_sql(spark, tables):
     assert_same_rows(queries.benchmark_contamination(spark, tables).toArrow(), expected)
 
 
+def test_hard_negatives_match_their_sql(spark):
+    with duckdb.connect() as connection:
+        connection.register("embeddings", pq.read_table(f"{data_dir('sf0.1')}/embeddings.parquet"))
+        expected = connection.sql(queries.HARD_NEGATIVES_SQL).to_arrow_table()
+    assert len(expected) > 100
+    assert_same_rows(queries.hard_negatives(spark, data_dir("sf0.1")).toArrow(), expected)
+
+
+def test_the_mix_comes_close_to_every_target(spark, tables):
+    docs, sizes, taken = rows_of(tables, "documents"), Counter(), Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(ascii_words(doc["text"]))
+    weights = {source: (3, 1, 2)[number % 3] for number, source in enumerate(sorted(sizes))}
+    targets = reshared(1.5 * sizes.total(), weights, {name: 2 * n for name, n in sizes.items()})
+    for row, doc in zip(by_id(queries.curriculum_mix(spark, tables)), docs, strict=True):
+        size, source = len(ascii_words(doc["text"])), doc["source"]
+        assert (row["size"], row["source_size"]) == (size, sizes[source])
+        assert row["target"] == pytest.approx(targets[source], rel=1e-12)
+        assert row["taken"] in (0, size, 2 * size)
+        taken[source] += row["taken"]
+    assert taken == pytest.approx(targets, rel=0.01)
+
+
 def test_token_digests_match_the_library(spark, tables):
     library, start = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), 0
     shards = by_id(queries.token_shard_contents(spark, tables))

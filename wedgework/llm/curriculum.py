@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import total
+from wedgework.functions.rows import pooled
 from wedgework.llm.rows import KEY, Corpus, unpacked
 from wedgework.llm.text import words_of
 from wedgework.operators.ranking import with_offset
@@ -130,7 +131,7 @@ def _source_key(name: str) -> Column:
 
 
 def _weighed_sources(sizes: DataFrame, schedules: DataFrame, knots: Sequence[float]) -> Saved:
-    """Each source's size and ``weights``, the ``areas`` up to each knot, and the mean ``weight``."""
+    """Each source's size, ``weights``, ``areas`` up to each knot, and mean ``weight``."""
     weights = F.col("weights").cast("array<double>")
     is_valid = (F.array_size(weights) == len(knots)) & F.forall(
         weights, lambda weight: (weight >= 0) & (weight < float("inf"))
@@ -180,24 +181,25 @@ def _drawn(sizes: DataFrame, sources: Saved, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
         .drop("epochs")
     )
-    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", *KEY), *KEY]
-    queued = offered.replace(
-        with_offset(offered.frame, offered.rows, order, "size", "offset", ["source"])
-    ).frame
-
-    # The first copy that does not fit leaves a gap. Of all that wait, the best fit goes in.
-    fits = F.col("offset") + F.col("size") <= F.col("target")
-    waiting = queued.where(~fits)
-    ends = save(waiting.groupBy("source").agg(F.min("offset").alias("offset")))
-    gap = F.col("target") - F.col("offset")
+    gap, fits = F.col("target") - F.col("filled"), F.expr("offset + size <= target")
+    order = ["epoch", F.col("size") > gap, F.xxhash64(F.lit(seed), "epoch", *KEY), *KEY]
+    drawn, waiting = [], offered.frame.withColumn("filled", F.lit(0))
+    # A very long document can stop the queue far from the target. So the rest queue up once more.
+    for _ in range(2):
+        placed = with_offset(waiting, offered.rows, order, "size", "offset", ["source"])
+        queued = save(placed.withColumn("offset", F.expr("filled + offset")).drop("filled")).frame
+        drawn.append(queued.where(fits))
+        ends = save(queued.where(~fits).groupBy("source").agg(F.min("offset").alias("filled")))
+        waiting = lookup(queued.where(~fits).drop("offset"), Side.of(ends), ["source"])
+
     miss = F.abs(F.col("size") - gap)
-    closing = (
-        lookup(waiting.drop("offset"), Side.of(ends), ["source"])
+    closest = (
+        waiting.withColumn("offset", F.col("filled"))
         .where(miss < gap)
         .groupBy("source")
         .agg(F.min_by(F.struct(*queued.columns), F.struct(miss, *order)).alias("copy"))
     )
-    return queued.where(fits).unionByName(closing.select("copy.*")).drop("target")
+    return pooled(*drawn, closest.select("copy.*")).drop("target")
 
 
 def _position_at(share: Column, knots: Sequence[float]) -> Column:

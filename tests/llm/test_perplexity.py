@@ -103,4 +103,42 @@ def test_each_language_keeps_its_prose_and_drops_noise(spark):
         tiers = [row["tier"] for row in sorted(own, key=lambda row: row["perplexity"])]
         assert tiers == sorted(tiers) and all(160 <= n <= 174 for n in Counter(tiers).values())
     assert judged[1]["perplexity"] < judged[-1]["cutoff"]
-    assert (foreign["cutoff"], foreign["kept"], long["kept"]) == (None, True, True)
+    assert foreign["cutoff"] > foreign["perplexity"] and foreign["kept"] and long["kept"]
+
+
+def quantile(values, share: float) -> int:
+    ordered = sorted(values)
+    return ordered[math.ceil(round(share * len(ordered), 9)) - 1]
+
+
+@pytest.mark.parametrize("trusted_of", [{"en": 150, "few": 5, None: 0}, {"en": 0, "few": 0}])
+def test_every_language_gets_the_cutoff_of_a_direct_choice(spark, trusted_of):
+    rows, trusted = [], []
+    for seed, (lang, count) in enumerate(trusted_of.items()):
+        writer = Writer(seed, vocabulary=12)
+        trusted += range(len(rows), len(rows) + count)
+        texts = [writer.text(300) for _ in range(count + 60)]
+        # Made-up noise: half of the words are in no other text.
+        texts += [" ".join(writer.words(9) + [f"noise{n}x{k}" for k in range(9)]) for n in range(3)]
+        rows += [(len(rows) + number, text, lang) for number, text in enumerate(texts)]
+    trusted_ids = frame(spark, [(doc_id,) for doc_id in trusted])
+    judged = by_id(filter_by_perplexity(frame(spark, rows), trusted_ids, quantile=0.97))
+
+    steps = [math.ceil(1000 * math.log(row["perplexity"])) for row in judged]
+    own = {lang: [n for n, row in enumerate(rows) if row[2] == lang] for lang in trusted_of}
+    voices = {lang: [steps[n] for n in own[lang][: trusted_of[lang] or None]] for lang in own}
+    medians = {lang: quantile(values, 0.5) for lang, values in voices.items()}
+    spreads, above = {}, {}
+    for lang, ids in own.items():
+        low, high = (quantile((steps[n] for n in ids), share) for share in (1 / 3, 2 / 3))
+        spreads[lang] = max(high - low, 1)
+        above |= {n: math.ceil(100 * (steps[n] - medians[lang]) / spreads[lang]) for n in ids}
+    margin = quantile((above[n] for n in trusted or above), 0.97)
+    for lang, count in trusted_of.items():
+        pooled = medians[lang] + math.ceil(spreads[lang] * margin / 100)
+        limit = quantile(voices[lang], 0.97) if count >= 20 else pooled
+        for doc_id in own[lang]:
+            assert judged[doc_id]["cutoff"] == pytest.approx(math.exp(limit / 1000))
+            assert judged[doc_id]["kept"] == (steps[doc_id] <= limit)
+        kept = [judged[doc_id]["kept"] for doc_id in own[lang]]
+        assert not count or (sum(kept[:-3]) > 0.8 * len(kept) and not any(kept[-3:]))

@@ -20,9 +20,6 @@ from wedgework.sources.scratch import (
 
 FOLDS = 2
 
-# A language needs this many trusted documents to get a cutoff.
-MIN_TRUSTED = 20
-
 # Quantiles are taken of log-perplexities rounded up to a thousandth, so they count few values.
 _STEPS = 1000
 
@@ -33,6 +30,7 @@ def filter_by_perplexity(
     *,
     language: str = "lang",
     quantile: float = 0.99,
+    min_trusted: int = 20,
     broadcast_words: int = 1_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``perplexity``, ``tier``, ``cutoff`` and ``kept``.
@@ -44,9 +42,15 @@ def filter_by_perplexity(
     of all documents of its language it lies: ``head``, ``middle`` or ``tail``. Ties go up.
     ``broadcast_words`` only steers the plan: a model's further words are joined.
 
-    A null, empty or blank text has no perplexity and is not kept. A language with too few trusted
-    documents has no cutoff and keeps all others; null is a language like any other. Null and
-    repeated ids are treated as :class:`Corpus` says, and a null id is never trusted.
+    Every language is filtered, and null is one like any other. With fewer than ``min_trusted``
+    trusted documents, it takes only a median and a spread from its own log-perplexities. The median
+    is that of its trusted documents, or of all if it has none, and the spread is the width of its
+    middle tier. How many spreads the cutoff lies above the median is the same quantile over the
+    trusted documents of all languages. Where nothing at all is trusted, all documents stand in.
+
+    A null, empty or blank text has no perplexity and is not kept, and a text of any length is
+    scored whole. Null and repeated ids are treated as :class:`Corpus` says, and a null id is never
+    trusted. An empty table gives no rows.
     """
     corpus = Corpus.of(docs)
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("id")).dropna().distinct()
@@ -63,17 +67,10 @@ def filter_by_perplexity(
         }
     )
     marks = Side.at_most(trusted.frame.withColumn("is_trusted", F.lit(True)), trusted.rows)
-    has_enough = F.count("trusted_step") >= MIN_TRUSTED
-    limits = save(
-        balanced_join(Side(scored), marks, KEY, "left")
-        .withColumns({"step": step, "trusted_step": F.when(F.col("is_trusted"), step)})
-        .groupBy("language")
-        .agg(
-            _quantile("step", 1 / 3).alias("head"),
-            _quantile("step", 2 / 3).alias("middle"),
-            F.when(has_enough, _quantile("trusted_step", quantile)).alias("limit"),
-        )
+    steps = balanced_join(Side(scored), marks, KEY, "left").select(
+        "language", step.alias("step"), F.when(F.col("is_trusted"), step).alias("trusted_step")
     )
+    limits = _limits(steps, quantile, min_trusted)
     tier = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")
     return unpacked(
         lookup(scored, Side.of(limits), ["language"], "left"),
@@ -85,6 +82,28 @@ def filter_by_perplexity(
     )
 
 
+def _limits(steps: DataFrame, quantile: float, min_trusted: int) -> Saved:
+    """For each language: the last step of its ``head``, of its ``middle``, and its ``limit``."""
+    has_enough = F.count("trusted_step") >= min_trusted
+    own = save(
+        steps.groupBy("language").agg(
+            _quantile("step", 1 / 3).alias("head"),
+            _quantile("step", 2 / 3).alias("middle"),
+            F.coalesce(_quantile("trusted_step", 0.5), _quantile("step", 0.5)).alias("median"),
+            F.when(has_enough, _quantile("trusted_step", quantile)).alias("limit"),
+        ),
+        thin=F.count_if(F.col("limit").isNull()),
+    )
+    if not own.metrics["thin"]:
+        return own
+    spread = "greatest(middle - head, 1)"
+    above = (f"ceil(100 * ({name} - median) / {spread})" for name in ("trusted_step", "step"))
+    pooled = F.coalesce(*(_quantile(percent, quantile) for percent in above))
+    [margin] = lookup(steps, Side.of(own), ["language"]).agg(pooled).first()
+    pooled_limit = F.col("median") + F.ceil(F.expr(spread) * F.lit(margin) / 100)
+    return own.replace(own.frame.withColumn("limit", F.coalesce("limit", pooled_limit)))
+
+
 def _quantile(column: str, share: float) -> Column:
     return F.expr(f"percentile_disc({share:.15f}) WITHIN GROUP (ORDER BY {column})")
 

@@ -57,6 +57,22 @@ def test_merge_rounds_follow_any_table_of_merges(random, shuffled, words):
     assert table.merge(pa.array(words, pa.string())).to_pylist() == expected
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_a_very_long_word_may_merge_in_many_places_at_once(random):
+    tokens, merges = list("abc"), []
+    while len(merges) < 25:
+        pair = random.choice(tokens), random.choice(tokens)
+        if len(made := "".join(pair)) <= 6 and made not in tokens:
+            tokens.append(made)
+            merges.append(pair)
+    vocabulary = {token: number for number, token in enumerate(tokens)}
+    word = "".join(random.choice(tokens) * random.choice([1, 1, 2, 3, 25]) for _ in range(200))
+    table = bpe.MergeTable({"vocab": vocabulary, "merges": merges})
+    expected = [token.id for token in models.BPE(vocabulary, merges).tokenize(word)]
+    assert table.merge(pa.array([word])).to_pylist() == [expected]
+
+
 def test_decoding_leaves_out_what_is_no_token(spark):
     rows = [(0, None), (1, []), (2, [0, None, -1, 10**6, 49407])]
     encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")

@@ -1,8 +1,8 @@
 """Byte-pair encoding in batched merge rounds, and decoding.
 
 The symbols of many words lie in one flat array. Each round finds every word's pair of lowest rank
-and merges them all at once, so the rounds depend on the length of a word, not on their number.
-Both directions work row by row and shuffle nothing.
+and merges them all at once, so the rounds depend on the length of a word, not on their number. A
+very long word merges in many places at once. Both directions work row by row and shuffle nothing.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` as the tokenizer in the given JSON file encodes it.
 
     No special tokens are added, but those spelled out in a text are recognised. A null or empty
-    text has no ids. Every row is encoded by itself, so null or repeated ids are of no concern.
+    text has no ids, and none is truncated, however long. Every row is encoded by itself, so null
+    or repeated ids are of no concern, and an empty table gives no rows.
     """
     encoder = _encoder(docs, tokenizer_path)
 
@@ -114,6 +115,7 @@ class MergeTable:
         made_by = np.full(max(vocabulary.values()) + 1, -1)
         np.maximum.at(made_by, self._merged, np.arange(len(ids)))
         self._is_ordered = bool(np.all(np.maximum(made_by[left], made_by[right]) < range(len(ids))))
+        self._longest_token = max(map(len, vocabulary))
 
         # The id of each character inside a word and at its end. The last column is for unknowns.
         characters = {token[0] for token in vocabulary if token[1:] in ("", suffix)}
@@ -129,12 +131,16 @@ class MergeTable:
         done_symbols, done_owners = [symbols[:0]], [owners[:0]]
         while len(symbols):
             starts = run_starts(owners)
-            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(ranks)))
+            sizes = np.diff(starts, append=len(ranks))
+            lowest = np.minimum.reduceat(ranks, starts).repeat(sizes)
             stays = lowest < self._no_rank
             done_symbols.append(symbols[~stays])
             done_owners.append(owners[~stays])
 
-            lefts = self._without_overlaps(np.flatnonzero(stays & (ranks == lowest)), owners)
+            is_due = stays & (ranks == lowest)
+            if self._is_ordered and sizes.max() > 4 * self._longest_token:
+                is_due |= self._is_lowest_nearby(ranks)
+            lefts = self._without_overlaps(np.flatnonzero(is_due), owners)
             symbols[lefts] = self._merged[ranks[lefts]]
             stays[lefts + 1] = False
             lefts = np.cumsum(stays)[lefts] - 1
@@ -162,6 +168,19 @@ class MergeTable:
         is_pair = (lefts < rights) & (owners[lefts] == owners[rights])
         return np.where(is_pair & (self._keys[found] == keys), self._ranks[found], self._no_rank)
 
+    def _is_lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The pairs that need not wait for those of lower rank far away in a very long word.
+
+        An earlier merge could take a symbol from a pair only by growing out of a pair of lower rank
+        within a token's length. A run of equal pairs waits for all of them, since they overlap.
+        """
+        reach = self._longest_token
+        cells = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+        nearby = np.minimum.reduce([cells[:-2], cells[1:-1], cells[2:]]).repeat(reach)
+        is_lowest = (ranks == nearby[: len(ranks)]) & (ranks < self._no_rank)
+        runs = run_starts(ranks)
+        return np.logical_and.reduceat(is_lowest, runs).repeat(np.diff(runs, append=len(ranks)))
+
     def _without_overlaps(self, lefts: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """In a run such as ``aaaa`` the pairs overlap, and every other one merges."""
         if not self._is_ordered:

@@ -15,6 +15,7 @@ from wedgework.llm.near_dedup import near_duplicates
 from wedgework.llm.perplexity import filter_by_perplexity
 from wedgework.llm.quality_rules import apply_rules, calibrate
 from wedgework.llm.queries import TOKENIZER
+from wedgework.llm.rows import Corpus
 from wedgework.llm.suffix_dedup import dedup_passages
 from wedgework.llm.tokenizing import tokenizer_file
 
@@ -37,6 +38,10 @@ def encode(docs):
     return bpe.encode(docs, tokenizer_file(TOKENIZER))
 
 
+def round_trip(docs):
+    return bpe.round_trip(docs, tokenizer_file(TOKENIZER))
+
+
 def judge_perplexity(docs):
     return filter_by_perplexity(docs, docs)
 
@@ -45,6 +50,7 @@ def judge_perplexity(docs):
 CASES = [
     (judge_quality, "kept", [True, True, True, False, False], ROWS),
     (encode, "token_ids", [True, True, True, False, False], ROWS),
+    (round_trip, "decoded_text", [True, True, True, False, False], ROWS),
     (decontaminate, "contaminated", [True, False, True, False, False], ROWS[1:]),
     (judge_perplexity, "kept", [True, True, True, False, False], ROWS[1:]),
     (dedup_lines, "removed_lines", [False, False, True, False, False], ROWS[1:]),
@@ -68,3 +74,11 @@ def test_odd_rows_and_clashing_columns(spark, operator, result, flags, returned)
 @pytest.mark.parametrize(("operator", "result"), [case[:2] for case in CASES], ids=NAMES)
 def test_an_empty_table_gives_no_rows(spark, operator, result):
     assert operator(frame(spark, [])).select(result).collect() == []
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_same_row_stands_for_a_repeated_document_in_any_order(spark, step):
+    rows = [(1, TEXT, "fr"), (1, TEXT, "de"), (1, TEXT, None), (2, None, "en"), (2, "", "en")]
+    docs = frame(spark, rows[::step]).withColumn("tags", F.create_map("doc_id", "lang"))
+    standing = Corpus.of(docs).rows.select("row.doc_id", "row.text", "row.lang")
+    assert sorted(standing.collect()) == [(1, TEXT, "de"), (2, "", "en")]

@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import Writer, by_id, frame
 from wedgework.llm.queries import URL_RULES
-from wedgework.llm.url_filter import Rule, filter_urls, score_urls
+from wedgework.llm.url_filter import HELD_OUT_ONE_IN, Rule, filter_urls, score_urls
 
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string())])
 
@@ -76,6 +76,30 @@ def test_unruled_urls_go_with_those_they_resemble(spark):
     assert len(right) == 200 and sum(right) >= 196
 
 
+@pytest.mark.parametrize(("false_blocks", "is_midway"), [(0.02, False), (0.6, True)])
+def test_the_cutoff_equals_a_direct_choice_on_the_held_out_urls(spark, false_blocks, is_midway):
+    """The two kinds of URL differ so little that their scores overlap."""
+    writer, rules = Writer(), [Rule("allow", "a.test"), Rule("block", "b.test")]
+    urls = [f"http://{'ab'[n % 2]}.test/{'-'.join(writer.words(8))}" for n in range(700)]
+    pages = frame(spark, enumerate(urls), PAGES).selectExpr("*", "xxhash64(url) AS lot")
+    rows = by_id(filter_urls(pages, rules, false_blocks=false_blocks), "page_id")
+    held_out = [row for row in rows if row["lot"] % HELD_OUT_ONE_IN == 0]
+    allowed, blocked = (
+        sorted(row["score"] for row in held_out if row["verdict"] == rule.verdict) for rule in rules
+    )
+    midway = (sum(allowed) / len(allowed) + sum(blocked) / len(blocked)) / 2
+    lowest = math.ceil(1000 * allowed[math.ceil((1 - false_blocks) * len(allowed)) - 1]) / 1000
+    assert rows[0]["cutoff"] == pytest.approx(max(midway, lowest))
+    assert (midway > lowest) == is_midway
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_equally_long_rules_the_first_decides(spark, step):
+    rules = [Rule("allow", "a.test", "/xy"), Rule("block", "w.a.test", "/")][::step]
+    [row] = filter_urls(frame(spark, [(0, "http://w.a.test/xyz")], PAGES), rules).collect()
+    assert (row.rule, row.verdict) == (rules[0].host + rules[0].path, rules[0].verdict)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "http://a.org/")]])
 def test_without_examples_nothing_is_blocked(spark, rows):
     judged = filter_urls(frame(spark, rows, PAGES), [])

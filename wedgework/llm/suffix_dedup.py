@@ -53,8 +53,9 @@ def dedup_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     position)``, so the first occurrence stays. The result is exact. Words are split at ASCII white
     space, and spans count them from 0.
 
-    A null, empty or short text has no spans and is returned as it is. Null and repeated ids are
-    treated as :class:`Corpus` says.
+    A null, empty or short text has no spans and is returned as it is, and a text of any length is
+    searched whole. Null and repeated ids are treated as :class:`Corpus` says, and an empty table
+    gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

@@ -52,7 +52,8 @@ def filter_urls(
     cutoff, and only the rules block.
 
     A null URL counts as empty. It has an empty host and path, like one without ``://``. Repeated
-    URLs are trained on once, and every row is returned.
+    URLs are trained on once, and every row is returned. A URL of any length is scored whole, and an
+    empty table gives no rows.
     """
     ruled = _with_rules(pages, rules)
     held_out = F.pmod("key", F.lit(HELD_OUT_ONE_IN)) == 0

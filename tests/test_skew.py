@@ -14,7 +14,14 @@ from tests.conftest import session_with
 from tests.samples import frame, rows
 from wedgework import settings
 from wedgework.operators.ranking import running_sum, with_sliced_position
-from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, tiled_self_join
+from wedgework.operators.skew import (
+    KeySizes,
+    Side,
+    balanced_join,
+    lookup,
+    tiled_join,
+    tiled_self_join,
+)
 from wedgework.plans.inputs import follow_graph
 from wedgework.sources.scratch import save
 
@@ -68,6 +75,14 @@ def test_a_large_group_is_paired_in_tiles(unmerged):
     assert largest_partition_share(pairs) < 0.2
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(cluster):
+    left, right = (frame(cluster, SKEWED[n:], f"key long, value{n} long") for n in (0, 70))
+    joined = tiled_join(left, right, ["key"])
+    expected = [(key, a, b) for key, a in SKEWED for other, b in SKEWED[70:] if key == other]
+    assert rows(joined) == sorted(expected)
+    assert largest_partition_share(joined) < 0.1
+
+
 def test_only_a_side_of_proven_size_is_broadcast(spark, capsys):
     session = session_with(spark, {settings.BROADCAST_BYTES: 100_000})
     facts = session.range(10).toDF("key")

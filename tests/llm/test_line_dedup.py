@@ -42,8 +42,9 @@ def removed_lines(spark, texts: list[str], **options) -> list[list[int]]:
     return [row["removed_lines"] for row in by_id(dedup_lines(documents(spark, texts), **options))]
 
 
-@pytest.mark.parametrize("recall", [0.9, 1])
+@pytest.mark.parametrize("recall", [0.9999, 1])
 def test_removals_match_a_comparison_of_all_lines(either, recall):
+    """Several pairs lie right at the threshold, so it takes long fingerprints to find them all."""
     writer = Writer()
     originals = [writer.text(count) for count in (2, 4, 12, 40, 60, 90, 120)]
     lines = [writer.edited(line, n % 4) for line in originals[1:] for n in range(24)]

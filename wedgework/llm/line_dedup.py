@@ -37,8 +37,9 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.9
     smallest ``(doc_id, line)`` stays. Every link is verified on the words themselves.
 
     ``recall`` sizes the fingerprints: it is about the chance to find a pair right at the threshold,
-    and closer pairs are missed far less often. Lines of equal words are always found. A recall of 1
-    replaces SimHash by a search that misses nothing, at several times the cost.
+    and closer pairs are missed far less often. Fingerprints count a word once, so they do worse on
+    lines that repeat a few words many times. Lines of equal words are always found. A recall of 1
+    replaces SimHash by a search that misses nothing, but shuffles several times as much.
 
     A line without letters or digits always stays, so a null or empty text is returned as it is,
     with no lines. Texts and lines of any length are compared whole, except that lines of over

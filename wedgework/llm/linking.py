@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.numbers import total, uniform_hash
-from wedgework.functions.rows import row_bytes, unfold
+from wedgework.functions.rows import pooled, row_bytes, unfold
 from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup, matching
+from wedgework.session import with_option
 from wedgework.sources.scratch import Saved, save
 
 PairTest = Callable[[Column, Column], Column]
@@ -34,6 +35,9 @@ PairTest = Callable[[Column, Column], Column]
 _ENDS = ["src", "dst"]
 _GROUPS = ["src_group", "dst_group"]
 
+# Few keys are shared, so counting them part after part keeps just one part's shuffle on disk.
+_COUNTING_PARTS = 3
+
 # An exact test is about as much work as moving this many rows.
 _ROWS_PER_TEST = 100
 
@@ -73,7 +77,10 @@ def placed_group_leaders(items: DataFrame, placed: DataFrame, similarity: Simila
 
     ``placed`` is a stored table of different ``(node, bucket)`` rows.
     """
-    return _leaders(items, placed, placed.groupBy("bucket").count(), similarity)
+    part = F.pmod(F.xxhash64("bucket"), F.lit(_COUNTING_PARTS))
+    counted = (placed.where(part == n).groupBy("bucket").count() for n in range(_COUNTING_PARTS))
+    shared = pooled(*(save(some.where("count > 1")).frame for some in counted))
+    return _leaders(items, placed, shared, similarity)
 
 
 def _leaders(
@@ -88,8 +95,10 @@ def _leaders(
     pivots = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node"))["node"].alias("pivot"))
     others = _save(sizes.lookup(members, pivots, ["bucket"]).where("node != pivot")).frame
     spokes = _save(others.select("node", "pivot").toDF(*_ENDS).distinct())
-    groups = connected_groups(tester.verified(tester.plausible(spokes)))
-    groups = _linked_in_waves(others.where("count > 2"), groups, sizes, tester)
+    # The JVM only interprets a longer method, so a large test of sketches must be cut into several.
+    with with_option(items.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        groups = connected_groups(tester.verified(tester.plausible(spokes)))
+        groups = _linked_in_waves(others.where("count > 2"), groups, sizes, tester)
 
     linked = _save(balanced_join(Side(tester.firsts), Side.of(groups), ["node"]))
     leaders = save(linked.frame.groupBy("group").agg(F.min("first").alias("leader")))

@@ -29,7 +29,8 @@ _SHORT_LINE = 20
 _COMMON_BYTES, _ALL_COUNT_UP_TO = 3, 10
 
 # A block draws its voters from an arc of the hash circle that holds about this many words of the
-# line, and has a few seats more. Counting seat by seat needs no aggregate, and so no shuffle.
+# line, and has a few seats more. Counting seat by seat needs no aggregate, and so no shuffle. All
+# seats end up in one generated method, and with 16 it would be too long for the JVM to compile.
 _ELIGIBLE, _SEATS = 12, 14
 _CIRCLE = 1 << 62
 
@@ -95,7 +96,9 @@ def _coded(lines: DataFrame) -> DataFrame:
     return (
         lines.selectExpr("*", "array_size(words) AS n_words")
         .selectExpr("*", f"array_distinct(transform(words, word -> {code})) AS every")
-        .selectExpr("*", f"sort_array(filter(every, code -> {stays})) AS codes")
+        .selectExpr("*", f"filter(every, code -> {stays}) AS kept")
+        .selectExpr("*", "sort_array(if(array_size(kept) > 0, kept, every)) AS codes")
+        # Terms that cannot be null keep the code for the seats short.
         .selectExpr("*", "greatest(array_size(codes), 1) AS size")
         .selectExpr(
             "*",

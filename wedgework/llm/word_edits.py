@@ -19,7 +19,7 @@ _FIRST_LETTER, LETTERS = 0x10000, 0xF0000
 
 _PARITIES = [f"parity{n}" for n in range(4)]
 _TALLIES = [f"tally{n}" for n in range(16)]
-_PIECE_WORDS = 512
+_UNTALLIED_WORDS, _PIECE_WORDS = 128, 512
 
 
 def allowed_edits(longer: Column, similarity: float) -> Column:
@@ -30,8 +30,8 @@ def described(lines: DataFrame) -> DataFrame:
     """``(node, sketch, content)`` of ``lines (node, words)``.
 
     A sketch has the line's length and its spelling by hashes, unless the line is so long that
-    comparing those is no cheaper than the exact test. Each word also flips one of its parity bits
-    and counts in one of its tallies. The bits tell prose apart, the tallies repetitive lines.
+    comparing those is no cheaper than the exact test. Each word also flips one of its parity bits,
+    which tell prose apart. In a long line it counts in one of the tallies, for repetitive text.
     """
 
     def parity(number: int) -> Column:
@@ -48,7 +48,8 @@ def described(lines: DataFrame) -> DataFrame:
     sketch = F.struct(n_words.alias("n_words"), *figures, spelling.alias("spelling"))
     content = F.array_join("words", " ").alias("content")
     coded = computed_once(lines, codes=_codes(F.col("words")))
-    binned = coded.withColumn("bins", F.transform("codes", lambda code: code % len(_TALLIES)))
+    bins = F.transform("codes", lambda code: code % len(_TALLIES))
+    binned = coded.withColumn("bins", F.when(n_words > _UNTALLIED_WORDS, bins))
     return binned.select("node", sketch.alias("sketch"), content)
 
 
@@ -59,7 +60,7 @@ def may_match(similarity: float, one: Column, other: Column) -> Column:
     edits = allowed_edits(F.greatest(one["n_words"], other["n_words"]), similarity)
     is_near = (F.abs(one["n_words"] - other["n_words"]) <= edits) & (flipped <= 2 * edits)
     is_within = F.coalesce(_is_within(one["spelling"], other["spelling"], edits), F.lit(True))
-    return F.when(is_near & (moved <= 2 * edits), is_within).otherwise(False)
+    return F.when(~is_near | (moved > 2 * edits), False).otherwise(is_within)
 
 
 def matches(similarity: float, one: Column, other: Column) -> Column:

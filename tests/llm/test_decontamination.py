@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import session_with
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
 from wedgework import settings
+from wedgework.llm import decontamination
 from wedgework.llm.decontamination import find_contamination
 
 ITEMS = "item_id long, text string"
@@ -28,7 +29,7 @@ def hits(text: str | None, items: list[tuple]) -> tuple[set[int], list[str]]:
     return covered, sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [32 << 20, 4000])
+@pytest.mark.parametrize("broadcast_bytes", [32 << 20, 4000, 60])
 def test_hits_match_a_direct_search(spark, broadcast_bytes):
     session = session_with(spark, {settings.BROADCAST_BYTES: broadcast_bytes})
     writer = Writer()
@@ -57,6 +58,25 @@ def test_hits_match_a_direct_search(spark, broadcast_bytes):
         assert covered or row["clean_text"] == text
 
 
+def test_a_large_benchmark_takes_one_pass_over_the_corpus(spark, monkeypatch):
+    """A hundredth of the default broadcast limit, and a hundredth of eight million windows."""
+    session = session_with(spark, {settings.BROADCAST_BYTES: (32 << 20) // 100})
+    items = [(item, " ".join(f"w{item}x{n}" for n in range(112))) for item in range(800)]
+    texts = [Writer().text(50_000), *(" ".join(text.split()[5:25]) for _, text in items[::80])]
+    passes, suspects = [], decontamination._suspects
+
+    def counting(*arguments):
+        passes.append(suspects(*arguments).count())
+        return suspects(*arguments)
+
+    monkeypatch.setattr(decontamination, "_suspects", counting)
+    result = find_contamination(documents(session, texts), session.createDataFrame(items, ITEMS))
+    found = [(row["n_hit"], row["item_ids"]) for row in by_id(result)]
+    assert found == [(0, []), *((20, [str(item)]) for item, _ in items[::80])]
+    # Beside the 80 true windows, a few others pass the set, and are turned down by their words.
+    assert len(passes) == 1 and 80 < passes[0] < 200
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = find_contamination(documents(spark, ["some text"]), spark.createDataFrame([], ITEMS))
     assert result.select("n_hit", "item_ids", "contaminated").collect() == [(0, [], False)]

@@ -1,12 +1,14 @@
 """Finding and removing benchmark text in training documents.
 
-The benchmark's word windows are broadcast as a hash set. Every window of every document probes it
-by hash, and a hit counts only if the words themselves are equal. Nothing but hits is shuffled.
+The hashes of the benchmark's word windows are broadcast as a compact set, which holds eight million
+of them within the default limit. Every window of every document probes it. The few that pass are
+joined to the benchmark's own windows, and count only if the words themselves are equal.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +25,16 @@ from wedgework.llm.text import (
     without_spans,
     words_of,
 )
-from wedgework.operators.skew import Side, balanced_join
-from wedgework.sources.scratch import Saved, save
+from wedgework.operators.skew import Side, balanced_join, lookup
+from wedgework.sources.scratch import Saved, save, scratch_scope
 
 # The inside of a character class: all of ASCII except digits and letters. Java looks single
 # characters up in one table, where it would test ranges one after the other.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
+# What a hash set takes in a broadcast, for each bucket and for each member.
+_BUCKET_BYTES, _MARK_BYTES = 128, 2
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 13, percent: int = 5
@@ -43,15 +48,16 @@ def find_contamination(
     ``item_ids`` are sorted strings, and ``clean_text`` lacks the hit words.
 
     A null or empty text, of a document or an item, has no words and so no hits. An item without an
-    id causes hits but is not listed, and a repeated id is listed once. Null and repeated document
-    ids are treated as :class:`Corpus` says.
+    id causes hits but is not listed, and a repeated id is listed once. Texts of any length are
+    searched whole. Null and repeated document ids are treated as :class:`Corpus` says. An empty
+    benchmark hits nothing, and no documents give no rows.
     """
     corpus = Corpus.of(docs)
-    hits = _verified_hits(corpus.texts, _window_set(benchmark, window))
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    found = _save_in_few_files(
-        hits.groupBy(*KEY).agg(collect_spans("start", "stop").alias("spans"), item_ids.alias("ids"))
-    )
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("ids")
+    with scratch_scope(docs.sparkSession) as keep:
+        hits = _verified_hits(corpus.texts, _window_set(benchmark, window)).groupBy(*KEY)
+        merged = hits.agg(collect_spans("start", "stop").alias("spans"), item_ids)
+        found = keep(_in_few_files(merged))
     n_words = F.array_size(words_of(corpus.text, SEPARATORS)).cast("long")
     counted = corpus.rows.withColumn("n_words", n_words)
     spans = or_no_spans("spans")
@@ -67,9 +73,9 @@ def find_contamination(
     )
 
 
-def _save_in_few_files(grouped: DataFrame, **metrics: Column) -> Saved:
+def _in_few_files(grouped: DataFrame) -> DataFrame:
     """Shuffle partitions are sized for the corpus. These far smaller tables get a file per core."""
-    return save(grouped.coalesce(grouped.sparkSession.sparkContext.defaultParallelism), **metrics)
+    return grouped.coalesce(grouped.sparkSession.sparkContext.defaultParallelism)
 
 
 def _words(text: str) -> Column:
@@ -100,51 +106,78 @@ def _window_set(benchmark: DataFrame, window: int) -> Saved:
         .groupBy("size", F.xxhash64("window").alias("hash"))
         .agg(F.collect_list(F.struct(_spelled().alias("words"), "item_ids")).alias("entries"))
     )
-    return _save_in_few_files(chains, sizes=F.collect_set("size"))
+    return save(_in_few_files(chains), sizes=F.collect_set("size"))
 
 
 def _spelled() -> Column:
     return F.array_join("window", " ")
 
 
-def _probes(texts: DataFrame, window_set: DataFrame, sizes: list[int]) -> DataFrame:
-    """The windows of the texts that are worth looking up in a set small enough to broadcast.
+@dataclass(frozen=True)
+class _HashSets:
+    """Sets of 64-bit hashes that fit into a broadcast of ``limit`` bytes.
+
+    A hash picks a bucket and leaves a mark of two bytes there. Half of the limit is for the
+    buckets and half for the marks. Even a full set passes only one foreign hash in a thousand.
+    """
+
+    limit: int
+
+    @property
+    def capacity(self) -> int:
+        return math.ceil(self.limit / 2 / _MARK_BYTES)
+
+    def of(self, members: DataFrame) -> DataFrame:
+        """A row for each bucket of ``(hash, size)`` rows, with their marks and their ``sizes``."""
+        lists = F.collect_set("mark").alias("marks"), F.collect_set("size").alias("sizes")
+        return self._placed(members).groupBy("bucket").agg(*lists)
+
+    def probe(self, rows: DataFrame, hash_set: DataFrame) -> DataFrame:
+        """The rows whose ``window`` may be in the set, with its ``hash`` and the bucket's sizes."""
+        placed = self._placed(rows.drop("sizes").withColumn("hash", F.xxhash64("window")))
+        marked = placed.join(F.broadcast(hash_set), "bucket").where("array_contains(marks, mark)")
+        return marked.drop("marks")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod("hash", F.lit(math.ceil(self.limit / 2 / _BUCKET_BYTES)))
+        return rows.withColumns({"bucket": bucket, "mark": F.shiftright("hash", 48).cast("short")})
+
+
+def _suspects(texts: DataFrame, known: DataFrame, sizes: list[int], sets: _HashSets) -> DataFrame:
+    """``(id, variant, start, stop, hash, spelled)`` of the windows that may be among the known.
 
     Short items bring windows of many sizes. Each place in a text first looks up its shortest
-    window, and then tries only the sizes of those in the set that begin with the same words.
+    window, and then tries only the sizes of those that may begin with the same words.
     """
     shortest = min(sizes, default=1)
     windows = _windows(texts.select(*KEY, _words("text"), F.lit(shortest).alias("size")))
     if len(sizes) > 1:
-        leads = (
-            window_set.select("size", F.explode("entries.words").alias("spelled"))
-            .groupBy(F.xxhash64(F.slice(F.split("spelled", " "), 1, shortest)).alias("lead"))
-            .agg(F.collect_set("size").alias("sizes"))
-        )
+        spelled = known.select("size", F.explode("entries.words").alias("spelled"))
+        lead = F.xxhash64(F.slice(F.split("spelled", " "), 1, shortest))
         windows = (
-            windows.withColumn("lead", F.xxhash64("window"))
-            .join(F.broadcast(leads), "lead")
+            sets.probe(windows, sets.of(spelled.withColumn("hash", lead)))
             .withColumn("size", F.explode("sizes"))
             .where(F.col("start") + F.col("size") <= F.array_size("words"))
             .withColumn("window", _window())
         )
-    return windows.select(*KEY, "start", "size", "window", F.xxhash64("window").alias("hash"))
+    stop = (F.col("start") + F.col("size")).alias("stop")
+    found = sets.probe(windows, sets.of(known))
+    return found.select(*KEY, "start", stop, "hash", _spelled().alias("spelled"))
 
 
 def _verified_hits(texts: DataFrame, window_set: Saved) -> DataFrame:
-    """``(id, variant, start, stop, item_ids)``. A set too large to broadcast goes in parts."""
-    match = F.get(F.filter("entries", lambda entry: entry["words"] == _spelled()), 0)
-    stop = F.col("start") + F.col("size")
-
-    def hits_in(part: DataFrame) -> DataFrame:
-        probes = _probes(texts, part, window_set.metrics["sizes"])
-        joined = probes.join(F.broadcast(part.drop("size")), "hash")
-        hits = joined.select(*KEY, "start", stop.alias("stop"), match["item_ids"].alias("item_ids"))
-        return hits.where(F.col("item_ids").isNotNull())
-
-    parts = math.ceil(window_set.bytes / settings.required_broadcast_bytes(texts.sparkSession))
-    if parts <= 1:
-        return hits_in(window_set.frame)
-    # Saving the hits of each part keeps just one part in memory at a time.
-    shares = (window_set.frame.where(F.pmod("hash", F.lit(parts)) == n) for n in range(parts))
-    return reduce(DataFrame.union, (save(hits_in(share)).frame for share in shares))
+    """``(id, variant, start, stop, item_ids)``. Hashes too many for one broadcast go in parts."""
+    sets = _HashSets(settings.required_broadcast_bytes(texts.sparkSession))
+    parts = max(1, math.ceil(window_set.rows / sets.capacity))
+    part = F.pmod(F.xxhash64("hash"), F.lit(parts))
+    shares = (window_set.frame.where(part == number) for number in range(parts))
+    suspects = [_suspects(texts, share, window_set.metrics["sizes"], sets) for share in shares]
+    if not Side.of(window_set).fits():
+        # Saved, they are counted for hot windows without a second scan, and one part at a time.
+        suspects = [save(some).frame for some in suspects]
+    match = F.get(F.filter("entries", lambda entry: entry["words"] == F.col("spelled")), 0)
+    return (
+        lookup(reduce(DataFrame.union, suspects), Side.of(window_set), ["hash"])
+        .select(*KEY, "start", "stop", match["item_ids"].alias("item_ids"))
+        .where(F.col("item_ids").isNotNull())
+    )

@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 
 from tests.conftest import session_with
-from tests.llm.corpora import ODD_TEXTS, Writer, ascii_words, by_id, documents, smallest_connected
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    Writer,
+    ascii_words,
+    by_id,
+    count_pair_rows,
+    documents,
+    smallest_connected,
+)
 from wedgework import settings
 from wedgework.llm.dart_minhash import signatures
 from wedgework.llm.near_dedup import near_duplicates
@@ -56,6 +64,21 @@ def test_classes_match_a_comparison_of_all_pairs(either):
     assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in rows)
 
 
+def test_a_loose_crowd_makes_rows_in_proportion_to_its_size(spark, monkeypatch):
+    """Each text has its own words in two of ten places, and so matches one in 45 of the others."""
+    pair_rows, made = count_pair_rows(monkeypatch), []
+    places = list(combinations(range(5, 100, 10), 2))
+    for size in (1000, 2000):
+        texts = [
+            " ".join(f"own{text}" if n in places[text % 45] else f"w{n}" for n in range(104))
+            for text in range(size)
+        ]
+        rows = by_id(near_duplicates(documents(spark, texts)))
+        assert [row["class_id"] for row in rows] == [text % 45 for text in range(size)]
+        made.append(sum(pair_rows) - sum(made))
+    assert made[1] < 2.5 * made[0]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     """The pairs may be broadcast here, but the shingles may not."""
     spark, writer = session_with(spark, {settings.BROADCAST_BYTES: 100_000}), Writer()

@@ -6,9 +6,15 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, Writer, ascii_words, by_id, documents, frame
-from wedgework.llm.quality_rules import apply_rules, binomial_allowances, calibrate
+from wedgework.llm.quality_rules import (
+    apply_rules,
+    binomial_allowances,
+    calibrate,
+    fails_base_rules,
+)
 
 CUTOFFS = "stratum string, rule string, cutoff double"
 
@@ -40,11 +46,12 @@ def test_statistics_match_a_direct_count(spark):
         "x " * 50_000,
         writer.text(100_000) + " a b c d e" * 2,
     ]
-    rows = by_id(apply_rules(documents(spark, texts), spark.createDataFrame([], CUTOFFS)))
+    docs = documents(spark, texts).withColumn("fails", fails_base_rules(F.col("text")))
+    rows = by_id(apply_rules(docs, spark.createDataFrame([], CUTOFFS)))
     for row, text in zip(rows, texts, strict=True):
         expected = statistics(text)
         assert {name: row[name] for name in expected} == expected
-        assert row["kept"] == (not expected["base_failed"])
+        assert row["kept"] == (not expected["base_failed"]) == (not row["fails"])
 
 
 @pytest.mark.parametrize(("risk", "level"), [(0.05, 0.025), (0.5, 1e-6)])
@@ -86,6 +93,43 @@ def test_cutoffs_keep_their_promise_on_unseen_documents(either):
     assert rejected("rare", good=True) == rejected("rare", good=False) == 0
 
 
+def test_cutoffs_equal_a_direct_choice_among_all_that_are_safe(spark):
+    writer, rows, labels, holdout = Writer(seed=2), [], [], {"en": [], None: [], "rare": []}
+    for lang, size in {"en": 900, None: 400, "rare": 30}.items():
+        for _ in range(size):
+            is_good = writer.random.random() < 0.7
+            marked, capital = (writer.random.random() * (0.2 if is_good else 0.3) for _ in range(2))
+            words = [word + "#" * (writer.random.random() < marked) for word in writer.words(40)]
+            text = " ".join(w.title() if writer.random.random() < capital else w for w in words)
+            letters = sum(map(len, words))
+            shares = {
+                "symbols": text.count("#") / letters,
+                "capitals": sum(map(str.isupper, text)) / letters,
+                "long_words": 1 - len(words) / letters,
+                "duplicate_lines": 0,
+            }
+            rounded = {rule: math.ceil(share * 1e4) / 1e4 for rule, share in shares.items()}
+            holdout[lang].append((is_good, rounded))
+            labels.append((len(rows), int(is_good)))
+            rows.append((len(rows), text, lang))
+
+    expected, risk, level = set(), Fraction(1, 20), Fraction(1, 10) / len(holdout)
+    for lang, members in holdout.items():
+        n = sum(is_good for is_good, _ in members)
+        tail = list(accumulate(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(n)))
+        for rule in shares:
+            choices = []
+            for cutoff in {own[rule] for _, own in members}:
+                lost = Counter(is_good for is_good, own in members if own[rule] > cutoff)
+                if tail[min(len(shares) * (lost[True] + 1), n) - 1] <= level:
+                    choices.append((lost[False] - lost[True], cutoff, n, lost[True], lost[False]))
+            if choices and max(choices)[0] > 0:
+                expected.add((lang, rule, *max(choices)[1:]))
+    assert {row[0] for row in expected} == {"en", None}
+    given = spark.createDataFrame(labels, "doc_id long, quality int")
+    assert set(map(tuple, calibrate(frame(spark, rows), given).collect())) == expected
+
+
 def test_a_share_equal_to_its_cutoff_passes(spark):
     words = [f"wor{n}" for n in range(10)]
     texts = [" ".join(["####", *words[1:]]), " ".join(["####", "#abc", *words[2:]])]

@@ -31,7 +31,7 @@ from wedgework.llm.batches import (
 from wedgework.llm.linking import Similarity, group_leaders
 from wedgework.llm.rows import KEY, KEY_SCHEMA, Corpus, given_id, unpacked
 from wedgework.operators.skew import Side, balanced_join, lookup
-from wedgework.sources.scratch import Saved, freeing_shuffles, save
+from wedgework.sources.scratch import Saved, freeing_shuffles, save, scratch_scope
 
 # The 64-bit words of the bitmap in which each shingle flips one bit.
 _PARITY_WORDS = 32
@@ -58,12 +58,13 @@ def near_duplicates(
     in 200,000. Words are split at ASCII white space and compared as they are.
 
     A text shorter than a shingle is one shingle, so all null, empty and blank texts form one class.
-    Null and repeated ids are treated as :class:`Corpus` says.
+    Texts of any length are compared whole. Null and repeated ids are treated as :class:`Corpus`
+    says, and an empty table gives no rows.
     """
-    corpus = Corpus.of(docs)
+    corpus, spark = Corpus.of(docs), docs.sparkSession
     sign = partial(_sign, shingle_words, bands, band_size)
     schema = f"{KEY_SCHEMA}, digest binary, bands array<long>, marks array<long>"
-    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
+    with scratch_scope(spark) as keep, freeing_shuffles(spark), small_batches(spark):
         digested = corpus.texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         signed = save(digested.mapInArrow(sign, schema)).frame
         texts = save(
@@ -89,7 +90,7 @@ def near_duplicates(
             .where("copies > 1 OR leader IS NOT NULL")
             .select("digest", F.coalesce("leader", "first").alias("leader"))
         )
-        followers = save(
+        followers = keep(
             lookup(signed.select(*KEY, "digest"), Side.of(recurring), ["digest"])
             .where(F.struct(*KEY) != F.col("leader"))
             .select(*KEY, F.col("leader.id").alias("leader"))

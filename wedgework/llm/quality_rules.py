@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wedgework.llm.rows import named, packed, unpacked
 from wedgework.llm.text import computed_once, let, merged_spans, positions, span_length, words_of
 from wedgework.operators.skew import Side, balanced_join, lookup
-from wedgework.sources.scratch import measure, save
+from wedgework.sources.scratch import measure, save, scratch_scope
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -42,7 +42,8 @@ def apply_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> D
 
     A null or empty text has no words and fails the base rules. A stratum without cutoffs is judged
     by those alone, and null is a stratum like any other. Every row is judged by itself, so repeated
-    rows stay repeated and ids may be null. A share equal to its cutoff passes.
+    rows stay repeated and ids may be null. A share equal to its cutoff passes. A text of any length
+    is measured whole, and an empty table gives no rows.
     """
     limits = cutoffs.groupBy(_join_key(F.col("stratum")).alias("stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
@@ -76,14 +77,27 @@ def calibrate(
     nothing, or whose stratum has too few labels for any guarantee, gets no row.
 
     ``labels`` is ``(doc_id, quality)`` with 1 for good. Rows with a null are ignored, and a
-    document with conflicting labels is bad.
+    document with conflicting labels is bad. Without documents or labels there are no cutoffs.
     """
     if not (0 < risk < 1 and 0 < confidence < 1):
         raise ValueError("risk and confidence must lie between 0 and 1")
+    with scratch_scope(docs.sparkSession) as keep:
+        return keep(_best_cutoffs(_holdout(docs, labels, stratum), risk, confidence)).frame
+
+
+def fails_base_rules(text: Column) -> Column:
+    """What :func:`apply_rules` calls ``base_failed``, for a text by itself."""
+    return let(words_of(text), lambda words: _fails(F.array_size(words), _repeated_words(words)))
+
+
+def _fails(words: Column, repeated: Column) -> Column:
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words.cast("long"))
+
+
+def _best_cutoffs(holdout: DataFrame, risk: float, confidence: float) -> DataFrame:
     shares = F.create_map(*(part for rule in RULES for part in (F.lit(rule), _share(rule))))
     histogram = save(
-        _holdout(docs, labels, stratum)
-        .select("stratum", "is_good", F.explode(shares).alias("rule", "cutoff"))
+        holdout.select("stratum", "is_good", F.explode(shares).alias("rule", "cutoff"))
         .groupBy("stratum", "rule", "cutoff")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     ).frame
@@ -99,7 +113,7 @@ def calibrate(
     rejected = {f"{kind}_rejected": F.sum(kind).over(above) for kind in ("good", "bad")}
     gain = F.col("bad_rejected") - F.col("good_rejected")
     choice = F.struct(gain.alias("gain"), "cutoff", F.col("trials").alias("good"), *rejected)
-    return save(
+    return (
         histogram.select("stratum", "rule", "cutoff", *named(rejected))
         .join(allowances.hint("merge"), "stratum")
         .where((gain > 0) & ((F.col("good_rejected") + 1) * len(RULES) <= F.col("allowance")))
@@ -107,7 +121,7 @@ def calibrate(
         .agg(F.max(choice).alias("best"))
         .select(F.col("stratum")[0].alias("stratum"), "rule", "best.*")
         .drop("gain")
-    ).frame
+    )
 
 
 def binomial_allowances(strata: DataFrame, risk: float, level: float) -> DataFrame:
@@ -172,8 +186,7 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         computed_once(rows, words=words_of(text), lines=lines),
         **{name: value.cast("long") for name, value in statistics.items()},
     )
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+    base_failed = _fails(F.col("n_words"), F.col("n_repeat_words"))
     return counted.drop("words", "lines").withColumn("base_failed", base_failed)
 
 

@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and
-``benchmark``. All but the last return the columns of ``docs``.
+``benchmark``. All but the last return the columns of ``docs``, whatever those are called. Every
+stage works on whole texts of any length, gives no rows for an empty table, and leaves at most one
+small scratch table behind, which its result reads.
 
 As a command, ``python corpus_pipeline.py TABLES OUTPUT`` calls :func:`run_resumably`.
 """
@@ -15,11 +17,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.llm import bpe, quality_rules
+from wedgework.llm import bpe
 from wedgework.llm.decontamination import find_contamination
 from wedgework.llm.line_dedup import dedup_lines
 from wedgework.llm.near_dedup import near_duplicates
+from wedgework.llm.quality_rules import apply_rules, calibrate, fails_base_rules
 from wedgework.llm.queries import TOKENIZER, read_table
+from wedgework.llm.text import computed_once
 from wedgework.llm.tokenizing import tokenizer_file
 from wedgework.session import session_builder
 from wedgework.sources import text_folders
@@ -30,34 +34,60 @@ TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, or the rules calibrated on the labels of its language."""
-    cutoffs = quality_rules.calibrate(docs, read_table(spark, sf_dir, "labels"), "lang")
-    judged = quality_rules.apply_rules(_shielded(docs), cutoffs, "given.lang")
+    """Drop what fails the base rules, or the rules calibrated on the labels of its language.
+
+    Null and empty texts go, and very long ones are measured whole. A null ``lang`` is a language
+    like any other, and a share equal to its cutoff passes. Each row is judged by itself, so null
+    ids and repeated rows stay as they are. No rows give none, and no column name clashes.
+    """
+    cutoffs = calibrate(docs, read_table(spark, sf_dir, "labels"), "lang")
+    judged = apply_rules(_shielded(docs), cutoffs, "given.lang")
     return _restored(judged.where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that occur earlier, and drop the documents that this leaves blank."""
-    stays = (F.array_size("removed_lines") == 0) | F.col("clean_text").rlike(r"\S")
-    cleaned = _restored(dedup_lines(_shielded(docs)).where(stays), text="clean_text")
+    """Cut out the lines that occur earlier, and drop the stubs that this leaves.
+
+    A shortened text must pass the base quality rules again, and its ``n_chars`` is brought up to
+    date. A text that loses no line stays, even if it is null or empty, and very long ones are
+    compared whole. Of equal lines the one in the smallest id stays, where null is the largest. Rows
+    that repeat both id and text become one. No rows give none, and no column name clashes.
+    """
+    is_stub = F.when(F.array_size("removed_lines") > 0, fails_base_rules(F.col("shortened")))
+    deduplicated = computed_once(dedup_lines(_shielded(docs)), shortened=F.col("clean_text"))
+    cleaned = _restored(deduplicated.where(~is_stub.otherwise(False)), text="shortened")
     return cleaned.withColumns(
         {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Null, empty and blank texts form one class, and very long ones are compared whole. A null id is
+    the largest, and rows that repeat both id and text become one. No rows give none, and no column
+    name clashes.
+    """
     return _restored(near_duplicates(_shielded(docs)).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that take a twentieth or more of their words from the benchmark."""
+    """Drop the documents that take a twentieth or more of their words from the benchmark.
+
+    Null and empty texts stay, and very long ones are searched whole. Ids may be null, and rows that
+    repeat both id and text become one. No rows give none, and no column name clashes.
+    """
     judged = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(judged.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and what they decode to."""
+    """Replace each text by its ``token_ids``, their ``decoded_text`` and ``n_tokens``.
+
+    A null or empty text has no tokens, and a very long one is not truncated. Each row is encoded by
+    itself, so null ids and repeated rows stay as they are. No rows give none. A column named like
+    one of the three results is replaced by it, and all others pass through.
+    """
     encoded = bpe.round_trip(docs, tokenizer_file(TOKENIZER)).drop("text")
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import Writer, by_id, frame
+from tests.llm.corpora import CLASHING, Writer, by_id, frame
 from wedgework.llm.queries import TOKENIZER
 from wedgework.llm.tokenizing import tokenizer_file
+from wedgework.sources import scratch
 
 
 def write_tables(spark, folder, rows: list[tuple], item: str) -> str:
@@ -34,6 +37,7 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
         (4, f"{first}\n{footer}", "en"),
         (5, "\n".join(" ".join(first.split()[at : at + 50]) for at in range(0, 200, 50)), "en"),
         (6, f"{writer.text(100)} {item}", "en"),
+        (7, f"{writer.edited(second, 2)}\nonly this stub is left", "en"),
     ]
     tables = write_tables(spark, tmp_path, rows, item)
     docs = spark.read.parquet(f"{tables}/documents.parquet")
@@ -43,7 +47,7 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         assert docs.dtypes == columns
         kept.append([row["doc_id"] for row in by_id(docs)])
-    assert kept == [[0, 1, 1, 4, 5, 6], [0, 1, 5, 6], [0, 1, 6], [0, 1]]
+    assert kept == [[0, 1, 1, 4, 5, 6, 7], [0, 1, 5, 6], [0, 1, 6], [0, 1]]
 
     library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, tables))
@@ -52,6 +56,46 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
         assert (row["n_chars"], row["kept"]) == (len(text), "mine")
 
 
+TEXT, OTHER = Writer(1).text(60), Writer(2).text(60)
+LONG = "\n".join(Writer(seed).text(30_000) for seed in (3, 4))
+
+# A text, its id with another text, no text, an empty one, a very long one, and a copy without id.
+ODD_ROWS = [(1, TEXT, "en"), (1, OTHER, None), (2, None), (3, ""), (4, LONG), (None, TEXT, "en")]
+
+# The rows that each stage keeps, when the first is given twice.
+KEPT = {
+    "quality_rules": [0, 0, 1, 4, 5],
+    "line_dedup": [0, 1, 2, 3, 4],
+    "near_dedup": [0, 1, 2, 4],
+    "decontamination": [0, 2, 3, 4, 5],
+    "bpe_encoding": [0, 0, 1, 2, 3, 4, 5],
+}
+
+
+@pytest.mark.parametrize("name", KEPT)
+def test_a_stage_takes_odd_rows_and_leaves_only_its_result(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    tables = write_tables(spark, tmp_path, [ODD_ROWS[0], *ODD_ROWS], OTHER)
+    own = [*CLASHING, "given", "shortened", "clean_text", "contaminated", "token_ids", "n_tokens"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = docs.select("*", F.col("text").alias("was"), *(F.lit("mine").alias(n) for n in own))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    rows = stage(spark, docs, tables).toArrow().to_pylist()
+    assert len({file.parent for file in (tmp_path / "scratch").rglob("*.parquet")}) <= 1
+
+    expected = Counter(ODD_ROWS[number][:2] for number in KEPT[name])
+    assert Counter((row["doc_id"], row["was"]) for row in rows) == expected
+    library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    for row in rows:
+        if name == "bpe_encoding":
+            ids = library.encode(row["was"] or "", add_special_tokens=False).ids
+            assert (row.pop("token_ids"), row.pop("n_tokens")) == (ids, len(ids))
+        else:
+            assert list(row) == docs.columns and row["text"] == row["was"]
+        assert {row[column] for column in own if column in row} == {"mine"}
+    assert stage(spark, docs.limit(0), tables).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [(None, Writer().text(20), None)]])
 def test_a_run_over_next_to_nothing(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, "unused"))

@@ -8,13 +8,13 @@ Shards are laid out by the middle word of a trigram. Each word owns a stretch of
 as its share of the text, and the first word picks the place within that stretch. A frequent word is
 so split over many shards, and yet one shard has all the counts that a trigram's probability needs:
 those of its two-word context, and a copy of the continuation counts of its middle word. Scoring is
-therefore a single join of the corpus's trigrams with the shards. Each batch of texts sends a shard
-one compressed block, at four to five bytes a word, and gets one block of partial sums back.
+therefore a single join of the corpus's trigrams with the shards. They travel there in compressed
+blocks, at four to five bytes a word, and each text's partial sums travel back in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -22,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,10 @@ from wedgework.llm.batches import (
     mix,
     offsets_of,
     run_starts,
+    slices,
     spread,
 )
+from wedgework.llm.routing import BLOCKS, Route, by_target, pack, rows_of, unpack
 from wedgework.llm.rows import KEY, KEY_SCHEMA
 from wedgework.operators.skew import Side, balanced_join, lookup
 from wedgework.sources.scratch import Saved, save
@@ -54,7 +56,6 @@ _UNITS = 1e9
 
 _MIN_COUNT = 2
 _LOAD_SAMPLE_ONE_IN = 32
-_BLOCKS = "shard int, block binary"
 _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
 
 
@@ -143,13 +144,14 @@ class KneserNeyModel:
         layout = PerWorker(spark, _Layout, _closed(head["hash"].to_numpy()), ids, stretches, shards)
 
         texts = _with_tail_words(texts, layout, tail)
-        counted = texts.mapInArrow(partial(_count_trigrams, layout), _BLOCKS)
-        trigrams = _summed(counted, shards, order=3)
-        continued = trigrams.frame.mapInArrow(partial(_count_continuations, shards), _BLOCKS)
-        bigrams = _summed(continued, shards, order=2)
-        copied = bigrams.frame.mapInArrow(partial(_copy_to_stretches, layout), _BLOCKS)
-        counts = trigrams.frame.select("shard", "block", F.lit(_TRIGRAMS).alias("kind")).union(
-            copied.withColumn("kind", F.lit(_BIGRAMS))
+        for_trigrams, for_bigrams = (Route.to(spark, shards, columns) for columns in (4, 3))
+        counted = texts.mapInArrow(partial(_count_trigrams, layout, for_trigrams), BLOCKS)
+        trigrams = _summed(counted, for_trigrams)
+        continued = trigrams.frame.mapInArrow(partial(_count_continuations, for_bigrams), BLOCKS)
+        bigrams = _summed(continued, for_bigrams)
+        copied = bigrams.frame.mapInArrow(partial(_copy_to_stretches, layout, for_bigrams), BLOCKS)
+        counts = trigrams.frame.select("target", "block", F.lit(_TRIGRAMS).alias("kind")).union(
+            for_bigrams.relayed(copied).withColumn("kind", F.lit(_BIGRAMS))
         )
         discounts = {
             kind: _discounts(*(table.metrics[f"seen_{times}"] for times in range(1, 5)))
@@ -161,22 +163,19 @@ class KneserNeyModel:
     def score(self, texts: DataFrame) -> DataFrame:
         """``(id, variant, n_words, log_probability)`` of each text, its end included."""
         texts = _with_tail_words(texts, self._layout, self._tail)
-        lanes = self._lanes(texts)
-        first_lanes = offsets_of(lanes)
-        schema = "lane int, block binary, kind int, sender long"
-        counts = self._counts.mapInArrow(partial(_copy_to_lanes, first_lanes), schema)
+        first_lanes = offsets_of(self._lanes(texts))
+        there, back = (Route.to(texts.sparkSession, int(first_lanes[-1]), n) for n in (6, 4))
+        copy = partial(_copy_to_lanes, first_lanes)
+        counts = self._counts.mapInArrow(copy, f"{BLOCKS}, kind int")
         # In a fixed order, every attempt of a task sends the same blocks to the same lanes.
         ordered = texts.sortWithinPartitions(*KEY)
-        requests = ordered.mapInArrow(partial(_requests, self._layout, first_lanes), schema)
-        answer = partial(_answer, self._unigrams, self._discounts, self._rare_words)
-        return (
-            _dealt(counts.union(requests), "lane", int(lanes.sum()))
-            .sortWithinPartitions("lane", "kind")
-            .mapInArrow(answer, "sender long, block binary")
-            .repartition("sender")
-            .sortWithinPartitions("sender")
-            .mapInArrow(_add_up_answers, f"{KEY_SCHEMA}, n_words long, log_probability double")
-        )
+        sent = ordered.mapInArrow(partial(_requests, self._layout, first_lanes, there), BLOCKS)
+        requests = there.relayed(sent).withColumn("kind", F.lit(_REQUESTS))
+        answer = partial(_answer, self._unigrams, self._discounts, self._rare_words, back)
+        lanes = there.dealt(counts.union(requests)).sortWithinPartitions("kind")
+        answers = back.dealt(back.relayed(lanes.mapInArrow(answer, BLOCKS)))
+        schema = f"{KEY_SCHEMA}, n_words long, log_probability double"
+        return answers.mapInArrow(partial(_add_up_answers, back), schema)
 
     def _lanes(self, texts: DataFrame) -> np.ndarray:
         """How many tasks each shard's requests need. The sample only balances the work."""
@@ -249,50 +248,53 @@ def _from_tail(
     return _Index(rows.field(key).to_numpy(), rows.field(value).to_numpy(), default).get(keys)
 
 
-def _count_trigrams(layout: PerWorker, batches: Batches) -> Batches:
+def _count_trigrams(layout: PerWorker, route: Route, batches: Batches) -> Batches:
     for batch in bounded(batches):
         counted = _tallied(layout.get().trigrams(batch)[1])
-        yield _blocks(layout.get().shard_of(counted[:3]), *counted)
+        shards = layout.get().shard_of(counted[:3])
+        yield route.send(TaskContext.get().partitionId(), shards, counted)
 
 
-def _count_continuations(shards: int, batches: Batches) -> Batches:
+def _count_continuations(route: Route, batches: Batches) -> Batches:
     """After how many different words each bigram occurs, as far as one shard can tell."""
-    for row in _rows(batches):
-        counted = _tallied(_unpack(row["block"], 4)[1:3])
-        yield _blocks(_digests(counted[:2]) % shards, *counted)
+    for row in rows_of(batches):
+        counted = _tallied(unpack(row["block"], 4)[1:3])
+        yield route.send(row["target"], _digests(counted[:2]) % route.targets, counted)
 
 
-def _copy_to_stretches(layout: PerWorker, batches: Batches) -> Batches:
-    for row in _rows(batches):
-        counted = _unpack(row["block"], 3)
+def _copy_to_stretches(layout: PerWorker, route: Route, batches: Batches) -> Batches:
+    for row in rows_of(batches):
+        counted = unpack(row["block"], 3)
         first, last = (layout.get().shard_at(counted[0], share) for share in (0.0, 1.0))
-        entry, step = spread(last - first + 1)
-        yield _blocks(first[entry] + step, *counted[:, entry])
+        copies = last - first + 1
+        for some in slices(copies, route.entries_at_once):
+            entry, step = spread(copies[some])
+            yield route.send(row["target"], first[some][entry] + step, counted[:, some][:, entry])
 
 
-def _summed(blocks: DataFrame, shards: int, order: int) -> Saved:
+def _summed(sent: DataFrame, route: Route) -> Saved:
     """One block of distinct n-grams per shard, and how many were seen one to four times."""
 
     def add_up(batches: Batches) -> Batches:
-        for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-            *grams, counts = _merged(rows, order)
+        for shard, rows in by_target(batches):
+            *grams, counts = _merged(rows, route.columns - 1)
             seen = [int((counts == times).sum()) for times in range(1, 5)]
             yield pa.record_batch(
-                [pa.array([shard], pa.int32()), [_pack(*grams, counts)], [seen]],
-                ["shard", "block", "seen"],
+                [pa.array([shard], pa.int32()), [pack(*grams, counts)], [seen]],
+                ["target", "block", "seen"],
             )
 
-    ordered = _dealt(blocks, "shard", shards).sortWithinPartitions("shard")
+    blocks = route.dealt(route.relayed(sent))
     spectrum = {f"seen_{times}": total(F.col("seen")[times - 1]) for times in range(1, 5)}
-    return save(ordered.mapInArrow(add_up, f"{_BLOCKS}, seen array<long>"), **spectrum)
+    return save(blocks.mapInArrow(add_up, f"{BLOCKS}, seen array<long>"), **spectrum)
 
 
 def _unigrams(bigrams: DataFrame, head_ids: int, tail: Saved) -> tuple[PerWorker, Saved]:
     """The :class:`_Unigrams`, and the tail with how many different words each word ``follows``."""
 
     def last_words(batches: Batches) -> Batches:
-        for row in _rows(batches):
-            words = _unpack(row["block"], 3)[1]
+        for row in rows_of(batches):
+            words = unpack(row["block"], 3)[1]
             yield pa.record_batch(list(np.unique_counts(words)), ["key", "count"])
 
     counted = bigrams.mapInArrow(last_words, "key long, count long").groupBy("key")
@@ -355,56 +357,63 @@ class _Index:
 
 
 def _copy_to_lanes(first_lanes: np.ndarray, batches: Batches) -> Batches:
-    for row in _rows(batches):
-        for lane in range(*first_lanes[row["shard"] : row["shard"] + 2]):
-            yield _lane_rows([lane], [row["block"]], row["kind"], sender=0)
+    schema = pa.schema({"target": pa.int32(), "block": pa.binary(), "kind": pa.int32()})
+    for row in rows_of(batches):
+        for lane in range(*first_lanes[row["target"] : row["target"] + 2]):
+            yield pa.RecordBatch.from_pylist([row | {"target": lane}], schema)
 
 
-def _requests(layout: PerWorker, first_lanes: np.ndarray, batches: Batches) -> Batches:
+def _requests(
+    layout: PerWorker, first_lanes: np.ndarray, route: Route, batches: Batches
+) -> Batches:
     for batch in bounded(batches):
         owners, trigrams = layout.get().trigrams(batch)
         keys = [batch[name].to_numpy() for name in KEY]
         events = *trigrams, _from_tail(batch, "word", trigrams[2], "follows", 0)
-        blocks = _blocks(layout.get().shard_of(trigrams), *events, *(key[owners] for key in keys))
-        shards = blocks["shard"].to_numpy()
-        sender = int(mix((keys[0][:1] ^ keys[1][:1]).view(np.uint64))[0] >> 1)
-        lanes = first_lanes[shards] + sender % np.diff(first_lanes)[shards]
-        yield _lane_rows(lanes, blocks["block"], _REQUESTS, sender)
-
-
-def _lane_rows(lanes: Sequence, blocks: Sequence, kind: int, sender: int) -> pa.RecordBatch:
-    constants = {"kind": np.full(len(lanes), kind, np.int32), "sender": np.full(len(lanes), sender)}
-    return pa.record_batch({"lane": pa.array(lanes, pa.int32()), "block": blocks, **constants})
+        sender = int(_digests(np.stack(keys)[:, :1])[0])
+        lanes = (first_lanes[:-1] + sender % np.diff(first_lanes)).astype(np.int32)
+        entries = [*events, *(key[owners] for key in keys)]
+        yield route.send(sender, lanes[layout.get().shard_of(trigrams)], entries)
 
 
 def _answer(
-    unigrams: PerWorker, discounts: dict[int, np.ndarray], rare_words: int, batches: Batches
+    unigrams: PerWorker,
+    discounts: dict[int, np.ndarray],
+    rare_words: int,
+    route: Route,
+    batches: Batches,
 ) -> Batches:
     """Hold the counts of one shard, and let any number of requests stream past them."""
-    for _, lane in groupby(_rows(batches), itemgetter("lane")):
+
+    def partial_sums(lane: Iterator[dict]) -> Iterator[np.ndarray]:
         levels = []
         for kind, rows in groupby(lane, itemgetter("kind")):
             if kind != _REQUESTS:
                 levels.insert(0, _Level(_merged(rows, 3 - kind), discounts[kind]))
                 continue
             for row in rows:
-                request = _unpack(row["block"], 6)
+                request = unpack(row["block"], 6)
                 words, tail_follows, ids, variants = request[2:]
                 chances = unigrams.get().chances(words, tail_follows)
                 for level in levels:
                     chances = level.interpolate(request[:3], chances)
                 chances[words == _RARE] /= rare_words
                 units = np.rint(np.log(chances) * _UNITS).astype(np.int64)
-                sums = _by_text(np.stack([ids, variants, np.ones_like(ids), units]))
-                yield pa.record_batch({"sender": [row["sender"]], "block": [_pack(*sums)]})
+                yield _by_text(np.stack([ids, variants, np.ones_like(ids), units]))
+
+    for number, lane in by_target(batches):
+        for sums in route.pooled(partial_sums(lane)):
+            yield route.send(number, _digests(sums[:2]) % route.targets, sums)
 
 
-def _add_up_answers(batches: Batches) -> Batches:
-    for _, rows in groupby(_rows(batches), itemgetter("sender")):
-        parts = np.concatenate([_unpack(row["block"], 4) for row in rows], axis=1)
-        *key, events, units = _by_text(parts[:, np.lexsort(parts[:2])])
-        scores = {"n_words": events - 1, "log_probability": units / _UNITS}
-        yield pa.record_batch(dict(zip(KEY, key)) | scores)
+def _add_up_answers(route: Route, batches: Batches) -> Batches:
+    sums = np.zeros((4, 0), np.int64)
+    for further in route.pooled(unpack(row["block"], 4) for row in rows_of(batches)):
+        parts = np.concatenate([sums, further], axis=1)
+        sums = _by_text(parts[:, np.lexsort(parts[:2])])
+    *key, events, units = sums
+    scores = {"n_words": events - 1, "log_probability": units / _UNITS}
+    yield pa.record_batch(dict(zip(KEY, key)) | scores)
 
 
 def _by_text(columns: np.ndarray) -> np.ndarray:
@@ -413,10 +422,6 @@ def _by_text(columns: np.ndarray) -> np.ndarray:
     return np.concatenate([columns[:2, starts], np.add.reduceat(columns[2:], starts, axis=1)])
 
 
-def _dealt(blocks: DataFrame, number: str, count: int) -> DataFrame:
-    return blocks.repartitionById(count, F.col(number))
-
-
 def _totals(rows: DataFrame, size: int) -> np.ndarray:
     """Add up ``(key, count)`` rows, whose keys are below ``size``, into an array."""
     sums = rows.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
@@ -425,46 +430,6 @@ def _totals(rows: DataFrame, size: int) -> np.ndarray:
     return totals
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for number in range(len(batch)):
-            yield batch.slice(number, 1).to_pylist()[0]
-
-
-def _blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Pack the entries of each shard into a block, in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = run_starts(shards[order])
-    blocks = [_pack(*(column[part] for column in columns)) for part in np.split(order, starts)[1:]]
-    numbers = shards[order[starts]].astype(np.int32)
-    return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress 64-bit columns, one byte position after the other: most of those hardly vary.
-
-    The block begins with each column's width, above which all its bytes are zero and left out.
-    """
-    arrays = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    widths = bytes((int(array.max(initial=1)).bit_length() + 7) // 8 for array in arrays)
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [widths]
-    for array, width in zip(arrays, widths):
-        for plane in array.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(plane.tobytes()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def _unpack(block: bytes, columns: int) -> np.ndarray:
-    widths = list(block[:columns])
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(block[columns:])
-    planes = np.frombuffer(raw, np.uint8).reshape(sum(widths), -1)
-    table = np.zeros((columns, planes.shape[1], 8), np.uint8)
-    for column, position, plane in zip(*spread(np.array(widths)), planes):
-        table[column, :, position] = plane
-    return table.view("<i8")[:, :, 0]
-
-
 def _merged(rows: Iterator[dict], order: int) -> np.ndarray:
     """Add up blocks of ``(*gram, count)`` as they come, in memory for the distinct grams only."""
 
@@ -475,7 +440,7 @@ def _merged(rows: Iterator[dict], order: int) -> np.ndarray:
 
     held, waiting = [], 0
     for row in rows:
-        held.append(_unpack(row["block"], order + 1))
+        held.append(unpack(row["block"], order + 1))
         waiting += held[-1].size
         if waiting > 2 * held[0].size:
             held, waiting = [summed(held)], 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.estimates import distances, null_model, sampling, sketches
+from wedgework.estimates import closure, distances, null_model, sampling, sketches
 from wedgework.plans.inputs import follow_arcs, follow_graph
 from wedgework.sources.files import Location
 from wedgework.sources.scratch import scratch_path
+from wedgework.sources.tables import read_table
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,12 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.degrees_of_separation(follow_graph(spark, data_dir))
 
 
+def triadic_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the crawl's unlinked pairs that the feed links, by their common neighbours."""
+    added = read_table(spark, data_dir, "edge_events").where("op = 'add'")
+    return closure.closure_rates(follow_graph(spark, data_dir), added).drop("standard_error")
+
+
 def triangle_null_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -19,6 +19,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from wedgework.session import with_option
+
 # About this many words of a line vote in each block. With fewer, unrelated lines would agree too
 # often, so such a block is no key. In a short line it takes one voter less.
 VOTERS = 4
@@ -59,7 +61,13 @@ def block_buckets(lines: DataFrame, blocks: int) -> DataFrame:
     Every line also has a bucket for all its words, and one that is not editable has no other.
     Nothing is shuffled.
     """
+    # None of these sums can overflow, and checking some seventy a block is a third of the work.
+    # An expression keeps the mode that it was built in, so no other part of the plan is affected.
+    with with_option(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        return _voted(lines, blocks)
+
 
+def _voted(lines: DataFrame, blocks: int) -> DataFrame:
     def ballot(seat: int) -> str:
         """The votes of the word in a seat and a one to count it by, or zero if it has no vote."""
         is_in_arc = f"code{seat} > 0 AND (code{seat} - origin) & {_CIRCLE - 1} < arc"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.sources.tables import SCHEMAS
 
@@ -63,3 +67,30 @@ def plan_metrics(result: DataFrame, metric: str) -> list[int]:
             if step.metrics().contains(metric):
                 values.append(step.metrics().apply(metric).value())
     return values
+
+
+class Stage(NamedTuple):
+    tasks: int
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, holds what each of its stages shuffled."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            run = store.lastStageAttempt(number)
+            shuffled = run.shuffleWriteRecords(), run.shuffleWriteBytes()
+            stages.append(Stage(run.numTasks(), run.shuffleReadRecords(), *shuffled))
+    assert stages

@@ -71,6 +71,11 @@ def clique(members: Iterable[int]) -> list[tuple[int, int]]:
     return list(combinations(members, 2))
 
 
+def band(size: int, width: int) -> list[tuple[int, int]]:
+    """A ring in which each vertex is linked to the next ``width``."""
+    return [(v, (v + step) % size) for v in range(size) for step in range(1, width + 1)]
+
+
 def vertex_ids(count: int) -> list[int]:
     """Ids at both 64-bit limits, around zero, and equal to others in their low 32 bits."""
     odd = [LOWEST, HIGHEST, 0, -1, WIDE + 2, WIDE + 3, 2**53 + 1, HIGHEST - 1]

@@ -31,11 +31,12 @@ def triangle_cut_partition(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    supports = symmetrize(save(edge_triangles(graph, with_degrees=True)).frame)
+    edges = save(edge_triangles(graph, with_degrees=True))
+    supports = symmetrize(edges.frame)
     ties = supports.where(F.col("support") > 0)
     # Damping by degree keeps a hub from drawing the whole graph into its circle.
     closeness = F.ceil(F.col("support") * 1e6 / F.sqrt("dst_degree"))
-    arcs = WeightedArcs(graph, ties.withColumn("weight", closeness))
+    arcs = WeightedArcs(graph, ties.withColumn("weight", closeness), 2 * edges.rows)
     members = (
         pooled(supports.selectExpr("src AS id", "support"), spread_labels(arcs, grouping_steps))
         .groupBy("id")

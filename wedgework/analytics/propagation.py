@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.tasks import runs_in_tasks
+from wedgework.operators.blocks import Rows, Rule, Tally
 from wedgework.operators.edges import symmetrize
+from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import with_group_totals
-from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.triangles import edge_triangles_of
 from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
@@ -18,24 +24,40 @@ def triangle_pagerank(graph: Graph, *, iterations: int = 20, damping: float = 0.
 
     An edge in no triangle carries no influence, and a vertex in none takes no part.
     """
-    backed = edge_triangles(graph).where(F.col("support") > 0)
-    arcs = WeightedArcs(graph, symmetrize(backed.withColumnRenamed("support", "weight")))
+    index = ForwardIndex.of(graph)
+    backed = edge_triangles_of(index).where(F.col("support") > 0)
+    ties = symmetrize(backed.withColumnRenamed("support", "weight"))
+    arcs = WeightedArcs(graph, ties, 2 * index.edge_count)
+    rule, ending = (Rule(_inflows, partial(value, damping)) for value in (_rates, _ranks))
+    final = save(arcs.iterate(rule, max(iterations, 0) + 1, "double", ending=ending))
+    return final.frame.select("id", (F.col("value") / max(final.rows, 1)).alias("score"))
+
+
+@runs_in_tasks
+def _inflows(rows: Rows, rates: np.ndarray | None) -> Tally:
+    """What each vertex receives, and its total weight. The key is 1 at the start, and then 0."""
+    weights = rows.sums(rows.weights)
+    if rates is None:
+        start = Tally.of_sums(np.c_[np.zeros(len(weights)), weights])
+        return start._replace(key=start.key + 1)
+    return Tally.of_sums(np.c_[rows.sums(rows.weights * rates[rows.partners[0]]), weights])
+
 
-    def ranks(rows: DataFrame, rank: Column) -> DataFrame:
-        """A rank is a score times the number of vertices; ``rate`` is what one weight passes on."""
-        return rows.groupBy("src").agg(rank.alias("rank"), (rank / F.sum("weight")).alias("rate"))
+def _ranks(damping: float, inflows: Tally) -> np.ndarray:
+    """A rank is a score times the number of vertices."""
+    return np.where(inflows.key == 1, 1.0, 1 - damping + damping * inflows.amount[:, 0])
 
-    next_rank = 1 - damping + damping * F.sum(F.col("weight") * F.col("rate"))
-    start = ranks(arcs.frame, F.lit(1.0))
-    final = save(arcs.iterate(start, lambda rows: ranks(rows, next_rank), iterations))
-    score = F.col("rank") / max(final.rows, 1)
-    return final.frame.select(F.col("src").alias("id"), score.alias("score"))
+
+def _rates(damping: float, inflows: Tally) -> np.ndarray:
+    """What one unit of weight passes on."""
+    return _ranks(damping, inflows) / inflows.amount[:, 1]
 
 
 def triangle_label_propagation(graph: Graph, *, iterations: int = 10) -> DataFrame:
     """``(id, community, community_size)``: labels spread with edge weight 1 + triangles."""
-    weighted = edge_triangles(graph).withColumn("weight", F.col("support") + 1)
-    labels = spread_labels(WeightedArcs(graph, symmetrize(weighted)), iterations)
+    index = ForwardIndex.of(graph)
+    ties = symmetrize(edge_triangles_of(index).withColumn("weight", F.col("support") + 1))
+    labels = spread_labels(WeightedArcs(graph, ties, 2 * index.edge_count), iterations)
     sized = with_group_totals(labels, "label", community_size=F.count("*"))
     return sized.select("id", F.col("label").alias("community"), "community_size")
 
@@ -46,11 +68,18 @@ def spread_labels(arcs: WeightedArcs, iterations: int) -> DataFrame:
     Each vertex starts with its own id. In every step, all at once, it takes the label with the
     most weight among its neighbours, the smallest on a tie.
     """
+    if iterations < 1:
+        return arcs.frame.selectExpr("src AS id", "src AS label").distinct()
+    rule = Rule(_votes, lambda winners: winners.key, _winners, picks=True)
+    return arcs.named(arcs.iterate(rule, iterations, "long").toDF("id", "label"), "label")
+
+
+def _votes(rows: Rows, labels: np.ndarray | None) -> Tally:
+    voters = np.repeat(np.arange(len(rows.owners)), rows.lengths)
+    return Tally(voters, (rows.ids if labels is None else labels)[rows.partners[0]], rows.weights)
 
-    def vote(rows: DataFrame) -> DataFrame:
-        votes = rows.groupBy("src", "label").agg(F.sum("weight").alias("votes"))
-        winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
-        return votes.groupBy("src").agg(winner.alias("label"))
 
-    start = arcs.frame.select("src", F.col("src").alias("label")).distinct()
-    return arcs.iterate(start, vote, iterations).toDF("id", "label")
+def _winners(votes: Tally) -> Tally:
+    starts, lengths = votes.runs()
+    best = votes.at(votes.amount == np.repeat(np.maximum.reduceat(votes.amount, starts), lengths))
+    return best.at(best.runs()[0])

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.hashing import hash_ids
+from wedgework.functions.tasks import runs_in_tasks
+from wedgework.operators.blocks import Rows, Rule, Tally
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import edge_triangles
 from wedgework.operators.weighted_arcs import WeightedArcs
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import freeing_shuffles, save
 
 # A vertex's own vector weighs this much against those of all its neighbours together.
 _INERTIA = 0.4
 
+# Between the steps, a coordinate is a 16-bit multiple of one over this.
+_UNIT = 32767
+
 
 def triangle_embeddings(
     graph: Graph, *, dimensions: int = 32, steps: int = 3, seed: int = 0
@@ -26,26 +33,42 @@ def triangle_embeddings(
     weighted by the triangles that it shares with each. This power iteration brings out the leading
     eigenvectors of the weighted graph without ever holding a matrix. See Chen, Sultan, Tian, Chen
     and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
+
+    Vectors travel as two bytes a coordinate, so they are precise to about four decimals.
     """
     if steps < 1:
         raise ValueError("there must be at least one step")
-    backed = save(edge_triangles(graph).where(F.col("support") > 0)).frame
-    ties = symmetrize(backed.withColumnRenamed("support", "weight"))
-    to_itself = ties.groupBy("src", F.col("src").alias("dst")).agg(F.sum("weight") * _INERTIA)
-    arcs = WeightedArcs(graph, ties.union(to_itself))
-
-    # One column per axis keeps the sums in generated code; arrays would be added up interpreted.
-    axes = [f"axis_{number}" for number in range(dimensions)]
-    # The random vectors follow from the ids, so the first step needs no join.
-    noise = (f"xxhash64(dst, {int(seed)}, '{axis}') / {2.0**63} AS {axis}" for axis in axes)
-    start = _mean_direction(arcs.frame.selectExpr("*", *noise), axes)
-    vectors = arcs.iterate(start, lambda rows: _mean_direction(rows, axes), steps - 1)
-    return vectors.select(F.col("src").alias("id"), F.array(*axes).alias("embedding"))
-
-
-def _mean_direction(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """For each ``src``, the weighted sum of the vectors on its rows, scaled to length 1."""
-    sums = rows.groupBy("src").agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+    with freeing_shuffles(graph.spark):
+        backed = save(edge_triangles(graph).where(F.col("support") > 0))
+    ties = symmetrize(backed.frame.withColumnRenamed("support", "weight"))
+    rule = Rule(partial(_weighted_sums, dimensions, int(seed)), _directions)
+    vectors = WeightedArcs(graph, ties, 2 * backed.rows).iterate(
+        rule, steps, "array<short>", value_bytes=2 * dimensions
+    )
+    # One term per axis keeps this in generated code; a lambda over the array would be interpreted.
+    axes = [f"double(value[{number}])" for number in range(dimensions)]
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    measured = sums.selectExpr("*", f"sqrt({squares}) AS length")
-    return measured.selectExpr("src", *(f"{axis} / length AS {axis}" for axis in axes))
+    scaled = ", ".join(f"{axis} / length" for axis in axes)
+    measured = vectors.selectExpr("*", f"sqrt({squares}) AS length")
+    return measured.selectExpr("id", f"array({scaled}) AS embedding")
+
+
+@runs_in_tasks
+def _weighted_sums(dimensions: int, seed: int, rows: Rows, vectors: np.ndarray | None) -> Tally:
+    """The random vectors follow from the ids, so the first step needs none sent."""
+    salt = seed.to_bytes(4 if -(2**31) <= seed < 2**31 else 8, "little", signed=True)
+    inertia = _INERTIA * rows.sums(rows.weights)
+    sums = np.empty((len(rows.owners), dimensions))
+    for axis in range(dimensions):
+        if vectors is None:
+            along = hash_ids(rows.ids, salt, b"axis_%d" % axis) / 2.0**63
+        else:
+            along = vectors[:, axis] / _UNIT
+        pull = rows.sums(rows.weights * along[rows.partners[0]])
+        sums[:, axis] = pull + inertia * along[rows.owners]
+    return Tally.of_sums(sums)
+
+
+def _directions(sums: Tally) -> np.ndarray:
+    lengths = np.linalg.norm(sums.amount, axis=1, keepdims=True)
+    return np.rint(sums.amount * (_UNIT / lengths)).astype(np.int16)

@@ -1,44 +1,66 @@
-"""Arcs prepared for algorithms in which every vertex reads its neighbours' values, step by step."""
+"""Algorithms in which every vertex reads its neighbours' values, step by step."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from wedgework import settings
+from wedgework.operators.blocks import Rule, in_blocks
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import Side, balanced_join
-from wedgework.sources.scratch import save
+from wedgework.operators.ranking import with_sliced_position
+from wedgework.operators.skew import KeySizes, Side, lookup
+from wedgework.sources.scratch import freeing_shuffles, save
 
-# Steps in one plan share a single shuffle of the arcs; longer plans take too long to optimise.
-_STEPS_PER_PLAN = 5
+# Longer plans take too long to optimise.
+_STEPS_PER_PLAN = 4
 
 
 class WeightedArcs:
-    """Rows ``(src, dst, weight)`` along both directions of some edges of a graph, stored once.
+    """At most ``count`` rows ``(src, dst, weight)``, along both directions of edges of a graph.
 
-    The arcs of one vertex are stored together, so that what they bring is added up on the spot.
+    Inside the steps a vertex goes by a 64-bit number. The numbers are in the order of the ids.
     """
 
-    def __init__(self, graph: Graph, arcs: DataFrame):
-        self._sizes = graph.rough_degrees
-        self.frame = save(self._sizes.cluster(arcs.select("src", "dst", "weight"), ["src"])).frame
+    def __init__(self, graph: Graph, arcs: DataFrame, count: int):
+        self.frame, self._count = arcs.select("src", "dst", "weight"), count
+        self._id_type, self._numbers = arcs.schema["src"].dataType, None
+        if isinstance(self._id_type, IntegralType):
+            self._rows = arcs.selectExpr("bigint(src) AS id", "bigint(dst) AS dst", "weight")
+            self._sizes = graph.rough_degrees
+        else:
+            ids = graph.vertices.select("id")
+            self._numbers = save(with_sliced_position(ids, graph.vertex_count, ["id"]))
+            numbered = graph.attach(self.frame, self._numbers.frame, "src", "dst")
+            self._rows = numbered.selectExpr("src_position AS id", "dst_position AS dst", "weight")
+            self._sizes = KeySizes.count(self._rows, ["id"])
 
     def iterate(
-        self, start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
+        self,
+        rule: Rule,
+        steps: int,
+        data_type: str,
+        *,
+        ending: Rule | None = None,
+        value_bytes: int = 8,
     ) -> DataFrame:
-        """Apply ``step`` that many times to fixed-width per-vertex values ``(src, ...)``.
-
-        ``start`` has a row for every end of an arc. ``step`` is given the arcs, each with the
-        current values of its ``dst``, and returns the next values by ``src``.
-        """
-        arcs = Side(self.frame, hot=[self._sizes.hot(["dst"])])
-        stored = save(start)
-        values = stored.frame
-        for done in range(times):
-            if done and done % _STEPS_PER_PLAN == 0:
-                stored = stored.replace(values)
-                values = stored.frame
-            offered = Side.at_most(values.withColumnRenamed("src", "dst"), stored.rows)
-            values = step(balanced_join(arcs, offered, ["dst"]))
-        return values
+        """``(id, value)`` after one or more steps. The last may have a rule of its own."""
+        spark, ending, state = self.frame.sparkSession, ending or rule, None
+        # An arc takes a task the room of two rows, and more if it brings a wide value.
+        count = settings.partitions_for(spark, self._count * (2 + value_bytes // 32))
+        with in_blocks(self._rows, count, self._sizes.hot(["id"])) as blocks:
+            for done in range(1, steps + 1):
+                state = blocks.step(rule, state, ending if done == steps else None)
+                if done == steps or done % _STEPS_PER_PLAN == 0:
+                    with freeing_shuffles(spark):
+                        state = save(state).frame
+        return self.named(blocks.values(ending, state, data_type), "id")
+
+    def named(self, rows: DataFrame, column: str) -> DataFrame:
+        """Turn the vertex numbers in a column into ids."""
+        if self._numbers is None:
+            return rows.withColumn(column, F.col(column).cast(self._id_type))
+        ids = self._numbers.frame.select(F.col("position").alias(column), F.col("id").alias("_id"))
+        found = lookup(rows, Side(ids, self._numbers.bytes), [column])
+        return found.withColumn(column, F.col("_id")).select(*rows.columns)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.comparison import stages_run
 from tests.conftest import session_with
 from tests.samples import band, frame, graph, messy_arcs, rows, vertex_ids
 from wedgework import settings
+from wedgework.analytics import cohesion
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 
@@ -20,6 +24,13 @@ def large(spark):
     return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **limits})
 
 
+def tangle(size: int, count: int) -> list[tuple[int, int]]:
+    """Random edges, and two linked hubs that share half of the vertices."""
+    rng = random.Random(size)
+    spokes = [(hub, vertex) for hub in (-1, -2) for vertex in range(0, size, 2)]
+    return [(-1, -2), *spokes, *(tuple(rng.sample(range(size), 2)) for _ in range(count))]
+
+
 def test_tasks_hash_ids_as_plans_do(spark):
     ids = vertex_ids(12)
     hashed = frame(spark, zip(ids), "id long").selectExpr("xxhash64(id, 7, -3L, 'axis_9')")
@@ -41,3 +52,11 @@ def test_embeddings_are_the_same_with_hubs_split(spark, cluster):
     )
     assert whole.keys() == split.keys()
     np.testing.assert_allclose(list(whole.values()), list(split.values()), atol=1e-4)
+
+
+def test_wide_cascades_of_core_numbers_shuffle_the_edges_only_to_lay_them_out(large):
+    arcs = tangle(1500, 6000)
+    with stages_run(large) as stages:
+        cores = {vertex: k for vertex, _, k in rows(cohesion.core_numbers(graph(large, arcs)))}
+    assert cores == brute_force.peeling_levels(brute_force.edges(arcs))
+    assert sum(stage.rows_shuffled for stage in stages) < 6 * len(arcs)

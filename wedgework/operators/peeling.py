@@ -10,6 +10,10 @@ Subgraph Discovery", 2018). One fall sets off the next mostly among elements wit
 So these share a task as far as they fit, and a long cascade ends there instead of costing one
 Spark job per step.
 
+In a graph that is too large for a task, cascades are at first wide and cross all tasks, for dozens
+of steps. Those steps are sweeps over blocks that are laid out once and exchange only their bounds.
+The sweeps go on for as long as the falls keep dying down, which usually is to the end.
+
 A level that is too large for a task is cut by connectivity once its cascades prove to be long. Its
 elements are laid out on a line that keeps fellows close, and each pass revises the stretches of the
 line next to the last falls. The stretches grow from pass to pass, so a cascade takes about the
@@ -21,7 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +34,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.numbers import quotient
+from wedgework.functions.numbers import quotient, total
 from wedgework.functions.rows import pooled, unfold
 from wedgework.functions.tasks import runs_in_tasks
+from wedgework.operators.blocks import Rows, Rule, Tally, in_blocks
 from wedgework.operators.components import locality_paths
 from wedgework.operators.ranking import with_offset
 from wedgework.operators.skew import KeySizes, Side, balanced_join, matching
-from wedgework.sources.scratch import Saved, save
+from wedgework.sources.scratch import Saved, freeing_shuffles, save
 
 # Below this share of all elements, the falls of a pass are worth following one by one.
 _FEW_FALLS = 0.02
@@ -46,6 +51,12 @@ _FIRST_LINE, _PASSES_PER_LINE = 3, 16
 _STRETCH_GROWTH = 8
 _PASSES_PER_REWRITE = 16
 
+# Sweeps end once the falls have not halved in this many sweeps per bit of the greatest fall.
+_PATIENCE = 2
+
+# Runs of 16 ids share a block. Where fellows are numbered together, that saves sending bounds.
+_RUN_BITS = 4
+
 
 def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = None) -> DataFrame:
     """``(id, size, level)`` for every element.
@@ -54,8 +65,25 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = Non
     read again. ``sizes`` counts the groups of each element. If ``only`` one level is of interest,
     the elements that reach it get just that, and the others 0.
     """
+    swept, is_final = _sweep(groups, sizes, only)
+    bounds = _with_sizes(swept, sizes, only)
+    return bounds if is_final else _follow_cascades(groups, sizes, bounds, only)
+
+
+def _with_sizes(swept: DataFrame | None, sizes: KeySizes, only: int | None) -> DataFrame:
+    """``(id, size, level)``. Without sweeps, the sizes themselves are the bounds."""
+    elements = sizes.frame.toDF("id", "size")
+    if swept is not None:
+        return elements.join(swept.hint("merge"), "id")
     bound = F.col("size") if only is None else (F.col("size") >= only).cast("long") * only
-    state = _State(save(sizes.frame.toDF("id", "size").withColumn("level", bound)))
+    return elements.withColumn("level", bound)
+
+
+def _follow_cascades(
+    groups: DataFrame, sizes: KeySizes, bounds: DataFrame, only: int | None
+) -> DataFrame:
+    """Lower the bounds to the levels, in passes that each keep a level in as few tasks as fit."""
+    state = _State(save(bounds))
     work, line, narrow_passes = _Work(groups, sizes, state.frame, F.col("level") > 1), None, 0
     while True:
         falls = save(_lower(work, only or 0), landed=F.min("level"), left=F.max("previous"))
@@ -74,6 +102,80 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = Non
             work = _narrowed(work, _stretches(fellows.table, line, narrow_passes))
 
 
+def _sweep(
+    groups: DataFrame, sizes: KeySizes, only: int | None, counting: bool = False
+) -> tuple[DataFrame | None, bool]:
+    """``(id, level)`` with a bound for every element, and whether the bounds are the levels.
+
+    If they are, ``counting`` gives each element's groups with no member at 0 in place of its level.
+    Groups that fit a single task are not swept.
+    """
+    spark, names = groups.sparkSession, groups.columns
+    if sizes.total <= settings.task_rows(spark):
+        return None, False
+    columns = ["id", *(f"partner_{n}" for n in range(1, len(names)))]
+    views = groups.select(unfold(columns, (names[n:] + names[:n] for n in range(len(names)))))
+    count = settings.partitions_for(spark, sizes.total * len(names))
+    rule = Rule(_strengths, partial(_bounds, only), _most_supported, measure=np.sum)
+    with in_blocks(views, count, sizes.hot(["id"]), run_bits=_RUN_BITS) as blocks:
+        state, heights, falls = save(blocks.step(rule, None)), [], []
+        while not falls or _are_dying_down(falls):
+            with freeing_shuffles(spark):
+                state = state.replace(blocks.step(rule, state.frame), height=total("measure"))
+            heights.append(state.metrics["height"])
+            falls = [before - after for before, after in pairwise(heights)]
+        if counting and not falls[-1]:
+            ending = Rule(_whole_groups, lambda counts: counts.amount)
+        else:
+            ending = rule._replace(value=lambda supported: rule.value(supported).astype(np.int64))
+        last = state.replace(blocks.step(rule, state.frame, ending))
+    return blocks.values(ending, last.frame, "long").toDF("id", "level"), not falls[-1]
+
+
+def _are_dying_down(falls: list[int]) -> bool:
+    """Whether bounds still fall, by ever less. Along a chain they fall by the same each time."""
+    patience = _PATIENCE * max(falls).bit_length()
+    earlier, recent = falls[:-patience], falls[-patience:]
+    return falls[-1] > 0 and (not earlier or 2 * min(recent) <= min(earlier))
+
+
+def _strengths(rows: Rows, bounds: np.ndarray | None) -> Tally:
+    """Each element's groups, by the bound of their weakest member.
+
+    The groups below its own bound matter only where the others are too few to hold that.
+    """
+    elements = np.arange(len(rows.owners), dtype=np.int32)
+    if bounds is None:
+        return Tally(elements, np.full_like(elements, np.iinfo(np.int32).max), rows.lengths)
+    own, strength = bounds[rows.owners], bounds[rows.partners].min(axis=0)
+    is_weak = strength < np.repeat(own, rows.lengths)
+    strong = rows.lengths - rows.sums(is_weak)
+    weak = np.flatnonzero(is_weak & np.repeat(strong < own, rows.lengths))
+    return Tally(
+        np.r_[elements, np.repeat(elements, rows.lengths)[weak]],
+        np.r_[own, strength[weak]],
+        np.r_[strong, np.ones_like(weak)],
+    )
+
+
+def _most_supported(strengths: Tally) -> Tally:
+    """For each element, the largest k such that k of its groups are at least k strong."""
+    starts, lengths = strengths.runs()
+    so_far = np.cumsum(strengths.amount)
+    as_strong = np.repeat(so_far[starts + lengths - 1], lengths) - so_far + strengths.amount
+    most = np.maximum.reduceat(np.minimum(strengths.key, as_strong), starts)
+    return Tally(strengths.owner[starts], most, most)
+
+
+def _bounds(only: int | None, supported: Tally) -> np.ndarray:
+    return (supported.key if only is None else (supported.key >= only) * only).astype(np.int32)
+
+
+def _whole_groups(rows: Rows, levels: np.ndarray) -> Tally:
+    counts = rows.sums(levels[rows.partners].min(axis=0) > 0)
+    return Tally.of_sums(counts * (levels[rows.owners] > 0))
+
+
 class _State:
     """The bounds of all elements. Passes write only their falls, until those add up to many."""
 

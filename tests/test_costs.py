@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import stages_run
 from tests.conftest import session_with
-from tests.samples import band, frame, graph, messy_arcs, rows, vertex_ids
+from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids
 from wedgework import settings
 from wedgework.analytics import cohesion
 from wedgework.functions.hashing import hash_ids
@@ -60,3 +60,14 @@ def test_wide_cascades_of_core_numbers_shuffle_the_edges_only_to_lay_them_out(la
         cores = {vertex: k for vertex, _, k in rows(cohesion.core_numbers(graph(large, arcs)))}
     assert cores == brute_force.peeling_levels(brute_force.edges(arcs))
     assert sum(stage.rows_shuffled for stage in stages) < 6 * len(arcs)
+
+
+def test_wide_cascades_of_truss_numbers_shuffle_the_triangles_only_to_lay_them_out(large):
+    arcs = tangle(150, 1800)
+    triangles = [tuple(clique(corners)) for corners in brute_force.triangles(arcs)]
+    levels = brute_force.peeling_levels(triangles)
+    with stages_run(large) as stages:
+        found = rows(cohesion.truss_numbers(graph(large, [*arcs, (7, 7)], keep_loops=True)))
+    edges = sorted([*brute_force.edges(arcs), (7, 7)])
+    assert found == [(*edge, levels.get(edge, 0) + 2) for edge in edges]
+    assert sum(stage.rows_shuffled for stage in stages) < 12 * len(triangles)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.forward_index import ForwardIndex
+from wedgework.functions.rows import pooled
+from wedgework.operators.forward_index import ForwardIndex, NumberedEdges
 from wedgework.operators.graph import Graph
 from wedgework.operators.peeling import peeling_levels
 from wedgework.operators.skew import KeySizes
-from wedgework.sources.scratch import Saved, save
-
-_SIDES = ("ab", "ac", "bc")
+from wedgework.sources.scratch import freeing_shuffles, save
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -25,12 +24,11 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 def truss_numbers(graph: Graph) -> DataFrame:
     """``(src, dst, truss_number)``: the largest k whose :func:`k_truss` holds each edge."""
-    graph = graph.numbered()
-    triangles = _triangles_as_edges(graph).frame
-    levels = peeling_levels(triangles, _occurrences(triangles))
+    edges, triangles, supports = _triangles_as_edges(graph)
+    levels = peeling_levels(triangles, supports).selectExpr("id AS edge_no", "level")
     number = (F.coalesce("level", F.lit(0)) + 2).alias("truss_number")
-    joined = graph.edges.join(levels.withColumnRenamed("id", "edge_no"), "edge_no", "left")
-    return joined.select("src", "dst", number)
+    joined = edges.join(levels.hint("merge"), "edge_no", "left")
+    return pooled(joined, graph.loops()).select("src", "dst", number)
 
 
 def k_truss(graph: Graph, k: int = 4) -> DataFrame:
@@ -40,14 +38,12 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     """
     if k < 3:
         raise ValueError("k must be at least 3; the 2-truss is the whole graph")
-    graph = graph.numbered()
-    triangles = _triangles_as_edges(graph).frame
-    supports = _occurrences(triangles)
+    edges, triangles, supports = _triangles_as_edges(graph)
     members = peeling_levels(triangles, supports, only=k - 2).where("level > 0").select("id")
-    for side in _SIDES:
+    for side in triangles.columns:
         triangles = supports.lookup(triangles, members.toDF(side), [side], "semi")
     inside = _members(triangles).groupBy("id").count().toDF("edge_no", "support")
-    return graph.edges.join(inside, "edge_no").select("src", "dst", "support")
+    return edges.join(inside.hint("merge"), "edge_no").select("src", "dst", "support")
 
 
 def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
@@ -73,10 +69,12 @@ def triangle_densest_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     return best.frame.toDF("id", "triangles_inside")
 
 
-def _triangles_as_edges(numbered: Graph) -> Saved:
-    """``(ab, ac, bc)``: each triangle as the numbers of its edges."""
-    triangles = ForwardIndex.of(numbered, ["edge_no"]).triangles()
-    return save(triangles.select(*(F.col(f"{side}.edge_no").alias(side) for side in _SIDES)))
+def _triangles_as_edges(graph: Graph) -> tuple[DataFrame, DataFrame, KeySizes]:
+    """The numbered edges, each triangle as the numbers of its edges, and the triangles on each."""
+    with freeing_shuffles(graph.spark):
+        numbered = NumberedEdges(graph)
+        triangles = save(numbered.triangles()).frame
+        return numbered.edges(), triangles, _occurrences(triangles)
 
 
 def _members(groups: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ See Schank and Wagner, "Finding, Counting and Listing all Triangles in Large Gra
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wedgework import settings
 from wedgework.functions.numbers import choose_two, total
+from wedgework.operators.edges import canonicalize
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import KeySizes, Side, balanced_join
 from wedgework.sources.scratch import Saved, save
@@ -174,3 +175,32 @@ class ForwardIndex:
     def _popularity(self) -> KeySizes:
         """At most how many lists name each vertex."""
         return self.degrees or KeySizes.count(self.edges(), [*self.scope, "dst"])
+
+
+class NumberedEdges:
+    """The edges of a graph but for loops, numbered along the lists of its index.
+
+    A list keeps only the number of its ``first`` edge, so the search for triangles carries one
+    number per row instead of one per wedge.
+    """
+
+    def __init__(self, graph: Graph):
+        index = ForwardIndex.of(graph)
+        entries = index.frame.select("*", F.posexplode("neighbors").alias("place", "dst"))
+        firsts = entries.withColumn("first", F.monotonically_increasing_id()).where("place = 0")
+        lists = index.lists.replace(firsts.drop("place", "dst"))
+        self._index = replace(index, lists=replace(lists, metrics=index.lists.metrics))
+
+    def edges(self) -> DataFrame:
+        """``(src, dst, edge_no)`` with ``src < dst``."""
+        entries = self._index.frame.select("*", F.posexplode("neighbors").alias("place", "dst"))
+        return canonicalize(entries.selectExpr("id AS src", "dst", "first + place AS edge_no"))
+
+    def triangles(self) -> DataFrame:
+        """``(ab, ac, bc)``: each triangle as the numbers of its edges."""
+        joined = self._index.with_list_of(self._index.tails("first + place AS ab"), "b")
+        return joined.selectExpr("*", "explode(array_intersect(tail, neighbors)) AS c").selectExpr(
+            "ab",
+            "ab + array_position(tail, c) AS ac",
+            "first + array_position(neighbors, c) - 1 AS bc",
+        )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,3 +72,14 @@ def test_wide_cascades_of_truss_numbers_shuffle_the_triangles_only_to_lay_them_o
     edges = sorted([*brute_force.edges(arcs), (7, 7)])
     assert found == [(*edge, levels.get(edge, 0) + 2) for edge in edges]
     assert sum(stage.rows_shuffled for stage in stages) < 12 * len(triangles)
+
+
+def test_a_truss_counts_its_supports_where_it_was_peeled(large):
+    arcs = tangle(150, 1800)
+    triangles = [tuple(clique(corners)) for corners in brute_force.triangles(arcs)]
+    levels = brute_force.peeling_levels(triangles)
+    inside = Counter(e for sides in triangles if min(map(levels.get, sides)) >= 3 for e in sides)
+    with stages_run(large) as stages:
+        found = rows(cohesion.k_truss(graph(large, arcs), 5))
+    assert found and found == sorted((*edge, support) for edge, support in inside.items())
+    assert sum(stage.rows_shuffled for stage in stages) < 12 * len(triangles)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.rows import pooled
 from wedgework.operators.forward_index import ForwardIndex, NumberedEdges
 from wedgework.operators.graph import Graph
-from wedgework.operators.peeling import peeling_levels
+from wedgework.operators.peeling import groups_at_level, peeling_levels
 from wedgework.operators.skew import KeySizes
 from wedgework.sources.scratch import freeing_shuffles, save
 
@@ -39,10 +39,7 @@ def k_truss(graph: Graph, k: int = 4) -> DataFrame:
     if k < 3:
         raise ValueError("k must be at least 3; the 2-truss is the whole graph")
     edges, triangles, supports = _triangles_as_edges(graph)
-    members = peeling_levels(triangles, supports, only=k - 2).where("level > 0").select("id")
-    for side in triangles.columns:
-        triangles = supports.lookup(triangles, members.toDF(side), [side], "semi")
-    inside = _members(triangles).groupBy("id").count().toDF("edge_no", "support")
+    inside = groups_at_level(triangles, supports, k - 2).toDF("edge_no", "support")
     return edges.join(inside.hint("merge"), "edge_no").select("src", "dst", "support")
 
 

@@ -70,6 +70,18 @@ def peeling_levels(groups: DataFrame, sizes: KeySizes, *, only: int | None = Non
     return bounds if is_final else _follow_cascades(groups, sizes, bounds, only)
 
 
+def groups_at_level(groups: DataFrame, sizes: KeySizes, level: int) -> DataFrame:
+    """``(id, count)``: the elements that reach a level, with their groups of only such elements."""
+    swept, is_final = _sweep(groups, sizes, level, counting=True)
+    if is_final:
+        return swept.toDF("id", "count").where("count > 0")
+    levels = _follow_cascades(groups, sizes, _with_sizes(swept, sizes, level), level)
+    members = levels.where("level > 0").select("id")
+    for name in groups.columns:
+        groups = sizes.lookup(groups, members.toDF(name), [name], "semi")
+    return _members(groups).frame
+
+
 def _with_sizes(swept: DataFrame | None, sizes: KeySizes, only: int | None) -> DataFrame:
     """``(id, size, level)``. Without sweeps, the sizes themselves are the bounds."""
     elements = sizes.frame.toDF("id", "size")

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparison import stages_run
+from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
-from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids
+from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
 from wedgework import settings
 from wedgework.analytics import cohesion
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
+from wedgework.plans import groups
 
 
 @pytest.fixture
@@ -83,3 +84,12 @@ def test_a_truss_counts_its_supports_where_it_was_peeled(large):
         found = rows(cohesion.k_truss(graph(large, arcs), 5))
     assert found and found == sorted((*edge, support) for edge, support in inside.items())
     assert sum(stage.rows_shuffled for stage in stages) < 12 * len(triangles)
+
+
+def test_pagerank_shuffles_no_arc_in_its_steps(large, tmp_path):
+    arcs = tangle(150, 1800)
+    tables = write_tables(tmp_path, {"follow_arcs": arcs})
+    with stages_run(large) as stages:
+        scores = groups.triangle_pagerank(large, tables)
+        assert_matches_sql(scores, groups.TRIANGLE_PAGERANK_SQL, tables)
+    assert sum(stage.rows_shuffled for stage in stages) < 10 * len(arcs)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -16,6 +18,7 @@ from wedgework import settings
 from wedgework.analytics import cohesion
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
+from wedgework.operators import components
 from wedgework.plans import groups
 
 
@@ -93,3 +96,16 @@ def test_pagerank_shuffles_no_arc_in_its_steps(large, tmp_path):
         scores = groups.triangle_pagerank(large, tables)
         assert_matches_sql(scores, groups.TRIANGLE_PAGERANK_SQL, tables)
     assert sum(stage.rows_shuffled for stage in stages) < 10 * len(arcs)
+
+
+def test_a_task_merges_links_in_little_more_room_than_their_ends_take():
+    ends = np.random.default_rng(0).integers(400_000, size=(2, 400_000))
+    batches = pa.table({"src": ends[0], "dst": ends[1]}).to_batches(10_000)
+    tracemalloc.start()
+    try:
+        nodes = sum(map(len, components._group_linked_nodes(0, False, iter(batches))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nodes == len(np.unique(ends))
+    assert peak < 4 * ends.nbytes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tracemalloc
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
 from wedgework import settings
-from wedgework.analytics import cohesion
+from wedgework.analytics import cohesion, suggestions
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 from wedgework.operators import components
@@ -109,3 +110,17 @@ def test_a_task_merges_links_in_little_more_room_than_their_ends_take():
         tracemalloc.stop()
     assert nodes == len(np.unique(ends))
     assert peak < 4 * ends.nbytes
+
+
+def test_pairs_with_one_light_common_neighbour_are_not_scored(large, monkeypatch):
+    arcs, scored, search = tangle(600, 3000), [], suggestions.common_neighbors
+    monkeypatch.setattr(
+        suggestions, "common_neighbors", lambda *args: scored.append(args[1]) or search(*args)
+    )
+    found = rows(suggestions.contact_suggestions(graph(large, arcs), per_vertex=600))
+    neighbors, scores = brute_force.neighbors(arcs), Counter()
+    for around in neighbors.values():
+        scores.update(dict.fromkeys(permutations(around, 2), 1_000_000 // len(around)))
+    strong = {(a, b): n for (a, b), n in scores.items() if n >= 200_000 and b not in neighbors[a]}
+    assert {(vertex, other): score for vertex, _, other, score, _ in found} == strong
+    assert scored[0].frame.count() < len(strong)

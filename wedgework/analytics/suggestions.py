@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from wedgework.sources.scratch import save
 # A common neighbour of degree d adds WEIGHT_SCALE // d to a score, which keeps scores exact.
 WEIGHT_SCALE = 1_000_000
 
+# The share of the score that a vertex's lightest neighbours may add without being searched.
+_ASIDE = 1 / 8
+
 
 def contact_suggestions(
     graph: Graph, *, min_score: int = 200_000, per_vertex: int = 5
@@ -54,16 +59,25 @@ def _candidate_pairs(graph: Graph, weights: DataFrame, min_score: int) -> DataFr
     """Distinct ``src < dst``, among them every pair that reaches the score.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each vertex sets aside its
-    lightest neighbours for as long as they stay below the score even together. A pair that reaches
-    it must then share a neighbour that neither has set aside. A vertex keeps a hub of degree d only
-    if it has in the order of d neighbours itself, which few can: whatever the hub, the vertices
-    paired through it number in the order of ``sqrt(edges)``.
+    lightest neighbours for as long as they stay below a small share of the score even together. All
+    do so in one order, so a pair that reaches the score gets the rest of it from neighbours that
+    neither has set aside, and few other pairs do. A vertex keeps a hub of degree d only if it has
+    in the order of d neighbours itself, which few can: whatever the hub, the vertices paired
+    through it number in the order of ``sqrt(edges)``.
     """
     arms = graph.attach(graph.adjacency(), weights, "dst")
     arms = arms.selectExpr("src AS id", "dst AS via", "dst_weight AS weight")
     summed = running_sum(
         arms, ["id"], ["weight", "via"], F.col("weight"), name="so_far", hot=graph.hubs("id")
     )
-    kept = save(summed.where(F.col("so_far") >= min_score).select("via", "id")).frame
-    pairs = tiled_self_join(kept, "via", KeySizes.count(kept, ["via"]))
-    return pairs.select("src_id", "dst_id").toDF("src", "dst").where("src < dst").distinct()
+    aside = math.ceil(min_score * _ASIDE)
+    kept = save(summed.where(F.col("so_far") >= aside).select("via", "id", "weight")).frame
+    return (
+        tiled_self_join(kept, "via", KeySizes.count(kept, ["via"]))
+        .where("src_id < dst_id")
+        .groupBy("src_id", "dst_id")
+        # Both weights are the same. Reading both lets the two sides share one shuffle.
+        .agg(F.sum(F.least("src_weight", "dst_weight")).alias("found"))
+        .where(F.col("found") > min_score - aside)
+        .selectExpr("src_id AS src", "dst_id AS dst")
+    )

@@ -16,7 +16,7 @@ from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
 from wedgework import settings
-from wedgework.analytics import cohesion, suggestions
+from wedgework.analytics import cohesion, motifs, suggestions
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 from wedgework.operators import components
@@ -124,3 +124,19 @@ def test_pairs_with_one_light_common_neighbour_are_not_scored(large, monkeypatch
     strong = {(a, b): n for (a, b), n in scores.items() if n >= 200_000 and b not in neighbors[a]}
     assert {(vertex, other): score for vertex, _, other, score, _ in found} == strong
     assert scored[0].frame.count() < len(strong)
+
+
+@pytest.mark.parametrize("sides", [("left", "right"), ("right", "left")])
+def test_butterflies_are_counted_without_shuffling_the_pairs_of_ends(large, sides):
+    rng = random.Random(1)
+    links = {(rng.randrange(400), rng.randrange(600)) for _ in range(12_000)}
+    links |= {(hub, other) for hub in (-1, -2) for other in range(300)}
+    with stages_run(large) as stages:
+        found = rows(motifs.butterflies(frame(large, links).toDF(*sides)))
+    linked = np.zeros((402, 600), dtype=np.int64)
+    linked[tuple(zip(*links))] = 1
+    shared = linked @ linked.T if sides[0] == "left" else linked.T @ linked
+    np.fill_diagonal(shared, 0)
+    expected = (shared * (shared - 1) // 2).sum(axis=1)
+    assert len(found) == len(expected) and all(n == expected[vertex] for vertex, _, n in found)
+    assert max(stage.rows_shuffled for stage in stages) <= 2 * len(links)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.numbers import WIDE_INTEGER, choose_three, choose_two, total
 from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
-from wedgework.operators.skew import KeySizes
+from wedgework.operators.skew import KeySizes, Side, balanced_join
 from wedgework.operators.triangles import DEGREES, edge_triangles_of
 from wedgework.sources.scratch import save
 
@@ -44,10 +45,11 @@ def four_vertex_motifs(graph: Graph) -> DataFrame:
     )
     wide_fans = index.fans().where(F.size("tops") > 1)
     extended = index.with_list_of(wide_fans.select("a", "tops", F.explode("tops").alias("c")), "c")
+    ends = pooled(*map(_shared_ends, _rising_paths(index)))
     parts = [
         on_edges,
         graph.vertices.select(choose_three("degree").alias("star")),
-        _shared_ends(_rising_paths(index)).select(choose_two("paths", WIDE_INTEGER).alias("cycle")),
+        ends.select(choose_two("paths", WIDE_INTEGER).alias("cycle")),
         extended.select(F.size(F.array_intersect("tops", "neighbors")).alias("clique")),
     ]
     sums = [part.agg(*(F.sum(name).alias(name) for name in part.columns)) for part in parts]
@@ -78,13 +80,19 @@ def butterflies(links: DataFrame) -> DataFrame:
         details = vertices[end].toDF(end, f"{end}_degree", f"{end}_no")
         annotated = sizes.lookup(annotated, details, [end])
     renumbered = annotated.selectExpr("src_no AS src", "dst_no AS dst", "src_degree", "dst_degree")
-    paths = _rising_paths(ForwardIndex.of_oriented(orient_by_degree(symmetrize(renumbered))))
+    degrees = KeySizes.of_stored(pooled(*vertices.values()).selectExpr("no AS id", "degree"))
+    oriented = orient_by_degree(symmetrize(renumbered))
+    parts = _rising_paths(ForwardIndex.of_oriented(oriented, degrees=degrees, distinct=True))
 
-    between_left = _shared_ends(paths.where(F.col("low") >= 0))
+    between_left = pooled(*(_shared_ends(paths.where(F.col("low") >= 0)) for paths in parts))
     as_end = between_left.select(F.explode(F.array("low", "top")), choose_two("paths"))
-    through_left = paths.where(F.col("low") < 0)
-    between_right = KeySizes.of(_shared_ends(through_left))
-    as_middle = between_right.lookup(through_left, between_right.frame, ["low", "top"])
+    through_left, *from_hubs = (paths.where(F.col("low") < 0) for paths in parts)
+    alike = F.count("*").over(Window.partitionBy("low", "top"))
+    as_middle = through_left.withColumn("paths", alike).where(F.col("paths") > 1)
+    for paths in from_hubs:
+        between_hubs = KeySizes.of(_shared_ends(paths))
+        counted = between_hubs.lookup(paths, between_hubs.frame, ["low", "top"])
+        as_middle = as_middle.unionByName(counted)
     counts = (
         as_end.union(as_middle.select("middle", F.col("paths") - 1))
         .toDF("no", "butterflies")
@@ -94,16 +102,30 @@ def butterflies(links: DataFrame) -> DataFrame:
     return vertices["src"].join(counts, "no", "left").drop("no").fillna({"butterflies": 0})
 
 
-def _rising_paths(index: ForwardIndex) -> DataFrame:
+def _rising_paths(index: ForwardIndex) -> list[DataFrame]:
     """``(low, middle, top)``: the paths of two edges whose last vertex outranks the other two.
 
     Two such paths with the same ends are a cycle of four, and every such cycle is one pair of
     them. They number at most the sum over all edges of the smaller degree.
+
+    The first table is partitioned by ``low`` while the paths are still lists, into as many tasks as
+    they need once unfolded. The paths from hubs, if there are any, come as a second table. They all
+    end at hubs, so they are best counted where they are found.
     """
     over_lower = index.tails().select("b", "a", "tail")
     over_higher = index.with_list_of(index.edges(), "dst").select("src", "dst", "neighbors")
-    paths = over_lower.union(over_higher).toDF("low", "middle", "tops")
-    return paths.select("low", "middle", F.explode("tops").alias("top"))
+    fans = over_lower.union(over_higher).toDF("low", "middle", "tops")
+
+    lengths = index.frame.select("id", F.size("neighbors").alias("length"))
+    sized = balanced_join(Side(lengths), Side.of(index.degrees.table), ["id"])
+    at_most = sized.agg(total(F.col("length") * F.col("degree"))).first()[0]
+    tasks = settings.partitions_for(fans.sparkSession, at_most)
+    if (hubs := index.degrees.hot(["low"])) is None:
+        parts = [fans.repartition(tasks, "low")]
+    else:
+        ordinary = fans.join(hubs, "low", "anti").repartition(tasks, "low")
+        parts = [ordinary, fans.join(hubs, "low", "semi")]
+    return [part.select("low", "middle", F.explode("tops").alias("top")) for part in parts]
 
 
 def _shared_ends(paths: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from tests import brute_force
 from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
-from wedgework import settings
-from wedgework.analytics import cohesion, motifs, suggestions
+from wedgework import Graph, settings
+from wedgework.analytics import cohesion, motifs, propagation, suggestions
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 from wedgework.operators import components
@@ -140,3 +140,18 @@ def test_butterflies_are_counted_without_shuffling_the_pairs_of_ends(large, side
     expected = (shared * (shared - 1) // 2).sum(axis=1)
     assert len(found) == len(expected) and all(n == expected[vertex] for vertex, _, n in found)
     assert max(stage.rows_shuffled for stage in stages) <= 2 * len(links)
+
+
+def test_labels_spread_without_shuffling_an_arc_in_their_steps(large, tmp_path):
+    arcs = [*band(600, 3), *((-1, vertex) for vertex in range(0, 600, 3))]
+    tables = write_tables(tmp_path, {"follow_arcs": arcs})
+    with stages_run(large) as stages:
+        labels = groups.triangle_label_propagation(large, tables)
+        assert_matches_sql(labels, groups.TRIANGLE_LABEL_PROPAGATION_SQL, tables)
+    assert sum(stage.rows_shuffled for stage in stages) < 11 * len(arcs)
+
+
+def test_labels_may_be_names(spark):
+    named = frame(spark, clique("dcba") + clique("zyx"), "src string, dst string")
+    labels = propagation.triangle_label_propagation(Graph.from_arcs(named), iterations=2)
+    assert rows(labels) == [*((v, "a", 4) for v in "abcd"), *((v, "x", 3) for v in "xyz")]

@@ -17,6 +17,7 @@ from tests.conftest import session_with
 from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
 from wedgework import Graph, settings
 from wedgework.analytics import cohesion, motifs, propagation, suggestions
+from wedgework.estimates import sketches
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 from wedgework.operators import components
@@ -155,3 +156,17 @@ def test_labels_may_be_names(spark):
     named = frame(spark, clique("dcba") + clique("zyx"), "src string, dst string")
     labels = propagation.triangle_label_propagation(Graph.from_arcs(named), iterations=2)
     assert rows(labels) == [*((v, "a", 4) for v in "abcd"), *((v, "x", 3) for v in "xyz")]
+
+
+def test_the_sketch_of_a_hub_is_not_shuffled_with_each_of_its_edges(spark):
+    session = session_with(spark, {settings.BROADCAST_BYTES: 40_000, settings.HOT_KEY_ROWS: 1000})
+    rng = random.Random(2)
+    arcs = [(vertex, -1 - hub) for vertex in range(5000) for hub in rng.sample(range(20), 4)]
+    with stages_run(session) as stages:
+        found = rows(sketches.approx_two_hop_reach(graph(session, arcs)))
+    neighbors = brute_force.neighbors(arcs)
+    assert [row[:2] for row in found] == sorted((v, len(near)) for v, near in neighbors.items())
+    for vertex, _, estimate in found[:200]:
+        reached = neighbors[vertex].union(*map(neighbors.get, neighbors[vertex]))
+        assert estimate == pytest.approx(len(reached), rel=0.15)
+    assert max(stage.bytes_shuffled for stage in stages) < 40 * len(arcs)

@@ -12,14 +12,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework import settings
+from wedgework.functions.rows import row_bytes
 from wedgework.operators.edges import drop_null_ends, symmetrize
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side, balanced_join
-from wedgework.sources.scratch import save
+from wedgework.sources.scratch import Saved, save
 
 # Task summaries are merged in two levels, so that a million of them send no task over a thousand.
 _MERGERS = 1000
 
+# A typical sketch takes a task the room of this many rows.
+_ROWS_PER_SKETCH = 6
+
 
 def neighbor_sketches(arcs: DataFrame, precision: int = 11) -> DataFrame:
     """``(id, sketch)``: a HyperLogLog of each vertex's neighbours, straight from raw arcs.
@@ -71,16 +76,54 @@ def approx_two_hop_reach(graph: Graph, precision: int = 10) -> DataFrame:
 
     Each vertex sketches itself and its neighbours, and passes that sketch along its edges. See
     Boldi, Rosa and Vigna, "HyperANF" (2011).
+
+    The largest sketches are also those that most edges ask for. As many of them as can be broadcast
+    join the edges only after these have been shuffled to their receivers.
     """
     neighbors = graph.adjacency().select("src", "dst")
     within_one = save(
         neighbors.union(graph.vertices.select("id", "id"))
         .groupBy("dst")
-        .agg(F.hll_sketch_agg("src", precision).alias("sketch"))
+        .agg(
+            F.hll_sketch_agg("src", precision).alias("sketch"),
+            F.floor(F.log2(F.count("*"))).alias("band"),
+        )
     )
-    received = balanced_join(Side(neighbors, hot=[graph.hubs("dst")]), Side.of(within_one), ["dst"])
+    if Side.of(within_one).fits():
+        return _reach(neighbors.join(F.broadcast(within_one.frame), "dst"))
+    is_popular = F.col("band").isin(_bands_to_broadcast(within_one))
+    popular = F.broadcast(within_one.frame.where(is_popular).selectExpr("dst", "sketch AS popular"))
+    others = Side(within_one.frame.where(~is_popular).drop("band"), within_one.bytes)
+
+    def sent(arcs: DataFrame) -> DataFrame:
+        return balanced_join(Side(arcs, hot=[graph.hubs("dst")]), others, ["dst"], "left")
+
+    def merged(received: DataFrame) -> DataFrame:
+        attached = received.join(popular, "dst", "left")
+        return _reach(attached.withColumn("sketch", F.coalesce("sketch", "popular")))
+
+    tasks = settings.partitions_for(graph.spark, _ROWS_PER_SKETCH * graph.degrees.total)
+    if (hubs := graph.hubs("src")) is None:
+        return merged(sent(neighbors).repartition(tasks, "src"))
+    # What a hub receives is merged before it is shuffled.
+    ordinary = sent(neighbors.join(hubs, "src", "anti")).repartition(tasks, "src")
+    return merged(ordinary).union(merged(sent(neighbors.join(hubs, "src", "semi"))))
+
+
+def _reach(received: DataFrame) -> DataFrame:
     degree = F.count("*")
     reach = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), degree + 1)
     return received.groupBy(F.col("src").alias("id")).agg(
         degree.alias("degree"), reach.alias("reach_estimate")
     )
+
+
+def _bands_to_broadcast(sketches: Saved) -> list[int]:
+    """The highest bands of degree whose sketches fit a broadcast together."""
+    rows, bands = sketches.frame, []
+    room = settings.broadcast_bytes(rows.sparkSession)
+    sizes = rows.groupBy("band").agg(F.sum(row_bytes(rows.schema))).collect()
+    for band, size in sorted(sizes, reverse=True):
+        if (room := room - size) > 0:
+            bands.append(band)
+    return bands

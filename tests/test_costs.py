@@ -17,7 +17,7 @@ from tests.conftest import session_with
 from tests.samples import band, clique, frame, graph, messy_arcs, rows, vertex_ids, write_tables
 from wedgework import Graph, settings
 from wedgework.analytics import cohesion, motifs, propagation, suggestions
-from wedgework.estimates import sketches
+from wedgework.estimates import null_model, sketches
 from wedgework.functions.hashing import hash_ids
 from wedgework.learning import embeddings
 from wedgework.operators import components
@@ -170,3 +170,11 @@ def test_the_sketch_of_a_hub_is_not_shuffled_with_each_of_its_edges(spark):
         reached = neighbors[vertex].union(*map(neighbors.get, neighbors[vertex]))
         assert estimate == pytest.approx(len(reached), rel=0.15)
     assert max(stage.bytes_shuffled for stage in stages) < 40 * len(arcs)
+
+
+def test_rewiring_sorts_each_slice_of_ends_in_a_task_of_its_own(large):
+    arcs = band(4000, 5)
+    with stages_run(large) as stages:
+        assert sum(links for *_, links in rows(null_model.rewire(graph(large, arcs)))) == len(arcs)
+    sorts = [stage for stage in stages if stage.rows_read == 2 * len(arcs)]
+    assert sorts and all(stage.rows_read / stage.tasks <= 2000 for stage in sorts)

@@ -24,7 +24,8 @@ def rewire(graph: Graph, seed: int = 0) -> DataFrame:
     Every vertex keeps its degree. Loops and repeated pairs may arise, and ``links`` counts them.
     """
     shuffled = [uniform_hash(seed, "src", "dst"), "src", "dst"]
-    ends = with_sliced_position(graph.adjacency(), 2 * graph.edge_count, shuffled)
+    # A task holds its ends twice: once to sort them, and once in pairs.
+    ends = with_sliced_position(graph.adjacency(), 2 * 2 * graph.edge_count, shuffled)
     pairs = ends.groupBy(quotient("position", 2)).agg(F.min("src"), F.max("src"))
     return pairs.toDF("pair", "src", "dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 

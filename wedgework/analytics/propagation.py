@@ -14,7 +14,7 @@ from wedgework.operators.edges import symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import with_group_totals
-from wedgework.operators.triangles import edge_triangles_of
+from wedgework.operators.triangles import backed_edges, edge_triangles_of
 from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
@@ -25,8 +25,7 @@ def triangle_pagerank(graph: Graph, *, iterations: int = 20, damping: float = 0.
     An edge in no triangle carries no influence, and a vertex in none takes no part.
     """
     index = ForwardIndex.of(graph)
-    backed = edge_triangles_of(index).where(F.col("support") > 0)
-    ties = symmetrize(backed.withColumnRenamed("support", "weight"))
+    ties = symmetrize(backed_edges(index).withColumnRenamed("support", "weight"))
     arcs = WeightedArcs(graph, ties, 2 * index.edge_count)
     rule, ending = (Rule(_inflows, partial(value, damping)) for value in (_rates, _ranks))
     final = save(arcs.iterate(rule, max(iterations, 0) + 1, "double", ending=ending))

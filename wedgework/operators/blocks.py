@@ -5,7 +5,8 @@ only values travel: each once to every block that reads it, in an agreed order a
 id. MLlib lays out the ratings of ALS in the same way.
 
 All rows of an ordinary id lie in its home block, which works out its next value alone. The rows of
-a hub are dealt over all blocks, and their tallies are added up on the way to the next step.
+a hub lie in the homes of its partners, whose values are there already, and their tallies are added
+up on the way to the next step.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import hash_ids
@@ -134,13 +135,13 @@ def in_blocks(
     Ids are 64-bit, and every partner is the ``id`` of some row. ``hubs`` is ``KeySizes.hot`` of
     the ids. Ids that differ only in their lowest ``run_bits`` share a home.
     """
-    names, hashed = rows.columns, F.xxhash64(F.shiftright("id", run_bits))
+    names, host = rows.columns, F.col("id")
     hub_ids = np.empty(0, dtype=np.int64)
     if hubs is not None:
         hub_ids = np.array([row.id for row in hubs.collect()], dtype=np.int64)
         rows = rows.join(hubs, "id", "left")
-        hashed = F.when(F.col("shards").isNull(), hashed).otherwise(F.xxhash64(*names))
-    dealt = rows.select(*names, F.pmod(hashed, F.lit(count)).cast("int").alias("block"))
+        host = F.when(F.col("shards").isNull(), host).otherwise(F.col(names[1]))
+    dealt = rows.select(*names, _home(host, count, run_bits))
     lay_out = partial(_lay_out, hub_ids, count, run_bits)
     with freeing_shuffles(rows.sparkSession):
         laid = save(_per_block(lay_out, dealt.repartitionById(count, "block")))
@@ -159,6 +160,10 @@ def in_blocks(
             saved.folder.remove()
 
 
+def _home(ids: Column, count: int, run_bits: int) -> Column:
+    return F.pmod(F.xxhash64(F.shiftright(ids, run_bits)), F.lit(count)).cast("int").alias("block")
+
+
 class _Parcel(NamedTuple):
     block: int
     kind: str

@@ -95,11 +95,19 @@ def edge_triangles(
 
 def edge_triangles_of(index: ForwardIndex) -> DataFrame:
     """:func:`edge_triangles` from an index that is there already, with the columns it carries."""
-    sides = index.triangles().selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)", "1 AS support")
     edges = index.edges()
     carried = [F.max(name).alias(name) for name in edges.columns if name not in ("src", "dst")]
     return canonicalize(
-        pooled(sides, edges)
+        pooled(_sides(index), edges)
         .groupBy("src", "dst")
         .agg(total("support").alias("support"), *carried)
     )
+
+
+def backed_edges(index: ForwardIndex) -> DataFrame:
+    """``(src, dst, support)`` with ``src < dst``, for only the edges that lie in a triangle."""
+    return canonicalize(_sides(index).groupBy("src", "dst").agg(total("support").alias("support")))
+
+
+def _sides(index: ForwardIndex) -> DataFrame:
+    return index.triangles().selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)", "1 AS support")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
-from tests.samples import write_tables
-from wedgework import settings
+from tests.samples import band, frame, rows, write_tables
+from wedgework import Graph, settings
+from wedgework.analytics import partitioning
 from wedgework.operators import blocks
 from wedgework.plans import groups
 
@@ -43,3 +46,18 @@ def test_pagerank_sends_no_score_for_the_sake_of_a_hub(large, values_sent, tmp_p
     scores = groups.triangle_pagerank(large, tables)
     assert_matches_sql(scores, groups.TRIANGLE_PAGERANK_SQL, tables)
     assert max(values_sent) <= 2 * 500
+
+
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_swaps_between_shards_shuffle_no_edges(large, id_type):
+    arcs, shuffled = band(200, 30), []
+    pairs = frame(large, arcs).selectExpr(*(f"cast({end} AS {id_type})" for end in ("src", "dst")))
+    for refinements in (0, 1):
+        with stages_run(large) as stages:
+            placed = partitioning.triangle_cut_partition(
+                Graph.from_arcs(pairs), 4, grouping_steps=1, refinements=refinements
+            )
+            shard = {int(vertex): number for vertex, number in rows(placed)}
+        assert Counter(shard.values()) == dict.fromkeys(range(4), 50)
+        shuffled.append(sum(stage.rows_shuffled for stage in stages))
+    assert shuffled[1] - shuffled[0] < len(arcs)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.analytics.propagation import spread_labels
 from wedgework.functions.numbers import quotient, total, uniform_hash
 from wedgework.functions.rows import pooled, unfold
+from wedgework.functions.tasks import runs_in_tasks
+from wedgework.operators.blocks import Rows, Rule, Tally
 from wedgework.operators.edges import symmetrize
 from wedgework.operators.forward_index import ForwardIndex
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.ranking import with_position, with_sliced_position
 from wedgework.operators.skew import KeySizes, with_group_totals
-from wedgework.operators.triangles import edge_triangles
+from wedgework.operators.triangles import backed_edges
 from wedgework.operators.weighted_arcs import WeightedArcs
 from wedgework.sources.scratch import save
 
@@ -31,26 +34,29 @@ def triangle_cut_partition(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    edges = save(edge_triangles(graph, with_degrees=True))
-    supports = symmetrize(edges.frame)
-    ties = supports.where(F.col("support") > 0)
+    index = ForwardIndex.of(graph)
+    backed = save(backed_edges(index))
+    ties = symmetrize(graph.attach(backed.frame, graph.vertices, "src", "dst"))
     # Damping by degree keeps a hub from drawing the whole graph into its circle.
     closeness = F.ceil(F.col("support") * 1e6 / F.sqrt("dst_degree"))
-    arcs = WeightedArcs(graph, ties.withColumn("weight", closeness), 2 * edges.rows)
-    members = (
-        pooled(supports.selectExpr("src AS id", "support"), spread_labels(arcs, grouping_steps))
-        .groupBy("id")
-        .agg(F.coalesce(F.max("label"), "id").alias("circle"), F.sum("support").alias("support"))
-    )
-    lined_up = with_group_totals(members, "circle", density=F.sum("support") / F.count("*"))
-    placed = with_sliced_position(lined_up, graph.vertex_count, [F.desc("density"), "circle", "id"])
+    weights = {"weight": closeness, "second_weight": F.col("support")}
+    arcs = WeightedArcs(graph, ties.withColumns(weights), 2 * backed.rows)
+    ends = index.edges().select(each_end()), backed.frame.select(each_end(), "support")
+    circle = F.coalesce(F.max("label"), "id").alias("circle")
     shard = quotient(F.col("position") * shards, max(graph.vertex_count, 1)).cast("int")
-    assignment = save(placed.select("id", shard.alias("shard")))
-
-    pulls = ties.select("src", "dst", "support")
-    for step in range(refinements):
-        assignment = assignment.replace(_swap(graph, pulls, assignment.frame, seed + step))
-    return assignment.frame
+    with arcs.laid_out():
+        members = (
+            pooled(*ends, spread_labels(arcs, grouping_steps))
+            .groupBy("id")
+            .agg(circle, total("support").alias("support"))
+        )
+        lined_up = with_group_totals(members, "circle", density=F.sum("support") / F.count("*"))
+        order = [F.desc("density"), "circle", "id"]
+        placed = with_sliced_position(lined_up, graph.vertex_count, order)
+        assignment = save(placed.select("id", shard.alias("shard"), F.expr("support > 0 AS tied")))
+        for step in range(refinements):
+            assignment = assignment.replace(_swap(arcs, assignment.frame, seed + step))
+    return assignment.frame.drop("tied")
 
 
 def triangles_cut(graph: Graph, assignment: DataFrame) -> DataFrame:
@@ -70,26 +76,40 @@ def triangles_cut(graph: Graph, assignment: DataFrame) -> DataFrame:
     )
 
 
-def _swap(graph: Graph, pulls: DataFrame, assignment: DataFrame, seed: int) -> DataFrame:
+def _swap(arcs: WeightedArcs, assignment: DataFrame, seed: int) -> DataFrame:
     """Move the keenest vertices between each two shards, as many one way as the other."""
-    at_home = F.col("src_shard") == F.col("dst_shard")
-    favourite = F.max(F.struct("pull", "dst_shard"))
-    wishes = (
-        graph.attach(pulls, assignment, "src", "dst")
-        .groupBy("src", "src_shard", "dst_shard")
-        .agg(F.sum("support").alias("pull"))
-        .groupBy(F.col("src").alias("id"), F.col("src_shard").alias("home"))
-        .agg(
-            favourite["dst_shard"].alias("target"),
-            (favourite["pull"] - total(F.when(at_home, F.col("pull")))).alias("gain"),
-        )
-    )
+    shards = assignment.where("tied").selectExpr("id", "shard AS label")
+    wishes = arcs.step_from(shards, Rule(_pulls, _wishes, _favourites), "array<long>")
+    wishes = wishes.selectExpr("id", "int(value[0]) AS target", "value[1] AS gain")
     # Some sit each step out, or two friends would trade places with each other for ever.
-    keen = save(wishes.where((F.col("gain") > 0) & (uniform_hash(seed, "id") < 0.75))).frame
+    keen = wishes.where((F.col("gain") > 0) & (uniform_hash(seed, "id") < 0.75))
+    keen = save(keen.join(assignment.selectExpr("id", "shard AS home"), "id")).frame
     route = ["home", "target"]
     queues = KeySizes.count(keen, route)
     queued = with_position(keen, route, [F.desc("gain"), "id"], hot=queues.hot(route))
     oncoming = queues.frame.toDF("target", "home", "oncoming")
     moves = queues.lookup(queued, oncoming, route).where(F.col("position") < F.col("oncoming"))
     moved = assignment.join(moves.select("id", "target"), "id", "left")
-    return moved.select("id", F.coalesce("target", "shard").alias("shard"))
+    return moved.select("id", F.coalesce("target", "shard").alias("shard"), "tied")
+
+
+@runs_in_tasks
+def _pulls(rows: Rows, shards: np.ndarray) -> Tally:
+    """By vertex and shard, the support of its ties there, and the part of it that is at home."""
+    pulled = np.repeat(np.arange(len(rows.owners)), rows.lengths)
+    towards, supports = shards[rows.partners[0]], rows.second_weights
+    at_home = towards == shards[rows.owners][pulled]
+    return Tally(pulled, towards, np.c_[supports, supports * at_home])
+
+
+def _favourites(pulls: Tally) -> Tally:
+    """Each vertex's strongest pull, to the last shard on a tie, beside the pull of its home."""
+    starts, lengths = pulls.runs()
+    best = pulls.at(np.lexsort((pulls.amount[:, 0], pulls.owner))[starts + lengths - 1])
+    at_home = np.add.reduceat(pulls.amount[:, 1], starts)
+    return best._replace(amount=np.c_[best.amount[:, 0], at_home])
+
+
+def _wishes(favourites: Tally) -> np.ndarray:
+    """The shard that each vertex would rather be in, and what it would gain there."""
+    return np.c_[favourites.key, favourites.amount[:, 0] - favourites.amount[:, 1]]

@@ -38,6 +38,8 @@ _PARCEL_TYPES = {
     "measure": "int64",
 }
 
+WEIGHTS = ("weight", "second_weight")
+
 
 class Rows(NamedTuple):
     """The rows of one block, owner by owner. Owners and partners are places among the values.
@@ -50,6 +52,7 @@ class Rows(NamedTuple):
     lengths: np.ndarray
     partners: np.ndarray
     weights: np.ndarray | None = None
+    second_weights: np.ndarray | None = None
 
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """For each owner, the total of a term per row."""
@@ -106,6 +109,8 @@ class Blocks:
     count: int
     rows: DataFrame
     routes: DataFrame
+    hubs: np.ndarray
+    run_bits: int
 
     def step(self, rule: Rule, state: DataFrame | None, ending: Rule | None = None) -> DataFrame:
         """The next state, or the first. The last step follows the rule of its ``ending``."""
@@ -118,6 +123,12 @@ class Blocks:
         sent = _per_block(partial(_scatter, rule, self.count), self.routes, state)
         return _per_block(gather, rows, sent.repartitionById(self.count, "block"))
 
+    def step_from(self, labels: DataFrame, ending: Rule) -> DataFrame:
+        """The last state of a single step that reads ``(id, label)``, given for just these ids."""
+        dealt = labels.select("id", "label", _home(F.col("id"), self.count, self.run_bits))
+        state = _per_block(partial(_start, self.hubs), dealt.repartitionById(self.count, "block"))
+        return self.step(Rule(ending.tally, lambda given: given.key), state, ending)
+
     def values(self, ending: Rule, last: DataFrame, data_type: str) -> DataFrame:
         """``(id, value)`` from the stored last state."""
         shares = _per_block(partial(_forward, ending, self.count), last.where("kind = 'share'"))
@@ -130,7 +141,7 @@ class Blocks:
 def in_blocks(
     rows: DataFrame, count: int, hubs: DataFrame | None, *, run_bits: int = 0
 ) -> Iterator[Blocks]:
-    """Cut ``(id, *partners[, weight])`` into ``count`` blocks, which are cached for the while.
+    """Cut ``(id, *partners[, *WEIGHTS])`` into ``count`` blocks, which are cached for the while.
 
     Ids are 64-bit, and every partner is the ``id`` of some row. ``hubs`` is ``KeySizes.hot`` of
     the ids. Ids that differ only in their lowest ``run_bits`` share a home.
@@ -153,7 +164,7 @@ def in_blocks(
         # Spark knows how a cached table is partitioned only once it has been computed.
         for table in tables:
             table.persist(StorageLevel.DISK_ONLY).count()
-        yield Blocks(count, *tables)
+        yield Blocks(count, *tables, hub_ids, run_bits)
     finally:
         for table, saved in zip(tables, (laid, routes)):
             table.unpersist()
@@ -190,7 +201,7 @@ def _lay_out(
     hubs: np.ndarray, count: int, run_bits: int, here: int, table: pa.Table
 ) -> Iterator[_Parcel]:
     """Number the ids of a block by their homes, the hubs last, and ask each home for its values."""
-    names = [name for name in table.column_names if name not in ("block", "weight")]
+    names = [name for name in table.column_names if name not in ("block", *WEIGHTS)]
     ids, places = np.unique(np.concatenate([table[name] for name in names]), return_inverse=True)
     homes = np.where(np.isin(ids, hubs), count, hash_ids(ids >> run_bits) % count)
     by_home = np.argsort(homes.astype(np.min_scalar_type(count)), kind="stable")
@@ -201,7 +212,7 @@ def _lay_out(
 
     order = np.argsort(places[0].astype(np.int64) << 32 | places[1])
     owners, lengths = np.unique(places[0], return_counts=True)
-    weights = [table["weight"].to_numpy()[order]] if "weight" in table.column_names else []
+    weights = [table[name].to_numpy()[order] for name in WEIGHTS if name in table.column_names]
     yield _Parcel(here, "rows", _packed(own_hubs, owners, lengths, places[1:, order], *weights))
     yield _Parcel(here, "ids", _packed(np.diff(ids, prepend=0)))
     for home, wanted in enumerate(requests):
@@ -217,6 +228,14 @@ def _route(here: int, requests: pa.Table) -> Iterator[_Parcel]:
     yield _Parcel(here, "route", _packed(readers, ends, np.diff(places, prepend=0).astype("i4")))
 
 
+def _start(hubs: np.ndarray, here: int, table: pa.Table) -> Iterator[_Parcel]:
+    ids, labels = (column.to_numpy() for column in table.select(["id", "label"]).sort_by("id"))
+    is_hub = np.isin(ids, hubs)
+    yield _Parcel(here, "own", _packed(labels[~is_hub]))
+    if is_hub.any():
+        yield _Parcel(here, "share", _packed(*Tally(ids, labels, np.ones_like(ids)).at(is_hub)))
+
+
 def _scatter(
     rule: Rule, count: int, here: int, routes: pa.Table, state: pa.Table
 ) -> Iterator[_Parcel]:

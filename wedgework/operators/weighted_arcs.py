@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wedgework import settings
-from wedgework.operators.blocks import Rule, in_blocks
+from wedgework.operators.blocks import WEIGHTS, Blocks, Rule, in_blocks
 from wedgework.operators.graph import Graph
 from wedgework.operators.ranking import with_sliced_position
 from wedgework.operators.skew import KeySizes, Side, lookup
@@ -20,22 +23,39 @@ _STEPS_PER_PLAN = 4
 class WeightedArcs:
     """At most ``count`` rows ``(src, dst, weight)``, along both directions of edges of a graph.
 
-    Inside the steps a vertex goes by a 64-bit number. The numbers are in the order of the ids.
+    Inside the steps a vertex goes by a 64-bit number. The numbers are in the order of the ids. The
+    rows may have a ``second_weight``, so that two algorithms can share one layout.
     """
 
     def __init__(self, graph: Graph, arcs: DataFrame, count: int):
-        self.frame, self._count = arcs.select("src", "dst", "weight"), count
+        weights = [name for name in WEIGHTS if name in arcs.columns]
+        self.frame, self._count, self._blocks = arcs.select("src", "dst", *weights), count, None
         self._id_type, self._numbers = arcs.schema["src"].dataType, None
         if isinstance(self._id_type, IntegralType):
-            self._rows = arcs.selectExpr("bigint(src) AS id", "bigint(dst) AS dst", "weight")
+            self._rows = arcs.selectExpr("bigint(src) AS id", "bigint(dst) AS dst", *weights)
             self._sizes = graph.rough_degrees
         else:
             ids = graph.vertices.select("id")
             self._numbers = save(with_sliced_position(ids, graph.vertex_count, ["id"]))
             numbered = graph.attach(self.frame, self._numbers.frame, "src", "dst")
-            self._rows = numbered.selectExpr("src_position AS id", "dst_position AS dst", "weight")
+            self._rows = numbered.selectExpr("src_position AS id", "dst_position AS dst", *weights)
             self._sizes = KeySizes.count(self._rows, ["id"])
 
+    @contextmanager
+    def laid_out(self, value_bytes: int = 8) -> Iterator[Blocks]:
+        """Cut the arcs into blocks, once for all the steps that are taken inside."""
+        if self._blocks is not None:
+            yield self._blocks
+            return
+        # An arc takes a task the room of two rows, and more if it brings a wide value.
+        room = self._count * (2 + value_bytes // 32)
+        count = settings.partitions_for(self.frame.sparkSession, room)
+        try:
+            with in_blocks(self._rows, count, self._sizes.hot(["id"])) as self._blocks:
+                yield self._blocks
+        finally:
+            self._blocks = None
+
     def iterate(
         self,
         rule: Rule,
@@ -47,9 +67,7 @@ class WeightedArcs:
     ) -> DataFrame:
         """``(id, value)`` after one or more steps. The last may have a rule of its own."""
         spark, ending, state = self.frame.sparkSession, ending or rule, None
-        # An arc takes a task the room of two rows, and more if it brings a wide value.
-        count = settings.partitions_for(spark, self._count * (2 + value_bytes // 32))
-        with in_blocks(self._rows, count, self._sizes.hot(["id"])) as blocks:
+        with self.laid_out(value_bytes) as blocks:
             for done in range(1, steps + 1):
                 state = blocks.step(rule, state, ending if done == steps else None)
                 if done == steps or done % _STEPS_PER_PLAN == 0:
@@ -57,6 +75,15 @@ class WeightedArcs:
                         state = save(state).frame
         return self.named(blocks.values(ending, state, data_type), "id")
 
+    def step_from(self, labels: DataFrame, rule: Rule, data_type: str) -> DataFrame:
+        """``(id, value)`` after one step that reads ``(id, label)`` of just the ends of arcs."""
+        if self._numbers is not None:
+            labels = labels.join(self._numbers.frame, "id").selectExpr("position AS id", "label")
+        numbered = labels.selectExpr("bigint(id) AS id", "label")
+        with self.laid_out() as blocks, freeing_shuffles(labels.sparkSession):
+            state = save(blocks.step_from(numbered, rule)).frame
+        return self.named(blocks.values(rule, state, data_type), "id")
+
     def named(self, rows: DataFrame, column: str) -> DataFrame:
         """Turn the vertex numbers in a column into ids."""
         if self._numbers is None:

@@ -6,13 +6,16 @@ from collections import Counter
 
 import pytest
 
+from tests import brute_force
 from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
-from tests.samples import band, frame, rows, write_tables
+from tests.samples import START, Event, band, event_frame, frame, rows, write_tables
 from wedgework import Graph, settings
 from wedgework.analytics import partitioning
+from wedgework.jobs.stored_graph import VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks
 from wedgework.plans import groups
+from wedgework.sources.store import Store
 
 
 @pytest.fixture
@@ -61,3 +64,19 @@ def test_swaps_between_shards_shuffle_no_edges(large, id_type):
         assert Counter(shard.values()) == dict.fromkeys(range(4), 50)
         shuffled.append(sum(stage.rows_shuffled for stage in stages))
     assert shuffled[1] - shuffled[0] < len(arcs)
+
+
+def test_a_large_batch_leaves_most_of_the_stored_graph_in_place(large, tmp_path):
+    arcs = band(2000, 8)
+    stored = StoredGraph(Store(large, str(tmp_path)), [VERTEX_TRIANGLES])
+    stored.load_crawl(frame(large, arcs))
+    added, removed = [(v, v + 9) for v in range(0, 1800, 9)], arcs[::80]
+    changes = [(*arc, "add") for arc in added] + [(*arc, "remove") for arc in removed]
+    events = [Event(number, *change, START, START) for number, change in enumerate(changes)]
+    stored.apply_events(event_frame(large, events[::2]))
+    with stages_run(large) as stages:
+        stored.apply_events(event_frame(large, events[1::2]))
+    triangles = brute_force.triangles([*set(arcs) - set(removed), *added])
+    expected = Counter(vertex for corners in triangles for vertex in corners)
+    assert dict(rows(stored.store.read(VERTEX_TRIANGLES))) == expected
+    assert sum(stage.rows_shuffled for stage in stages) < 5 * len(arcs)

@@ -2,7 +2,8 @@
 
 Arc events lead to edge changes, rows ``(src, dst, change)`` with ``src <= dst`` and a change of +1
 or -1; those lead to degree changes and to triangle changes. While a batch is small enough to be
-broadcast, only the stored rows around it are read.
+broadcast, only the stored rows around it are read. A larger one scans them all, and sifts out most
+of the others before they are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from wedgework.functions.rows import pooled
 from wedgework.operators.edges import adjacency, canonicalize, drop_loops, symmetrize
 from wedgework.operators.graph import Graph, each_end
 from wedgework.operators.neighbors import common_neighbors
-from wedgework.operators.skew import Side, balanced_join
+from wedgework.operators.skew import Side, balanced_join, sparse_left_join
 from wedgework.sources.scratch import Saved, save
 from wedgework.sources.store import View
 
@@ -123,11 +124,12 @@ def triangle_changes(
     edge never existed. Any other is counted at the changed edge that faces its largest corner.
     """
     edge_key, vertex_key = [*scope, "src", "dst"], [*scope, "id"]
-    both_ways = Side(adjacency(changes.frame), 2 * changes.bytes)
+    both_ways = adjacency(changes.frame)
+    removed = Side(both_ways.where(F.col("change") < 0), 2 * changes.bytes)
 
     def old_and_new(keys: Side) -> DataFrame:
-        old = balanced_join(Side(stored_adjacency.around(keys)), both_ways, edge_key, "left")
-        new = both_ways.frame.where(F.col("change") > 0)
+        old = sparse_left_join(Side(stored_adjacency.around(keys)), removed, edge_key)
+        new = both_ways.where(F.col("change") > 0)
         return drop_loops(old.fillna({"change": 0}).unionByName(new))
 
     untouched = balanced_join(Side(stored_degrees.whole()), Side.of(degrees), vertex_key, "anti")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wedgework import settings
-from wedgework.operators.skew import Side, balanced_join, matching
+from wedgework.operators.skew import Side, balanced_join, matching, sifted, sparse_left_join
 from wedgework.sources.files import Location, OwnLocation
 
 DELETED = "deleted"
@@ -108,7 +108,15 @@ class Store:
             rows = self._newest_rows(table, folders)
         else:
             rows = self._newest_matches(table, folders, keys)
-        return rows.where(~F.col(DELETED)).drop(DELETED)
+        return _existing(rows)
+
+    def read_sifted(self, table: Table, keys: Side | None = None) -> DataFrame:
+        """At least the current rows with the given keys, which may be too many to broadcast.
+
+        Without keys that is all rows, of which few but the changed ones are shuffled.
+        """
+        folders = self._tables.get(table.name, [])
+        return _existing(self._newest_rows(table, folders, keys, sparse=keys is None))
 
     def view(self, table: Table, where: Column | str = "true") -> View:
         return View(self, table, where)
@@ -158,20 +166,25 @@ class Store:
             bound *= 2
         return bisect_left(range(bound), True, key=lambda n: not self._manifest(n).exists()) - 1
 
-    def _newest_rows(self, table: Table, folders: list[_Folder]) -> DataFrame:
+    def _newest_rows(
+        self, table: Table, folders: list[_Folder], keys: Side | None = None, sparse: bool = False
+    ) -> DataFrame:
         """The rows that no later one of these folders replaces, deletions included."""
         rows = self._scan(table, folders)
+        if keys is not None:
+            rows = sifted(rows, keys)
         columns = rows.columns[:-1]
         if table.key and len(folders) > 1:
             changed = self._scan(table, folders[1:]).groupBy(*table.key)
             newest = changed.agg(F.max("_version").alias("_newest"))
-            # While the changes are few this is a broadcast, and the full table is only scanned.
-            rows = balanced_join(
-                Side(rows, hot=() if table.unique else "count"),
-                Side.at_most(newest, sum(folder.rows for folder in folders[1:])),
-                table.key,
-                "left",
-            ).where("_version >= coalesce(_newest, 0)")
+            changes = sum(folder.rows for folder in folders[1:])
+            sides = Side(rows, hot=() if table.unique else "count"), Side.at_most(newest, changes)
+            # While the changes are few, the rest of the table is only scanned.
+            if sparse and 2 * changes < folders[0].rows:
+                rows = sparse_left_join(*sides, table.key)
+            else:
+                rows = balanced_join(*sides, table.key, "left")
+            rows = rows.where("_version >= coalesce(_newest, 0)")
         return rows.select(*columns)
 
     def _newest_matches(self, table: Table, folders: list[_Folder], keys: DataFrame) -> DataFrame:
@@ -247,15 +260,23 @@ class View:
     where: Column | str
 
     def whole(self) -> DataFrame:
-        return self.store.read(self.table).where(self.where)
+        return self.store.read_sifted(self.table).where(self.where)
 
     def around(self, keys: Side) -> DataFrame:
         """At least the rows with these keys, and no others if the keys are few."""
-        return self.store.read(self.table, keys.frame if keys.fits() else None).where(self.where)
+        if keys.fits():
+            return self.store.read(self.table, keys.frame).where(self.where)
+        if keys.bytes is None:
+            return self.whole()
+        return self.store.read_sifted(self.table, keys).where(self.where)
 
     def matching(self, keys: Side) -> DataFrame:
         """Just the rows with these keys, each of which names at most one row."""
-        return self.around(keys) if keys.fits() else matching(self.whole(), keys)
+        return self.around(keys) if keys.fits() else matching(self.around(keys), keys)
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
 def _bucket(table: Table, buckets: int) -> Column:

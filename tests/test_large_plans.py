@@ -80,3 +80,10 @@ def test_a_large_batch_leaves_most_of_the_stored_graph_in_place(large, tmp_path)
     expected = Counter(vertex for corners in triangles for vertex in corners)
     assert dict(rows(stored.store.read(VERTEX_TRIANGLES))) == expected
     assert sum(stage.rows_shuffled for stage in stages) < 5 * len(arcs)
+
+
+def test_no_label_is_sent_for_the_sake_of_a_hub(large, values_sent, tmp_path):
+    tables = write_tables(tmp_path, {"follow_arcs": couples_around_hubs(500)})
+    labels = groups.triangle_label_propagation(large, tables)
+    assert_matches_sql(labels, groups.TRIANGLE_LABEL_PROPAGATION_SQL, tables)
+    assert max(values_sent) <= 2 * 500

@@ -14,6 +14,8 @@ from wedgework import Graph, settings
 from wedgework.analytics import partitioning
 from wedgework.jobs.stored_graph import VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks
+from wedgework.operators.neighbors import common_neighbors
+from wedgework.operators.skew import Side
 from wedgework.plans import groups
 from wedgework.sources.store import Store
 
@@ -87,3 +89,18 @@ def test_no_label_is_sent_for_the_sake_of_a_hub(large, values_sent, tmp_path):
     labels = groups.triangle_label_propagation(large, tables)
     assert_matches_sql(labels, groups.TRIANGLE_LABEL_PROPAGATION_SQL, tables)
     assert max(values_sent) <= 2 * 500
+
+
+def test_common_neighbours_are_tested_against_each_edge_once(large):
+    arcs = [*band(1000, 3), *((hub, vertex) for hub in (-1, 5000) for vertex in range(0, 1000, 2))]
+    arcs.append((-1, 5000))
+    edges, around = brute_force.edges(arcs), brute_force.neighbors(arcs)
+    marked = Graph.from_edges(frame(large, edges).selectExpr("*", "src src_mark", "dst dst_mark"))
+    pairs = [(-1, vertex) for vertex in range(300)] + [(v, v + 4) for v in range(300)]
+    with stages_run(large) as stages:
+        found = common_neighbors(marked, Side.at_most(frame(large, pairs), len(pairs))).collect()
+    assert sorted((*sorted((row.src, row.dst)), row.via) for row in found) == sorted(
+        (src, dst, via) for src, dst in pairs for via in around[src] & around[dst]
+    )
+    assert all((r.src_link, r.dst_link) == ((r.src, r.via), (r.dst, r.via)) for r in found)
+    assert sum(stage.rows_shuffled >= 2 * len(edges) for stage in stages) <= 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.comparison import assert_matches_sql, stages_run
@@ -12,7 +13,7 @@ from tests.conftest import session_with
 from tests.samples import START, Event, band, event_frame, frame, rows, write_tables
 from wedgework import Graph, settings
 from wedgework.analytics import partitioning
-from wedgework.jobs.stored_graph import VERTEX_TRIANGLES, StoredGraph
+from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.skew import Side
@@ -104,3 +105,17 @@ def test_common_neighbours_are_tested_against_each_edge_once(large):
     )
     assert all((r.src_link, r.dst_link) == ((r.src, r.via), (r.dst, r.via)) for r in found)
     assert sum(stage.rows_shuffled >= 2 * len(edges) for stage in stages) <= 1
+
+
+def test_a_large_crawl_is_written_once(large, tmp_path, monkeypatch):
+    arcs, paths, write = band(2000, 3), [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path)
+    )
+    stored = StoredGraph(Store(large, str(tmp_path)), [TOTALS])
+    stored.load_crawl(frame(large, [*arcs, (1, 0), (7, 7), (7, 7), (None, 3)]))
+    assert rows(stored.totals()) == [(len(arcs), len(brute_force.triangles(arcs)), 0, 0)]
+    assert stored.store.read(ADJACENCY).count() == 2 * len(arcs) + 1
+    for name in ("arcs", "adjacency"):
+        assert any((tmp_path / name).glob("*/bucket=*"))
+        assert sum(f"{tmp_path}/{name}/" in path for path in paths) == 1

@@ -26,7 +26,7 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.skew import Side
 from wedgework.operators.triangles import vertex_triangles
 from wedgework.sources.scratch import save
-from wedgework.sources.store import DELETED, Store, Table
+from wedgework.sources.store import DELETED, Counted, Store, Table
 
 ARCS = Table(
     "arcs",
@@ -84,7 +84,11 @@ class StoredGraph:
             graph = Graph.from_edges(merge_directions(arcs).drop("arc_rows"))
             distinct_arcs, derived = graph.adjacency().where("src_follows"), self._derive(graph)
         undecided = ["true AS present", "NULL AS event_time", "NULL AS event_id"]
-        self.store.commit({ARCS: distinct_arcs.selectExpr("src", "dst", *undecided), **derived})
+        crawled = distinct_arcs.selectExpr("src", "dst", *undecided)
+        if derived:
+            # The edges are in storage by now, so counting them takes only a scan.
+            crawled = Counted(crawled, crawled.count())
+        self.store.commit({ARCS: crawled, **derived})
 
     def apply_events(self, events: DataFrame, *, batch_id: int | None = None) -> None:
         """Apply a batch of add and remove events, as one new version of all tables.
@@ -115,13 +119,9 @@ class StoredGraph:
         figures = ["edges", "triangles", "created", "destroyed"]
         return latest_figures(self.store.read(TOTALS), figures)
 
-    def _derive(self, graph: Graph) -> dict[Table, DataFrame]:
+    def _derive(self, graph: Graph) -> dict[Table, DataFrame | Counted]:
         """The whole contents of each derived table, computed from scratch."""
-        contents = {
-            ADJACENCY: graph.adjacency(),
-            DEGREES: graph.vertices,
-            DEGREE_LOG: self.store.read(DEGREE_LOG),
-        }
+        contents = {**graph_tables(graph), DEGREE_LOG: self.store.read(DEGREE_LOG)}
         if VERTEX_TRIANGLES in self.tables:
             contents[VERTEX_TRIANGLES] = vertex_triangles(graph).where("triangles > 0")
         if TOTALS in self.tables:
@@ -168,6 +168,14 @@ class StoredGraph:
         )
 
 
+def graph_tables(graph: Graph) -> dict[Table, Counted]:
+    """What a graph puts into ``ADJACENCY`` and ``DEGREES``."""
+    return {
+        ADJACENCY: Counted(graph.adjacency(), graph.degrees.total),
+        DEGREES: Counted(graph.vertices, graph.vertex_count),
+    }
+
+
 def _degree_updates(degrees: DataFrame) -> dict[Table, DataFrame]:
     old, new = F.col("old_degree"), F.col("new_degree")
     kind = F.when(old == 0, "insert").when(new == 0, "delete").otherwise("update")

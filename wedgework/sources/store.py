@@ -43,6 +43,9 @@ _LARGE_BASE = 10
 MAX_BUCKETS = 4096
 _BUCKETS_PER_TASK = 4
 
+# Vertex ids rarely fill their 64 bits, and only an entropy coder leaves out the rest.
+_WRITE_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -61,6 +64,13 @@ class Table:
     vertex: str | None = None
 
 
+class Counted(NamedTuple):
+    """Rows to commit whose number is known, which spares a large table from being written twice."""
+
+    frame: DataFrame
+    rows: int
+
+
 class _Folder(NamedTuple):
     name: str
     rows: int
@@ -123,7 +133,7 @@ class Store:
 
     def commit(
         self,
-        changes: Mapping[Table, DataFrame],
+        changes: Mapping[Table, DataFrame | Counted],
         *,
         batch_id: int | None = None,
         expected_rows: Mapping[Table, int] | None = None,
@@ -135,7 +145,9 @@ class Store:
 
         @inheritable_thread_target(self.spark)
         def write(table: Table) -> tuple[str, list[_Folder]]:
-            written = self._write(table, changes[table], self.version + 1)
+            given = changes[table]
+            rows, size = given if isinstance(given, Counted) else (given, 0)
+            written = self._write(table, rows, self.version + 1, size)
             if (expected := (expected_rows or {}).get(table, written.rows)) != written.rows:
                 raise ValueError(f"wrote {written.rows} rows to {table.name} instead of {expected}")
             return table.name, [folder for folder in (*self._merged(table), written) if folder.rows]
@@ -219,36 +231,47 @@ class Store:
             return [self._write(table, self.read(table), self.version)]
         return [base, self._write(table, self._newest_rows(table, changes), self.version)]
 
-    def _write(self, table: Table, rows: DataFrame, version: int) -> _Folder:
-        stamped = rows.select(
+    def _write(self, table: Table, rows: DataFrame, version: int, expected: int = 0) -> _Folder:
+        rows = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)),
             DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED),
-            F.lit(version).cast("long").alias("_version"),
         )
+        if self._needs_buckets(table, expected):
+            return self._write_buckets(table, rows, version, expected)
         observation = Observation()
-        counted = stamped.observe(observation, F.count("*").alias("rows"))
-        flat, bucketed = (OwnLocation(self.root / table.name, f"{version:010d}") for _ in range(2))
-        counted.write.parquet(str(flat))
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        flat = OwnLocation(self.root / table.name, f"{version:010d}")
+        _stamped(counted, version).write.options(**_WRITE_OPTIONS).parquet(str(flat))
         written = _Folder(flat.name, observation.get["rows"])
 
         # Only now is the size known. A large folder is written again, in buckets.
-        shares = written.rows // settings.task_rows(self.spark)
-        if table.vertex is None or not shares:
-            return written
+        if self._needs_buckets(table, written.rows):
+            rows = self._scan(table, [written]).drop("_version")
+            written = self._write_buckets(table, rows, version, written.rows)
+            flat.remove()
+        return written
+
+    def _needs_buckets(self, table: Table, size: int) -> bool:
+        return table.vertex is not None and size >= settings.task_rows(self.spark)
+
+    def _write_buckets(self, table: Table, rows: DataFrame, version: int, size: int) -> _Folder:
+        shares = size // settings.task_rows(self.spark)
         buckets = min(1 << (_BUCKETS_PER_TASK * shares - 1).bit_length(), MAX_BUCKETS)
+        bucket, observation = _bucket(table, buckets), Observation()
+        folder = OwnLocation(self.root / table.name, f"{version:010d}")
         # Cutting by range splits a hub's bucket over several tasks.
+        dealt = rows.repartitionByRange(shares + 1, bucket, F.xxhash64(*rows.columns))
         (
-            self._scan(table, [written])
-            .withColumn("bucket", _bucket(table, buckets))
-            .repartitionByRange(shares + 1, "bucket", F.xxhash64(*stamped.columns))
-            .sortWithinPartitions("bucket", *stamped.columns)
-            .write.partitionBy("bucket")
-            .parquet(str(bucketed))
+            _stamped(dealt.observe(observation, F.count("*").alias("rows")), version)
+            .withColumn("bucket", bucket)
+            .sortWithinPartitions("bucket", *rows.columns)
+            .write.options(**_WRITE_OPTIONS)
+            .partitionBy("bucket")
+            .parquet(str(folder))
         )
-        flat.remove()
-        filled = set(bucketed.names())
+        filled = set(folder.names())
         empty = [number for number in range(buckets) if f"bucket={number}" not in filled]
-        return _Folder(bucketed.name, written.rows, buckets, empty)
+        return _Folder(folder.name, observation.get["rows"], buckets, empty)
 
 
 @dataclass(frozen=True)
@@ -279,5 +302,9 @@ def _existing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("_version", F.lit(version).cast("long"))
+
+
 def _bucket(table: Table, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(table.vertex).cast("long")), F.lit(buckets)).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wedgework.functions.numbers import floor_quotient, quotient
 from wedgework.functions.rows import pooled
 from wedgework.functions.times import micros
-from wedgework.jobs.stored_graph import ADJACENCY, DEGREES
+from wedgework.jobs.stored_graph import ADJACENCY, DEGREES, graph_tables
 from wedgework.operators.changes import new_edges
 from wedgework.operators.edges import canonicalize, dedup_edges, symmetrize
 from wedgework.operators.graph import Graph, each_end
@@ -47,7 +47,7 @@ def flag_wedge_closures(events: DataFrame, root: str, graph: Graph) -> DataStrea
     that comes again is not flagged again.
     """
     if not (opened := Store(graph.spark, root)).has(ADJACENCY):
-        opened.commit({ADJACENCY: graph.adjacency(), DEGREES: graph.vertices})
+        opened.commit(graph_tables(graph))
 
     def apply(store: Store, batch: DataFrame, batch_id: int) -> None:
         event_id = F.col("event.event_id")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrameWriter
 from tests import brute_force
 from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
-from tests.samples import START, Event, band, event_frame, frame, rows, write_tables
+from tests.samples import START, Event, band, event_frame, frame, graph, rows, write_tables
 from wedgework import Graph, settings
 from wedgework.analytics import partitioning
+from wedgework.estimates import closure
 from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks
 from wedgework.operators.neighbors import common_neighbors
@@ -119,3 +120,13 @@ def test_a_large_crawl_is_written_once(large, tmp_path, monkeypatch):
     for name in ("arcs", "adjacency"):
         assert any((tmp_path / name).glob("*/bucket=*"))
         assert sum(f"{tmp_path}/{name}/" in path for path in paths) == 1
+
+
+def test_pairs_are_classified_without_shuffling_the_graph(large):
+    arcs = band(4000, 10)
+    crawl, starts = graph(large, arcs), range(0, 3000, 20)
+    added = frame(large, [(v, v + gap) for v in starts for gap in (3, 18, 40)], "src int, dst int")
+    assert crawl.vertex_count == 4000
+    with stages_run(large) as stages:
+        assert closure._closed_pairs(crawl, added, 10) == {3: len(starts), 0: len(starts)}
+    assert max(stage.rows_shuffled for stage in stages) < len(arcs) / 2

@@ -12,10 +12,10 @@ from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import START, Event, band, event_frame, frame, graph, rows, write_tables
 from wedgework import Graph, settings
-from wedgework.analytics import partitioning
+from wedgework.analytics import communities, partitioning
 from wedgework.estimates import closure
 from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
-from wedgework.operators import blocks
+from wedgework.operators import blocks, components
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.skew import Side
 from wedgework.plans import groups
@@ -130,3 +130,23 @@ def test_pairs_are_classified_without_shuffling_the_graph(large):
     with stages_run(large) as stages:
         assert closure._closed_pairs(crawl, added, 10) == {3: len(starts), 0: len(starts)}
     assert max(stage.rows_shuffled for stage in stages) < len(arcs) / 2
+
+
+@pytest.fixture
+def links_per_task(monkeypatch) -> list[float]:
+    """For each pass that merges components, the links that one of its tasks holds."""
+    loads, merge = [], components._merge_within_tasks
+
+    def counting(links, *options):
+        merged = merge(links, *options)
+        loads.append(links.rows / merged.rdd.getNumPartitions())
+        return merged
+
+    monkeypatch.setattr(components, "_merge_within_tasks", counting)
+    return loads
+
+
+def test_a_task_of_triangle_communities_has_room_for_the_nodes_of_its_links(large, links_per_task):
+    found = rows(communities.triangle_communities(graph(large, band(1800, 2))))
+    assert {row[2:] for row in found} == {(0, 1, 3600)}
+    assert 3 * max(links_per_task) <= settings.task_rows(large)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import START, Event, band, event_frame, frame, graph, rows, write_tables
 from wedgework import Graph, settings
-from wedgework.analytics import communities, partitioning
+from wedgework.analytics import communities, motifs, partitioning
 from wedgework.estimates import closure
 from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks, components
@@ -150,3 +151,18 @@ def test_a_task_of_triangle_communities_has_room_for_the_nodes_of_its_links(larg
     found = rows(communities.triangle_communities(graph(large, band(1800, 2))))
     assert {row[2:] for row in found} == {(0, 1, 3600)}
     assert 3 * max(links_per_task) <= settings.task_rows(large)
+
+
+def test_motifs_are_counted_without_joining_degrees_or_supports_to_the_edges(large):
+    arcs = band(1000, 5)
+    with stages_run(large) as stages:
+        found = dict(rows(motifs.four_vertex_motifs(graph(large, arcs))))
+    shapes = {(3, 2): "path", (4, 3): "tailed_triangle", (5, 3): "diamond", (6, 3): "clique"}
+    expected = Counter(star=0, cycle=0)
+    for others in combinations(range(1, 16), 3):
+        links = [(a, b) for a, b in combinations((0, *others), 2) if b - a <= 5]
+        ends = Counter(end for link in links for end in link)
+        if len(ends) == 4 and len(links) >= 3:
+            expected[shapes[len(links), max(ends.values())]] += 1000
+    assert found == expected
+    assert sum(stage.rows_shuffled >= len(arcs) for stage in stages) <= 4

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wedgework.operators.edges import orient_by_degree, symmetrize
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.skew import KeySizes, Side, balanced_join
-from wedgework.operators.triangles import DEGREES, edge_triangles_of
+from wedgework.operators.triangles import vertex_triangles_of
 from wedgework.sources.scratch import save
 
 # For each shape, the denser shapes on the same four vertices and how many copies of it each holds.
@@ -30,27 +32,33 @@ def four_vertex_motifs(graph: Graph) -> DataFrame:
     """``(motif, vertex_sets)``: how many sets of four vertices form each connected shape.
 
     Stars, paths, tailed triangles and diamonds are far too many to list near a hub, and follow
-    from degrees and edge supports instead. Only cycles and cliques are searched for, both in
+    from degrees and triangle counts instead. Only cycles and cliques are searched for, in rough
     degree order. Copies inside denser shapes are subtracted at the end. See Pinar, Seshadhri and
     Vishal, "ESCAPE: Efficiently Counting All 5-Vertex Subgraphs" (2017).
     """
-    index = ForwardIndex.in_degree_order(graph, DEGREES)
-    support = F.col("support").cast(WIDE_INTEGER)
-    src_degree, dst_degree = F.col("src_degree"), F.col("dst_degree")
-    # A triangle's tail leaves a corner that two of its edges meet in, so each is counted twice.
-    on_edges = edge_triangles_of(index).select(
-        ((src_degree - 1).cast(WIDE_INTEGER) * (dst_degree - 1) - support).alias("path"),
-        (support * (src_degree + dst_degree - 4) / 2).alias("tailed_triangle"),
-        choose_two("support", WIDE_INTEGER).alias("diamond"),
+    index = ForwardIndex.of(graph)
+    fans = save(index.fans()).frame
+    vertices = save(vertex_triangles_of(index, fans)).frame
+    index = replace(index, degrees=KeySizes.of_stored(vertices.select("id", "degree")))
+    degree, triangles = F.col("degree"), F.col("triangles").cast(WIDE_INTEGER)
+    wide_fans = fans.where(F.size("tops") > 1).selectExpr(
+        "tops", "posexplode(slice(tops, 1, size(tops) - 1)) AS (place, c)"
     )
-    wide_fans = index.fans().where(F.size("tops") > 1)
-    extended = index.with_list_of(wide_fans.select("a", "tops", F.explode("tops").alias("c")), "c")
-    ends = pooled(*map(_shared_ends, _rising_paths(index)))
+    above = wide_fans.selectExpr("c", "slice(tops, place + 2, size(tops)) AS tops")
+    extended = index.with_list_of(above.groupBy("c", "tops").count(), "c")
     parts = [
-        on_edges,
-        graph.vertices.select(choose_three("degree").alias("star")),
-        ends.select(choose_two("paths", WIDE_INTEGER).alias("cycle")),
-        extended.select(F.size(F.array_intersect("tops", "neighbors")).alias("clique")),
+        vertices.select(
+            choose_three("degree").alias("star"),
+            (triangles * (degree - 2)).alias("tailed_triangle"),
+            # Three walks over three edges go round each triangle, and are no paths.
+            (-triangles).alias("path"),
+        ),
+        _walks_over_edges(index).toDF("path"),
+        _linked_ends(index, fans).select(
+            choose_two("paths", WIDE_INTEGER).alias("cycle"),
+            choose_two("support", WIDE_INTEGER).alias("diamond"),
+        ),
+        extended.selectExpr("count * size(array_intersect(tops, neighbors)) AS clique"),
     ]
     sums = [part.agg(*(F.sum(name).alias(name) for name in part.columns)) for part in parts]
     copies = pooled(*sums).agg(
@@ -102,7 +110,31 @@ def butterflies(links: DataFrame) -> DataFrame:
     return vertices["src"].join(counts, "no", "left").drop("no").fillna({"butterflies": 0})
 
 
-def _rising_paths(index: ForwardIndex) -> list[DataFrame]:
+def _walks_over_edges(index: ForwardIndex) -> DataFrame:
+    """Terms that add up to the ways of extending an edge by another one at each end."""
+    degrees = Side.of(index.degrees.table)
+    lists = balanced_join(Side(index.frame), degrees, ["id"])
+    below = lists.selectExpr("explode(neighbors) AS id", "degree - 1 AS onward")
+    walks = F.sum("onward").cast(WIDE_INTEGER) * (F.max("degree") - 1)
+    return pooled(below, degrees.frame).groupBy("id").agg(walks).drop("id")
+
+
+def _linked_ends(index: ForwardIndex, fans: DataFrame) -> DataFrame:
+    """The rising ``paths`` between two ends, and the ``support`` of their edge if they have one.
+
+    Each of those paths closes a triangle on the edge. Its other triangles are those of its fan.
+    """
+    edges = pooled(
+        index.frame.selectExpr("id AS low", "neighbors AS tops", "0 AS fan"),
+        fans.selectExpr("a AS low", "array(b) AS tops", "size(tops) AS fan"),
+    )
+    paths = F.count_if(F.col("fan").isNull())
+    figures = paths.alias("paths"), (paths + F.sum("fan")).alias("support")
+    parts = _rising_paths(index, edges)
+    return pooled(*(part.groupBy("low", "top").agg(*figures) for part in parts))
+
+
+def _rising_paths(index: ForwardIndex, *riders: DataFrame) -> list[DataFrame]:
     """``(low, middle, top)``: the paths of two edges whose last vertex outranks the other two.
 
     Two such paths with the same ends are a cycle of four, and every such cycle is one pair of
@@ -111,10 +143,12 @@ def _rising_paths(index: ForwardIndex) -> list[DataFrame]:
     The first table is partitioned by ``low`` while the paths are still lists, into as many tasks as
     they need once unfolded. The paths from hubs, if there are any, come as a second table. They all
     end at hubs, so they are best counted where they are found.
+
+    The ``riders`` are further rows ``(low, tops, ...)`` to be dealt and unfolded with the paths.
     """
     over_lower = index.tails().select("b", "a", "tail")
     over_higher = index.with_list_of(index.edges(), "dst").select("src", "dst", "neighbors")
-    fans = over_lower.union(over_higher).toDF("low", "middle", "tops")
+    fans = pooled(over_lower.union(over_higher).toDF("low", "middle", "tops"), *riders)
 
     lengths = index.frame.select("id", F.size("neighbors").alias("length"))
     sized = balanced_join(Side(lengths), Side.of(index.degrees.table), ["id"])
@@ -125,7 +159,7 @@ def _rising_paths(index: ForwardIndex) -> list[DataFrame]:
     else:
         ordinary = fans.join(hubs, "low", "anti").repartition(tasks, "low")
         parts = [ordinary, fans.join(hubs, "low", "semi")]
-    return [part.select("low", "middle", F.explode("tops").alias("top")) for part in parts]
+    return [part.withColumn("top", F.explode("tops")).drop("tops") for part in parts]
 
 
 def _shared_ends(paths: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ def list_triangles(graph: Graph) -> DataFrame:
 def vertex_triangles(graph: Graph) -> DataFrame:
     """``(id, degree, triangles)`` for every vertex, zeros included. Loops play no part."""
     index = ForwardIndex.of(graph)
+    return vertex_triangles_of(index, index.fans())
+
+
+def vertex_triangles_of(index: ForwardIndex, fans: DataFrame) -> DataFrame:
+    """:func:`vertex_triangles` from an index and its fans that are there already."""
 
     def shares(rows: DataFrame, stems: list[str], tips: str, name: str) -> DataFrame:
         """Each stem of a row gets as many as the row has tips, and each tip gets one."""
@@ -73,7 +78,7 @@ def vertex_triangles(graph: Graph) -> DataFrame:
         return rows.select(F.size(tips).alias("tips"), members).select("id", share.alias(name))
 
     edge_ends = shares(index.frame, ["id"], "neighbors", "degree")
-    corners = shares(index.fans(), ["a", "b"], "tops", "triangles")
+    corners = shares(fans, ["a", "b"], "tops", "triangles")
     return (
         pooled(edge_ends, corners)
         .groupBy("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -17,6 +18,7 @@ from wedgework.analytics import communities, motifs, partitioning
 from wedgework.estimates import closure
 from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks, components
+from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.neighbors import common_neighbors
 from wedgework.operators.skew import Side
 from wedgework.plans import groups
@@ -166,3 +168,17 @@ def test_motifs_are_counted_without_joining_degrees_or_supports_to_the_edges(lar
             expected[shapes[len(links), max(ends.values())]] += 1000
     assert found == expected
     assert sum(stage.rows_shuffled >= len(arcs) for stage in stages) <= 4
+
+
+def test_a_dense_search_shuffles_few_bytes_per_wedge_and_stays_exact(large):
+    large.conf.set("spark.sql.shuffle.partitions", "64")
+    large.conf.unset(settings.TASK_ROWS)
+    large.conf.unset(settings.HOT_KEY_ROWS)
+    rng = random.Random(3)
+    ids = [rng.getrandbits(63) for _ in range(2000)]
+    arcs = [tuple(rng.sample(ids, 2)) for _ in range(80_000)]
+    index, around = ForwardIndex.of(graph(large, arcs)), brute_force.neighbors(arcs)
+    with stages_run(large) as stages:
+        found = index.count().first().triangles
+    assert 3 * found == sum(len(around[src] & around[dst]) for src, dst in brute_force.edges(arcs))
+    assert max(stage.bytes_shuffled for stage in stages) < 3.5 * index.wedge_count

@@ -28,6 +28,8 @@ from wedgework.sources.scratch import Saved, save
 # Above this many wedges per edge, a file of the index expands into too much work for one task.
 _DENSE_WEDGES_PER_EDGE = 16
 
+_MARKS = "transform(neighbors, c -> smallint(shiftright(hash(c), 16))) AS marks"
+
 
 @dataclass(frozen=True)
 class ForwardIndex:
@@ -109,18 +111,10 @@ class ForwardIndex:
 
         ``more`` are further SQL columns over a's ``neighbors`` and b's ``place`` among them.
         """
-        lists = self.frame
-        if self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count:
-            work = self.wedge_count // _DENSE_WEDGES_PER_EDGE
-            partitions = settings.partitions_for(lists.sparkSession, work)
-            lists = lists.repartition(partitions, *self.scope, "id")
-        entries = lists.selectExpr(
-            "*", "posexplode(slice(neighbors, 1, size(neighbors) - 1)) AS (place, b)"
-        )
         columns = ["id AS a", "b", "slice(neighbors, place + 2, size(neighbors)) AS tail"]
         if self._has_links:
             columns += ["links[place] AS ab", "slice(links, place + 2, size(links)) AS tail_links"]
-        return entries.select(*self.scope, *map(F.expr, [*columns, *more]))
+        return self._entries().select(*self.scope, *map(F.expr, [*columns, *more]))
 
     def wedges(self) -> DataFrame:
         """``(*scope, a, b, c)``: each pair of a's higher neighbours, whether linked or not."""
@@ -141,6 +135,8 @@ class ForwardIndex:
 
         ``tails`` restricts the search to some rows of :meth:`tails`; their columns are kept.
         """
+        if tails is None and self._is_dense and not (self._has_links or Side.of(self.lists).fits()):
+            return self._fans_by_marks()
         tails = tails or Side(self.tails())
         joined = self.with_list_of(tails.frame, "b", tails.bytes)
         # Going through a generator keeps the filter from computing each intersection again.
@@ -167,6 +163,45 @@ class ForwardIndex:
         """``(*scope, triangles)``. Without a scope that is always exactly one row."""
         return self.fans().groupBy(*self.scope).agg(total(F.size("tops")).alias("triangles"))
 
+    def _entries(self, *per_list: str) -> DataFrame:
+        """The lists with further SQL columns, once for each ``b`` but the last at its ``place``."""
+        lists = self.frame
+        if self._is_dense:
+            work = self.wedge_count // _DENSE_WEDGES_PER_EDGE
+            partitions = settings.partitions_for(lists.sparkSession, work)
+            lists = lists.repartition(partitions, *self.scope, "id")
+        return lists.selectExpr("*", *per_list).selectExpr(
+            "*", "posexplode(slice(neighbors, 1, size(neighbors) - 1)) AS (place, b)"
+        )
+
+    def _fans_by_marks(self) -> DataFrame:
+        """The same fans where the tails are long: they are shuffled as two bytes per vertex.
+
+        The few neighbours of b that bear a mark of the tail go back to a, whose list decides.
+        """
+        tails = self._entries(_MARKS).selectExpr(
+            *self.scope, "id AS a", "b", "slice(marks, place + 2, size(marks)) AS tail"
+        )
+        marked = replace(self, lists=replace(self.lists, frame=self.frame.selectExpr("*", _MARKS)))
+        alike = "filter(neighbors, (c, place) -> array_contains(shared, marks[place]))"
+        likely = (
+            marked.with_list_of(tails, "b")
+            .selectExpr("*", "explode(array(array_intersect(tail, marks))) AS shared")
+            .where("size(shared) > 0")
+            .selectExpr(*self.scope, "a", "b", f"{alike} AS likely")
+        )
+        lists = Side(self.frame.withColumnRenamed("id", "a"))
+        return (
+            balanced_join(Side(likely), lists, [*self.scope, "a"])
+            .selectExpr("*", "explode(array(array_intersect(neighbors, likely))) AS tops")
+            .where("size(tops) > 0")
+            .drop("likely", "neighbors")
+        )
+
+    @property
+    def _is_dense(self) -> bool:
+        return self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count
+
     @property
     def _has_links(self) -> bool:
         return "links" in self.frame.columns

@@ -182,3 +182,9 @@ def test_a_dense_search_shuffles_few_bytes_per_wedge_and_stays_exact(large):
         found = index.count().first().triangles
     assert 3 * found == sum(len(around[src] & around[dst]) for src, dst in brute_force.edges(arcs))
     assert max(stage.bytes_shuffled for stage in stages) < 3.5 * index.wedge_count
+
+
+def test_a_task_of_ego_circles_has_room_for_the_nodes_of_its_links(large, links_per_task):
+    found = rows(communities.ego_circles(graph(large, band(1200, 2))))
+    assert found == [(vertex, 4, 1, 4) for vertex in range(1200)]
+    assert 3 * max(links_per_task) <= settings.task_rows(large)

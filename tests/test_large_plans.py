@@ -188,3 +188,9 @@ def test_a_task_of_ego_circles_has_room_for_the_nodes_of_its_links(large, links_
     found = rows(communities.ego_circles(graph(large, band(1200, 2))))
     assert found == [(vertex, 4, 1, 4) for vertex in range(1200)]
     assert 3 * max(links_per_task) <= settings.task_rows(large)
+
+
+def test_a_task_of_connected_components_has_room_for_the_nodes_of_its_links(large, links_per_task):
+    found = rows(communities.connected_components(graph(large, band(1800, 2))))
+    assert found == [(vertex, 0, 1800, 1800) for vertex in range(1800)]
+    assert 3 * max(links_per_task) <= settings.task_rows(large)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -14,7 +15,7 @@ from tests.comparison import assert_matches_sql, stages_run
 from tests.conftest import session_with
 from tests.samples import START, Event, band, event_frame, frame, graph, rows, write_tables
 from wedgework import Graph, settings
-from wedgework.analytics import communities, motifs, partitioning
+from wedgework.analytics import communities, lifetimes, motifs, partitioning
 from wedgework.estimates import closure
 from wedgework.jobs.stored_graph import ADJACENCY, TOTALS, VERTEX_TRIANGLES, StoredGraph
 from wedgework.operators import blocks, components
@@ -194,3 +195,27 @@ def test_a_task_of_connected_components_has_room_for_the_nodes_of_its_links(larg
     found = rows(communities.connected_components(graph(large, band(1800, 2))))
     assert found == [(vertex, 0, 1800, 1800) for vertex in range(1800)]
     assert 3 * max(links_per_task) <= settings.task_rows(large)
+
+
+def test_edges_that_never_changed_are_shuffled_only_into_the_index(large):
+    early, one, two, three = (START + timedelta(days=days) for days in (-30_000, 1, 2, 3))
+    spans = {edge: [(None, None)] for edge in brute_force.edges(band(2000, 2))}
+    spans[10, 11], spans[10, 12] = [(None, one), (two, None)], [(early, None)]
+    spans[11, 12], spans[12, 13] = [(None, three)], [(one, two)]
+    history = frame(
+        large,
+        [(*edge, n, *span) for edge, held in spans.items() for n, span in enumerate(held, 1)],
+        "src long, dst long, span_no long, formed_at timestamp, broken_at timestamp",
+    )
+    with stages_run(large) as stages:
+        found = lifetimes.triangle_spans(history).toArrow().to_pylist()
+    assert len(found) == 2002
+    assert {tuple(row.values()) for row in found if row["formed_at"] or row["broken_at"]} == {
+        (9, 10, 11, 1, None, one),
+        (9, 10, 11, 2, two, None),
+        (10, 11, 12, 1, early, one),
+        (10, 11, 12, 2, two, three),
+        (11, 12, 13, 1, one, two),
+        (12, 13, 14, 1, one, two),
+    }
+    assert sum(stage.rows_shuffled >= len(spans) for stage in stages) == 1

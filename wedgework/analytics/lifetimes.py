@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.numbers import quotient
-from wedgework.functions.rows import unfold
+from wedgework.functions.rows import pooled, unfold
 from wedgework.operators.changes import usable_events
 from wedgework.operators.edges import adjacency, canonicalize, drop_loops, merge_directions
 from wedgework.operators.forward_index import ForwardIndex
 from wedgework.operators.graph import Graph
 from wedgework.operators.ranking import running_sum, with_position
-from wedgework.operators.skew import KeySizes, Side, balanced_join
+from wedgework.operators.skew import KeySizes, Side, balanced_join, lookup
 from wedgework.sources.scratch import save
 
 _EDGE, _TRIANGLE = ["src", "dst"], ["id_a", "id_b", "id_c"]
 
+# An edge's history as one number: 0 if it never changed, else four times the instant of its only
+# change plus the kind of that. Any longer history is null.
+_FORMED, _BROKEN = 1, 2
+
 
 def edge_spans(crawl: DataFrame, events: DataFrame) -> DataFrame:
     """``(src, dst, span_no, formed_at, broken_at)`` with ``src < dst``, numbered from 1.
@@ -55,34 +59,50 @@ def edge_spans(crawl: DataFrame, events: DataFrame) -> DataFrame:
 def triangle_spans(spans: DataFrame) -> DataFrame:
     """``(id_a, id_b, id_c, span_no, formed_at, broken_at)`` from stored :func:`edge_spans`.
 
-    The triangles are searched once, among all edges that ever held. Most have edges with a single
-    span each, which travel with the search. Only the others are joined to the spans again.
+    The triangles are searched once, among all edges that ever held. Most edges change at most once,
+    and that change travels with the search. Only the spans of the others are joined afterwards.
     """
-    once = F.max("formed_at").alias("formed_at"), F.max("broken_at").alias("broken_at")
-    ever = Graph.from_edges(spans.groupBy(*_EDGE).agg(F.count("*").alias("spans"), *once))
-
-    def of_sides(name: str) -> list[str]:
-        return [f"{side}.{name}" for side in ("ab", "ac", "bc")]
+    is_lasting = F.expr("formed_at IS NULL AND broken_at IS NULL")
+    dated = spans.where(~is_lasting)
+    history = F.expr(f"""if(count(*) > 1, NULL, max(CASE
+        WHEN broken_at IS NULL THEN try_multiply(unix_micros(formed_at), 4) + {_FORMED}
+        WHEN formed_at IS NULL THEN try_multiply(unix_micros(broken_at), 4) + {_BROKEN} END))""")
+    changed = dated.groupBy(*_EDGE).agg(history.alias("history"))
+    changed = save(changed, eventful=F.count_if(F.col("history").isNull()))
+    lasting = spans.where(is_lasting).selectExpr(*_EDGE, "0L AS history")
+    ever = Graph.from_stored_edges(pooled(changed.frame, lasting))
+    histories = [F.col(f"{side}.history") for side in ("ab", "ac", "bc")]
+
+    def instants(kind: int) -> list[Column]:
+        return [F.when(code.bitwiseAND(3) == kind, F.shiftright(code, 2)) for code in histories]
 
     corners = F.sort_array(F.array("a", "b", "c"))
     triangles = save(
-        ForwardIndex.of(ever, ["spans", "formed_at", "broken_at"])
+        ForwardIndex.of(ever, ["history"])
         .triangles()
         .select(
             *(corners[place].alias(name) for place, name in enumerate(_TRIANGLE)),
-            F.greatest(*of_sides("spans")).alias("spans"),
-            F.greatest(*of_sides("formed_at")).alias("formed_at"),
-            F.least(*of_sides("broken_at")).alias("broken_at"),
+            sum(code.isNotNull().cast("int") for code in histories).alias("known"),
+            F.timestamp_micros(F.greatest(*instants(_FORMED))).alias("formed_at"),
+            F.timestamp_micros(F.least(*instants(_BROKEN))).alias("broken_at"),
         )
-    ).frame
-    simple = triangles.where("spans = 1 AND (formed_at >= broken_at) IS NOT TRUE")
+    ).frame.where("(formed_at >= broken_at) IS NOT TRUE")
+    simple = triangles.where("known = 3").drop("known").withColumn("span_no", F.expr("1L"))
+
+    def ends(edges: Column) -> Column:
+        return unfold(["instant", "change"], [("formed_at", edges), ("broken_at", -edges)])
 
+    others = triangles.where("known < 3")
     sides = unfold(_EDGE, [("id_a", "id_b"), ("id_a", "id_c"), ("id_b", "id_c")])
-    others = Side(triangles.where("spans > 1").select(*_TRIANGLE, sides), hot="count")
-    ends = unfold(["instant", "change"], [("formed_at", F.lit(1)), ("broken_at", F.lit(-1))])
-    changes = balanced_join(others, Side(spans, hot="count"), _EDGE).select(*_TRIANGLE, ends)
+    eventful = changed.frame.where("history IS NULL").select(*_EDGE)
+    their_spans = lookup(dated, Side.at_most(eventful, changed.metrics["eventful"]), _EDGE, "semi")
+    asking = Side(others.select(*_TRIANGLE, sides), hot="count")
+    joined = balanced_join(asking, Side.of(save(their_spans), "count"), _EDGE)
+    # The sides whose history came with the search come and go as one.
+    changes = others.select(*_TRIANGLE, ends(F.col("known")))
+    changes = changes.union(joined.select(*_TRIANGLE, ends(F.lit(1))))
     interrupted = _spans(changes.where("change > 0 OR instant IS NOT NULL"), _TRIANGLE, 3)
-    return interrupted.unionByName(simple.withColumnRenamed("spans", "span_no"))
+    return interrupted.unionByName(simple)
 
 
 def _spans(changes: DataFrame, keys: Sequence[str], needed: int) -> DataFrame:

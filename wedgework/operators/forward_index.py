@@ -113,7 +113,9 @@ class ForwardIndex:
         """
         columns = ["id AS a", "b", "slice(neighbors, place + 2, size(neighbors)) AS tail"]
         if self._has_links:
-            columns += ["links[place] AS ab", "slice(links, place + 2, size(links)) AS tail_links"]
+            # An array per column takes far less room than a struct per neighbour.
+            sliced = self._link("slice(links.{}, place + 2, size(links))")
+            columns += ["links[place] AS ab", f"{sliced} AS tail_links"]
         return self._entries().select(*self.scope, *map(F.expr, [*columns, *more]))
 
     def wedges(self) -> DataFrame:
@@ -154,7 +156,7 @@ class ForwardIndex:
         if self._has_links:
             columns += [
                 "ab",
-                "tail_links[array_position(tail, c) - 1] AS ac",
+                self._link("tail_links.{}[array_position(tail, c) - 1]") + " AS ac",
                 "links[array_position(neighbors, c) - 1] AS bc",
             ]
         return found.select(*self.scope, *map(F.expr, columns))
@@ -198,6 +200,11 @@ class ForwardIndex:
             .drop("likely", "neighbors")
         )
 
+    def _link(self, formula: str) -> str:
+        """SQL for a struct with the formula's value for each carried column, named as that is."""
+        names = [f"`{name}`" for name in self.frame.schema["links"].dataType.elementType.names]
+        return f"struct({', '.join(f'{formula.format(name)} AS {name}' for name in names)})"
+
     @property
     def _is_dense(self) -> bool:
         return self.wedge_count > _DENSE_WEDGES_PER_EDGE * self.edge_count

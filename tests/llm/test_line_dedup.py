@@ -8,6 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from tests.comparison import stages_run
 from tests.llm.corpora import (
     ODD_TEXTS,
     Writer,
@@ -163,3 +164,11 @@ def test_very_long_lines_are_compared_whole(spark):
     texts = [huge, writer.edited(huge, 3), *map(" ".join, (words, shifted, turned))]
     texts.append("again\n" * 20_000)
     assert removed_lines(spark, texts) == [[], [0], [], [0], [], list(range(1, 20_000))]
+
+
+def test_unrelated_lines_shuffle_no_row_for_each_of_their_keys(spark):
+    writer = Writer(vocabulary=100_000)
+    texts = [" ".join(writer.random.sample(writer.vocabulary, 30)) for _ in range(2000)]
+    with stages_run(spark) as stages:
+        assert removed_lines(spark, texts) == [[]] * len(texts)
+    assert sum(stage.rows_shuffled for stage in stages) < 8 * len(texts)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import regex
+
+from wedgework.functions.hashing import LONGEST_SPAN, hash_spans, short_hashes
 from wedgework.llm import simhash
 
 
@@ -15,3 +19,22 @@ def test_keys_are_the_same_with_overflow_checks_and_the_session_keeps_those(spar
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     assert len(keys) > 5 * len(sizes)
     assert keys == sorted(simhash._voted(lines, 28).collect())
+
+
+def test_a_text_has_the_keys_of_its_words(spark):
+    # Made up for the test: words and separators of one to four bytes a character.
+    texts = ["¡größe—naïve «café» 42!", "日本語、言葉。𝐚𝐛😀x_y\x00z", "é" * 40 + " a b c", "…", ""]
+    words = [regex.findall(r"[\p{L}\p{M}\p{N}]+", text) for text in texts]
+    whole = spark.createDataFrame(enumerate(texts), "node long, words string").coalesce(1)
+    split = spark.createDataFrame(enumerate(words), "node long, words array<string>")
+    keys = sorted(simhash.block_buckets(whole, 28).collect())
+    assert {node for node, _ in keys} == {0, 1, 2}
+    assert keys == sorted(simhash.block_buckets(split, 28).collect())
+
+
+def test_tasks_hash_words_and_draw_lots_as_plans_do(spark):
+    data, lengths = random.Random(0).randbytes(2 * LONGEST_SPAN), np.arange(LONGEST_SPAN + 1)
+    spans = spark.createDataFrame([(data[n : 2 * n],) for n in lengths], "span binary")
+    hashes = hash_spans(data, lengths, lengths)
+    expected = spans.selectExpr("xxhash64(span)", "hash(xxhash64(span))").collect()
+    assert list(zip(hashes.tolist(), short_hashes(hashes).tolist())) == expected

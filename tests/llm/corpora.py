@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Hashable, Iterable
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wedgework.llm import linking
 
@@ -104,6 +105,19 @@ def count_pair_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
     return counts
 
 
+def watch_python_steps(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """A list that from now on gets the steps that run Python in the plan of each written table."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        steps.append(re.findall(r"\w*(?:Python|InArrow|InPandas)\w*", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return steps
+
+
 def reshared(budget: float, weights: dict, caps: dict) -> dict:
     """Share a budget by weight, and then again whatever lies above a cap, until nothing does."""
     targets = dict.fromkeys(weights, 0.0)

@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     count_pair_rows,
     documents,
     smallest_connected,
+    watch_python_steps,
 )
 from wedgework.llm import word_edits
 from wedgework.llm.line_dedup import dedup_lines
@@ -172,3 +173,13 @@ def test_unrelated_lines_shuffle_no_row_for_each_of_their_keys(spark):
     with stages_run(spark) as stages:
         assert removed_lines(spark, texts) == [[]] * len(texts)
     assert sum(stage.rows_shuffled for stage in stages) < 8 * len(texts)
+
+
+@pytest.mark.parametrize("recall", [0.9, 1])
+def test_no_step_needs_a_python_worker(spark, tmp_path, monkeypatch, recall):
+    writer, steps = Writer(), watch_python_steps(monkeypatch)
+    line, folder = writer.text(60), str(tmp_path / "result")
+    docs = documents(spark, [line, writer.edited(line, 1), line, writer.text(60)])
+    dedup_lines(docs, recall=recall).write.parquet(folder)
+    assert len(steps) > 1 and not any(steps)
+    assert [row["removed_lines"] for row in by_id(spark.read.parquet(folder))] == [[], [0], [0], []]

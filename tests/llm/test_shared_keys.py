@@ -32,3 +32,13 @@ def test_keys_are_not_shuffled_as_a_row_each(spark):
 
 def test_no_lists_share_no_keys(spark):
     assert all(part.isEmpty() for part in shared_keys(spark.createDataFrame([], LISTS), 2))
+
+
+def test_a_hot_key_is_added_up_before_the_shuffle(spark):
+    session = session_with(spark, {settings.HOT_KEY_ROWS: 3200})
+    keys = session.range(1_000_000, numPartitions=2).selectExpr("xxhash64(id % 100) AS bucket")
+    keys = keys.union(session.range(7).selectExpr("id % 5 AS bucket"))
+    with stages_run(session) as stages:
+        counts = [row["count"] for part in shared_keys(keys, 1) for row in part.collect()]
+    assert sorted(counts) == [2, 2, *[10_000] * 100]
+    assert sum(stage.bytes_shuffled for stage in stages) < 20_000

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import numpy as np
 import regex
+from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import LONGEST_SPAN, hash_spans, short_hashes
 from wedgework.llm import simhash
+from wedgework.llm.text import IN_WORDS, plain_words
 
 
 def test_keys_are_the_same_with_overflow_checks_and_the_session_keeps_those(spark):
@@ -38,3 +41,13 @@ def test_tasks_hash_words_and_draw_lots_as_plans_do(spark):
     hashes = hash_spans(data, lengths, lengths)
     expected = spans.selectExpr("xxhash64(span)", "hash(xxhash64(span))").collect()
     assert list(zip(hashes.tolist(), short_hashes(hashes).tolist())) == expected
+
+
+def test_every_character_is_told_by_its_unicode_category(spark):
+    # Made up for the test: each character inside a word, alone and doubled, and very long runs.
+    every = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000]
+    texts = ["".join(f"{c}a{c}b {c} {c}{c}" for c in every[n::64]) for n in range(64)]
+    texts += [None, "", " ", *(run * 100_000 for run in ("a", "a ", "語", "語 ", "𝐚", "!"))]
+    by_category = F.regexp_extract_all("text", F.lit(f"[{IN_WORDS}]+"), 0)
+    rows = spark.createDataFrame(zip(texts), "text string")
+    assert rows.where(~plain_words(F.col("text")).eqNullSafe(by_category)).count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, Writer, by_id, frame
+from tests.llm.corpora import CLASHING, Writer, by_id, frame, watch_python_steps
 from wedgework.llm.queries import TOKENIZER
 from wedgework.llm.tokenizing import tokenizer_file
 from wedgework.sources import scratch
@@ -127,3 +127,12 @@ def test_a_stopped_run_goes_on_unless_its_input_changed(spark, tmp_path, monkeyp
     with pytest.raises(FileExistsError, match="was made from"):
         corpus_pipeline.run_resumably(spark, tables, str(output))
     assert sorted(output.rglob("*")) == before
+
+
+def test_the_line_stage_needs_no_python_worker(spark, tmp_path, monkeypatch):
+    writer, steps = Writer(), watch_python_steps(monkeypatch)
+    first, second, folder = writer.text(60), writer.text(60), str(tmp_path / "result")
+    docs = frame(spark, [(0, first), (1, f"{second}\n{writer.edited(first, 1)}")])
+    dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, str(tmp_path)).write.parquet(folder)
+    assert len(steps) > 1 and not any(steps)
+    assert [row["text"] for row in by_id(spark.read.parquet(folder))] == [first, second]
